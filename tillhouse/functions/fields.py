@@ -3,68 +3,74 @@
 Spark's CSV reader and casts are forgiving: they repair a stray quote and take `2024` for a
 timestamp. A load has to refuse such values, so each conversion here checks the form of the text
 first and gives null for one that does not fit.
-"""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+The functions take and return Spark SQL expressions as text. A record needs several hundred
+operations, and building those as `Column` objects costs seconds of calls into the JVM.
+"""
 
 # Possessive quantifiers keep matching linear, and off the stack, however long a field is.
 QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
-FIELD = rf'(?:"{QUOTED_TEXT}"|(?!")[^,]*+)'
+_FIELD = rf'(?:"{QUOTED_TEXT}"|(?!")[^,]*+)'
 
-_INTEGER = r"[+-]?[0-9]++"
-_DECIMAL = rf"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE]{_INTEGER})?"
-_YEAR = r"(?!0000)[0-9]{4}"
-_SLASHED_TIME = rf"[0-9]{{1,2}}/[0-9]{{1,2}}/{_YEAR} [0-9]{{1,2}}(?::[0-5][0-9]){{1,2}}"
-_ISO_TIME = rf"{_YEAR}-[0-9]{{2}}-[0-9]{{2}}[ T][0-9]{{2}}(?::[0-5][0-9]){{2}}"
+_INTEGER = r"[+-]?\d++"
+_DECIMAL = rf"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE]{_INTEGER})?"
+_WHOLE_NUMBER = rf"{_INTEGER}(?:\.0*+)?"
+_SLASHED_TIME = r"\d\d?/\d\d?/(?!0000)\d{4} \d\d?:[0-5]\d(?::[0-5]\d)?"
+_ISO_TIME = r"(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:[0-5]\d:[0-5]\d"
 
 
-def split_record(record: Column) -> Column:
+def split_record(record: str) -> str:
     """The record's fields, still quoted; null if a quoted field does not close where it must."""
-    return F.when(~record.contains('"'), F.split(record, ",")).when(
-        record.rlike(rf"\A{FIELD}(?:,{FIELD})*+\z"),
-        F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({FIELD}),"), 1),
-    )
+    return rf"""CASE
+        WHEN NOT contains({record}, '"') THEN split({record}, ',')
+        WHEN {record} RLIKE r'\A{_FIELD}(?:,{_FIELD})*+\z'
+            THEN regexp_extract_all({record} || ',', r'({_FIELD}),')
+    END"""
 
 
-def unquote(field: Column) -> Column:
+def unquote(field: str) -> str:
     """The text that a field from `split_record` stands for."""
-    inner = F.substring(field, 2, F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    inner = f"substring({field}, 2, length({field}) - 2)"
+    return f"""if(startswith({field}, '"'), replace({inner}, '""', '"'), {field})"""
 
 
-def _has_form(text: Column, form: str) -> Column:
-    return text.rlike(rf"\A *+(?:{form}) *+\z")
+def _has_form(text: str, form: str) -> str:
+    return rf"{text} RLIKE r'\A *+{form} *+\z'"
 
 
-def to_varchar(text: Column, limit: int) -> Column:
+def to_varchar(text: str, limit: int) -> str:
     """Text of at most `limit` characters. As in SQL, an excess of spaces is cut off."""
-    return F.when(F.length(F.rtrim(text)) <= limit, F.substring(text, 1, limit))
+    return f"""CASE
+        WHEN octet_length({text}) <= {limit} THEN {text}
+        WHEN length(rtrim({text})) <= {limit} THEN substring({text}, 1, {limit})
+    END"""
 
 
-def to_int(text: Column) -> Column:
-    return F.when(_has_form(text, _INTEGER), text.try_cast("int"))
+def to_int(text: str) -> str:
+    return f"CASE WHEN {_has_form(text, _INTEGER)} THEN try_cast({text} AS int) END"
 
 
-def to_whole_number(text: Column) -> Column:
+def to_whole_number(text: str) -> str:
     """A 64-bit integer, which spreadsheets may have written as `123.0`."""
-    digits = F.substring_index(text, ".", 1)
-    return F.when(_has_form(text, rf"{_INTEGER}(?:\.0*+)?"), digits.try_cast("bigint"))
+    digits = f"substring_index({text}, '.', 1)"
+    return f"CASE WHEN {_has_form(text, _WHOLE_NUMBER)} THEN try_cast({digits} AS bigint) END"
 
 
-def to_price(text: Column) -> Column:
+def to_price(text: str) -> str:
     """A decimal(18,6), rounded half up."""
     # The decimal cast refuses `0e99` and would work out every digit of `1e-99999999`.
-    vanishes = (text.contains("e") | text.contains("E")) & (F.abs(text.try_cast("double")) < 1e-9)
-    number = F.when(vanishes, "0").otherwise(text)
-    return F.when(_has_form(text, _DECIMAL), number.try_cast("decimal(18,6)"))
+    has_exponent = f"(contains({text}, 'e') OR contains({text}, 'E'))"
+    return f"""CASE
+        WHEN NOT {_has_form(text, _DECIMAL)} THEN NULL
+        WHEN {has_exponent} AND abs(try_cast({text} AS double)) < 1e-9 THEN 0
+        ELSE try_cast({text} AS decimal(18, 6))
+    END"""
 
 
-def to_timestamp(text: Column) -> Column:
+def to_timestamp(text: str) -> str:
     """A real date and time, as `M/d/yyyy H:mm[:ss]` or ISO. No time zone is involved."""
-    year_first = F.regexp_replace(text, r"([0-9]+)/([0-9]+)/([0-9]+)", "$3-$1-$2")
-    return (
-        F.when(_has_form(text, _SLASHED_TIME), year_first)
-        .when(_has_form(text, _ISO_TIME), text)
-        .try_cast("timestamp_ntz")
-    )
+    year_first = rf"regexp_replace({text}, r'\A *(\d+)/(\d+)/(\d+)', '$3-$1-$2')"
+    return f"""try_cast(CASE
+        WHEN {_has_form(text, _SLASHED_TIME)} THEN {year_first}
+        WHEN {_has_form(text, _ISO_TIME)} THEN {text}
+    END AS timestamp_ntz)"""

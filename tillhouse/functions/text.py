@@ -18,7 +18,9 @@ _MULTI_BYTE = "|".join(
     )
 )
 
-WORD = r"[\p{L}\p{N}]+"
+# The range adds nothing but speed: most letters are decided without a Unicode lookup.
+_IN_WORD = r"a-z\p{L}\p{N}"
+WORD = f"[{_IN_WORD}]++"
 
 
 def is_damaged(raw: Column) -> Column:
@@ -43,7 +45,10 @@ def words(text: Column) -> Column:
 
 def holds_word(text: Column, word: str) -> Column:
     """Whether `word` is among `words(text)`, found without building the list."""
-    return F.lower(text).rlike(rf"(?:\A|[^\p{{L}}\p{{N}}]){re.escape(word)}(?![\p{{L}}\p{{N}}])")
+    # The word comes first, so that the search can skip ahead. Java looks behind by whole code
+    # points only if the pattern itself holds one beyond U+FFFF, such as this letter.
+    literal, inside = re.escape(word), f"[{_IN_WORD}\U00020000]"
+    return F.lower(text).rlike(f"{literal}(?!{inside})(?<!{inside}{literal})")
 
 
 def matches_wildcard(key: Column, pattern: str) -> Column:

@@ -1,11 +1,13 @@
 """Estimating the sentiment of buyers who never reviewed, from those who bought the same products."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import scratch
+from tillhouse.functions.literals import literal_array
 from tillhouse.functions.purchases import is_valid
 from tillhouse.operators.joins import Dimension, lookup
+from tillhouse.operators.ordering import enumerate_rows
 from tillhouse.plans.metric.totals import positive_shares
 from tillhouse.registry import job
 from tillhouse.sources.tables import read_tables
@@ -18,52 +20,53 @@ def propagate_shares(edges: DataFrame, shares: DataFrame, passes: int) -> DataFr
 
     In each pass every product takes the mean of its customers' values, and then every customer
     without a share the mean of their products'. What the known customers add to a product never
-    changes, so it is summed once and only the other customers' edges are visited again.
+    changes, so it is summed once and only the silent customers' edges are visited again.
     """
     edges = scratch.checkpoint(lookup(edges, shares, ["customerid"], "left"))
-    products = Dimension(
-        edges.groupBy("stockcode").agg(F.count("*").alias("buyers"), F.sum("share").alias("value"))
+    totals = edges.groupBy("stockcode").agg(
+        F.count("*").alias("buyers"), F.sum("share").alias("value")
     )
-    silent = edges.where(F.col("share").isNull()).drop("share")
+    products = Dimension(enumerate_rows(totals, ["stockcode"], "item")[0])
+    silent = products.attach(edges.where(F.col("share").isNull()), ["stockcode"])
 
-    def product_values(valued_edges: DataFrame) -> DataFrame:
-        parts = valued_edges.select("stockcode", "value")
-        both = products.rows.unionByName(parts, allowMissingColumns=True)
-        return both.groupBy("stockcode").agg((F.sum("value") / F.sum("buyers")).alias("value"))
-
-    step = _pass_by_broadcast(silent) if products.is_small else _pass_by_joins(silent)
-    valued = silent.withColumn("value", F.lit(_NEUTRAL))
-    for _ in range(passes):
-        valued = step(product_values(valued))
-
-    known = edges.dropna(subset="share").select("customerid", F.lit(True).alias("observed"), "share")
-    return (
-        known.union(valued.select("customerid", F.lit(False), "value"))
-        .groupBy("customerid", "observed")
-        .agg(F.max("share").alias("positive_share"))
+    iterate = _iterate_on_vector if products.is_small else _iterate_on_joins
+    estimated = iterate(silent.select("customerid", "item"), products.rows, passes)
+    known = edges.dropna(subset="share").select(
+        "customerid", F.lit(True).alias("observed"), F.col("share").alias("positive_share")
     )
+    return known.distinct().union(estimated.select("customerid", F.lit(False), "value"))
 
 
-def _pass_by_broadcast(silent: DataFrame):
-    """For a catalogue that was measured to be small, which also bounds each customer's edges."""
-    mean = F.avg("value").over(Window.partitionBy("customerid"))
-    by_customer = silent.repartition("customerid")
-
-    def step(products: DataFrame) -> DataFrame:
-        return by_customer.join(F.broadcast(products), "stockcode").withColumn("value", mean)
+def _product_means(products: DataFrame, silent_values: DataFrame) -> DataFrame:
+    both = products.unionByName(silent_values.select("item", "value"), allowMissingColumns=True)
+    return both.groupBy("item").agg((F.sum("value") / F.sum("buyers")).alias("value"))
 
-    return step
 
+def _iterate_on_vector(silent: DataFrame, products: DataFrame, passes: int) -> DataFrame:
+    """For a catalogue that was measured to fit a broadcast, and so bounds each customer's list.
 
-def _pass_by_joins(silent: DataFrame):
-    """For a catalogue of any size: two joins that spread hot products and hot customers."""
+    The product values travel as one vector. A pass is then a scan of the customers' lists that
+    shuffles nothing but a sum per product and task.
+    """
+    lists = scratch.checkpoint(silent.groupBy("customerid").agg(F.collect_list("item").alias("own")))
+    value = F.lit(_NEUTRAL)
+    for _ in range(passes):
+        edges = lists.withColumn("value", value).withColumn("item", F.explode_outer("own"))
+        means = _product_means(products, edges).toArrow().sort_by("item")["value"]
+        vector = literal_array(means.to_pylist(), "double")
+        value = F.aggregate("own", F.lit(0.0), lambda total, item: total + vector[item]) / F.size("own")
+    return lists.withColumn("value", value)
 
-    def step(products: DataFrame) -> DataFrame:
-        offers = lookup(silent, products, ["stockcode"])
-        means = offers.groupBy("customerid").agg(F.avg("value").alias("value"))
-        return lookup(silent, means, ["customerid"])
 
-    return step
+def _iterate_on_joins(silent: DataFrame, products: DataFrame, passes: int) -> DataFrame:
+    """For a catalogue of any size: two joins per pass, which spread hot products and customers."""
+    silent = scratch.stage(silent)
+    customers = silent.select("customerid", F.lit(_NEUTRAL).alias("value")).distinct()
+    for _ in range(passes):
+        means = _product_means(products, lookup(silent, customers, ["customerid"]))
+        offers = lookup(silent, means, ["item"])
+        customers = scratch.stage(offers.groupBy("customerid").agg(F.avg("value").alias("value")))
+    return customers
 
 
 @job

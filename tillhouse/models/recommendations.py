@@ -10,24 +10,29 @@ from tillhouse.functions.purchases import day_of, is_valid
 from tillhouse.operators.cooccurrence import cooccurrences
 from tillhouse.operators.joins import Dimension, lookup
 from tillhouse.operators.ordering import enumerate_rows, top_per_group
+from tillhouse.operators.partitions import shuffle_width
 from tillhouse.registry import job
 from tillhouse.sources.tables import read_table
 
 # Similarities are whole multiples of one over this, so their sums do not depend on row order.
 _UNIT = 1 << 24
+_OWNED = -(1 << 62)
 
 
 def _similar_products(owned: DataFrame, products: Dimension, neighbours: int) -> DataFrame:
-    """Per `item`, `offers`: the products whose sets of buyers are nearest to its own by cosine."""
-    lines = owned.select(
-        F.col("customerid").alias("basket"), "item", F.ceil(_UNIT / F.sqrt("buyers")).alias("weight")
-    )
-    similarity = F.ceil(F.col("together") / F.sqrt("buyers")).alias("points")
+    """Per `item`, `offers`: the products whose sets of buyers are nearest to its own by cosine.
+
+    An item also offers itself, with points that rule it out for anyone who owns it.
+    """
+    weight = F.ceil(_UNIT / F.sqrt("buyers")).alias("weight")
+    lines = owned.select(F.col("customerid").alias("basket"), "item", weight)
+    similarity = F.ceil(F.col("together") / F.sqrt("buyers"))
+    points = F.when(F.col("place") == 0, _OWNED).otherwise(similarity)
     return (
         cooccurrences(lines, products.count, top=neighbours)
         .join(products.rows, "item")
         .groupBy("item")
-        .agg(F.collect_list(F.struct("other", similarity)).alias("offers"))
+        .agg(F.collect_list(F.struct("other", points.alias("points"))).alias("offers"))
     )
 
 
@@ -36,29 +41,35 @@ def recommend(history: DataFrame, size: int, neighbours: int) -> DataFrame:
 
     A product's score is the sum of its similarities to the customer's own products. Ties, and
     places that no similar product fills, go to the products with the most buyers.
+
+    Offers are unfolded only after the shuffle by customer, and are summed and ranked in place.
+    What a customer brings to a task is bounded by the catalogue, not by their purchases.
     """
     bought = scratch.checkpoint(history.select("customerid", "stockcode").distinct())
     buyers = bought.groupBy("stockcode").agg(F.count("*").alias("buyers"))
     products = Dimension(enumerate_rows(buyers, [F.desc("buyers"), "stockcode"], "item")[0])
     owned = products.attach(bought, ["stockcode"])
-
     similar = _similar_products(owned, products, neighbours)
-    suggested = lookup(owned.select("customerid", "item"), similar, ["item"])
+
+    by_customer = owned.select("customerid", "item").repartition(
+        shuffle_width(history.sparkSession), "customerid"
+    )
+    offered = lookup(by_customer, similar, ["item"]).select("customerid", F.inline("offers"))
     # Items are numbered by popularity, so `size` of the first `owned + size` are always free.
-    last_needed = F.least(F.col("count") + size, F.lit(products.count)) - 1
-    popular = owned.groupBy("customerid").count().select(
-        "customerid", F.explode(F.sequence(F.lit(0), last_needed)), F.lit(0)
+    last_needed = F.least(F.count("*") + size, F.lit(products.count)) - 1
+    popular = (
+        by_customer.groupBy("customerid")
+        .agg(F.sequence(F.lit(0), last_needed).alias("items"))
+        .select("customerid", F.explode("items"), F.lit(0))
     )
     candidates = (
-        owned.select("customerid", "item", F.lit(-1).alias("points"))
-        .union(suggested.select("customerid", F.inline("offers")))
-        .union(popular)
-        .groupBy("customerid", "item")
-        .agg(F.sum("points").alias("points"), (F.min("points") < 0).alias("is_owned"))
-        .where("NOT is_owned")
+        offered.union(popular)
+        .groupBy("customerid", F.col("other").alias("item"))
+        .agg(F.sum("points").alias("points"))
+        .where("points >= 0")
     )
     best = top_per_group(candidates, "customerid", [F.desc("points"), "item"], size)
-    return products.attach(scratch.checkpoint(best), ["item"]).select(
+    return products.attach(best, ["item"]).select(
         "customerid", "place", "stockcode", (F.col("points") / _UNIT).alias("score")
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse import scratch
 from tillhouse.functions.text import words
-from tillhouse.operators.partitions import spread
+from tillhouse.operators.partitions import shuffle_width, spread
 from tillhouse.plans.reviews.flags import Rule, mentions_good, newest_versions
 from tillhouse.registry import job
 from tillhouse.sinks.warehouse import Warehouse
@@ -16,7 +16,7 @@ from tillhouse.sources.tables import read_table
 
 _VOCABULARY_SIZE = 5000
 # A word in fewer or more than these shares of the reviews tells no themes apart.
-_RAREST, _COMMONEST = 0.002, 0.5
+_RAREST, _COMMONEST = 0.002, 0.4
 _TERMS_PER_THEME = 8
 # A review is given its strongest theme, and any other that makes up this share of it.
 _NOTABLE = 0.2
@@ -42,8 +42,8 @@ def _fit_themes(documents: DataFrame, themes: int) -> tuple[DataFrame, list[list
         return documents.withColumn("mixture", F.array().cast("array<double>")), []
     counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
     vectors = counter.transform(documents)
-    # Online learning in mini-batches that add up to about two passes over the reviews.
-    model = LDA(k=themes, seed=1, maxIter=16, subsamplingRate=0.125, learningOffset=1).fit(vectors)
+    # Online learning in mini-batches that add up to about one pass over the reviews.
+    model = LDA(k=themes, seed=1, maxIter=10, subsamplingRate=0.1, learningOffset=1).fit(vectors)
     described = model.describeTopics(_TERMS_PER_THEME).collect()
     terms = [[vocabulary[index] for index in row.termIndices] for row in sorted(described)]
     return model.transform(vectors).withColumn("mixture", vector_to_array("topicDistribution")), terms
@@ -74,8 +74,7 @@ def review_topics(
         F.coalesce(F.array_distinct(words(text)), F.array()).alias("words"),
     )
     # A fixed layout makes the seeded mini-batches the same in every run.
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    documents = newest_versions(versions).repartition(tasks, "review_id")
+    documents = newest_versions(versions).repartition(shuffle_width(spark), "review_id")
     mixed, terms = _fit_themes(scratch.checkpoint(documents.sortWithinPartitions("review_id")), themes)
 
     weight = F.col("weight")

@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse import scratch
 from tillhouse.operators.joins import lookup
 
 
@@ -27,14 +28,13 @@ def accumulate_as_of(
     scanned on its own, and what earlier days add up to is carried in from one row per day.
     """
     asked = probes.select(*keys, time, F.lit(True).alias("_asked"))
-    instants = (
+    instants = scratch.checkpoint(
         events.select(*keys, time, value, F.lit(False).alias("_asked"))
         .unionByName(asked, allowMissingColumns=True)
         .dropna(subset=[*keys, time])
         .groupBy(*keys, time)
         .agg(combine(value).alias(value), F.max("_asked").alias("_asked"))
-        .withColumn("_day", F.col(time).cast("date"))
-    )
+    ).withColumn("_day", F.col(time).cast("date"))
 
     earlier_days = Window.partitionBy(*keys).orderBy("_day")
     earlier_days = earlier_days.rowsBetween(Window.unboundedPreceding, -1)

@@ -28,8 +28,9 @@ def cooccurrences(
     """For each `item` and `other`: `together`, the baskets that hold both times `other`'s weight.
 
     `lines` has `basket`, `item` (0 to item_count - 1) and the item's integer `weight`, which is 1
-    for plain counts. Repeated lines count once. Only totals of `at_least` are returned, and with
-    `top` only each item's largest, numbered in `place`, with ties to the smaller `other`.
+    for plain counts. Repeated lines count once, and an item is together with itself in all its
+    baskets. Only totals of `at_least` are returned. With `top`, only an item's own total, at
+    `place` 0, and its largest others are, with ties to the smaller `other`.
     """
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -46,7 +47,8 @@ def cooccurrences(
     )
     if top is None:
         return totals
-    return top_per_group(totals, "item", [F.desc("together"), "other"], top)
+    order = [F.col("item") != F.col("other"), F.desc("together"), "other"]
+    return top_per_group(totals, "item", order, top + 1).withColumn("place", F.col("place") - 1)
 
 
 def _basket_blocks(lines: DataFrame, item_count: int) -> DataFrame:
@@ -86,8 +88,9 @@ def _touched_cells(
     rows: pa.ListArray, columns: pa.ListArray, item_count: int
 ) -> Iterator[np.ndarray]:
     """The flat matrix positions of the outer products, about a slab at a time."""
-    row_items = rows.flatten().to_numpy() >> _WEIGHT_BITS
-    column_items = columns.flatten().to_numpy() >> _WEIGHT_BITS
+    position_type = np.int32 if item_count**2 < 2**31 else np.int64
+    row_items = (rows.flatten().to_numpy() >> _WEIGHT_BITS).astype(position_type)
+    column_items = (columns.flatten().to_numpy() >> _WEIGHT_BITS).astype(position_type)
     heights, lengths = rows.value_lengths().to_numpy(), columns.value_lengths().to_numpy()
     widths, starts = np.repeat(lengths, heights), np.repeat(np.cumsum(lengths) - lengths, heights)
     cuts = np.flatnonzero(np.diff(np.cumsum(widths) // _SLAB_PRODUCTS)) + 1
@@ -107,14 +110,18 @@ def _sum_into_tiles(touched: np.ndarray, weights: np.ndarray) -> pa.RecordBatch:
         return pa.array([part.tobytes() for part in np.split(values, firsts[1:])], pa.binary())
 
     return pa.record_batch(
-        {"tile": tiles[firsts], "cells": per_tile(offsets.astype(np.int32)), "sums": per_tile(sums)}
+        {
+            "tile": tiles[firsts].astype(np.int64),
+            "cells": per_tile(offsets.astype(np.int32)),
+            "sums": per_tile(sums),
+        }
     )
 
 
 def _select_cells(
     batches: Iterator[pa.RecordBatch], item_count: int, at_least: int, top: int | None
 ) -> pa.RecordBatch:
-    """Add up the parts of one tile as they stream in, and keep its wanted off-diagonal cells."""
+    """Add up the parts of one tile as they stream in, and keep the wanted cells."""
     totals, tile = np.zeros(_TILE_CELLS, np.int64), 0
     for batch in batches:
         for part in batch.to_pylist():
@@ -123,8 +130,8 @@ def _select_cells(
     offsets = np.flatnonzero(totals >= at_least)
     item, other = np.divmod(tile * _TILE_CELLS + offsets, item_count)
     together = totals[offsets]
-    kept = np.flatnonzero(item != other)
-    if top is not None:
-        ranked = kept[np.lexsort((-together[kept], item[kept]))]
-        kept = ranked[np.arange(len(ranked)) - np.searchsorted(item[ranked], item[ranked]) < top]
-    return pa.record_batch({"item": item[kept], "other": other[kept], "together": together[kept]})
+    cells = pa.record_batch({"item": item, "other": other, "together": together})
+    if top is None:
+        return cells
+    ranked = np.lexsort((-together, item != other, item))
+    return cells.take(ranked[np.arange(len(item)) - np.searchsorted(item, item) <= top])

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from tillhouse import scratch
+from tillhouse.operators.partitions import shuffle_width
 
 _WORD_BYTES = 8
 
@@ -61,7 +62,7 @@ def salted_join(
 
 def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keys with over half a task's fair share of the rows: fewer than two per shuffle partition."""
-    pieces = 2 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pieces = 2 * shuffle_width(facts.sparkSession)
     sizes = facts.groupBy(F.xxhash64(*keys).alias("_key")).count()
     total = sizes.agg(F.sum("count")).scalar()
     ways = F.ceil(F.col("count") / total * pieces).cast("int")

@@ -1,12 +1,18 @@
 """Keeping every core busy."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Give costly per-row work a task per core if the scan has far fewer splits than that.
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread(scan: DataFrame, *unique_by: str) -> DataFrame:
+    """Give costly per-row work a task per core if the scan has fewer splits than that.
 
     A large input has more splits than cores and is returned as it is, without a shuffle.
+    Columns that identify a row, if there are any, save the sort that dealing rows out needs.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores, *unique_by) if scan.rdd.getNumPartitions() < cores else scan

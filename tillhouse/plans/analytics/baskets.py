@@ -25,9 +25,9 @@ def _basket_lines(purchases: DataFrame) -> DataFrame:
 
 
 def _catalogue(lines: DataFrame, at_least: int = 1) -> Dimension:
-    """Products in `at_least` baskets, with that `count`, numbered as `item` in code order."""
-    counts = lines.distinct().groupBy("stockcode").count().where(F.col("count") >= at_least)
-    return Dimension(enumerate_rows(counts, ["stockcode"], "item")[0])
+    """The products that are on `at_least` lines, numbered as `item` in code order."""
+    codes = lines.groupBy("stockcode").count().where(F.col("count") >= at_least).drop("count")
+    return Dimension(enumerate_rows(codes, ["stockcode"], "item")[0])
 
 
 @job
@@ -42,11 +42,11 @@ def products_bought_together(spark: SparkSession, data_dir: str, *, size: int =
     products = _catalogue(lines)
     numbered = products.attach(lines, ["stockcode"]).withColumn("weight", F.lit(1))
     partners = scratch.checkpoint(cooccurrences(numbered, products.count, top=size))
-    others = products.rows.withColumnsRenamed(
-        {"item": "other", "stockcode": "other_stockcode", "count": "other_count"}
-    )
+    own = partners.where("place = 0").join(products.rows, "item")
+    own = own.select("item", "stockcode", F.col("together").alias("count"))
+    others = own.toDF("other", "other_stockcode", "other_count")
     confidence = F.col("together") / F.col("count")
-    return lookup(partners.join(products.rows, "item"), others, ["other"]).select(
+    return lookup(partners.where("place > 0").join(own, "item"), others, ["other"]).select(
         "stockcode",
         "place",
         "other_stockcode",
@@ -62,8 +62,8 @@ def frequent_baskets(
 ) -> DataFrame:
     """Find every set of two or more products that is on at least one in `one_in` invoices.
 
-    Only frequent products are collected into baskets. There are at most `one_in` times as many
-    of those as the mean basket holds, which bounds the arrays however large one invoice is.
+    Only products with enough lines are collected into baskets. There are at most `one_in` times
+    as many of those as the mean invoice has lines, which bounds the arrays.
     """
     lines = _basket_lines(read_table(spark, data_dir, "user_purchases"))
     all_baskets = lines.select("basket").distinct().count()

@@ -71,10 +71,9 @@ def profile_fields(records: DataFrame) -> DataFrame:
     unseen = records.sparkSession.range(0, len(PURCHASES), numPartitions=1).select(
         F.col("id").cast("int"), F.lit(""), F.lit(0)
     )
-    unfit = F.coalesce(
-        *(F.when(index == at, field.convert(text).isNull()) for at, field in enumerate(PURCHASES))
-    )
-    present = ~is_missing(text)
+    tests = (f"WHEN {at} THEN {field.convert('text')} IS NULL" for at, field in enumerate(PURCHASES))
+    unfit = F.expr(f"CASE index {' '.join(tests)} END")
+    present = ~F.expr(is_missing("text"))
     return (
         texts.union(unseen)
         .groupBy(F.lit(list(LINE_COLUMNS))[index].alias("field_name"))
@@ -94,7 +93,7 @@ def csv_field_profile(spark: SparkSession, data_dir: str, *, source: str | None
 
 
 def fingerprint_files(records: DataFrame) -> DataFrame:
-    """A 240-bit `fingerprint` per file, equal for files with the same sequence of records.
+    """A 256-bit `fingerprint` per file, equal for files with the same sequence of records.
 
     Each record is hashed with its place in the file, and the SHA-256 hashes are combined by XOR.
     That depends on the order of the records, yet no task has to see a whole file.
@@ -102,7 +101,7 @@ def fingerprint_files(records: DataFrame) -> DataFrame:
     placed = number_sequences(records, "object_key", "record_no", "place", restart=True)
     prefix = F.concat(F.col("place").cast("string"), F.lit(":")).cast("binary")
     hashed = placed.select("object_key", F.sha2(F.concat(prefix, "record_bytes"), 256).alias("hex"))
-    quarters = (F.conv(F.substring("hex", at, 15), 16, 10).cast("bigint") for at in (1, 16, 31, 46))
+    quarters = (F.xxhash64(F.substring("hex", at, 16)) for at in (1, 17, 33, 49))
     return hashed.groupBy("object_key").agg(F.array(*map(F.bit_xor, quarters)).alias("fingerprint"))
 
 

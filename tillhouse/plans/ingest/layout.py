@@ -4,7 +4,6 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from tillhouse.functions import fields
 
@@ -37,11 +36,11 @@ QUOTE_PLACEHOLDER = r'[\"]'
 
 @dataclass(frozen=True)
 class Field:
-    """One field of a record. `convert` gives null for text that does not fit the column."""
+    """One field of a record. `convert` maps SQL for its text to SQL for its value, null if unfit."""
 
     header: str
-    convert: Callable[[Column], Column]
-    if_missing: str | None = None
+    convert: Callable[[str], str]
+    empty_if_missing: bool = False
     required: bool = False
 
     @property
@@ -52,13 +51,13 @@ class Field:
 Layout = tuple[Field, ...]
 
 
-def is_missing(text: Column) -> Column:
-    return text.isin(*MISSING_MARKERS)
+def is_missing(text: str) -> str:
+    return f"{text} IN {MISSING_MARKERS}"
 
 
-def _text(limit: int) -> Callable[[Column], Column]:
-    def convert(text: Column) -> Column:
-        return F.when(text == QUOTE_PLACEHOLDER, "'").otherwise(fields.to_varchar(text, limit))
+def _text(limit: int) -> Callable[[str], str]:
+    def convert(text: str) -> str:
+        return rf"if({text} = r'{QUOTE_PLACEHOLDER}', '\'', {fields.to_varchar(text, limit)})"
 
     return convert
 
@@ -70,11 +69,11 @@ def with_field(layout: Layout, changed: Field) -> Layout:
 PURCHASES: Layout = (
     Field("InvoiceNo", _text(10)),
     Field("StockCode", _text(20)),
-    Field("Description", _text(70), if_missing=""),
+    Field("Description", _text(70), empty_if_missing=True),
     Field("Quantity", fields.to_int),
     Field("InvoiceDate", fields.to_timestamp),
     Field("UnitPrice", fields.to_price),
-    Field("CustomerID", _text(10), if_missing=""),
+    Field("CustomerID", _text(10), empty_if_missing=True),
     Field("Country", _text(30)),
 )
 

@@ -4,7 +4,7 @@ All of it is per-row work in generated code. The only fact that a record needs f
 whether its file has a right header, so a huge file is spread over as many tasks as any other data.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.fields import split_record, unquote
@@ -20,34 +20,31 @@ QUARANTINE_SCHEMA = (
 )
 
 
-def is_header() -> Column:
-    return F.col("record_no") == 0
-
-
 def header_verdicts(records: DataFrame) -> DataFrame:
     """Per file, `header_ok`: whether it has a header and that header is right."""
-    right = is_header() & is_right_header(decode_leniently(F.col("record_bytes")))
+    right = (F.col("record_no") == 0) & is_right_header(decode_leniently(F.col("record_bytes")))
     return records.groupBy("object_key").agg(F.max(right).alias("header_ok"))
 
 
 def with_header_verdict(records: DataFrame, files: DataFrame | None = None) -> DataFrame:
     """Add `header_ok`. Only the files with a wrong or absent header, the few, are joined back."""
     files = header_verdicts(records) if files is None else files
-    marked = lookup(spread(records), files.where("NOT header_ok"), ["object_key"], "left")
+    records = spread(records, "object_key", "record_no")
+    marked = lookup(records, files.where("NOT header_ok"), ["object_key"], "left")
     return marked.withColumn("header_ok", F.col("header_ok").isNull())
 
 
 def with_fields(records: DataFrame) -> DataFrame:
     """Add `is_blank`, and `fields`: the unquoted texts of a well-shaped data record, else null."""
-    parts = F.col("parts")
-    texts = F.array(*(unquote(parts[index]) for index in range(len(LINE_COLUMNS))))
-    well_shaped = ~is_header() & (F.size(parts) == len(LINE_COLUMNS))
-    return (
-        records.select("*", decode_leniently(F.col("record_bytes")).alias("text"))
-        .select("*", split_record(F.col("text")).alias("parts"))
-        .select(
+    width = len(LINE_COLUMNS)
+    texts = ", ".join(unquote(f"get(parts, {index})") for index in range(width))
+    return _computed_once(
+        records.withColumn("text", decode_leniently(F.col("record_bytes")))
+        .selectExpr("*", f"{split_record('text')} AS parts")
+        .selectExpr(
             *records.columns,
-            _computed_once(is_blank=F.col("text") == "", fields=F.when(well_shaped, texts)),
+            "text = '' AS is_blank",
+            f"CASE WHEN record_no <> 0 AND size(parts) = {width} THEN array({texts}) END AS fields",
         )
     )
 
@@ -55,46 +52,43 @@ def with_fields(records: DataFrame) -> DataFrame:
 def parse_records(records: DataFrame, layout: Layout = PURCHASES) -> DataFrame:
     """Judge and type records that already carry `header_ok`.
 
-    Every record stays, with a `status` of header, blank, conforming or rejected. `reason` is the
-    first fault: `header`, `shape`, or the leftmost field that does not fit, whose text is then in
-    `field_text`. Only rejected records keep their bytes.
+    Every record stays, with a `status` of header, blank, conforming or rejected. A rejected one
+    keeps its bytes, and `reason` names its first fault: `header`, `shape`, or the leftmost field
+    that does not fit, whose text is then in `field_text`.
     """
-    texts = [F.col("fields")[index] for index in range(len(layout))]
-    missing = [F.col(f"{field.name}_missing") for field in layout]
-    marks, values, faults = [], [], []
-    for index, (field, text, absent) in enumerate(zip(layout, texts, missing)):
-        marks.append(is_missing(text).alias(f"{field.name}_missing"))
-        value = F.when(absent, F.lit(field.if_missing)).otherwise(field.convert(text))
-        values.append(value.alias(field.name))
-        no_value = F.col(field.name).isNull()
-        faults.append(F.when(no_value if field.required else no_value & ~absent, index))
-
-    names = [field.name for field in layout]
-    reason = (
-        F.when(~F.col("header_ok"), "header")
-        .when(F.col("fields").isNull(), "shape")
-        .otherwise(F.get(F.lit(names), "fault"))
-    )
-    status = (
-        F.when(is_header(), HEADER)
-        .when(F.col("is_blank"), BLANK)
-        .when(F.col("reason").isNull(), CONFORMING)
-        .otherwise(REJECTED)
-    )
-    verdict = _computed_once(
-        status=status,
-        reason=F.when(status == REJECTED, F.col("reason")),
-        field_text=F.when(F.col("header_ok"), F.get("fields", "fault")),
-        record_bytes=F.when(status == REJECTED, F.col("record_bytes")),
-        **{name: F.col(name) for name in names},
-    )
-    return (
-        with_fields(records)
-        .select("*", *marks)
-        .select("*", *values)
-        .select("*", F.coalesce(*faults).alias("fault"))
-        .select("*", reason.alias("reason"))
-        .select("object_key", "record_no", "header_ok", verdict)
+    texts, values, faults, stored = [], [], [], []
+    for index, field in enumerate(layout):
+        name, raw = field.name, f"get(fields, {index})"
+        texts.append(f"if({is_missing(raw)}, NULL, {raw}) AS {name}_text")
+        values.append(f"{field.convert(f'{name}_text')} AS {name}")
+        expected = "true" if field.required else f"{name}_text IS NOT NULL"
+        faults.append(f"WHEN {expected} AND {name} IS NULL THEN {index}")
+        stored.append(f"coalesce({name}, '') AS {name}" if field.empty_if_missing else name)
+
+    names = tuple(field.name for field in layout)
+    reason = f"""CASE
+        WHEN NOT header_ok THEN 'header' WHEN fields IS NULL THEN 'shape'
+        ELSE get(array{names}, fault)
+    END"""
+    status = f"""CASE
+        WHEN record_no = 0 THEN '{HEADER}' WHEN is_blank THEN '{BLANK}'
+        WHEN reason IS NULL THEN '{CONFORMING}' ELSE '{REJECTED}'
+    END"""
+    present = _computed_once(with_fields(records).selectExpr("*", *texts))
+    typed = _computed_once(present.selectExpr("*", *values))
+    return _computed_once(
+        typed.selectExpr("*", f"CASE {' '.join(faults)} END AS fault")
+        .selectExpr("*", f"{reason} AS reason")
+        .selectExpr(
+            "object_key",
+            "record_no",
+            "header_ok",
+            f"{status} AS status",
+            "reason",
+            "if(header_ok, get(fields, fault), NULL) AS field_text",
+            "if(reason IS NULL, NULL, record_bytes) AS record_bytes",
+            *stored,
+        )
     )
 
 
@@ -117,10 +111,11 @@ def rejected(judged: DataFrame) -> DataFrame:
     )
 
 
-def _computed_once(**columns: Column) -> Column:
-    """Select the columns through a generator of one row.
+def _computed_once(rows: DataFrame) -> DataFrame:
+    """Pass the rows, unchanged, through a generator, which ends a step of the parse.
 
     The optimizer pushes a filter through a projection by copying the projected expressions into
-    it, which here would parse each record dozens of times. No filter is pushed through a generator.
+    it, which would parse each record dozens of times; it pushes none through a generator. Each
+    step also gets a generated method of its own, small enough for the JVM to compile.
     """
-    return F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items()))))
+    return rows.selectExpr("inline(array(struct(*)))")

@@ -7,7 +7,7 @@ from tillhouse.functions.purchases import is_valid, line_amount
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordering import cut_points
 from tillhouse.registry import job
-from tillhouse.schemas import LINE_COLUMNS
+from tillhouse.schemas import LINE_COLUMNS, PRICE
 from tillhouse.sinks.warehouse import Warehouse
 from tillhouse.sources.tables import read_table
 
@@ -56,17 +56,23 @@ def price_outliers(spark: SparkSession, data_dir: str, *, factor: int = 10) -> D
     Such prices pass the validity rule and distort spend. The median is the exact lower one over
     the product's positive prices.
     """
-    price, median = F.col("unitprice"), F.col("median_price")
+    price = F.col("unitprice")
     priced = (
         read_table(spark, data_dir, "user_purchases")
         .where(F.col("stockcode").isNotNull() & (price > 0))
         .select("purchaseid", "stockcode", "unitprice")
     )
-    medians = cut_points(priced, "stockcode", "unitprice", parts=2)
+    # The bounds have the type of a price, so the test of each line is a comparison of integers.
+    bounds = cut_points(priced, "stockcode", "unitprice", parts=2).select(
+        "stockcode",
+        price.alias("median_price"),
+        F.ceil(price / factor, 6).cast(PRICE).alias("lowest"),
+        (price * factor).try_cast(PRICE).alias("highest"),
+    )
     return (
-        lookup(priced, medians.select("stockcode", price.alias("median_price")), ["stockcode"])
-        .where((price > median * factor) | (price * factor < median))
-        .select(*priced.columns, median)
+        lookup(priced, bounds, ["stockcode"])
+        .where("unitprice < lowest OR unitprice > highest")
+        .select(*priced.columns, "median_price")
     )
 
 

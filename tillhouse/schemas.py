@@ -5,6 +5,7 @@ from datetime import date
 # The day after the shop's books close. Dated reports use it unless they are given another.
 CLOSING_DATE = date(2025, 1, 1)
 
+PRICE = "decimal(18,6)"
 MONEY = "decimal(38,6)"
 
 LINE_COLUMNS = (
@@ -19,7 +20,7 @@ LINE_COLUMNS = (
 )
 LINE = (
     "invoiceno string, stockcode string, description string, quantity int, "
-    "invoicedate timestamp_ntz, unitprice decimal(18,6), customerid string, country string"
+    f"invoicedate timestamp_ntz, unitprice {PRICE}, customerid string, country string"
 )
 
 INPUTS = {
