@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.sinks.warehouse import Warehouse
@@ -24,15 +24,22 @@ def classifier_quality(scored: DataFrame, outcome: str) -> DataFrame:
         .agg(
             F.count_if(positive).cast("double").alias("positives"),
             F.count_if(~positive).cast("double").alias("negatives"),
-            F.count_if(positive == (probability >= 0.5)).alias("right"),
+            F.count_if(positive == (probability >= 0.5)).alias("correct"),
             F.count("*").alias("cases"),
         )
     )
-    outranked = F.sum("negatives").over(Window.orderBy("step")) - F.col("negatives") / 2
-    return steps.withColumn("wins", F.col("positives") * outranked).agg(
-        F.coalesce(F.sum("cases"), F.lit(0)).alias("cases"),
-        F.try_divide(F.sum("right"), F.sum("cases")).alias("accuracy"),
-        F.try_divide(F.sum("wins"), F.sum("positives") * F.sum("negatives")).alias("area_under_roc"),
+    # Each positive case wins against the negative ones in lower steps, and half of those in its own.
+    wins = """aggregate(
+        sort_array(collect_list(struct(step, positives, negatives))),
+        struct(0D AS below, 0D AS wins),
+        (so_far, here) -> struct(
+            so_far.below + here.negatives,
+            so_far.wins + here.positives * (so_far.below + here.negatives / 2))
+    ).wins"""
+    return steps.selectExpr(
+        "coalesce(sum(cases), 0) AS cases",
+        "try_divide(sum(correct), sum(cases)) AS accuracy",
+        f"try_divide({wins}, sum(positives) * sum(negatives)) AS area_under_roc",
     )
 
 

@@ -30,6 +30,8 @@ def shop_outlook(history: np.ndarray, days_ahead: int) -> np.ndarray:
     That is a smooth level times a weekday factor. The future level is last year's, scaled by the
     recent growth over last year; with too short a history, the latest level continues.
     """
+    # A day far above all the busy ones holds a freak order, which says nothing about the pattern.
+    history = np.minimum(history, 1.5 * np.quantile(history[history > 0], 0.95))
     weekday = np.arange(len(history) + days_ahead) % 7
     past = weekday[: len(history)]
     factors = np.ones(7)

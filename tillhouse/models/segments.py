@@ -41,12 +41,12 @@ def _centres(customers: DataFrame, point: list[Column], count: int) -> list[list
         .sortWithinPartitions("cell")
         .select(array_to_vector("cell").alias("features"), "count")
     )
-    runs = (
-        KMeans(k=count, seed=seed, weightCol="count", maxIter=50, tol=0.01).fit(cells)
-        for seed in _SEEDS
-    )
-    best = min(runs, key=lambda model: round(model.summary.trainingCost, 3))
-    return sorted((centre.tolist() for centre in best.clusterCenters()), key=lambda xs: xs[::-1])
+    centres = [row.features for row in cells.take(count + 1)]
+    if len(centres) > count:
+        kmeans = KMeans(k=count, weightCol="count", maxIter=50, tol=0.02)
+        runs = (kmeans.setSeed(seed).fit(cells) for seed in _SEEDS)
+        centres = min(runs, key=lambda run: round(run.summary.trainingCost, 3)).clusterCenters()
+    return sorted((centre.tolist() for centre in centres), key=lambda centre: centre[::-1])
 
 
 @job

@@ -8,7 +8,7 @@ its prefix and with its last item, so a basket's subsets are never enumerated.
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse import scratch
@@ -25,16 +25,17 @@ def frequent_itemsets(baskets: DataFrame, item_count: int, at_least: int) -> Dat
     pairs = cooccurrences(lines, item_count, at_least=at_least).where("item < other")
     pairs = scratch.checkpoint(pairs)
     partners = Dimension(pairs.groupBy("item").agg(F.collect_list("other").alias("allowed")))
-    found = [pairs.select(F.array("item", "other").alias("items"), F.col("together").alias("count"))]
+    levels = [pairs.selectExpr("array(item, other) AS items", "together AS count")]
 
-    # A row says that a basket holds the frequent set `prefix`; `tail` is what may extend it there.
-    held = baskets.select(
-        "basket", F.array().cast("array<bigint>").alias("prefix"), F.col("items").alias("tail")
-    )
-    while True:
+    def grow(held: DataFrame, shortest_tail: int) -> DataFrame:
         grown = partners.attach(held.withColumn("item", F.explode("tail")), ["item"])
         grown = grown.withColumn("prefix", F.array_append("prefix", F.col("item")))
-        held = scratch.checkpoint(_narrow_tails(grown, shortest=1))
+        return _narrow_tails(grown, F.col("allowed"), shortest_tail)
+
+    # A row says that a basket holds the frequent set `prefix`; `tail` is what may extend it there.
+    held = grow(baskets.selectExpr("basket", "array() AS prefix", "items AS tail"), shortest_tail=2)
+    while True:
+        held = scratch.checkpoint(grow(held, shortest_tail=1))
         level = Dimension(
             held.select("prefix", F.explode("tail").alias("item"))
             .groupBy("prefix", "item")
@@ -44,13 +45,12 @@ def frequent_itemsets(baskets: DataFrame, item_count: int, at_least: int) -> Dat
             .agg(F.collect_list(F.struct("item", "count")).alias("extensions"))
         )
         if level.count == 0:
-            return reduce(DataFrame.union, found)
+            return reduce(DataFrame.union, levels)
         sets = level.rows.select("prefix", F.inline("extensions"))
-        found.append(sets.select(F.array_append("prefix", F.col("item")), "count"))
-        extended = level.attach(held, ["prefix"]).withColumn("allowed", F.col("extensions.item"))
-        held = _narrow_tails(extended, shortest=2)
+        levels.append(sets.selectExpr("array_append(prefix, item) AS items", "count"))
+        held = _narrow_tails(level.attach(held, ["prefix"]), F.col("extensions.item"), shortest=2)
 
 
-def _narrow_tails(held: DataFrame, shortest: int) -> DataFrame:
-    narrowed = held.select("basket", "prefix", F.array_intersect("tail", "allowed").alias("tail"))
+def _narrow_tails(held: DataFrame, allowed: Column, shortest: int) -> DataFrame:
+    narrowed = held.select("basket", "prefix", F.array_intersect("tail", allowed).alias("tail"))
     return narrowed.where(F.size("tail") >= shortest)

@@ -90,17 +90,15 @@ def approx_heavy_keys(spark: SparkSession, data_dir: str, *, share: float = 0.00
     # No more than 1 / share values can be heavy, and null may take one place among them.
     places = int(1 / share) + 1
     gathered = (f"approx_top_k_accumulate({name}, {_TRACKED_VALUES}) {name}" for name in columns)
-    merged = (
-        f"approx_top_k_estimate(approx_top_k_combine({name}, {_TRACKED_VALUES}), {places}) {name}"
-        for name in columns
-    )
+    leaders = f"approx_top_k_estimate(approx_top_k_combine(sketch, {_TRACKED_VALUES}), {places})"
     return (
         read_table(spark, data_dir, "user_purchases")
         .select(*columns)
         .groupBy(F.spark_partition_id() % _MERGE_GROUPS)
         .agg(F.count("*").alias("lines"), *map(F.expr, gathered))
-        .agg(F.sum("lines").alias("lines"), *map(F.expr, merged))
-        .unpivot("lines", list(columns), "column_name", "leaders")
+        .unpivot("lines", list(columns), "column_name", "sketch")
+        .groupBy("column_name")
+        .agg(F.sum("lines").alias("lines"), F.expr(leaders).alias("leaders"))
         .select("column_name", "lines", F.inline("leaders"))
         .where(F.col("item").isNotNull() & (F.col("count") >= share * F.col("lines")))
         .selectExpr("column_name", "item AS key_value", "count AS estimated_lines")

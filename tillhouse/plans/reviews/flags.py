@@ -5,14 +5,13 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse import scratch
 from tillhouse.functions.text import holds_word
 from tillhouse.operators.partitions import spread
 from tillhouse.operators.versions import newest
 from tillhouse.registry import job
 from tillhouse.sinks.warehouse import Warehouse
-from tillhouse.sources.tables import read_table
-
-FLAGS_TABLE = "positive_reviews"
+from tillhouse.sources.tables import read_table, table_path
 
 # Maps the text column to a boolean or 0/1 column. A pandas UDF is such a function too.
 Rule = Callable[[Column], Column]
@@ -35,12 +34,18 @@ def newest_versions(reviews: DataFrame) -> DataFrame:
 
 
 def write_flags(flags: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Replace the flags' Parquet folder, and read it back. A failure leaves the old flags."""
-    return warehouse.replace(FLAGS_TABLE, flags.select("cid", "positive_review"))
+    """Replace the contents of the warehouse's `positive_reviews.parquet`, and read it back.
+
+    Other systems read that folder by its path, so it is overwritten in place. Pass flags that are
+    already computed, and a failing rule cannot leave it empty.
+    """
+    folder = table_path(warehouse.root.uri, "positive_reviews")
+    flags.select("cid", "positive_review").write.mode("overwrite").parquet(folder)
+    return read_flags(warehouse)
 
 
 def read_flags(warehouse: Warehouse) -> DataFrame:
-    return warehouse.read(FLAGS_TABLE)
+    return read_table(warehouse.spark, warehouse.root.uri, "positive_reviews")
 
 
 @job
@@ -53,4 +58,5 @@ def reviews_transform(
 ) -> DataFrame:
     """Flag every delivered review by a rule, and replace the stored flags with the result."""
     reviews = spread(read_table(spark, data_dir, "reviews_raw"))
-    return write_flags(flag_reviews(reviews, rule), warehouse or Warehouse.temporary(spark))
+    flags = scratch.checkpoint(flag_reviews(reviews, rule))
+    return write_flags(flags, warehouse or Warehouse.temporary(spark))

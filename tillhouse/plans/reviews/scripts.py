@@ -13,9 +13,10 @@ from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse import scratch
 from tillhouse.files import Location
 from tillhouse.operators.partitions import spread
-from tillhouse.plans.reviews.flags import FLAGS_TABLE, read_flags
+from tillhouse.plans.reviews.flags import write_flags
 from tillhouse.registry import job
 from tillhouse.schemas import INPUTS
 from tillhouse.sinks.warehouse import Warehouse
@@ -79,13 +80,11 @@ def reviews_script_job(
     The script is tried once. The stored flags are replaced only if it finishes within
     `time_limit` and gives a `cid` of text and a `positive_review` of 0, 1 or null.
     """
-    warehouse = warehouse or Warehouse.temporary(spark)
     transform = load_transform(spark, script)
     with _deadline(spark, time_limit):
         flags = transform(spread(read_table(spark, data_dir, "reviews_raw")))
         require_columns(flags.schema, INPUTS["positive_reviews"], "The script's result")
-        draft = warehouse.draft(FLAGS_TABLE, flags.select("cid", "positive_review"))
-    if not draft.rows.where("positive_review NOT BETWEEN 0 AND 1").isEmpty():
+        flags = scratch.checkpoint(flags.select("cid", "positive_review"))
+    if not flags.where("positive_review NOT BETWEEN 0 AND 1").isEmpty():
         raise ValueError("The script gave flags other than 0, 1 and null")
-    warehouse.publish(draft)
-    return read_flags(warehouse)
+    return write_flags(flags, warehouse or Warehouse.temporary(spark))

@@ -3,8 +3,8 @@
 import functools
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.files import OwnedFolder
 
 _SETTING = "spark.checkpoint.dir"
-_scope: ContextVar[list[OwnedFolder] | None] = ContextVar("scratch_scope", default=None)
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -33,22 +33,22 @@ def _local_root() -> str:
 def new_folder(spark: SparkSession, label: str) -> str:
     """Create an empty folder in the shared root and return its URI."""
     folder = OwnedFolder(spark, f"{shared_root(spark)}/{label}-{uuid.uuid4().hex}")
-    if (owned := _scope.get()) is not None:
-        owned.append(folder)
+    on_leaving_scope(folder.remove)
     return folder.uri
 
 
 @contextmanager
 def scope() -> Iterator[None]:
     """Remove, on leaving the block, the scratch folders that were created inside it."""
-    owned: list[OwnedFolder] = []
-    token = _scope.set(owned)
-    try:
+    with ExitStack() as cleanups:
+        cleanups.callback(_scope.reset, _scope.set(cleanups))
         yield
-    finally:
-        _scope.reset(token)
-        for folder in owned:
-            folder.remove()
+
+
+def on_leaving_scope(cleanup: Callable[[], None]) -> None:
+    """Outside any `scope` nothing is cleaned up, since a lazy result may still need it."""
+    if (cleanups := _scope.get()) is not None:
+        cleanups.callback(cleanup)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -40,8 +40,15 @@ class Warehouse:
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
-        """An empty warehouse in the shared scratch folder, for a run whose tables need not last."""
-        return cls(spark, scratch.new_folder(spark, "warehouse"), f"shop_{uuid.uuid4().hex[:12]}")
+        """An empty warehouse in the shared scratch folder, which lasts as long as the scope."""
+        folder, namespace = scratch.new_folder(spark, "warehouse"), f"shop_{uuid.uuid4().hex}"
+
+        def forget() -> None:
+            for own in spark.catalog.listDatabases(f"{namespace}*"):
+                spark.sql(f"DROP DATABASE {catalog.qualified(own.name)} CASCADE")
+
+        scratch.on_leaving_scope(forget)
+        return cls(spark, folder, namespace)
 
     def child(self, name: str) -> "Warehouse":
         """A namespace of its own beside this one, `<namespace>_<name>`."""
