@@ -12,7 +12,9 @@ from tests.support import HEADER, at, csv_file, line, numbered, record
 CUSTOMERS = ["7"] * 8 + ["07", " 7", "7.0", "7 ", "000", "0", "a", "A", " ", "", None, "～", "😀"]
 PRODUCTS = ["P1", "P1", "P2", "P3", "p1", "P1 ", "", None, "～", "😀"]
 COUNTRIES = ["Veldoria", "Veldoria", "veldoria", "Côte, d'Ormel", "", None]
-DESCRIPTIONS = ["MUG", "CUP", "", None, " ", '7" WIDE', r"[\"]", "a\nb", "a\r\nb", "\r", "NA", "#\\"]
+DESCRIPTIONS = [
+    "MUG", "CUP", "", None, " ", '7" WIDE', r"[\"]", "a\nb", "a\r\nb", "\r", "NA", "#\\"
+]
 QUANTITIES = [1, 1, 1, 2, 3, 12, 0, -1, -3, None, 2**31 - 1, -(2**31)]
 PRICES = ["1", "1", "1", "2.55", "10", "10.000001", "0.1", "0.099999", "0.000001", "0", "-5", None]
 TIMES = [
@@ -62,7 +64,9 @@ FIELD_TEXTS = {
         "1/1/24 0:00",
         "nan",
     ],
-    "unitprice": [".85", "5.", "1.5e1", "1E-2", "0.0000005", "-0.0000005", "1e12", "1d", ".", "NaN"],
+    "unitprice": [
+        ".85", "5.", "1.5e1", "1E-2", "0.0000005", "-0.0000005", "1e12", "1d", ".", "NaN"
+    ],
     "customerid": ["", "7", "07", " 7", "7.", "7.00", "7.5", "-7", "12345678901", str(2**63), "x"],
     "country": ["", '"a,b"', "a,b", "null"],
 }
@@ -70,7 +74,9 @@ FIELD_TEXTS = {
 
 def _line(pick: random.Random) -> tuple:
     customer = pick.choice(CUSTOMERS + [f"c{number}" for number in range(12)])
-    invoice = pick.choice([None, "", "I1", "I2", *[f"{customer}-{number}" for number in range(4)] * 9])
+    invoice = pick.choice(
+        [None, "", "I1", "I2", *[f"{customer}-{number}" for number in range(4)] * 9]
+    )
     choices = (pick.choice(values) for values in (QUANTITIES, PRICES, TIMES))
     labels = (pick.choice(values) for values in (PRODUCTS, DESCRIPTIONS, COUNTRIES))
     return line(customer, *choices, invoice, *labels)

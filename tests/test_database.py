@@ -18,7 +18,8 @@ def database(spark):
 
 
 def table_names(database):
-    return [row.tableName for row in database.spark.sql(f"SHOW TABLES IN {database.name}.shop").collect()]
+    tables = database.spark.sql(f"SHOW TABLES IN {database.name}.shop")
+    return [row.tableName for row in tables.collect()]
 
 
 def test_the_federated_metric_equals_the_one_from_files(spark, odd_data, database):

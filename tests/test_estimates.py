@@ -62,7 +62,9 @@ def test_line_amount_quantiles(spark, data_dir):
 def test_heavy_keys(spark, data_dir):
     table = run_sql(data_dir, "SELECT customerid, stockcode, invoiceno FROM user_purchases")
     exact = Counter(
-        (name, value) for name in table.column_names for value in table[name].drop_null().to_pylist()
+        (name, value)
+        for name in table.column_names
+        for value in table[name].drop_null().to_pylist()
     )
     reported = {row[:2]: row[2] for row in estimates.approx_heavy_keys(spark, data_dir).collect()}
     assert all(key in reported for key, count in exact.items() if count >= 0.005 * len(table))
@@ -72,8 +74,12 @@ def test_heavy_keys(spark, data_dir):
 
 
 def test_overlap_of_buying_and_reviewing(spark, data_dir):
-    bought = sets_by_date(valid(data_dir, "DISTINCT date_trunc('month', invoicedate)::DATE, customerid"))
-    authors = run_sql(data_dir, "SELECT date_trunc('month', reviewed_at)::DATE, cid FROM reviews_raw")
+    bought = sets_by_date(
+        valid(data_dir, "DISTINCT date_trunc('month', invoicedate)::DATE, customerid")
+    )
+    authors = run_sql(
+        data_dir, "SELECT date_trunc('month', reviewed_at)::DATE, cid FROM reviews_raw"
+    )
     wrote = sets_by_date(tuples(authors))
     rows = estimates.approx_buyer_reviewer_overlap(spark, data_dir).collect()
     assert sorted(row.month_start for row in rows) == sorted({*bought, *wrote})

@@ -49,7 +49,8 @@ def test_a_wildcard_takes_the_first_key_even_without_data(spark, bucket):
     with_data = HEADER + b"\n" + record()
     source = bucket({"in/2.csv": with_data, "in/1/deep.csv": HEADER, "In/0.csv": with_data})
     assert wildcard_scan(spark, "", pattern="in*.csv", source=source).count() == 0
-    assert wildcard_scan(spark, "", pattern="in/?.csv", source=source).first()[:2] == ("in/2.csv", 1)
+    only = wildcard_scan(spark, "", pattern="in/?.csv", source=source).first()
+    assert (only.object_key, only.record_no) == ("in/2.csv", 1)
 
 
 def test_errors_name_what_is_missing(spark, bucket, odd_data):
@@ -70,5 +71,7 @@ def test_an_export_replaces_the_last_one_and_loads_again(spark, warehouse, odd_d
 
     loaded = load_purchases(spark, "", source=warehouse.folder("purchase_export"))
     columns = ["invoiceno", "stockcode", "quantity", "invoicedate", "unitprice"]
-    stored = run_sql(data_dir, f"SELECT {', '.join(columns)} FROM user_purchases ORDER BY ALL NULLS FIRST")
+    stored = run_sql(
+        data_dir, f"SELECT {', '.join(columns)} FROM user_purchases ORDER BY ALL NULLS FIRST"
+    )
     assert rows_of(loaded.select(*columns)) == tuples(stored)

@@ -119,5 +119,7 @@ def test_only_star_and_question_mark_are_wild(spark):
 
 def test_repairing_ids(spark):
     long = "9" * 40
-    cases = {" 0123.0 ": "123", "000": "0", f"0{long}": long, "1.00": "1.00", " 0A": "0A", None: None}
+    cases = {
+        " 0123.0 ": "123", "000": "0", f"0{long}": long, "1.00": "1.00", " 0A": "0A", None: None
+    }
     assert_maps(spark, repair_id(F.col("x")), cases)

@@ -7,7 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import HEADER, assert_matches_sql, at, csv_file, line, numbered, record, rows_of
-from tillhouse.plans.ingest import loads
+from tillhouse.plans.ingest import loads, repairs
 from tillhouse.plans.upkeep import changes, unload
 
 # Deliberately corrupted, and made up for the tests.
@@ -20,7 +20,9 @@ def failing(rows):
 
 
 def test_a_load_numbers_rows_and_quarantines_the_rest(spark, data, warehouse):
-    files = csv_file("b", HEADER, record(customerid="NA")) + csv_file("a", HEADER, BAD, b"", record())
+    files = csv_file("b", HEADER, record(customerid="NA")) + csv_file(
+        "a", HEADER, BAD, b"", record()
+    )
     data_dir = data(purchase_csv=files)
     for _ in range(2):
         loaded = loads.load_purchases(spark, data_dir, warehouse=warehouse)
@@ -29,9 +31,26 @@ def test_a_load_numbers_rows_and_quarantines_the_rest(spark, data, warehouse):
         assert rows_of(warehouse.read(loads.QUARANTINE_TABLE)) == [("a", 1, "quantity", "six", BAD)]
 
 
+def test_only_faults_of_form_are_repaired(spark, data):
+    swapped = HEADER.replace(b"InvoiceNo,StockCode", b'\xef\xbb\xbf"STOCKCODE", invoiceno')
+    repairable = [record(quantity="2.00"), record(unitprice='"€1,5"'), record(unitprice="$1.50")]
+    doubtful = [record(quantity="2.5"), record(unitprice='"1,500"'), BAD, b"a,b", HEADER]
+    files = [
+        *csv_file("a", HEADER, *repairable, *doubtful, record()),
+        *csv_file("b", swapped, record(invoiceno="P1", stockcode="I1")),
+        *csv_file("c", HEADER.replace(b"Country", b"Land"), record()),
+    ]
+    places = [("a", 1), ("a", 2), ("a", 3), ("b", 1)]
+    values = line(quantity=2, price="1.5", when="2024-06-01 09:05")
+    repaired = repairs.repair_rejects(spark, data(purchase_csv=files))
+    assert rows_of(repaired) == [(*place, *values) for place in places]
+
+
 def test_a_failed_load_leaves_both_tables(spark, data, reopen, monkeypatch):
     warehouse = reopen()
-    loads.load_purchases(spark, data(purchase_csv=csv_file("a", HEADER, record())), warehouse=warehouse)
+    loads.load_purchases(
+        spark, data(purchase_csv=csv_file("a", HEADER, record())), warehouse=warehouse
+    )
     data_dir = data(purchase_csv=csv_file("b", HEADER, record()))
     with monkeypatch.context() as patch, pytest.raises(PySparkException):
         patch.setattr(loads, "select_valid", failing)
@@ -58,7 +77,9 @@ def test_a_transfer_appends_to_named_columns_of_a_supplied_table(spark, data, wa
 
 
 def test_appending_continues_the_key_and_rewrites_nothing(spark, data, warehouse):
-    data_dir = data(user_purchases=numbered([line()], 40), purchase_csv=csv_file("a", HEADER, record()))
+    data_dir = data(
+        user_purchases=numbered([line()], 40), purchase_csv=csv_file("a", HEADER, record())
+    )
     files = loads.append_with_serial_keys(spark, data_dir, warehouse=warehouse).inputFiles()
     table = loads.append_with_serial_keys(spark, data_dir, warehouse=warehouse)
     assert rows_of(table.select("purchaseid")) == [(40,), (41,), (42,)]

@@ -77,7 +77,9 @@ def test_a_backfill_replaces_its_own_dates_only(spark, odd_data, warehouse):
 
 
 def test_month_starts():
-    assert month_starts(date(2023, 11, 2), date(2024, 1, 1)) == [date(2023, 12, 1), date(2024, 1, 1)]
+    assert month_starts(date(2023, 11, 2), date(2024, 1, 1)) == [
+        date(2023, 12, 1), date(2024, 1, 1)
+    ]
 
 
 def test_the_daily_run_resumes_and_adds_nothing_twice(spark, odd_data, reopen):

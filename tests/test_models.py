@@ -9,7 +9,16 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.support import assert_same_rows, at, line, numbered, rows_of, run_sql, sample_data, tuples
+from tests.support import (
+    assert_same_rows,
+    at,
+    line,
+    numbered,
+    rows_of,
+    run_sql,
+    sample_data,
+    tuples,
+)
 from tillhouse.equivalents import equivalent_sql
 from tillhouse.models.classifier import learned_behavior_metric, review_classifier
 from tillhouse.models.forecast import revenue_forecast, shop_outlook
@@ -43,9 +52,9 @@ def area_under_roc(scores, outcomes):
 
 def test_the_classifier_agrees_with_held_out_verdicts(spark, warehouse):
     data_dir = sample_data("sf0.1")
-    scored = review_classifier(spark, data_dir, warehouse=warehouse).toPandas().dropna(subset="probability")
+    scored = review_classifier(spark, data_dir, warehouse=warehouse).dropna(subset="probability")
     verdicts = run_sql(data_dir, "FROM review_labels WHERE holdout AND liked IS NOT NULL")
-    held_out = scored.merge(verdicts.to_pandas())
+    held_out = scored.toPandas().merge(verdicts.to_pandas())
     accuracy = (held_out.positive_review == held_out.liked).mean()
     area = area_under_roc(held_out.probability, held_out.liked)
     assert accuracy >= 0.85 and area >= 0.9
@@ -113,7 +122,9 @@ def test_repeat_purchases_are_predicted_from_the_past_alone(spark, data):
     frame = scored.toPandas()
     assert area_under_roc(frame.probability, frame.bought_again) >= 0.8
     assert abs(frame.probability.mean() - frame.bought_again.mean()) <= 0.1
-    past = data(user_purchases=select(data_dir, "* FROM user_purchases WHERE invoicedate < '2024-10-01'"))
+    past = data(
+        user_purchases=select(data_dir, "* FROM user_purchases WHERE invoicedate < '2024-10-01'")
+    )
     blind = repeat_purchase_model(spark, past)
     assert rows_of(blind.drop("bought_again")) == rows_of(scored.drop("bought_again"))
 
@@ -123,8 +134,12 @@ def test_repeat_purchase_outcomes_at_the_edges(spark, data, odd_data):
     lines = [line(name, when=time) for name in later for time in ("2024-09-30 23:59", later[name])]
     lines += [line("new", when="2024-10-01"), line("undated", when=None)]
     scored = repeat_purchase_model(spark, data(user_purchases=numbered(lines)))
-    assert rows_of(scored) == [("just in", 0.5, True), ("on the day", 0.5, True), ("too late", 0.5, False)]
-    assert all(0 <= row.probability <= 1 for row in repeat_purchase_model(spark, odd_data).collect())
+    assert rows_of(scored) == [
+        ("just in", 0.5, True), ("on the day", 0.5, True), ("too late", 0.5, False)
+    ]
+    assert all(
+        0 <= row.probability <= 1 for row in repeat_purchase_model(spark, odd_data).collect()
+    )
 
 
 def bought(data_dir, when):
@@ -167,7 +182,9 @@ def test_recommendations_when_few_products_are_left(spark, odd_data, as_if_large
 def test_the_forecast_beats_the_recent_mean(spark):
     data_dir = sample_data("sf0.1")
     last_weeks = "invoicedate >= '2024-11-06' AND invoicedate < '2024-12-04'"
-    recent = dict(select(data_dir, f"country, sum(amount) / 28 FROM {VALID} WHERE {last_weeks} GROUP BY 1"))
+    recent = dict(
+        select(data_dir, f"country, sum(amount) / 28 FROM {VALID} WHERE {last_weeks} GROUP BY 1")
+    )
     rows = revenue_forecast(spark, data_dir).collect()
     error = sum(abs(row.forecast - float(row.actual)) for row in rows)
     assert error <= 0.85 * sum(abs(recent.get(row.country, 0) - float(row.actual)) for row in rows)
@@ -180,8 +197,12 @@ def test_the_forecast_sees_the_past_alone(spark, odd_data, data):
     known = {country for country, day in actuals if country is not None and str(day) < "2024-12-04"}
     assert Counter(row[0] for row in rows) == dict.fromkeys(known, 28)
     for country, day, forecast, actual in rows:
-        assert math.isfinite(forecast) and forecast >= 0 and actual == actuals.get((country, day), 0)
-    past = data(user_purchases=select(odd_data, "* FROM user_purchases WHERE invoicedate < '2024-12-04'"))
+        assert math.isfinite(forecast) and forecast >= 0 and actual == actuals.get(
+            (country, day), 0
+        )
+    past = data(
+        user_purchases=select(odd_data, "* FROM user_purchases WHERE invoicedate < '2024-12-04'")
+    )
     assert rows_of(revenue_forecast(spark, past).drop("actual")) == [row[:3] for row in rows]
 
 
@@ -211,10 +232,11 @@ def test_frequent_baskets_equal_brute_force(spark, odd_data, tables):
     sold = "quantity > 0 AND unitprice > 0 AND invoiceno IS NOT NULL AND stockcode IS NOT NULL"
     holders = grouped(select(data_dir, f"stockcode, invoiceno FROM user_purchases WHERE {sold}"))
     total = len(set().union(*holders.values()))
+    enough = max(fewest, total / 500)
 
     def extensions(codes, invoices):
         for code in holders:
-            if code > codes[-1] and len(both := invoices & holders[code]) >= max(fewest, total / 500):
+            if code > codes[-1] and len(both := invoices & holders[code]) >= enough:
                 yield [*codes, code], len(codes) + 1, len(both), len(both) / total
                 yield from extensions([*codes, code], both)
 

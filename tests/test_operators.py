@@ -26,9 +26,15 @@ def pick():
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_a_salted_join_equals_a_plain_one(spark, pick, how):
     keys = ["hot"] * 6 + [None] * 4 + list("abcdefgh")
-    facts = spark.createDataFrame([(pick.choice(keys), n % 200) for n in range(400)], "k string, n int")
-    dimension = spark.createDataFrame([("hot", 1), ("hot", 2), ("a", 3), (None, 4)], "k string, v int")
-    assert rows_of(salted_join(facts, dimension, ["k"], how)) == rows_of(facts.join(dimension, "k", how))
+    facts = spark.createDataFrame(
+        [(pick.choice(keys), n % 200) for n in range(400)], "k string, n int"
+    )
+    dimension = spark.createDataFrame(
+        [("hot", 1), ("hot", 2), ("a", 3), (None, 4)], "k string, v int"
+    )
+    assert rows_of(salted_join(facts, dimension, ["k"], how)) == rows_of(
+        facts.join(dimension, "k", how)
+    )
 
 
 def test_a_salted_join_spreads_the_hot_key(spark, configure):
@@ -142,7 +148,10 @@ def test_frequent_itemsets_of_every_size(spark, pick):
     baskets = [pick.sample(range(10), pick.randint(1, 5)) for _ in range(60)]
     baskets += [[9, 7, 5, 3, 1]] * 3 + [list(range(10))]
     counts = Counter(
-        subset for held in baskets for size in range(2, 11) for subset in combinations(sorted(held), size)
+        subset
+        for held in baskets
+        for size in range(2, 11)
+        for subset in combinations(sorted(held), size)
     )
     rows = spark.createDataFrame(enumerate(baskets), "basket int, items array<bigint>")
     expected = [(list(subset), count) for subset, count in counts.items() if count >= 4]

@@ -7,7 +7,7 @@ import pytest
 from tests.support import sample_data
 from tillhouse.plans.analytics.customers import top_customers_by_country
 from tillhouse.plans.ingest.audits import load_reconciliation
-from tillhouse.plans.ingest.records import conforming, judge_records
+from tillhouse.plans.ingest.records import conforming, check_records
 from tillhouse.plans.ingest.scans import named_object_scan
 from tillhouse.plans.metric.totals import behavior_metric
 from tillhouse.plans.upkeep.unload import archive_purchases_by_month
@@ -34,22 +34,28 @@ def plan(capsys, configure):
 
 
 def test_the_metric_prunes_pushes_down_and_shuffles_only_totals(spark, data_dir, plan, as_if_large):
-    text = plan(behavior_metric(*read_tables(spark, data_dir, "user_purchases", "positive_reviews")))
+    text = plan(
+        behavior_metric(*read_tables(spark, data_dir, "user_purchases", "positive_reviews"))
+    )
     assert "struct<quantity:int,unitprice:decimal(18,6),customerid:string>" in text
-    for pushed in ("Not(EqualTo(customerid,))", "GreaterThan(quantity,0)", "GreaterThan(unitprice,0"):
+    for pushed in (
+        "Not(EqualTo(customerid,))", "GreaterThan(quantity,0)", "GreaterThan(unitprice,0"
+    ):
         assert pushed in text
     assert text.count("hashpartitioning") == text.count("partial_sum") == 2
 
 
 def test_a_filtered_parse_still_splits_each_record_once(spark, data_dir, plan):
-    lines = conforming(judge_records(read_table(spark, data_dir, "purchase_csv")))
+    lines = conforming(check_records(read_table(spark, data_dir, "purchase_csv")))
     text = plan(lines.where("quantity > 0 AND unitprice > 0"))
     assert text.count("regexp_extract_all") == 1
     assert "Python" not in text
 
 
 def test_the_parse_is_small_enough_to_be_compiled(spark, data_dir, plan):
-    sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan(load_reconciliation(spark, data_dir), "codegen"))
+    sizes = re.findall(
+        r"maxMethodCodeSize:(\d+)", plan(load_reconciliation(spark, data_dir), "codegen")
+    )
     assert max(map(int, sizes)) < LARGEST_COMPILED_METHOD
 
 

@@ -35,7 +35,9 @@ def test_a_rerun_with_another_rule_replaces_the_flags(spark, reviews, warehouse)
 
 
 def test_the_example_script_reads_edits_and_negations(spark, reviews):
-    assert rows_of(reviews_script_job(spark, reviews)) == [("a", 0), ("b", 0), ("c", 1), ("d", None)]
+    assert rows_of(reviews_script_job(spark, reviews)) == [
+        ("a", 0), ("b", 0), ("c", 1), ("d", None)
+    ]
 
 
 def script_selecting(folder, flag):

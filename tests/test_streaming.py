@@ -105,7 +105,9 @@ def test_small_batches_do_not_rewrite_the_table(spark, warehouse, monkeypatch):
     initial = spark.range(20_000).selectExpr("nullif(id, 0) AS k", "0 AS v")
     table = upserts.UpsertTable(warehouse, "t", initial.schema, ["k"], initial)
     files = set(table.read().inputFiles())
-    batches = [(1, 1, False), (None, 2, False), (2, 0, True), (1, 3, False), (3, 0, True), (3, 4, False)]
+    batches = [
+        (1, 1, False), (None, 2, False), (2, 0, True), (1, 3, False), (3, 0, True), (3, 4, False)
+    ]
     for batch_id, row in enumerate(batches):
         table.upsert(spark.createDataFrame([row], "k bigint, v int, _deleted boolean"), batch_id)
     assert rows_of(table.read().where("k IS NULL OR k < 5")) == [(None, 2), (1, 3), (3, 4), (4, 0)]

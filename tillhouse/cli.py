@@ -50,11 +50,12 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
     if many:
         kind = typing.get_args(kind)[0]
     default = date.today() if parameter.name == "run_date" else parameter.default
+    required = default is parameter.empty
     parser.add_argument(
         f"--{parameter.name.replace('_', '-')}",
-        required=default is parameter.empty,
+        required=required,
         default=default,
-        help=None if default is parameter.empty else f"default: {getattr(default, '__name__', default)}",
+        help=None if required else f"default: {getattr(default, '__name__', default)}",
         **({"nargs": "+"} if many else {}),
         **_READERS.get(kind, {"type": kind}),
     )
@@ -65,7 +66,9 @@ def build_parser(jobs: dict[str, Callable]) -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, function in jobs.items():
         description = inspect.getdoc(function)
-        command = commands.add_parser(name, help=description.split("\n")[0], description=description)
+        command = commands.add_parser(
+            name, help=description.split("\n")[0], description=description
+        )
         command.add_argument("--data", required=True, metavar="DIR", help="the input tables")
         command.add_argument("--output", metavar="DIR", help="a new folder for the whole result")
         command.add_argument("--master", help="for example local[8]; not needed with spark-submit")
@@ -80,7 +83,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job, then write its result to `--output` or show the first rows."""
     jobs = all_jobs()
     options = vars(build_parser(jobs).parse_args(arguments))
-    function, data_dir, output = jobs[options.pop("job")], options.pop("data"), options.pop("output")
+    name, data_dir, output = (options.pop(key) for key in ("job", "data", "output"))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
 
@@ -90,7 +93,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if options.get("warehouse"):
         options["warehouse"] = Warehouse(spark, options["warehouse"], namespace)
     with scratch.scope():
-        result = function(spark, data_dir, **options)
+        result = jobs[name](spark, data_dir, **options)
         if output:
             result.write.parquet(output)
         else:

@@ -26,7 +26,8 @@ from tillhouse.sources.tables import read_table
 MODEL_TABLE = "review_model"
 
 # A negation and any adverbs of degree after it, as in "not very" or "isn't really".
-_NEGATION = r"(?:\bnot|\bnever|\bhardly|n['’]t)\s++(?:(?:very|quite|so|too|\p{L}+ly)\s++(?=\p{L})){0,3}"
+_ADVERB = r"(?:very|quite|so|too|\p{L}+ly)\s++(?=\p{L})"
+_NEGATION = rf"(?:\bnot|\bnever|\bhardly|n['’]t)\s++(?:{_ADVERB}){{0,3}}"
 # Every review holds this term, so that its weight is the model's intercept.
 _INTERCEPT = ""
 # A term is kept if its chi-square statistic is significant at the 5% level.
@@ -34,14 +35,15 @@ _SIGNIFICANT = 3.84
 
 
 def terms(text: Column) -> Column:
-    """The distinct words of a text. A negated word is a term of its own: `not very good` is `¬good`."""
+    """The distinct words of a text, with negated ones kept apart: `not very good` is `¬good`."""
     marked = F.regexp_replace(F.lower(text), _NEGATION, " ¬")
     return F.array_distinct(F.regexp_extract_all(marked, F.lit(f"¬?{WORD}"), 0))
 
 
 def current_terms(reviews: DataFrame) -> DataFrame:
     """`review_id`, `cid` and the `terms` of each review's newest version."""
-    versions = reviews.select("review_id", "updated_at", "cid", terms(F.col("review_text")).alias("terms"))
+    held = terms(F.col("review_text")).alias("terms")
+    versions = reviews.select("review_id", "updated_at", "cid", held)
     return newest_versions(versions).drop("updated_at")
 
 
@@ -118,7 +120,7 @@ def learned_behavior_metric(
     warehouse: Warehouse | None = None,
     retrain: bool = True,
 ) -> DataFrame:
-    """Flag the reviews with the learned classifier, and append the day's snapshot from its flags."""
+    """Flag the reviews with the learned classifier, and append the day's snapshot."""
     warehouse = warehouse or Warehouse.temporary(spark)
     flags = review_classifier(spark, data_dir, warehouse=warehouse, retrain=retrain)
     table = MetricTable(warehouse)

@@ -28,7 +28,7 @@ def classifier_quality(scored: DataFrame, outcome: str) -> DataFrame:
             F.count("*").alias("cases"),
         )
     )
-    # Each positive case wins against the negative ones in lower steps, and half of those in its own.
+    # A positive case beats the negative ones in lower steps, and half of those in its own.
     wins = """aggregate(
         sort_array(collect_list(struct(step, positives, negatives))),
         struct(0D AS below, 0D AS wins),

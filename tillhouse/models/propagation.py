@@ -1,6 +1,6 @@
-"""Estimating the sentiment of buyers who never reviewed, from those who bought the same products."""
+"""Estimating the sentiment of buyers who never reviewed, from buyers of the same products."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import scratch
@@ -48,16 +48,21 @@ def _iterate_on_vector(silent: DataFrame, products: DataFrame, passes: int) -> D
     The product values travel as one vector. A pass is then a scan of the customers' lists that
     shuffles nothing but a sum per product and task.
     """
-    lists = scratch.checkpoint(silent.groupBy("customerid").agg(F.collect_list("item").alias("own")))
+    lists = scratch.checkpoint(
+        silent.groupBy("customerid").agg(F.collect_list("item").alias("own"))
+    )
     value = F.lit(_NEUTRAL)
     for _ in range(passes):
         edges = lists.withColumn("value", value).withColumn("item", F.explode_outer("own"))
         means = _product_means(products, edges).toArrow().sort_by("item")["value"]
-        vector = literal_array(means.to_pylist(), "double")
-        value = F.aggregate("own", F.lit(0.0), lambda total, item: total + vector[item]) / F.size("own")
+        value = _mean_of(literal_array(means.to_pylist(), "double"), "own")
     return lists.withColumn("value", value)
 
 
+def _mean_of(vector: Column, items: str) -> Column:
+    return F.aggregate(items, F.lit(0.0), lambda total, item: total + vector[item]) / F.size(items)
+
+
 def _iterate_on_joins(silent: DataFrame, products: DataFrame, passes: int) -> DataFrame:
     """For a catalogue of any size: two joins per pass, which spread hot products and customers."""
     silent = scratch.stage(silent)

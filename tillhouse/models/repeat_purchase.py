@@ -19,7 +19,9 @@ from tillhouse.sources.tables import read_table
 _YEAR = timedelta(days=365)
 
 
-def customer_histories(purchases: DataFrame, cutoffs: Sequence[date], horizon_days: int) -> DataFrame:
+def customer_histories(
+    purchases: DataFrame, cutoffs: Sequence[date], horizon_days: int
+) -> DataFrame:
     """Per cut-off and customer known by then: `features` from before it, and `bought_again`."""
     days = spend_per_customer(purchases.where(is_valid_and_dated()), day_of().alias("day"))
     age = F.datediff("cutoff", "day")

@@ -19,9 +19,10 @@ _SEEDS = (1, 2)
 def _standardised(customers: DataFrame) -> list[Column]:
     """ln(1 + x) of each measure, scaled to mean 0 and variance 1, or 0 if it is constant."""
     logs = [F.log1p(name) for name in _MEASURES]
-    moments = customers.agg(*(F.struct(F.avg(x), F.round(F.stddev_pop(x), 9)) for x in logs)).first()
+    rounded = (F.struct(F.round(F.avg(x), 9), F.round(F.stddev_pop(x), 9)) for x in logs)
+    moments = customers.agg(*rounded).first()
     return [
-        (x - round(mean, 9)) / deviation if deviation else F.lit(0.0)
+        (x - mean) / deviation if deviation else F.lit(0.0)
         for x, (mean, deviation) in zip(logs, moments)
     ]
 

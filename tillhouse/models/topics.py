@@ -46,7 +46,8 @@ def _fit_themes(documents: DataFrame, themes: int) -> tuple[DataFrame, list[list
     model = LDA(k=themes, seed=1, maxIter=10, subsamplingRate=0.1, learningOffset=1).fit(vectors)
     described = model.describeTopics(_TERMS_PER_THEME).collect()
     terms = [[vocabulary[index] for index in row.termIndices] for row in sorted(described)]
-    return model.transform(vectors).withColumn("mixture", vector_to_array("topicDistribution")), terms
+    mixture = vector_to_array("topicDistribution")
+    return model.transform(vectors).withColumn("mixture", mixture), terms
 
 
 @job
@@ -75,7 +76,8 @@ def review_topics(
     )
     # A fixed layout makes the seeded mini-batches the same in every run.
     documents = newest_versions(versions).repartition(shuffle_width(spark), "review_id")
-    mixed, terms = _fit_themes(scratch.checkpoint(documents.sortWithinPartitions("review_id")), themes)
+    documents = scratch.checkpoint(documents.sortWithinPartitions("review_id"))
+    mixed, terms = _fit_themes(documents, themes)
 
     weight = F.col("weight")
     mixture = F.when(F.array_max("mixture") > 0, F.col("mixture"))

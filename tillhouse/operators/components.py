@@ -34,7 +34,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _are_stars(links: DataFrame) -> bool:
     """Whether no node has two roots, and no root has a root."""
     ends = links.select(F.posexplode(F.array("root", "node")).alias("has_root", "end"))
-    roles = ends.groupBy("end").agg(F.max("has_root").alias("has_root"), F.count("*").alias("links"))
+    roles = ends.groupBy("end").agg(
+        F.max("has_root").alias("has_root"), F.count("*").alias("links")
+    )
     return roles.where("has_root = 1 AND links > 1").isEmpty()
 
 

@@ -26,6 +26,10 @@ class Dimension:
         self.count, size = self.rows.agg(F.count("*"), F.sum(row_bytes)).first()
         self.is_small = (size or 0) <= broadcast_limit(rows.sparkSession)
 
+    def hinted(self) -> DataFrame:
+        """The rows, marked for broadcast or not, for a plain join to facts with unique keys."""
+        return F.broadcast(self.rows) if self.is_small else self.rows.hint("merge")
+
     def attach(self, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
         """Join `facts` to these rows; `how` is `inner`, `left`, `semi` or `anti`."""
         if self.is_small:

@@ -1,4 +1,5 @@
 SELECT * FROM user_purchases
 UNION ALL
-SELECT purchaseid + (SELECT coalesce(max(purchaseid), 0) FROM user_purchases), * EXCLUDE (purchaseid)
+SELECT purchaseid + (SELECT coalesce(max(purchaseid), 0) FROM user_purchases),
+       * EXCLUDE (purchaseid)
 FROM {load_purchases}

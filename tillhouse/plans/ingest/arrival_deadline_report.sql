@@ -1,6 +1,6 @@
 WITH calendar AS (
-    SELECT CAST(unnest(generate_series(min(arrived_at)::DATE, max(arrived_at)::DATE, INTERVAL 1 DAY))
-               AS DATE) AS watch_date
+    SELECT unnest(generate_series(
+        min(arrived_at)::DATE, max(arrived_at)::DATE, INTERVAL 1 DAY))::DATE AS watch_date
     FROM object_arrivals),
 days AS (
     SELECT first_arrived_at::DATE AS watch_date, count(*) AS objects,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.purchases import day_of
 from tillhouse.functions.text import matches_wildcard
-from tillhouse.plans.ingest.records import conforming, judge_records
+from tillhouse.plans.ingest.records import conforming, check_records
 from tillhouse.registry import job
 from tillhouse.sources.exports import export_source, read_exports
 from tillhouse.sources.tables import read_table
@@ -70,7 +70,7 @@ def delivery_lag(spark: SparkSession, data_dir: str, *, source: str | None = Non
     The lag is null for undated purchases and for files without a notice. Those take no part in
     `cumulative_share`.
     """
-    lines = conforming(judge_records(read_exports(spark, export_source(data_dir, source))))
+    lines = conforming(check_records(read_exports(spark, export_source(data_dir, source))))
     arrivals = first_arrivals(read_table(spark, data_dir, "object_arrivals"))
     lags = (
         lines.groupBy("object_key", day_of().alias("day"))

@@ -24,10 +24,10 @@ def load_reconciliation(
     spark: SparkSession, data_dir: str, *, source: str | None = None
 ) -> DataFrame:
     """Account for every record of every file: blank, rejected or loaded, with control totals."""
-    judged = parsing.judge_records(read_exports(spark, export_source(data_dir, source)))
+    checked = parsing.check_records(read_exports(spark, export_source(data_dir, source)))
     status = F.col("status")
     valid = (status == parsing.CONFORMING) & is_valid()
-    totals = judged.groupBy("object_key").agg(
+    totals = checked.groupBy("object_key").agg(
         F.count_if(status == parsing.BLANK).alias("blank_records"),
         F.count_if(status == parsing.REJECTED).alias("rejected_records"),
         F.count_if(status == parsing.CONFORMING).alias("loaded_records"),
@@ -71,7 +71,9 @@ def profile_fields(records: DataFrame) -> DataFrame:
     unseen = records.sparkSession.range(0, len(PURCHASES), numPartitions=1).select(
         F.col("id").cast("int"), F.lit(""), F.lit(0)
     )
-    tests = (f"WHEN {at} THEN {field.convert('text')} IS NULL" for at, field in enumerate(PURCHASES))
+    tests = (
+        f"WHEN {at} THEN {field.convert('text')} IS NULL" for at, field in enumerate(PURCHASES)
+    )
     unfit = F.expr(f"CASE index {' '.join(tests)} END")
     present = ~F.expr(is_missing("text"))
     return (
@@ -87,7 +89,9 @@ def profile_fields(records: DataFrame) -> DataFrame:
 
 
 @job
-def csv_field_profile(spark: SparkSession, data_dir: str, *, source: str | None = None) -> DataFrame:
+def csv_field_profile(
+    spark: SparkSession, data_dir: str, *, source: str | None = None
+) -> DataFrame:
     """Profile the eight fields against the table's types and limits before loading."""
     return profile_fields(read_exports(spark, export_source(data_dir, source)))
 
@@ -106,7 +110,9 @@ def fingerprint_files(records: DataFrame) -> DataFrame:
 
 
 @job
-def redelivered_files(spark: SparkSession, data_dir: str, *, source: str | None = None) -> DataFrame:
+def redelivered_files(
+    spark: SparkSession, data_dir: str, *, source: str | None = None
+) -> DataFrame:
     """Find files that were sent again under another key and would be loaded twice.
 
     Every file is listed, with the smallest key among its copies and their number.
@@ -151,7 +157,9 @@ def diff_invoices(stored: DataFrame, exported: DataFrame) -> DataFrame:
 
 
 @job
-def export_table_diff(spark: SparkSession, data_dir: str, *, source: str | None = None) -> DataFrame:
+def export_table_diff(
+    spark: SparkSession, data_dir: str, *, source: str | None = None
+) -> DataFrame:
     """Compare exported invoices with their stored versions and list the lines that differ."""
-    judged = parsing.judge_records(read_exports(spark, export_source(data_dir, source)))
-    return diff_invoices(read_table(spark, data_dir, "user_purchases"), parsing.conforming(judged))
+    checked = parsing.check_records(read_exports(spark, export_source(data_dir, source)))
+    return diff_invoices(read_table(spark, data_dir, "user_purchases"), parsing.conforming(checked))

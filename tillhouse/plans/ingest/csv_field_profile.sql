@@ -1,6 +1,6 @@
 WITH cells AS (
     SELECT names[i] AS field_name, p[i] AS cell, list_contains(unfit, i) AS is_unfit
-    FROM (SELECT *, unnest(range(1, 9)) AS i FROM {judged_records})
+    FROM (SELECT *, unnest(range(1, 9)) AS i FROM {checked_records})
     WHERE is_data AND header_ok AND f IS NOT NULL),
 fields AS (
     SELECT unnest(['invoiceno', 'stockcode', 'description', 'quantity', 'invoicedate', 'unitprice',

@@ -36,7 +36,7 @@ QUOTE_PLACEHOLDER = r'[\"]'
 
 @dataclass(frozen=True)
 class Field:
-    """One field of a record. `convert` maps SQL for its text to SQL for its value, null if unfit."""
+    """One field of a record. `convert` gives SQL for its value, null if its text is unfit."""
 
     header: str
     convert: Callable[[str], str]

@@ -1,7 +1,7 @@
 WITH records AS (
     SELECT *, is_data AND reason IS NULL AND customerid IS NOT NULL AND quantity > 0
                   AND unitprice > 0 AS is_valid
-    FROM {judged_records})
+    FROM {checked_records})
 SELECT object_key, first_arrived_at,
        count(*) FILTER (record_no <> 0 AND NOT is_data) AS blank_records,
        count(*) FILTER (is_data AND reason IS NOT NULL) AS rejected_records,

@@ -1,3 +1,3 @@
 SELECT object_key, record_no, reason, if(header_ok, f[unfit[1]], NULL) AS field_text
-FROM {judged_records}
+FROM {checked_records}
 WHERE is_data AND reason IS NOT NULL

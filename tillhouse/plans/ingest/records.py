@@ -1,4 +1,4 @@
-"""Decoding, splitting, typing and judging exported records.
+"""Decoding, splitting, typing and checking exported records.
 
 All of it is per-row work in generated code. The only fact that a record needs from elsewhere is
 whether its file has a right header, so a huge file is spread over as many tasks as any other data.
@@ -50,7 +50,7 @@ def with_fields(records: DataFrame) -> DataFrame:
 
 
 def parse_records(records: DataFrame, layout: Layout = PURCHASES) -> DataFrame:
-    """Judge and type records that already carry `header_ok`.
+    """Check and type records that already carry `header_ok`.
 
     Every record stays, with a `status` of header, blank, conforming or rejected. A rejected one
     keeps its bytes, and `reason` names its first fault: `header`, `shape`, or the leftmost field
@@ -92,21 +92,21 @@ def parse_records(records: DataFrame, layout: Layout = PURCHASES) -> DataFrame:
     )
 
 
-def judge_records(records: DataFrame, layout: Layout = PURCHASES) -> DataFrame:
+def check_records(records: DataFrame, layout: Layout = PURCHASES) -> DataFrame:
     """`parse_records` for a scan that holds whole files."""
     return parse_records(with_header_verdict(records), layout)
 
 
-def conforming(judged: DataFrame) -> DataFrame:
+def conforming(checked: DataFrame) -> DataFrame:
     """The typed lines, each with the file and record that it came from."""
-    return judged.where(F.col("status") == CONFORMING).select(
+    return checked.where(F.col("status") == CONFORMING).select(
         "object_key", "record_no", *LINE_COLUMNS
     )
 
 
-def rejected(judged: DataFrame) -> DataFrame:
+def rejected(checked: DataFrame) -> DataFrame:
     """The rows for a quarantine table."""
-    return judged.where(F.col("status") == REJECTED).select(
+    return checked.where(F.col("status") == REJECTED).select(
         "object_key", "record_no", "reason", "field_text", "record_bytes"
     )
 

@@ -1,6 +1,6 @@
 WITH numbered AS (
     SELECT *, TRY_CAST(regexp_extract(p[7], '^ *([+-]?\d+)(\.0*)? *$', 1) AS BIGINT) AS number
-    FROM {judged_records})
+    FROM {checked_records})
 SELECT invoiceno, stockcode, description, quantity, invoicedate, unitprice,
        number AS customerid, country
 FROM numbered

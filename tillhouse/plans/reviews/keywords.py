@@ -39,7 +39,9 @@ def score_reviews(reviews: DataFrame, keywords: DataFrame) -> DataFrame:
             F.coalesce(F.sum("weight"), F.lit(0)).alias("score"),
         )
     )
-    per_copy = {name: F.expr(f"if(has_text, {name} div copies, NULL)") for name in ("hits", "score")}
+    per_copy = {
+        name: F.expr(f"if(has_text, {name} div copies, NULL)") for name in ("hits", "score")
+    }
     return (
         newest_versions(versions)
         .withColumns(per_copy)
@@ -62,19 +64,19 @@ def rate_keywords(reviews: DataFrame, labels: DataFrame, keywords: DataFrame) ->
     totals, so reviews are never paired with keywords that they lack.
     """
     text, liked = F.col("review_text"), F.col("liked")
-    judged = scratch.checkpoint(
+    checked = scratch.checkpoint(
         newest_versions(reviews.select(*_VERSION, text.isNotNull().alias("has_text")))
         .where("has_text")
         .join(labels.where(liked.isNotNull()), "review_id")
         .select(*_VERSION, liked)
     )
-    all_liked, all_disliked = judged.agg(F.count_if(liked), F.count_if(~liked)).first()
+    all_liked, all_disliked = checked.agg(F.count_if(liked), F.count_if(~liked)).first()
 
     tokens = reviews.select(*_VERSION, F.explode(words(text)).alias("keyword"))
     holders = (
         lookup(tokens, keywords.select("keyword"), ["keyword"], "semi")
         .distinct()
-        .join(judged, _VERSION)
+        .join(checked, _VERSION)
         .groupBy("keyword")
         .agg(F.count_if(liked).alias("in_liked"), F.count_if(~liked).alias("in_disliked"))
     )

@@ -29,9 +29,7 @@ def last_changes(changes: DataFrame, columns: tuple[str, ...]) -> DataFrame:
 
 
 def _keys_of(last: DataFrame) -> DataFrame:
-    """The changed ids, marked for broadcast if they are few. Ids are unique, so none is hot."""
-    keys = Dimension(last.select("purchaseid"))
-    return F.broadcast(keys.rows) if keys.is_small else keys.rows.hint("merge")
+    return Dimension(last.select("purchaseid")).hinted()
 
 
 def apply_changes(purchases: DataFrame, changes: DataFrame) -> DataFrame:
@@ -103,3 +101,24 @@ def incremental_spend_refresh(
     return totals.where(F.col("moved").isNotNull()).select(
         "customerid", F.col("amount_spent").alias("amount_before"), "amount_after"
     )
+
+
+@job
+def purchase_history(
+    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Store every version that a purchase has had, so that an old figure can be explained.
+
+    A version holds from the change `from_change` until just before `until_change`. The first is
+    null for a row as it was copied, and the second for a row that is current.
+    """
+    purchases, log = read_tables(spark, data_dir, "user_purchases", "purchase_changes")
+    first_changes = log.groupBy("purchaseid").agg(F.min("change_id").alias("until_change"))
+    copied = purchases.join(Dimension(first_changes).hinted(), "purchaseid", "left")
+    changed = (
+        with_next_position(log.distinct(), "purchaseid", "change_id", "until_change")
+        .where(~is_delete())
+        .select(*purchases.columns, F.col("change_id").alias("from_change"), "until_change")
+    )
+    versions = changed.unionByName(copied, allowMissingColumns=True)
+    return (warehouse or Warehouse.temporary(spark)).replace("purchase_history", versions)

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 _SETTINGS = {
+    "spark.app.name": "tillhouse",
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -17,7 +18,7 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. Cluster size, memory and partition counts are the caller's."""
-    builder = SparkSession.builder.appName("tillhouse").config(map={**_SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.config(map={**_SETTINGS, **(settings or {})})
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()

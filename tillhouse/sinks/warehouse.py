@@ -108,7 +108,9 @@ class Warehouse:
         else:
             self.replace(table, rows)
 
-    def replace_dates(self, table: str, rows: DataFrame, column: str, dates: Sequence[date]) -> None:
+    def replace_dates(
+        self, table: str, rows: DataFrame, column: str, dates: Sequence[date]
+    ) -> None:
         """Replace those partitions of a table that is partitioned by a date, and no others.
 
         Spark swaps in the partitions for which there are rows once all are written. A date that

@@ -119,7 +119,7 @@ def _embedded_url(spark: SparkSession) -> str:
     master = spark.sparkContext.master
     if master != "local" and not master.startswith("local["):
         raise RuntimeError(
-            f"Set {SETTINGS_PREFIX}url: executors in other processes cannot see an embedded database"
+            f"Set {SETTINGS_PREFIX}url: a cluster's executors cannot see an embedded database"
         )
     folder = urlparse(scratch.new_folder(spark, "database")).path
     spark._jvm.java.lang.System.setProperty("derby.stream.error.file", f"{folder}/derby.log")

@@ -95,4 +95,6 @@ def stream_daily_revenue(
             F.sum(line_amount()).alias("revenue"),
         )
     )
-    return keep_current(totals, warehouse, "daily_revenue", ["purchase_date", "country"], check_every)
+    return keep_current(
+        totals, warehouse, "daily_revenue", ["purchase_date", "country"], check_every
+    )

@@ -36,7 +36,9 @@ class ArrivalLoader:
     def __init__(self, warehouse: Warehouse):
         self._warehouse = warehouse
         warehouse.create(LINES_TABLE, f"object_key string, {LINE}, batch bigint", ["batch"])
-        warehouse.create(FILES_TABLE, "object_key string, header_ok boolean, batch bigint", ["batch"])
+        warehouse.create(
+            FILES_TABLE, "object_key string, header_ok boolean, batch bigint", ["batch"]
+        )
         schema = StructType.fromDDL(parsing.QUARANTINE_SCHEMA)
         self.quarantine = UpsertTable(warehouse, QUARANTINE_TABLE, schema, schema.names[:2])
 
@@ -56,9 +58,9 @@ class ArrivalLoader:
                 .agg(F.max("header_ok").alias("header_ok"))
             )
 
-        judged = scratch.stage(parsing.parse_records(parsing.with_header_verdict(records, files)))
-        self._store(LINES_TABLE, parsing.conforming(judged).drop("record_no"), batch_id)
-        rejects = parsing.rejected(judged)
+        checked = scratch.stage(parsing.parse_records(parsing.with_header_verdict(records, files)))
+        self._store(LINES_TABLE, parsing.conforming(checked).drop("record_no"), batch_id)
+        rejects = parsing.rejected(checked)
         if waiting is not None:
             keys = ["object_key", "record_no"]
             rejects = rejects.join(waiting.select(*keys), keys, "full")
@@ -140,5 +142,7 @@ def file_arrival_ingest(
     bucket: str | None = None,
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
-    """Load the watched files that have arrived by now: one check of `watch_bucket`, with no wait."""
-    return watch_bucket(spark, data_dir, bucket=bucket, wait_limit=timedelta(0), warehouse=warehouse)
+    """Load the watched files that have arrived by now: `watch_bucket` without any wait."""
+    return watch_bucket(
+        spark, data_dir, bucket=bucket, wait_limit=timedelta(0), warehouse=warehouse
+    )
