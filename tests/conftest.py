@@ -67,7 +67,7 @@ def data(tmp_path) -> Callable[..., str]:
 @pytest.fixture
 def reopen(spark, tmp_path) -> Callable[[], Warehouse]:
     """Open this test's warehouse folder under a new namespace, as a restarted process would."""
-    return lambda: Warehouse(spark, str(tmp_path / "warehouse"), f"test_{uuid.uuid4().hex}")
+    return lambda: Warehouse(spark, str(tmp_path / "the warehouse"), f"test_{uuid.uuid4().hex}")
 
 
 @pytest.fixture

@@ -37,9 +37,9 @@ def test_a_salted_join_equals_a_plain_one(spark, pick, how):
     )
 
 
-def test_a_salted_join_spreads_the_hot_key(spark, configure):
+def test_a_salted_join_spreads_a_third_of_the_rows_that_are_copies(spark, configure):
     configure({"spark.sql.shuffle.partitions": "32"})
-    facts = spark.range(30_000).withColumn("k", F.expr("if(id % 3 = 0, 0, id)"))
+    facts = spark.range(0, 30_000, numPartitions=64).selectExpr("if(id % 3 = 0, 0, id) AS k")
     joined = salted_join(facts, spark.range(30_000).toDF("k"), ["k"])
     largest_task = joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
     assert largest_task < 3 * 30_000 / 32

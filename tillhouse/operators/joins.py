@@ -49,8 +49,8 @@ def salted_join(
 ) -> DataFrame:
     """A shuffle join that spreads each hot key over as many tasks as its share of `facts` needs.
 
-    The salt is a hash of the row, so a retried task sends every row where its first attempt
-    did. Rows that are equal in every column share a salt; adaptive execution splits those.
+    The salt is a hash of the row and of the partition that it comes from. That spreads even exact
+    copies, and unlike a random salt it lets a retried task send every row to the same place.
     """
     hot = F.broadcast(_hot_keys(facts, keys))
     ways = F.coalesce("_ways", F.lit(1))
@@ -59,7 +59,7 @@ def salted_join(
         marked = rows.withColumn("_key", F.xxhash64(*keys)).join(hot, "_key", "left")
         return marked.select(*rows.columns, salt.alias("_salt"))
 
-    spread = salted(facts, F.pmod(F.hash(*facts.columns), ways))
+    spread = salted(facts, F.pmod(F.hash(F.spark_partition_id(), *facts.columns), ways))
     copied = salted(dimension, F.explode(F.sequence(F.lit(0), ways - 1)))
     return spread.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 

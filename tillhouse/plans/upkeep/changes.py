@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse import scratch
 from tillhouse.functions.purchases import is_valid, line_amount, or_zero
 from tillhouse.operators.joins import Dimension
+from tillhouse.operators.ordering import with_next_position
 from tillhouse.operators.versions import newest
 from tillhouse.plans.metric.totals import spend_per_customer
 from tillhouse.registry import job

@@ -10,6 +10,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.files import OwnedFolder
+from tillhouse.session import is_single_process
 
 _SETTING = "spark.checkpoint.dir"
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
@@ -20,7 +21,7 @@ def shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get(_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
-    if not spark.sparkContext.master.startswith("local"):
+    if not is_single_process(spark):
         raise RuntimeError(f"Set {_SETTING} to a folder that every executor can reach")
     return _local_root()
 

@@ -22,3 +22,8 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def is_single_process(spark: SparkSession) -> bool:
+    """Whether all tasks run inside the session's own JVM, as they do in local mode."""
+    return spark.sparkContext.master.split("[")[0] == "local"

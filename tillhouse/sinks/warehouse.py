@@ -116,18 +116,16 @@ class Warehouse:
         Spark swaps in the partitions for which there are rows once all are written. A date that
         has no rows any more would keep its old files, so it is emptied afterwards.
         """
-        name, stored = self.name_of(table), self.read(table)
-        old_files = set(stored.inputFiles())
-        rows.select(*stored.columns).write.insertInto(name, overwrite=True)
-        kept = old_files.intersection(self.read(table).inputFiles())
-        untouched = {path.split("/")[-2] for path in kept}
-        nulls = ", ".join(["NULL"] * (len(stored.columns) - 1))
-        for day in dates:
-            if f"{column}={day}" in untouched:
-                self.spark.sql(
-                    f"INSERT OVERWRITE {name} PARTITION ({column} = '{day}') "
-                    f"SELECT {nulls} WHERE false"
-                )
+        name, columns = self.name_of(table), self.read(table).columns
+        partitions = {row.partition for row in self.spark.sql(f"SHOW PARTITIONS {name}").collect()}
+        vacated = {day for day in dates if f"{column}={day}" in partitions}
+        if vacated:
+            rows = scratch.checkpoint(rows)
+            vacated -= {row[column] for row in rows.select(column).distinct().collect()}
+        rows.select(*columns).write.insertInto(name, overwrite=True)
+        nothing = f"SELECT {', '.join(['NULL'] * (len(columns) - 1))} WHERE false"
+        for day in vacated:
+            self.spark.sql(f"INSERT OVERWRITE {name} PARTITION ({column} = '{day}') {nothing}")
 
     def _versions(self, table: str) -> list[str]:
         return [name for name in (self.root / table).names() if name.startswith("v")]

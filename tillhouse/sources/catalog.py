@@ -1,6 +1,7 @@
 """Namespaces and external tables in Spark's catalog. Nothing here copies or removes a file."""
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -31,8 +32,12 @@ def require_columns(found: StructType, declared: str, source: str) -> None:
 
 
 def create_namespace(spark: SparkSession, namespace: str, folder: str) -> None:
-    location = sql_string(Location(spark, folder).uri)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {qualified(namespace)} LOCATION {location}")
+    """Create the namespace unless it exists. One that belongs to another folder is refused."""
+    name, location = qualified(namespace), Location(spark, folder).uri
+    if not spark.catalog.databaseExists(name):
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {sql_string(location)}")
+    elif (found := unquote(spark.catalog.getDatabase(name).locationUri).rstrip("/")) != location:
+        raise ValueError(f"The namespace {namespace} belongs to {found}, not to {location}")
 
 
 def _is_defined(spark: SparkSession, table: str) -> bool:

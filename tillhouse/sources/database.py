@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import scratch
+from tillhouse.session import is_single_process
 from tillhouse.sources.catalog import qualified
 
 SETTINGS_PREFIX = "spark.tillhouse.database."
@@ -116,8 +117,7 @@ class Database:
 
 def _embedded_url(spark: SparkSession) -> str:
     """A new Derby database inside this JVM. Spark ships with Derby, and it needs no server."""
-    master = spark.sparkContext.master
-    if master != "local" and not master.startswith("local["):
+    if not is_single_process(spark):
         raise RuntimeError(
             f"Set {SETTINGS_PREFIX}url: a cluster's executors cannot see an embedded database"
         )

@@ -38,7 +38,7 @@ def read_exports(spark: SparkSession, source: str, keep: Column | None = None) -
     keep = F.lit(True) if keep is None else keep
     if is_record_table(source):
         return spark.read.schema(INPUTS["purchase_csv"]).parquet(source).where(keep)
-    return scratch.stage(join_lines(read_lines(spark.read, location).where(keep)))
+    return join_lines(read_lines(spark.read, location).where(keep))
 
 
 def read_named_object(spark: SparkSession, source: str, key: str) -> DataFrame:
@@ -86,12 +86,12 @@ def join_lines(lines: DataFrame) -> DataFrame:
     holds a line break. A quote that is never closed spoils its own line only, instead of
     swallowing the rest of the file.
     """
-    placed = _place_lines(lines)
+    placed = scratch.stage(_place_lines(lines))
     unclosed = F.coalesce(F.col("record_no") == F.col("unclosed_no"), F.lit(False))
     alone = unclosed | ((F.col("record_no") == F.col("line_no")) & ~F.col("ends_inside"))
     single = placed.where(alone).select("object_key", F.col("line_no").alias("record_no"), "line")
     ordered = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
-    joined = (
+    joined = scratch.stage(
         placed.where(~alone)
         .groupBy("object_key", "record_no")
         .agg(F.array_join(ordered.cast("array<string>"), "\n").cast("binary").alias("line"))
@@ -111,12 +111,13 @@ def _place_lines(lines: DataFrame) -> DataFrame:
     """
     split = ["object_key", "split"]
     text = decode_leniently(F.col("line"))
+    has_quote = F.contains("line", F.lit(b'"'))
     in_split = Window.partitionBy(*split).orderBy("scan_order")
     lines = lines.withColumns(
         {
             "scan_order": F.monotonically_increasing_id(),
-            "inside_out": text.rlike(_ENDS_IN_QUOTES),
-            "inside_in": F.concat(F.lit('"'), text).rlike(_ENDS_IN_QUOTES),
+            "inside_out": has_quote & text.rlike(_ENDS_IN_QUOTES),
+            "inside_in": ~has_quote | F.concat(F.lit('"'), text).rlike(_ENDS_IN_QUOTES),
         }
     )
     lines = _chain_states(lines, in_split).withColumn("row", F.row_number().over(in_split) - 1)

@@ -92,7 +92,7 @@ def _wait_for_files(
     watched = stream.where(matches_wildcard(F.col("object_key"), pattern))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        records = scratch.stage(join_lines(batch)) if "line" in batch.columns else batch
+        records = join_lines(batch) if "line" in batch.columns else batch
         loader.load(records, batch_id)
 
     deadline = time.monotonic() + wait_limit.total_seconds()
