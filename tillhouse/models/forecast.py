@@ -7,13 +7,14 @@ from the whole shop, and each country gets its typical share of it.
 from datetime import date
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import scratch
 from tillhouse.functions.literals import literal_array
 from tillhouse.functions.purchases import day_of, is_valid_and_dated, line_amount, or_zero
 from tillhouse.registry import job
+from tillhouse.schemas import MONEY
 from tillhouse.sources.tables import read_table
 
 # All are whole weeks, so that weekdays line up.
@@ -50,48 +51,63 @@ def shop_outlook(history: np.ndarray, days_ahead: int) -> np.ndarray:
     return np.concatenate([level, ahead]) * factors[weekday]
 
 
+def _daily_revenue(purchases: DataFrame, start: date, days_ahead: int) -> DataFrame:
+    """`revenue` by country and `day`, counted from `start`. All days before the history are one."""
+    day = F.greatest(F.datediff(day_of(), F.lit(start)), F.lit(-_HISTORY_DAYS - 1))
+    return (
+        purchases.where(is_valid_and_dated() & F.col("country").isNotNull() & (day < days_ahead))
+        .groupBy("country", day.alias("day"))
+        .agg(F.sum(line_amount()).alias("revenue"))
+    )
+
+
+def _with_shop_outlook(daily: DataFrame, days_ahead: int) -> DataFrame:
+    """Every recent and future day of each known country, with its `revenue` and the `shop`'s."""
+    recent = daily.where(F.col("day").between(-_HISTORY_DAYS, -1))
+    totals = dict(recent.groupBy("day").agg(F.sum("revenue").cast("double")).collect())
+    history = np.array([totals.get(day, 0.0) for day in range(min(totals, default=0), 0)])
+    outlook = shop_outlook(history, days_ahead) if totals else np.zeros(days_ahead)
+    outlook = outlook[-(_SHARE_DAYS + days_ahead) :].tolist()
+    return (
+        daily.groupBy("country")
+        .agg(F.min("day").alias("first_day"))
+        .where("first_day < 0")
+        .select("*", F.posexplode(literal_array(outlook, "double")).alias("position", "shop"))
+        .withColumn("day", F.col("position") - (len(outlook) - days_ahead))
+        .where("day >= first_day")
+        .join(daily, ["country", "day"], "left")
+        .withColumn("revenue", or_zero("revenue"))
+    )
+
+
 @job
 def revenue_forecast(
     spark: SparkSession, data_dir: str, *, start: date = date(2024, 12, 4), days_ahead: int = 28
 ) -> DataFrame:
     """Forecast each country's daily valid revenue from `start` on, beside what really happened.
 
-    Only purchases before `start` are learned from. A country's share is the median, not the mean,
-    of its recent daily shares: that minimises the absolute error and ignores one huge order.
+    Only purchases before `start` are learned from. A country's share is the median of its shares
+    in recent weeks, so that one huge order does not move it.
     """
-    day, revenue = F.col("day"), F.col("revenue")
-    # Older days only prove that a country exists, so they share one row.
-    offset = F.greatest(F.datediff(day_of(), F.lit(start)), F.lit(-_HISTORY_DAYS - 1))
-    daily = scratch.checkpoint(
-        read_table(spark, data_dir, "user_purchases")
-        .where(is_valid_and_dated() & F.col("country").isNotNull() & (offset < days_ahead))
-        .groupBy("country", offset.alias("day"))
-        .agg(F.sum(line_amount()).alias("revenue"))
-    )
-    recent = daily.where(day.between(-_HISTORY_DAYS, -1))
-    shop = dict(recent.groupBy(day).agg(F.sum(revenue).cast("double")).collect())
-    history = np.array([shop.get(past, 0.0) for past in range(min(shop, default=0), 0)])
-    outlook = shop_outlook(history, days_ahead) if shop else np.zeros(days_ahead)
-    outlook = outlook[-(_SHARE_DAYS + days_ahead) :]
-
-    calendar = (
-        daily.groupBy("country")
-        .agg(F.min(day).alias("first_day"))
-        .where("first_day < 0")
-        .select("*", F.posexplode(literal_array(outlook.tolist(), "double")).alias("day", "shop"))
-        .withColumn("day", day - (len(outlook) - days_ahead))
-        .where("day >= first_day")
+    purchases = read_table(spark, data_dir, "user_purchases")
+    daily = scratch.checkpoint(_daily_revenue(purchases, start, days_ahead))
+    days = _with_shop_outlook(daily, days_ahead)
+    # Summed as decimals, which give the same total in any order.
+    expected = F.sum(F.col("shop").cast(MONEY)).cast("double")
+    shares = (
+        days.where("day < 0")
+        .groupBy("country", F.floor(F.col("day") / 7))
+        .agg(F.try_divide(F.sum("revenue"), expected).alias("share"))
+        .groupBy("country")
+        .agg(F.coalesce(F.median("share"), F.lit(0.0)).alias("share"))
     )
-    daily_share = F.when(day < 0, F.try_divide(or_zero(revenue), "shop"))
-    share = F.coalesce(F.median(daily_share).over(Window.partitionBy("country")), F.lit(0.0))
     return (
-        calendar.join(daily, ["country", "day"], "left")
-        .withColumn("forecast", share * F.col("shop"))
-        .where(day >= 0)
+        days.where("day >= 0")
+        .join(shares, "country")
         .select(
             "country",
-            F.date_add(F.lit(start), day).alias("forecast_date"),
-            "forecast",
-            or_zero(revenue).alias("actual"),
+            F.date_add(F.lit(start), "day").alias("forecast_date"),
+            (F.col("share") * F.col("shop")).alias("forecast"),
+            F.col("revenue").alias("actual"),
         )
     )
