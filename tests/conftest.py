@@ -15,7 +15,7 @@ def spark(tmp_path_factory) -> SparkSession:
     """A local session in a zone with daylight saving time, on which no result may depend."""
     folder = tmp_path_factory.mktemp("spark")
     session = build_session(
-        "local[4]",
+        "local[8]",
         {
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "4",

@@ -6,8 +6,9 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.support import sample_data
+from tests.support import rows_of, sample_data
 from tillhouse import cli, scratch
+from tillhouse.plans.metric.snapshots import user_behavior_metric
 from tillhouse.plans.reviews.flags import mentions_good
 from tillhouse.registry import all_jobs
 
@@ -26,8 +27,10 @@ def test_options_follow_the_jobs_parameters():
 
 
 def test_a_run_keeps_its_warehouse_and_removes_its_scratch(spark, tmp_path):
-    shared = Path(scratch.shared_root(spark))
-    before = set(shared.iterdir())
+    def scratch_files():
+        return set(filter(Path.is_file, Path(scratch.shared_root(spark)).rglob("*")))
+
+    before = scratch_files()
     cli.main(
         [
             "daily_run",
@@ -40,7 +43,11 @@ def test_a_run_keeps_its_warehouse_and_removes_its_scratch(spark, tmp_path):
     )
     assert spark.read.parquet(str(tmp_path / "result")).first().insert_date == date(2024, 5, 6)
     assert not spark.table("from_the_command_line.valid_purchases").isEmpty()
-    assert set(shared.iterdir()) == before
+    assert scratch_files() <= before
+
+    # What the run stored is the input of the next job.
+    again = user_behavior_metric(spark, str(tmp_path / "kept"), run_date=date(2024, 5, 6))
+    assert rows_of(again) == rows_of(spark.read.parquet(str(tmp_path / "result")))
 
 
 def test_a_cluster_must_name_a_shared_folder():

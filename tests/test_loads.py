@@ -71,7 +71,7 @@ def test_a_transfer_appends_to_named_columns_of_a_supplied_table(spark, data, wa
     data_dir = data(purchase_csv=files + csv_file("b", HEADER, record()))
     options = {"warehouse": warehouse, "table": "mine", "definition_file": str(definition)}
     loads.transfer_purchases(spark, data_dir, key="a", **options)
-    target = loads.transfer_purchases(spark, data_dir, pattern="*", **options)
+    target = loads.transfer_purchases(spark, data_dir, first_match="*", **options)
     assert rows_of(target.select("note", "customerid", "invoiceno")) == [(None, 12, "I1")] * 2
     assert rows_of(warehouse.read("mine_quarantine").select("reason")) == [("customerid",)] * 2
 

@@ -13,7 +13,7 @@ from tillhouse.operators import cooccurrence, ordering
 from tillhouse.operators.asof import accumulate_as_of
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.itemsets import frequent_itemsets
-from tillhouse.operators.joins import Dimension, salted_join
+from tillhouse.operators.joins import Dimension, SaltedFacts
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -32,7 +32,7 @@ def test_a_salted_join_equals_a_plain_one(spark, pick, how):
     dimension = spark.createDataFrame(
         [("hot", 1), ("hot", 2), ("a", 3), (None, 4)], "k string, v int"
     )
-    assert rows_of(salted_join(facts, dimension, ["k"], how)) == rows_of(
+    assert rows_of(SaltedFacts(facts, ["k"]).join(dimension, how)) == rows_of(
         facts.join(dimension, "k", how)
     )
 
@@ -40,7 +40,7 @@ def test_a_salted_join_equals_a_plain_one(spark, pick, how):
 def test_a_salted_join_spreads_a_third_of_the_rows_that_are_copies(spark, configure):
     configure({"spark.sql.shuffle.partitions": "32"})
     facts = spark.range(0, 30_000, numPartitions=64).selectExpr("if(id % 3 = 0, 0, id) AS k")
-    joined = salted_join(facts, spark.range(30_000).toDF("k"), ["k"])
+    joined = SaltedFacts(facts, ["k"]).join(spark.range(30_000).toDF("k"))
     largest_task = joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
     assert largest_task < 3 * 30_000 / 32
 
@@ -124,7 +124,8 @@ def test_components_of_long_chains_and_a_hub(spark, pick):
 
 @pytest.mark.parametrize("item_count", [30, 70_000])
 def test_cooccurrences_across_blocks_slabs_and_tiles(spark, pick, monkeypatch, item_count):
-    for name, size in {"_BLOCK_ITEMS": 8, "_SLAB_PRODUCTS": 50, "_TILE_CELLS": 64}.items():
+    sizes = {"_BLOCK_ITEMS": 8, "_STRIP_ITEMS": 3, "_SLAB_PRODUCTS": 50, "_TILE_CELLS": 64}
+    for name, size in sizes.items():
         monkeypatch.setattr(cooccurrence, name, size)
     items = range(item_count - 30, item_count)
     baskets = [list(items)] + [pick.choices(items, k=pick.randint(1, 6)) for _ in range(120)]

@@ -43,19 +43,19 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
     if isinstance(kind, UnionType):
         kind = typing.get_args(kind)[0]
     if kind is Warehouse:
-        parser.add_argument("--warehouse", metavar="DIR", help="where tables are kept, if at all")
+        parser.add_argument("--warehouse", metavar="DIR", help="where to keep the job's tables")
         parser.add_argument("--namespace", default="shop", help="their catalog namespace")
         return
     many = typing.get_origin(kind) is Sequence
     if many:
         kind = typing.get_args(kind)[0]
     default = date.today() if parameter.name == "run_date" else parameter.default
-    required = default is parameter.empty
+    required, shown = default is parameter.empty, getattr(default, "__name__", default)
     parser.add_argument(
         f"--{parameter.name.replace('_', '-')}",
         required=required,
         default=default,
-        help=None if required else f"default: {getattr(default, '__name__', default)}",
+        help=None if required or default is None else f"default: {shown}",
         **({"nargs": "+"} if many else {}),
         **_READERS.get(kind, {"type": kind}),
     )
@@ -93,6 +93,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if options.get("warehouse"):
         options["warehouse"] = Warehouse(spark, options["warehouse"], namespace)
     with scratch.scope():
+        scratch.own_checkpoints(spark)
         result = jobs[name](spark, data_dir, **options)
         if output:
             result.write.parquet(output)

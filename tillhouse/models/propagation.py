@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse import scratch
 from tillhouse.functions.literals import literal_array
 from tillhouse.functions.purchases import is_valid
-from tillhouse.operators.joins import Dimension, lookup
+from tillhouse.operators.joins import Dimension, SaltedFacts, lookup
 from tillhouse.operators.ordering import enumerate_rows
 from tillhouse.plans.metric.totals import positive_shares
 from tillhouse.registry import job
@@ -67,9 +67,9 @@ def _iterate_on_joins(silent: DataFrame, products: DataFrame, passes: int) -> Da
     """For a catalogue of any size: two joins per pass, which spread hot products and customers."""
     silent = scratch.stage(silent)
     customers = silent.select("customerid", F.lit(_NEUTRAL).alias("value")).distinct()
+    by_customer, by_product = SaltedFacts(silent, ["customerid"]), SaltedFacts(silent, ["item"])
     for _ in range(passes):
-        means = _product_means(products, lookup(silent, customers, ["customerid"]))
-        offers = lookup(silent, means, ["item"])
+        offers = by_product.join(_product_means(products, by_customer.join(customers)))
         customers = scratch.stage(offers.groupBy("customerid").agg(F.avg("value").alias("value")))
     return customers
 

@@ -15,8 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.ordering import top_per_group
+from tillhouse.operators.partitions import shuffle_width
 
 _BLOCK_ITEMS = 1 << 13
+_STRIP_ITEMS = 1 << 7
 _SLAB_PRODUCTS = 1 << 23
 _TILE_CELLS = 1 << 17
 _WEIGHT_BITS = 32
@@ -55,17 +57,23 @@ def _basket_blocks(lines: DataFrame, item_count: int) -> DataFrame:
     """Arrays `rows` and `columns`, whose outer products add up to the matrix.
 
     A basket is collected per block of item numbers, which bounds the arrays whatever its size.
+    Long `rows` are then cut into strips, so that many tasks share the work of a huge basket.
     """
     packed = F.shiftleft(F.col("item").cast("bigint"), _WEIGHT_BITS) + F.col("weight")
     blocks = lines.groupBy("basket", F.floor(F.col("item") / _BLOCK_ITEMS).alias("block")).agg(
-        F.collect_set(packed).alias("rows")
+        F.sort_array(F.collect_set(packed)).alias("rows")
     )
     if item_count <= _BLOCK_ITEMS:
-        return blocks.select("rows", F.col("rows").alias("columns"))
+        products = blocks.withColumn("columns", F.col("rows"))
+    else:
+        others = blocks.select("basket", F.col("rows").alias("columns"))
+        products = blocks.join(others.hint("merge"), "basket")
+    strips = F.sequence(F.lit(1), F.size("rows"), F.lit(_STRIP_ITEMS))
     return (
-        blocks.join(blocks.toDF("basket", "other_block", "columns").hint("merge"), "basket")
-        .repartition("basket", "block", "other_block")
-        .select("rows", "columns")
+        products.withColumn("strip", F.explode(strips))
+        .select("basket", F.slice("rows", "strip", _STRIP_ITEMS).alias("rows"), "columns")
+        .repartition(shuffle_width(lines.sparkSession), "basket", "rows", "columns")
+        .drop("basket")
     )
 
 

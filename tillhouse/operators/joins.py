@@ -34,7 +34,7 @@ class Dimension:
         """Join `facts` to these rows; `how` is `inner`, `left`, `semi` or `anti`."""
         if self.is_small:
             return facts.join(F.broadcast(self.rows), list(keys), how)
-        return salted_join(facts, self.rows, keys, how)
+        return SaltedFacts(facts, keys).join(self.rows, how)
 
 
 def lookup(
@@ -44,24 +44,27 @@ def lookup(
     return Dimension(dimension).attach(facts, keys, how)
 
 
-def salted_join(
-    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """A shuffle join that spreads each hot key over as many tasks as its share of `facts` needs.
+class SaltedFacts:
+    """Facts prepared for shuffle joins: each hot key is spread over as many tasks as it needs.
 
     The salt is a hash of the row and of the partition that it comes from. That spreads even exact
     copies, and unlike a random salt it lets a retried task send every row to the same place.
     """
-    hot = F.broadcast(_hot_keys(facts, keys))
-    ways = F.coalesce("_ways", F.lit(1))
 
-    def salted(rows: DataFrame, salt: Column) -> DataFrame:
-        marked = rows.withColumn("_key", F.xxhash64(*keys)).join(hot, "_key", "left")
-        return marked.select(*rows.columns, salt.alias("_salt"))
+    def __init__(self, facts: DataFrame, keys: Sequence[str]):
+        self._keys = keys
+        self._hot = F.broadcast(_hot_keys(facts, keys))
+        salt = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), "_ways")
+        self._facts = self._with_salt(facts, salt)
+
+    def join(self, dimension: DataFrame, how: str = "inner") -> DataFrame:
+        """Join to `dimension`, whose rows for a hot key are copied to each of the key's salts."""
+        copied = self._with_salt(dimension, F.expr("explode(sequence(0, _ways - 1))"))
+        return self._facts.join(copied.hint("merge"), [*self._keys, "_salt"], how).drop("_salt")
 
-    spread = salted(facts, F.pmod(F.hash(F.spark_partition_id(), *facts.columns), ways))
-    copied = salted(dimension, F.explode(F.sequence(F.lit(0), ways - 1)))
-    return spread.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    def _with_salt(self, rows: DataFrame, salt: Column) -> DataFrame:
+        marked = rows.withColumn("_key", F.xxhash64(*self._keys)).join(self._hot, "_key", "left")
+        return marked.fillna(1, "_ways").select(*rows.columns, salt.alias("_salt"))
 
 
 def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -62,3 +62,22 @@ def daily_run(
         run_stage()
         marker.create("finished\n")
     return table.read()
+
+
+@job
+def daily_run_with_restart(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_date: date | None = CLOSING_DATE,
+    source: str | None = None,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
+    """Rehearse recovery on your storage: stop the daily run before its snapshot, and resume it."""
+    options = {
+        "run_date": run_date or date.today(),
+        "source": source,
+        "warehouse": warehouse or Warehouse.temporary(spark),
+    }
+    daily_run(spark, data_dir, stop_before="snapshot", **options)
+    return daily_run(spark, data_dir, **options)

@@ -11,7 +11,7 @@ from tillhouse.operators.partitions import spread
 from tillhouse.operators.versions import newest
 from tillhouse.registry import job
 from tillhouse.sinks.warehouse import Warehouse
-from tillhouse.sources.tables import read_table, table_path
+from tillhouse.sources.tables import read_table
 
 # Maps the text column to a boolean or 0/1 column. A pandas UDF is such a function too.
 Rule = Callable[[Column], Column]
@@ -39,7 +39,7 @@ def write_flags(flags: DataFrame, warehouse: Warehouse) -> DataFrame:
     Other systems read that folder by its path, so it is overwritten in place. Pass flags that are
     already computed, and a failing rule cannot leave it empty.
     """
-    folder = table_path(warehouse.root.uri, "positive_reviews")
+    folder = warehouse.folder("positive_reviews.parquet")
     flags.select("cid", "positive_review").write.mode("overwrite").parquet(folder)
     return read_flags(warehouse)
 

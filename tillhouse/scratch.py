@@ -52,6 +52,12 @@ def on_leaving_scope(cleanup: Callable[[], None]) -> None:
         cleanups.callback(cleanup)
 
 
+def own_checkpoints(spark: SparkSession) -> None:
+    """Let the current scope remove the session's checkpoints too, by giving them a new folder."""
+    spark.sparkContext.setCheckpointDir(new_folder(spark, "checkpoints"))
+    on_leaving_scope(lambda: spark.sparkContext.setCheckpointDir(None))
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once. For narrow results that are read again in full."""
     context = rows.sparkSession.sparkContext

@@ -16,8 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse import scratch
 from tillhouse.files import Location
 from tillhouse.sources import catalog
-
-_MARKER = "_PUBLISHED"
+from tillhouse.sources.tables import PUBLISHED_MARKER, published_version, versions
 
 
 class Draft(NamedTuple):
@@ -64,15 +63,12 @@ class Warehouse:
         """Whether the table exists. One published by another session is added to the catalog."""
         if self.spark.catalog.tableExists(self.name_of(table)):
             return True
-        for version in reversed(self._versions(table)):
-            folder = self.root / f"{table}/{version}"
-            if (marker := folder / _MARKER).exists():
-                definition = json.loads(marker.read_text())
-                catalog.define_external_table(
-                    self.spark, self.name_of(table), path=folder.uri, **definition
-                )
-                return True
-        return False
+        folder = published_version(self.root / table)
+        if folder is None:
+            return False
+        layout = json.loads((folder / PUBLISHED_MARKER).read_text())
+        catalog.define_external_table(self.spark, self.name_of(table), path=folder.uri, **layout)
+        return True
 
     def read(self, table: str) -> DataFrame:
         if not self.has(table):
@@ -127,15 +123,13 @@ class Warehouse:
         for day in vacated:
             self.spark.sql(f"INSERT OVERWRITE {name} PARTITION ({column} = '{day}') {nothing}")
 
-    def _versions(self, table: str) -> list[str]:
-        return [name for name in (self.root / table).names() if name.startswith("v")]
-
     def _next_folder(self, table: str) -> Location:
-        latest = max((int(name[1:]) for name in self._versions(table)), default=0)
+        latest = max((int(name[1:]) for name in versions(self.root / table)), default=0)
         return self.root / f"{table}/v{latest + 1:06d}"
 
     def _publish(
         self, table: str, folder: Location, schema: str, partition_by: Sequence[str]
     ) -> None:
-        (folder / _MARKER).create(json.dumps({"schema": schema, "partition_by": partition_by}))
+        layout = {"schema": schema, "partition_by": partition_by}
+        (folder / PUBLISHED_MARKER).create(json.dumps(layout))
         catalog.point_table_at(self.spark, self.name_of(table), schema, folder.uri, partition_by)

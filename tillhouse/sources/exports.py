@@ -13,7 +13,6 @@ from tillhouse.files import Location
 from tillhouse.functions.fields import QUOTED_TEXT
 from tillhouse.functions.text import decode_leniently, matches_wildcard
 from tillhouse.schemas import INPUTS
-from tillhouse.sources.tables import table_path
 
 _ENDS_IN_QUOTES = rf'\A(?:(?:"{QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{QUOTED_TEXT}\z'
 
@@ -23,7 +22,7 @@ class NoInputError(FileNotFoundError):
 
 
 def export_source(data_dir: str, source: str | None = None) -> str:
-    return source or table_path(data_dir, "purchase_csv")
+    return source or f"{data_dir}/purchase_csv.parquet"
 
 
 def is_record_table(source: str) -> bool:
@@ -75,8 +74,10 @@ def read_lines(reader: DataFrameReader | DataStreamReader, bucket: Location) ->
 
 
 def _object_key(bucket: Location) -> Column:
+    """A file's path below the bucket, or its name if the source is that one file."""
+    folder = bucket.uri.rpartition("/")[0] if bucket.is_file() else bucket.uri.rstrip("/")
     path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    return F.substr(path, F.lit(len(bucket.uri.rstrip("/")) + 2)).alias("object_key")
+    return F.substr(path, F.lit(len(folder) + 2)).alias("object_key")
 
 
 def join_lines(lines: DataFrame) -> DataFrame:

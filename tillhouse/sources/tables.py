@@ -1,18 +1,39 @@
-"""The input tables: one Parquet file or folder each, `<data_dir>/<name>.parquet`."""
+"""The input tables: one Parquet file or folder each, `<data_dir>/<name>.parquet`.
+
+A warehouse's folder serves as a data folder too, so jobs can read what other jobs have stored.
+"""
+
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.files import Location
 from tillhouse.schemas import INPUTS
 
+PUBLISHED_MARKER = "_PUBLISHED"
+
+
+def versions(table: Location) -> list[str]:
+    """The names of a warehouse table's version folders, oldest first, finished or not."""
+    return [name for name in table.names() if re.fullmatch(r"v\d+", name)]
+
+
+def published_version(table: Location) -> Location | None:
+    """The folder that holds a warehouse table's current rows."""
+    folders = (table / name for name in reversed(versions(table)))
+    return next((folder for folder in folders if (folder / PUBLISHED_MARKER).exists()), None)
+
 
-def table_path(data_dir: str, name: str) -> str:
-    return f"{data_dir}/{name}.parquet"
+def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    plain = Location(spark, f"{data_dir}/{name}.parquet")
+    if plain.exists():
+        return plain.uri
+    return (published_version(Location(spark, f"{data_dir}/{name}")) or plain).uri
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema."""
-    return spark.read.schema(INPUTS[name]).parquet(table_path(data_dir, name))
+    return spark.read.schema(INPUTS[name]).parquet(table_path(spark, data_dir, name))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -23,7 +44,7 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read a table as a stream of the Parquet files that it has and that are added to it."""
-    table = Location(spark, table_path(data_dir, name))
+    table = Location(spark, table_path(spark, data_dir, name))
     if not table.exists():
         raise FileNotFoundError(f"No table at {table.uri}")
     reader = spark.readStream.schema(INPUTS[name]).options(**stream_options(files_per_batch))
