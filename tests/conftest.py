@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import odd_rows
-from tests.support import add_rows
+from tests.support import AS_IF_LARGE, add_rows
 from tillhouse.session import build_session
 from tillhouse.sinks.warehouse import Warehouse
 
@@ -49,13 +49,7 @@ def configure(spark) -> Iterator[Callable[[dict], None]]:
 
 @pytest.fixture
 def as_if_large(configure) -> None:
-    """Take the paths of large data: nothing is broadcast, and no partitions are merged."""
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        }
-    )
+    configure(AS_IF_LARGE)
 
 
 @pytest.fixture

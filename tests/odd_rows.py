@@ -11,7 +11,7 @@ from tests.support import HEADER, at, csv_file, line, numbered, record
 # U+FF5E sorts before U+1F600 by code point, but after it in UTF-16.
 CUSTOMERS = ["7"] * 8 + ["07", " 7", "7.0", "7 ", "000", "0", "a", "A", " ", "", None, "～", "😀"]
 PRODUCTS = ["P1", "P1", "P2", "P3", "p1", "P1 ", "", None, "～", "😀"]
-COUNTRIES = ["Veldoria", "Veldoria", "veldoria", "Côte, d'Ormel", "", None]
+COUNTRIES = ["Veldoria", "Veldoria", "veldoria", "Côte, d'Ormel", '"\0"', "", None]
 DESCRIPTIONS = [
     "MUG", "CUP", "", None, " ", '7" WIDE', r"[\"]", "a\nb", "a\r\nb", "\r", "NA", "#\\"
 ]

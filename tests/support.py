@@ -17,6 +17,12 @@ from tillhouse.schemas import INPUTS
 
 HEADER = b"InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country"
 
+# Settings that take the paths of large data: nothing is broadcast, and no partitions are merged.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "binary": pa.binary(),
@@ -121,9 +127,10 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
     assert len(actual) == len(expected)
 
 
-def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, name: str, data_dir: str) -> None:
     """The result has the columns, types and rows of the job's SQL equivalent."""
-    actual, expected = result.toArrow(), run_sql(data_dir, equivalent_sql(name))
+    actual = result if isinstance(result, pa.Table) else result.toArrow()
+    expected = run_sql(data_dir, equivalent_sql(name))
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
     assert_same_rows(tuples(actual), tuples(expected))

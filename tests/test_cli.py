@@ -26,10 +26,12 @@ def test_options_follow_the_jobs_parameters():
     assert daily.rule is mentions_good and daily.run_date == date.today()
 
 
-def test_a_run_keeps_its_warehouse_and_removes_its_scratch(spark, tmp_path):
+def test_a_run_keeps_its_warehouse_and_removes_its_scratch(spark, tmp_path, configure):
     def scratch_files():
         return set(filter(Path.is_file, Path(scratch.shared_root(spark)).rglob("*")))
 
+    # The command line joins the tests' session and sets its zone, which is restored afterwards.
+    configure({"spark.sql.session.timeZone": "UTC"})
     before = scratch_files()
     cli.main(
         [

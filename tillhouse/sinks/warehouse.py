@@ -1,7 +1,7 @@
 """Parquet tables in one catalog namespace that a failed run cannot damage.
 
 Overwriting a table in place empties it first. `replace` instead writes a new folder,
-`<root>/<table>/v000002`, marks it as published and only then points the catalog at it. Earlier
+`<root>/<table>/v000002`, and only then points the catalog at it and marks it as published. Earlier
 folders stay for readers in flight and for rollback. Each table has one writer at a time.
 """
 
@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import scratch
-from tillhouse.files import Location
+from tillhouse.files import Location, OwnedFolder
 from tillhouse.sources import catalog
 from tillhouse.sources.tables import PUBLISHED_MARKER, published_version, versions
 
@@ -78,7 +78,9 @@ class Warehouse:
     def create(self, table: str, schema: str, partition_by: Sequence[str] = ()) -> None:
         """Create an empty table with the columns of the `schema` DDL, unless it exists."""
         if not self.has(table):
-            self._publish(table, self._next_folder(table), schema, partition_by)
+            name, folder = self.name_of(table), self._next_folder(table)
+            catalog.define_external_table(self.spark, name, schema, folder.uri, partition_by)
+            _mark_published(folder, schema, partition_by)
 
     def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make `rows`, which may be derived from the table itself, its contents; read it back."""
@@ -88,13 +90,17 @@ class Warehouse:
     def draft(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> Draft:
         """Write the table's next version, which no reader sees before it is published."""
         folder = self._next_folder(table)
-        rows.write.partitionBy(*partition_by).parquet(folder.uri)
+        rows.write.mode("append").partitionBy(*partition_by).parquet(folder.uri)
         written = self.spark.read.schema(rows.schema).parquet(folder.uri)
         return Draft(table, folder, written, partition_by)
 
     def publish(self, *drafts: Draft) -> None:
-        for draft in drafts:
-            self._publish(draft.table, draft.folder, draft.rows.schema.toDDL(), draft.partition_by)
+        """Switch the tables over to their drafts. No row is read or written any more."""
+        for table, folder, rows, partition_by in drafts:
+            name = self.name_of(table)
+            catalog.point_table_at(self.spark, name, rows.schema.toDDL(), folder.uri, partition_by)
+        for _, folder, rows, partition_by in drafts:
+            _mark_published(folder, rows.schema.toDDL(), partition_by)
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows, matched by column name. An absent table is created from them."""
@@ -112,24 +118,24 @@ class Warehouse:
         Spark swaps in the partitions for which there are rows once all are written. A date that
         has no rows any more would keep its old files, so it is emptied afterwards.
         """
-        name, columns = self.name_of(table), self.read(table).columns
+        name, schema = self.name_of(table), self.read(table).schema
         partitions = {row.partition for row in self.spark.sql(f"SHOW PARTITIONS {name}").collect()}
         vacated = {day for day in dates if f"{column}={day}" in partitions}
         if vacated:
             rows = scratch.checkpoint(rows)
             vacated -= {row[column] for row in rows.select(column).distinct().collect()}
-        rows.select(*columns).write.insertInto(name, overwrite=True)
-        nothing = f"SELECT {', '.join(['NULL'] * (len(columns) - 1))} WHERE false"
+        writer = rows.to(schema).write.partitionBy(column)
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.parquet(published_version(self.root / table).uri)
+        self.spark.catalog.recoverPartitions(name)
+        nothing = f"SELECT {', '.join(['NULL'] * (len(schema) - 1))} WHERE false"
         for day in vacated:
             self.spark.sql(f"INSERT OVERWRITE {name} PARTITION ({column} = '{day}') {nothing}")
 
     def _next_folder(self, table: str) -> Location:
         latest = max((int(name[1:]) for name in versions(self.root / table)), default=0)
-        return self.root / f"{table}/v{latest + 1:06d}"
+        return OwnedFolder(self.spark, self.folder(f"{table}/v{latest + 1:06d}"))
 
-    def _publish(
-        self, table: str, folder: Location, schema: str, partition_by: Sequence[str]
-    ) -> None:
-        layout = {"schema": schema, "partition_by": partition_by}
-        (folder / PUBLISHED_MARKER).create(json.dumps(layout))
-        catalog.point_table_at(self.spark, self.name_of(table), schema, folder.uri, partition_by)
+
+def _mark_published(folder: Location, schema: str, partition_by: Sequence[str]) -> None:
+    (folder / PUBLISHED_MARKER).create(json.dumps({"schema": schema, "partition_by": partition_by}))

@@ -62,7 +62,6 @@ def define_external_table(
     partitions = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
     spark.sql(
         f"CREATE TABLE {table} ({schema}) USING parquet {partitions} "
-        "OPTIONS (partitionOverwriteMode 'dynamic') "
         f"LOCATION {sql_string(Location(spark, path).uri)}"
     )
     if partition_by:

@@ -24,6 +24,7 @@ from tillhouse.streaming.runner import run_batches
 LINES_TABLE = "arrived_purchases"
 FILES_TABLE = "arrived_files"
 QUARANTINE_TABLE = "arrived_purchases_quarantine"
+_RECORD_KEY = ["object_key", "record_no"]
 
 
 class ArrivalLoader:
@@ -40,32 +41,23 @@ class ArrivalLoader:
             FILES_TABLE, "object_key string, header_ok boolean, batch bigint", ["batch"]
         )
         schema = StructType.fromDDL(parsing.QUARANTINE_SCHEMA)
-        self.quarantine = UpsertTable(warehouse, QUARANTINE_TABLE, schema, schema.names[:2])
+        self._quarantine = UpsertTable(warehouse, QUARANTINE_TABLE, schema, _RECORD_KEY)
 
     def load(self, records: DataFrame, batch_id: int) -> None:
         self._store(FILES_TABLE, parsing.header_verdicts(records), batch_id)
-        known = self._warehouse.read(FILES_TABLE)
-        files = known.where(F.col("batch") == batch_id).drop("batch")
-
-        waiting = self.quarantine.before(batch_id)
-        if waiting is not None:
-            early = waiting.where("reason = 'header'").select(*records.columns)
-            waiting = scratch.stage(lookup(early, files.where("header_ok"), ["object_key"], "semi"))
-            records = records.unionByName(waiting)
-            files = (
-                known.join(files, "object_key", "semi")
-                .groupBy("object_key")
-                .agg(F.max("header_ok").alias("header_ok"))
-            )
-
-        checked = scratch.stage(parsing.parse_records(parsing.with_header_verdict(records, files)))
-        self._store(LINES_TABLE, parsing.conforming(checked).drop("record_no"), batch_id)
-        rejects = parsing.rejected(checked)
-        if waiting is not None:
-            keys = ["object_key", "record_no"]
-            rejects = rejects.join(waiting.select(*keys), keys, "full")
-            rejects = rejects.withColumn(DELETED, F.col("reason").isNull())
-        self.quarantine.upsert(rejects, batch_id)
+        verdicts = self._warehouse.read(FILES_TABLE)
+        quarantined = self._quarantine.before(batch_id)
+        if quarantined is None:
+            self._quarantine.upsert(self._store_lines(records, verdicts, batch_id), batch_id)
+            return
+
+        arrived = verdicts.where(F.col("batch") == batch_id)
+        headless = quarantined.where("reason = 'header'").select(*records.columns)
+        freed = scratch.stage(lookup(headless, arrived.where("header_ok"), ["object_key"], "semi"))
+        relevant = verdicts.join(arrived, "object_key", "semi")
+        rejects = self._store_lines(records.union(freed), relevant, batch_id)
+        changes = rejects.join(freed.select(*_RECORD_KEY), _RECORD_KEY, "full")
+        self._quarantine.upsert(changes.withColumn(DELETED, F.col("reason").isNull()), batch_id)
 
     def has_seen_a_file(self) -> bool:
         return not self._warehouse.read(FILES_TABLE).isEmpty()
@@ -73,6 +65,13 @@ class ArrivalLoader:
     def lines(self) -> DataFrame:
         return self._warehouse.read(LINES_TABLE).drop("batch")
 
+    def _store_lines(self, records: DataFrame, verdicts: DataFrame, batch_id: int) -> DataFrame:
+        """Store the conforming records, and return the others."""
+        files = verdicts.groupBy("object_key").agg(F.max("header_ok").alias("header_ok"))
+        checked = scratch.stage(parsing.parse_records(parsing.with_header_verdict(records, files)))
+        self._store(LINES_TABLE, parsing.conforming(checked).drop("record_no"), batch_id)
+        return parsing.rejected(checked)
+
     def _store(self, table: str, rows: DataFrame, batch_id: int) -> None:
         name = self._warehouse.name_of(table)
         insert = f"INSERT OVERWRITE {name} PARTITION (batch = {batch_id}) SELECT * FROM {{rows}}"
@@ -80,32 +79,6 @@ class ArrivalLoader:
         self._warehouse.spark.catalog.refreshTable(name)
 
 
-def _wait_for_files(
-    stream: DataFrame,
-    warehouse: Warehouse,
-    pattern: str,
-    check_every: timedelta,
-    wait_limit: timedelta,
-    keep_watching: bool,
-) -> DataFrame:
-    loader = ArrivalLoader(warehouse)
-    watched = stream.where(matches_wildcard(F.col("object_key"), pattern))
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        records = join_lines(batch) if "line" in batch.columns else batch
-        loader.load(records, batch_id)
-
-    deadline = time.monotonic() + wait_limit.total_seconds()
-    while True:
-        run_batches(watched, write_batch, warehouse, LINES_TABLE)
-        time_left = deadline - time.monotonic()
-        if loader.has_seen_a_file() and (time_left <= 0 or not keep_watching):
-            return loader.lines()
-        if time_left <= 0:
-            raise TimeoutError(f"No file matching {pattern} arrived within {wait_limit}")
-        time.sleep(min(check_every.total_seconds(), time_left))
-
-
 @job
 def watch_bucket(
     spark: SparkSession,
@@ -131,7 +104,21 @@ def watch_bucket(
     else:
         stream = stream_table(spark, data_dir, "purchase_csv", files_per_batch)
     warehouse = warehouse or Warehouse.temporary(spark)
-    return _wait_for_files(stream, warehouse, pattern, check_every, wait_limit, keep_watching)
+    loader = ArrivalLoader(warehouse)
+    watched = stream.where(matches_wildcard(F.col("object_key"), pattern))
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        loader.load(join_lines(batch) if bucket else batch, batch_id)
+
+    deadline = time.monotonic() + wait_limit.total_seconds()
+    while True:
+        run_batches(watched, write_batch, warehouse, LINES_TABLE)
+        time_left = deadline - time.monotonic()
+        if loader.has_seen_a_file() and (time_left <= 0 or not keep_watching):
+            return loader.lines()
+        if time_left <= 0:
+            raise TimeoutError(f"No file matching {pattern} arrived within {wait_limit}")
+        time.sleep(min(check_every.total_seconds(), time_left))
 
 
 @job

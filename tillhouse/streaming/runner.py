@@ -1,5 +1,6 @@
 """Running a stream into a warehouse table."""
 
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import timedelta
@@ -18,6 +19,7 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_starting = threading.Lock()
 
 
 @contextmanager
@@ -51,7 +53,7 @@ def run_batches(
         writer = writer.trigger(processingTime=f"{check_every.total_seconds()} seconds")
     else:
         writer = writer.trigger(availableNow=True)
-    with _defaults(stream.sparkSession, _STATE_ON_DISK):
+    with _starting, _defaults(stream.sparkSession, _STATE_ON_DISK):
         query = writer.start(checkpointLocation=warehouse.folder(f"_checkpoints/{name}"))
     try:
         query.awaitTermination()
