@@ -109,7 +109,9 @@ def test_values_accumulate_across_days(spark, pick, combine, brute_force):
     assert rows_of(answered) == in_order(expected)
 
 
-def test_components_of_long_chains_and_a_hub(spark, pick):
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_components_of_long_chains_and_a_hub(spark, pick, configure, adaptive):
+    configure({"spark.sql.adaptive.enabled": adaptive})
     shuffled, ascending = pick.sample(range(400), 400), range(400, 700)
     edges = [pair for chain in (shuffled, ascending) for pair in zip(chain, chain[1:])]
     edges += [(spoke, 999) for spoke in range(700, 999)] + [(5000, 5000), (401, 400)]

@@ -23,9 +23,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     links = edges.toDF("node", "root")
     while True:
-        # Rebalancing keeps a node's links together, but splits a partition that grows too large.
-        balanced = links.distinct().hint("rebalance", "node")
-        links = scratch.stage(balanced.mapInArrow(_link_to_smallest, links.schema))
+        # The first contraction leaves even a hub with one link per task, before its links meet.
+        gathered = links.mapInArrow(_link_to_smallest, links.schema).repartition("node")
+        links = scratch.stage(gathered.mapInArrow(_link_to_smallest, links.schema))
         if _are_stars(links):
             return links
         links = _large_star(links)

@@ -88,7 +88,7 @@ def linked_customers(spark: SparkSession, data_dir: str) -> DataFrame:
         .drop("greatest")
     )
     links = lookup(parties, shared, ["invoiceno"]).where("customerid <> smallest")
-    roots = connected_components(links.select("customerid", "smallest")).toDF("customerid", "root")
+    roots = connected_components(links.drop("invoiceno").distinct()).toDF("customerid", "root")
 
     spent = or_zero(F.sum(F.when(is_sale(), line_amount()))).alias("spent")
     members = scratch.checkpoint(
