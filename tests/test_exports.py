@@ -53,6 +53,11 @@ def test_a_wildcard_takes_the_first_key_even_without_data(spark, bucket):
     assert (only.object_key, only.record_no) == ("in/2.csv", 1)
 
 
+def test_a_single_file_is_keyed_by_its_name(spark, bucket):
+    source = bucket({"in/a.csv": b"x"}) + "/in/a.csv"
+    assert rows_of(read_exports(spark, source)) == [("a.csv", 0, b"x")]
+
+
 def test_errors_name_what_is_missing(spark, bucket, odd_data):
     for source in (bucket({"a.csv": HEADER}), None):
         with pytest.raises(NoInputError, match="absent.csv"):

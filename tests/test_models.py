@@ -206,6 +206,11 @@ def test_the_forecast_sees_the_past_alone(spark, odd_data, data):
     assert rows_of(revenue_forecast(spark, past).drop("actual")) == [row[:3] for row in rows]
 
 
+def test_a_country_that_stopped_buying_long_ago_is_forecast_as_zero(spark, data):
+    forecast = revenue_forecast(spark, data(user_purchases=numbered([line(when="2020-01-01")])))
+    assert rows_of(forecast.select("country", "forecast")) == [("Veldoria", 0.0)] * 28
+
+
 @pytest.mark.parametrize("weeks", [4, 65])
 def test_the_outlook_continues_a_weekly_pattern(weeks):
     week = [5.0, 4, 3, 2, 1, 0, 6]

@@ -126,7 +126,7 @@ def test_components_of_long_chains_and_a_hub(spark, pick, configure, adaptive):
 
 @pytest.mark.parametrize("item_count", [30, 70_000])
 def test_cooccurrences_across_blocks_slabs_and_tiles(spark, pick, monkeypatch, item_count):
-    sizes = {"_BLOCK_ITEMS": 8, "_STRIP_ITEMS": 3, "_SLAB_PRODUCTS": 50, "_TILE_CELLS": 64}
+    sizes = {"_BLOCK_ITEMS": 8, "_STRIP_ITEMS": 3, "_SLAB_CELLS": 50, "_TILE_CELLS": 64}
     for name, size in sizes.items():
         monkeypatch.setattr(cooccurrence, name, size)
     items = range(item_count - 30, item_count)

@@ -99,11 +99,12 @@ def revenue_forecast(
         .groupBy("country", F.floor(F.col("day") / 7))
         .agg(F.try_divide(F.sum("revenue"), expected).alias("share"))
         .groupBy("country")
-        .agg(F.coalesce(F.median("share"), F.lit(0.0)).alias("share"))
+        .agg(F.median("share").alias("share"))
     )
     return (
         days.where("day >= 0")
-        .join(shares, "country")
+        .join(shares, "country", "left")
+        .fillna(0, "share")
         .select(
             "country",
             F.date_add(F.lit(start), "day").alias("forecast_date"),

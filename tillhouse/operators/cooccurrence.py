@@ -3,8 +3,8 @@
 A self-join of basket lines would shuffle a row for every pair in every basket. Here baskets stay
 arrays. Each task multiplies out its own baskets in NumPy and passes on only the summed cells of
 the item-by-item matrix, grouped into tiles. A second step adds up each tile and keeps the cells
-that are asked for. No basket is skipped or cut short, and an item that is in most baskets
-contributes at most one matrix row per slab of work.
+that are asked for. No basket is skipped or cut short, and since the work is divided by basket, an
+item that is in most baskets burdens no task more than another.
 """
 
 from collections.abc import Iterator
@@ -17,10 +17,14 @@ from pyspark.sql import functions as F
 from tillhouse.operators.ordering import top_per_group
 from tillhouse.operators.partitions import shuffle_width
 
+# The most items in one array of a basket, and in the `rows` of one unit of work.
 _BLOCK_ITEMS = 1 << 13
 _STRIP_ITEMS = 1 << 7
-_SLAB_PRODUCTS = 1 << 23
+# Matrix cells: handled at once, in one tile, and in the largest matrix a task holds (256 MB).
+_SLAB_CELLS = 1 << 21
 _TILE_CELLS = 1 << 17
+_DENSE_CELLS = 1 << 26
+# An item travels with its weight in one 64-bit number, the weight in the lower bits.
 _WEIGHT_BITS = 32
 
 
@@ -78,52 +82,61 @@ def _basket_blocks(lines: DataFrame, item_count: int) -> DataFrame:
 
 
 def _partial_tiles(batches: Iterator[pa.RecordBatch], item_count: int) -> Iterator[pa.RecordBatch]:
+    """One task's share of the matrix: per tile, its non-zero `cells` and their weighted `sums`."""
     weights = np.zeros(item_count, np.int64)
-    slab: list[np.ndarray] = []
-    for batch in batches:
-        packed = batch["columns"].flatten().to_numpy()
-        weights[packed >> _WEIGHT_BITS] = packed & ((1 << _WEIGHT_BITS) - 1)
-        for cells in _touched_cells(batch["rows"], batch["columns"], item_count):
-            slab.append(cells)
-            if sum(map(len, slab)) >= _SLAB_PRODUCTS // 2:
-                yield _sum_into_tiles(np.concatenate(slab), weights)
-                slab = []
-    if slab:
-        yield _sum_into_tiles(np.concatenate(slab), weights)
+
+    def slabs() -> Iterator[np.ndarray]:
+        for batch in batches:
+            packed = batch["columns"].flatten().to_numpy()
+            weights[packed >> _WEIGHT_BITS] = packed & ((1 << _WEIGHT_BITS) - 1)
+            yield from _touched_cells(batch["rows"], batch["columns"], item_count)
+
+    for cells, counts in _count_cells(slabs(), item_count**2):
+        yield _as_tiles(cells, counts * weights[cells % item_count])
 
 
 def _touched_cells(
     rows: pa.ListArray, columns: pa.ListArray, item_count: int
 ) -> Iterator[np.ndarray]:
     """The flat matrix positions of the outer products, about a slab at a time."""
-    position_type = np.int32 if item_count**2 < 2**31 else np.int64
-    row_items = (rows.flatten().to_numpy() >> _WEIGHT_BITS).astype(position_type)
-    column_items = (columns.flatten().to_numpy() >> _WEIGHT_BITS).astype(position_type)
+    row_items = rows.flatten().to_numpy() >> _WEIGHT_BITS
+    column_items = columns.flatten().to_numpy() >> _WEIGHT_BITS
     heights, lengths = rows.value_lengths().to_numpy(), columns.value_lengths().to_numpy()
-    widths, starts = np.repeat(lengths, heights), np.repeat(np.cumsum(lengths) - lengths, heights)
-    cuts = np.flatnonzero(np.diff(np.cumsum(widths) // _SLAB_PRODUCTS)) + 1
+    # For each of the row items: where its basket's column items start, and how many they are.
+    starts, widths = np.repeat(np.cumsum(lengths) - lengths, heights), np.repeat(lengths, heights)
+    cuts = np.flatnonzero(np.diff(np.cumsum(widths) // _SLAB_CELLS)) + 1
     for item, start, width in zip(*(np.split(part, cuts) for part in (row_items, starts, widths))):
         positions = np.repeat(start - (np.cumsum(width) - width), width)
         positions += np.arange(len(positions))
         yield np.repeat(item * item_count, width) + column_items[positions]
 
 
-def _sum_into_tiles(touched: np.ndarray, weights: np.ndarray) -> pa.RecordBatch:
-    cells, counts = np.unique(touched, return_counts=True)
-    sums = counts * weights[cells % len(weights)]
-    tiles, offsets = np.divmod(cells, _TILE_CELLS)
+def _count_cells(
+    slabs: Iterator[np.ndarray], cell_count: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Sorted cells and their counts: over all slabs if the matrix fits in memory, else per slab."""
+    if cell_count > _DENSE_CELLS:
+        yield from (np.unique(slab, return_counts=True) for slab in slabs)
+        return
+    counts = np.zeros(cell_count, np.int32)
+    for slab in slabs:
+        np.add.at(counts, slab, np.int32(1))
+    for start in range(0, cell_count, _SLAB_CELLS):
+        cells = start + np.flatnonzero(counts[start : start + _SLAB_CELLS] > 0)
+        if len(cells):
+            yield cells, counts[cells]
+
+
+def _as_tiles(cells: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
+    tiles = cells // _TILE_CELLS
+    offsets = (cells - tiles * _TILE_CELLS).astype(np.int32)
     firsts = np.flatnonzero(np.diff(tiles, prepend=-1))
 
-    def per_tile(values: np.ndarray) -> pa.Array:
+    def by_tile(values: np.ndarray) -> pa.Array:
         return pa.array([part.tobytes() for part in np.split(values, firsts[1:])], pa.binary())
 
-    return pa.record_batch(
-        {
-            "tile": tiles[firsts].astype(np.int64),
-            "cells": per_tile(offsets.astype(np.int32)),
-            "sums": per_tile(sums),
-        }
-    )
+    columns = {"tile": tiles[firsts], "cells": by_tile(offsets), "sums": by_tile(sums)}
+    return pa.record_batch(columns)
 
 
 def _select_cells(

@@ -5,7 +5,7 @@ never hit. Every delivery is reduced to a few numbers before versions are compar
 themselves are never shuffled.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import scratch
@@ -64,24 +64,24 @@ def rate_keywords(reviews: DataFrame, labels: DataFrame, keywords: DataFrame) ->
     totals, so reviews are never paired with keywords that they lack.
     """
     text, liked = F.col("review_text"), F.col("liked")
-    checked = scratch.checkpoint(
+    labelled = scratch.checkpoint(
         newest_versions(reviews.select(*_VERSION, text.isNotNull().alias("has_text")))
         .where("has_text")
         .join(labels.where(liked.isNotNull()), "review_id")
         .select(*_VERSION, liked)
     )
-    all_liked, all_disliked = checked.agg(F.count_if(liked), F.count_if(~liked)).first()
+    all_liked, all_disliked = labelled.agg(F.count_if(liked), F.count_if(~liked)).first()
 
     tokens = reviews.select(*_VERSION, F.explode(words(text)).alias("keyword"))
     holders = (
         lookup(tokens, keywords.select("keyword"), ["keyword"], "semi")
         .distinct()
-        .join(checked, _VERSION)
+        .join(labelled, _VERSION)
         .groupBy("keyword")
         .agg(F.count_if(liked).alias("in_liked"), F.count_if(~liked).alias("in_disliked"))
     )
 
-    def predicted_liked(holding: str, total: int):
+    def predicted_liked(holding: str, total: int) -> Column:
         held = F.coalesce(holding, F.lit(0))
         return F.when(F.col("weight") >= 0, held).otherwise(total - held)
 

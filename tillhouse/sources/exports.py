@@ -4,17 +4,13 @@ A source is either a Parquet table of such rows or a bucket: a folder of the fil
 Records keep their original bytes, so that a rejected one can be inspected and repaired.
 """
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
-from tillhouse import scratch
 from tillhouse.files import Location
-from tillhouse.functions.fields import QUOTED_TEXT
-from tillhouse.functions.text import decode_leniently, matches_wildcard
+from tillhouse.functions.text import matches_wildcard
 from tillhouse.schemas import INPUTS
-
-_ENDS_IN_QUOTES = rf'\A(?:(?:"{QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{QUOTED_TEXT}\z'
+from tillhouse.sources.lines import join_lines, object_key, read_lines
 
 
 class NoInputError(FileNotFoundError):
@@ -56,125 +52,8 @@ def read_first_match(spark: SparkSession, source: str, pattern: str) -> DataFram
     else:
         bucket = Location(spark, source)
         listing = spark.read.option("recursiveFileLookup", True).format("binaryFile")
-        keys = listing.load(bucket.uri).select(_object_key(bucket))
+        keys = listing.load(bucket.uri).select(object_key(bucket))
     key = keys.where(matches).agg(F.min("object_key")).first()[0]
     if key is None:
         raise NoInputError(f"No object matches {pattern} in {source}")
     return read_exports(spark, source, F.col("object_key") == key)
-
-
-def read_lines(reader: DataFrameReader | DataStreamReader, bucket: Location) -> DataFrame:
-    """The lines of a bucket's files. Large files are read in splits, by many tasks."""
-    lines = reader.options(lineSep="\n", recursiveFileLookup=True).text(bucket.uri)
-    return lines.select(
-        _object_key(bucket),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.col("value").cast("binary").alias("line"),
-    )
-
-
-def _object_key(bucket: Location) -> Column:
-    """A file's path below the bucket, or its name if the source is that one file."""
-    folder = bucket.uri.rpartition("/")[0] if bucket.is_file() else bucket.uri.rstrip("/")
-    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    return F.substr(path, F.lit(len(folder) + 2)).alias("object_key")
-
-
-def join_lines(lines: DataFrame) -> DataFrame:
-    """Turn the rows of `read_lines`, still in scan order, into records.
-
-    A record's number is that of its first line, from 0. It has several lines where a quoted field
-    holds a line break. A quote that is never closed spoils its own line only, instead of
-    swallowing the rest of the file.
-    """
-    placed = scratch.stage(_place_lines(lines))
-    unclosed = F.coalesce(F.col("record_no") == F.col("unclosed_no"), F.lit(False))
-    alone = unclosed | ((F.col("record_no") == F.col("line_no")) & ~F.col("ends_inside"))
-    single = placed.where(alone).select("object_key", F.col("line_no").alias("record_no"), "line")
-    ordered = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
-    joined = scratch.stage(
-        placed.where(~alone)
-        .groupBy("object_key", "record_no")
-        .agg(F.array_join(ordered.cast("array<string>"), "\n").cast("binary").alias("line"))
-    )
-    length = F.length("line") - F.endswith("line", F.lit(b"\r")).cast("int")
-    return single.unionByName(joined).select(
-        "object_key", "record_no", F.substring("line", 1, length).alias("record_bytes")
-    )
-
-
-def _place_lines(lines: DataFrame) -> DataFrame:
-    """Give each line its number and that of the line on which its record starts.
-
-    Spark's `multiLine` option would read each file in one task, because a split cannot know
-    whether it begins inside quotes. Here every split is worked out for both cases, in columns
-    that end in `_out` and `_in`, and one summary row per split then settles which case holds.
-    """
-    split = ["object_key", "split"]
-    text = decode_leniently(F.col("line"))
-    has_quote = F.contains("line", F.lit(b'"'))
-    in_split = Window.partitionBy(*split).orderBy("scan_order")
-    lines = lines.withColumns(
-        {
-            "scan_order": F.monotonically_increasing_id(),
-            "inside_out": has_quote & text.rlike(_ENDS_IN_QUOTES),
-            "inside_in": ~has_quote | F.concat(F.lit('"'), text).rlike(_ENDS_IN_QUOTES),
-        }
-    )
-    lines = _chain_states(lines, in_split).withColumn("row", F.row_number().over(in_split) - 1)
-    for case, began_inside in (("out", False), ("in", True)):
-        starts_record = ~F.lag(f"inside_{case}", default=began_inside).over(in_split)
-        latest_start = F.max(F.when(starts_record, F.col("row"))).over(in_split)
-        lines = lines.withColumn(f"start_{case}", latest_start)
-
-    def settled(name: str) -> Column:
-        return F.when(F.col("begins_inside"), F.col(f"{name}_in")).otherwise(F.col(f"{name}_out"))
-
-    own_start = F.col("first_line") + settled("start")
-    in_file = Window.partitionBy("object_key").orderBy("split")
-    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
-    whole_file = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    at_last_line = ("inside_out", "inside_in", "start_out", "start_in")
-    summaries = lines.groupBy(*split).agg(
-        F.count("*").alias("rows"), *(F.max_by(name, "row").alias(name) for name in at_last_line)
-    )
-    summaries = (
-        _chain_states(summaries, in_file)
-        .withColumn("begins_inside", F.lag("inside_out", default=False).over(in_file))
-        .withColumn("first_line", F.sum("rows").over(in_file) - F.col("rows"))
-        .select(
-            *split,
-            "begins_inside",
-            "first_line",
-            F.max(own_start).over(earlier).alias("earlier_start"),
-            F.when(F.last("inside_out").over(whole_file), F.max(own_start).over(whole_file)).alias(
-                "unclosed_no"
-            ),
-        )
-    )
-    return lines.join(summaries, split).select(
-        "object_key",
-        "line",
-        "unclosed_no",
-        (F.col("first_line") + F.col("row")).alias("line_no"),
-        F.coalesce(own_start, "earlier_start").alias("record_no"),
-        settled("inside").alias("ends_inside"),
-    )
-
-
-def _chain_states(pieces: DataFrame, order: WindowSpec) -> DataFrame:
-    """Make `inside_out` and `inside_in` speak of the whole run of pieces up to each row.
-
-    They tell whether a piece ends inside quotes if it began outside or inside them. A piece thus
-    fixes the state, flips it or keeps it, and a run ends in its last fixed state, flipped since.
-    """
-    fixes = F.col("inside_out") == F.col("inside_in")
-    flips = F.col("inside_out") & ~F.col("inside_in")
-    flipped = F.col("flipped")
-    return (
-        pieces.withColumn("flipped", F.sum(flips.cast("int")).over(order) % 2 == 1)
-        .withColumn("fixed", F.last(F.when(fixes, F.col("inside_in") != flipped), True).over(order))
-        .withColumn("inside_out", F.coalesce("fixed", F.lit(False)) != flipped)
-        .withColumn("inside_in", F.coalesce("fixed", F.lit(True)) != flipped)
-        .drop("flipped", "fixed")
-    )

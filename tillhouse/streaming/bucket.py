@@ -17,7 +17,7 @@ from tillhouse.registry import job
 from tillhouse.schemas import LINE
 from tillhouse.sinks.upserts import DELETED, UpsertTable
 from tillhouse.sinks.warehouse import Warehouse
-from tillhouse.sources.exports import join_lines, read_lines
+from tillhouse.sources.lines import join_lines, read_lines
 from tillhouse.sources.tables import stream_options, stream_table
 from tillhouse.streaming.runner import run_batches
 
