@@ -11,6 +11,7 @@ from tests.support import assert_matches_sql, line, numbered, rows_of
 from tillhouse.plans.metric.daily import daily_run
 from tillhouse.plans.metric.history import metric_backfill, month_starts
 from tillhouse.plans.metric.snapshots import MetricTable, user_behavior_metric
+from tillhouse.sinks.warehouse import Warehouse
 from tillhouse.sources import catalog
 
 DAY, NEXT_DAY = date(2024, 5, 6), date(2024, 5, 7)
@@ -111,3 +112,9 @@ def test_a_managed_table_is_never_dropped(spark, warehouse):
     with pytest.raises(ValueError, match="not an external table"):
         catalog.drop_external_table(spark, warehouse.name_of("mine"))
     assert warehouse.read("mine").count() == 3
+
+
+def test_a_namespace_belongs_to_one_folder(spark, warehouse, tmp_path):
+    Warehouse(spark, warehouse.root.uri, warehouse.namespace)
+    with pytest.raises(ValueError, match="belongs to"):
+        Warehouse(spark, str(tmp_path / "elsewhere"), warehouse.namespace)

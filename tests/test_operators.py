@@ -84,6 +84,15 @@ def test_sequences_are_numbered_without_gaps(spark, pick, restart):
     assert rows_of(numbered) == in_order(expected)
 
 
+def test_the_next_position_is_found_across_blocks(spark, pick):
+    positions = {key: sorted(pick.sample(range(900_000), n)) for key, n in (("hot", 90), ("b", 3))}
+    expected = [
+        (key, *pair) for key, own in positions.items() for pair in zip(own, [*own[1:], None])
+    ]
+    rows = spark.createDataFrame([row[:2] for row in expected], "k string, p bigint")
+    assert rows_of(ordering.with_next_position(rows, "k", "p", "next")) == in_order(expected)
+
+
 @pytest.mark.parametrize("combine, brute_force", [(F.sum, sum), (F.max, max)])
 def test_values_accumulate_across_days(spark, pick, combine, brute_force):
     def moment():

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.support import at, rows_of
 from tillhouse.plans.reviews.flags import read_flags, reviews_transform
 from tillhouse.plans.reviews.scripts import reviews_script_job
+from tillhouse.sinks.warehouse import Warehouse
 
 STOCK_FLAGS = [("a", 0), ("a", 1), ("b", 1), ("c", 0), ("d", None)]
 
@@ -34,6 +35,13 @@ def test_a_rerun_with_another_rule_replaces_the_flags(spark, reviews, warehouse)
     assert rows_of(flags) == [("a", 0), ("a", 1), ("b", 0), ("c", 1), ("d", 0)]
 
 
+def test_flags_from_upstream_are_never_overwritten(spark, reviews, data):
+    beside_the_inputs = Warehouse(spark, data(positive_reviews=[("z", 1)]), "beside_the_inputs")
+    with pytest.raises(FileExistsError):
+        reviews_transform(spark, reviews, warehouse=beside_the_inputs)
+    assert rows_of(read_flags(beside_the_inputs)) == [("z", 1)]
+
+
 def test_the_example_script_reads_edits_and_negations(spark, reviews):
     assert rows_of(reviews_script_job(spark, reviews)) == [
         ("a", 0), ("b", 0), ("c", 1), ("d", None)

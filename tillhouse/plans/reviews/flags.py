@@ -39,7 +39,7 @@ def write_flags(flags: DataFrame, warehouse: Warehouse) -> DataFrame:
     Other systems read that folder by its path, so it is overwritten in place. Pass flags that are
     already computed, and a failing rule cannot leave it empty.
     """
-    folder = warehouse.folder("positive_reviews.parquet")
+    folder = warehouse.output_folder("positive_reviews.parquet")
     flags.select("cid", "positive_review").write.mode("overwrite").parquet(folder)
     return read_flags(warehouse)
 

@@ -56,6 +56,15 @@ class Warehouse:
     def folder(self, name: str) -> str:
         return f"{self.root.uri}/{name}"
 
+    def output_folder(self, name: str) -> str:
+        """A folder that a job may overwrite: it is new, or a job of this warehouse created it."""
+        claim = self.root / f"_outputs/{name}"
+        if not claim.exists():
+            if (self.root / name).exists():
+                raise FileExistsError(f"{self.folder(name)} holds someone else's data")
+            claim.create("")
+        return self.folder(name)
+
     def name_of(self, table: str) -> str:
         return catalog.qualified(self.namespace, table)
 
