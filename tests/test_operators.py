@@ -94,7 +94,7 @@ def test_the_next_position_is_found_across_blocks(spark, pick):
 
 
 @pytest.mark.parametrize("combine, brute_force", [(F.sum, sum), (F.max, max)])
-def test_values_accumulate_across_days(spark, pick, combine, brute_force):
+def test_values_accumulate_across_slices(spark, pick, combine, brute_force):
     def moment():
         return datetime(2024, 3, 1) + timedelta(hours=6 * pick.randrange(80))
 

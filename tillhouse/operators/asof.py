@@ -5,8 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse import scratch
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.ordering import in_slices
 
 
 def accumulate_as_of(
@@ -24,33 +24,34 @@ def accumulate_as_of(
     that starts with the time gives an as-of join, and `F.sum` a running total. The value is null
     without such an event; a null key or time matches nothing.
 
-    A key's history is never in one task. Rows first collapse to one per instant, each day is
-    scanned on its own, and what earlier days add up to is carried in from one row per day.
+    A hot key's history is never in one task. Rows first collapse to one per instant, and these
+    are cut into even slices by key and time. Each slice is scanned on its own, starting from what
+    the key's earlier slices add up to.
     """
     asked = probes.select(*keys, time, F.lit(True).alias("_asked"))
-    instants = scratch.checkpoint(
-        events.select(*keys, time, value, F.lit(False).alias("_asked"))
+    instants = in_slices(
+        events.select(*keys, time, value)
         .unionByName(asked, allowMissingColumns=True)
         .dropna(subset=[*keys, time])
         .groupBy(*keys, time)
-        .agg(combine(value).alias(value), F.max("_asked").alias("_asked"))
-    ).withColumn("_day", F.col(time).cast("date"))
+        .agg(combine(value).alias(value), F.max("_asked").alias("_asked")),
+        order=[*keys, time],
+    )
 
-    earlier_days = Window.partitionBy(*keys).orderBy("_day")
-    earlier_days = earlier_days.rowsBetween(Window.unboundedPreceding, -1)
+    earlier_slices = Window.partitionBy(*keys).orderBy("_slice")
+    earlier_slices = earlier_slices.rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        instants.groupBy(*keys, "_day")
-        .agg(combine(value).alias(value), F.max("_asked").alias("_asked"))
-        .withColumn(value, combine(value).over(earlier_days))
-        .where("_asked")
-        .drop("_asked")
+        instants.groupBy(*keys, "_slice")
+        .agg(combine(value).alias(value))
+        .withColumn(value, combine(value).over(earlier_slices))
+        .where(F.col(value).isNotNull())
     )
 
-    day_so_far = Window.partitionBy(*keys, "_day").orderBy(F.asc_nulls_first(time))
-    day_so_far = day_so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    slice_so_far = Window.partitionBy(*keys, "_slice").orderBy(F.asc_nulls_first(time))
+    slice_so_far = slice_so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     answers = (
         instants.unionByName(carried, allowMissingColumns=True)
-        .withColumn(value, combine(value).over(day_so_far))
+        .withColumn(value, combine(value).over(slice_so_far))
         .where("_asked")
         .select(*keys, time, value)
     )

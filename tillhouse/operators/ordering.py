@@ -23,6 +23,15 @@ _BLOCK_BITS = 16
 _ROW_IN_PARTITION = (1 << 33) - 1
 
 
+def in_slices(rows: DataFrame, order: Order) -> DataFrame:
+    """Add `_slice`, which rises with the order and cuts the rows into pieces of about equal size.
+
+    The boundaries come from a sample, so the result is checkpointed to keep them fixed.
+    """
+    ranges = rows.repartitionByRange(*order)
+    return scratch.checkpoint(ranges.withColumn("_slice", F.spark_partition_id()))
+
+
 def _slice_starts(sliced: DataFrame, weight: Column) -> tuple[Column, int]:
     """An expression for the weight of all slices before a row's own, and the total weight."""
     totals = dict(sliced.groupBy("_slice").agg(F.sum(weight)).collect())
@@ -48,10 +57,7 @@ def histogram(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 
     Ties collapse before anything is sorted, so a value held by most rows costs one row.
     """
-    counts = rows.groupBy(*order).count()
-    sliced = scratch.checkpoint(
-        counts.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id())
-    )
+    sliced = in_slices(rows.groupBy(*order).count(), order)
     start, _ = _slice_starts(sliced, F.col("count"))
     so_far = F.sum("count").over(Window.partitionBy("_slice").orderBy(*order))
     return sliced.withColumn("before", start + so_far - F.col("count")).drop("_slice")
