@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse import scratch
 from tillhouse.functions.purchases import day_of, is_valid
 from tillhouse.operators.cooccurrence import cooccurrences
-from tillhouse.operators.joins import Dimension, lookup
+from tillhouse.operators.joins import Dimension
 from tillhouse.operators.ordering import enumerate_rows, top_per_group
 from tillhouse.operators.partitions import shuffle_width
 from tillhouse.registry import job
@@ -36,40 +36,51 @@ def _similar_products(owned: DataFrame, products: Dimension, neighbours: int) ->
     )
 
 
-def recommend(history: DataFrame, size: int, neighbours: int) -> DataFrame:
-    """For each `customerid`, the `size` best products of the history that they have not bought.
-
-    A product's score is the sum of its similarities to the customer's own products. Ties, and
-    places that no similar product fills, go to the products with the most buyers.
+def _candidates(owned: DataFrame, similar: Dimension, size: int) -> DataFrame:
+    """Per customer, the `points` of each offered item and of enough popular ones to fill up.
 
-    Offers are unfolded only after the shuffle by customer, and are summed and ranked in place.
-    What a customer brings to a task is bounded by the catalogue, not by their purchases.
+    Offers are unfolded only after the shuffle by customer, and are summed in place. What a
+    customer brings to a task is bounded by the catalogue, not by the number of their purchases.
     """
-    bought = scratch.checkpoint(history.select("customerid", "stockcode").distinct())
-    buyers = bought.groupBy("stockcode").agg(F.count("*").alias("buyers"))
-    products = Dimension(enumerate_rows(buyers, [F.desc("buyers"), "stockcode"], "item")[0])
-    owned = products.attach(bought, ["stockcode"])
-    similar = _similar_products(owned, products, neighbours)
 
-    by_customer = owned.select("customerid", "item").repartition(
-        shuffle_width(history.sparkSession), "customerid"
-    )
-    offered = lookup(by_customer, similar, ["item"]).select("customerid", F.inline("offers"))
+    def by_customer(rows: DataFrame) -> DataFrame:
+        return rows.repartition(shuffle_width(rows.sparkSession), "customerid")
+
+    if similar.is_small:
+        offered = similar.attach(by_customer(owned), ["item"])
+    else:
+        offered = by_customer(similar.attach(owned, ["item"]))
     # Items are numbered by popularity, so `size` of the first `owned + size` are always free.
-    last_needed = F.least(F.count("*") + size, F.lit(products.count)) - 1
+    last_needed = F.least(F.count("*") + size, F.lit(similar.count)) - 1
     popular = (
-        by_customer.groupBy("customerid")
+        by_customer(owned)
+        .groupBy("customerid")
         .agg(F.sequence(F.lit(0), last_needed).alias("items"))
         .select("customerid", F.explode("items"), F.lit(0))
     )
-    candidates = (
-        offered.union(popular)
+    return (
+        offered.select("customerid", F.inline("offers"))
+        .union(popular)
         .groupBy("customerid", F.col("other").alias("item"))
         .agg(F.sum("points").alias("points"))
         .where("points >= 0")
     )
+
+
+def recommend(history: DataFrame, size: int, neighbours: int) -> DataFrame:
+    """For each `customerid`, the `size` best products of the history that they have not bought.
+
+    A product's score is the sum of its similarities to the customer's own products. Ties, and
+    places that no similar product fills, go to the products with the most buyers.
+    """
+    bought = scratch.checkpoint(history.select("customerid", "stockcode").distinct())
+    buyers = bought.groupBy("stockcode").agg(F.count("*").alias("buyers"))
+    products = Dimension(enumerate_rows(buyers, [F.desc("buyers"), "stockcode"], "item")[0])
+    owned = products.attach(bought, ["stockcode"])
+    similar = Dimension(_similar_products(owned, products, neighbours))
+    candidates = _candidates(owned.select("customerid", "item"), similar, size)
     best = top_per_group(candidates, "customerid", [F.desc("points"), "item"], size)
-    return products.attach(best, ["item"]).select(
+    return products.attach(scratch.checkpoint(best), ["item"]).select(
         "customerid", "place", "stockcode", (F.col("points") / _UNIT).alias("score")
     )
 
