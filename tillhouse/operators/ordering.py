@@ -18,7 +18,7 @@ from tillhouse.operators.joins import lookup
 Order = Sequence[Column | str]
 
 # Positions per block of a sequence; a block is the most that one task numbers at a time.
-_BLOCK_BITS = 16
+_BLOCK_BITS = 14
 # `monotonically_increasing_id` counts the rows of a partition in its lower 33 bits.
 _ROW_IN_PARTITION = (1 << 33) - 1
 
