@@ -5,10 +5,13 @@ import random
 import pytest
 
 from tests.support import HEADER, assert_matches_sql, record, rows_of, run_sql, sample_data, tuples
+from tillhouse import scratch
+from tillhouse.files import Location
 from tillhouse.plans.ingest.loads import load_purchases
 from tillhouse.plans.ingest.scans import named_object_scan, wildcard_scan
 from tillhouse.plans.upkeep.unload import export_purchases_csv
 from tillhouse.sources.exports import NoInputError, read_exports
+from tillhouse.sources.lines import join_lines, read_lines
 
 
 @pytest.fixture
@@ -23,9 +26,19 @@ def bucket(tmp_path):
     return put
 
 
+@pytest.fixture
+def read_in_splits(spark, configure):
+    def read(source: str, split_bytes: int):
+        configure({"spark.sql.files.maxPartitionBytes": split_bytes})
+        lines = scratch.checkpoint(read_lines(spark.read, Location(spark, source)))
+        configure({"spark.sql.files.maxPartitionBytes": "128m"})
+        return join_lines(lines)
+
+    return read
+
+
 @pytest.mark.parametrize("split_bytes", [23, 400, 1 << 20])
-def test_records_are_found_wherever_a_file_is_split(spark, bucket, configure, split_bytes):
-    configure({"spark.sql.files.maxPartitionBytes": split_bytes})
+def test_records_are_found_wherever_a_file_is_split(bucket, read_in_splits, split_bytes):
     pick = random.Random(split_bytes)
     texts = [b"", b"a", b'a"b', b"\xff", b'"\n"', b'"a\r\n,\n\n""b"', b'","', b'"\n,"', b'"""\n"""']
     records = [b",".join(pick.choices(texts, k=pick.randint(1, 4))) for _ in range(90)]
@@ -35,12 +48,11 @@ def test_records_are_found_wherever_a_file_is_split(spark, bucket, configure, sp
         expected.append(("a b/süd+1%.csv", line_number, raw))
         line_number += raw.count(b"\n") + 1
     content = b"".join(raw + pick.choice([b"\n", b"\r\n"]) for raw in records)
-    assert rows_of(read_exports(spark, bucket({"a b/süd+1%.csv": content}))) == expected
+    assert rows_of(read_in_splits(bucket({"a b/süd+1%.csv": content}), split_bytes)) == expected
 
 
-def test_an_unclosed_quote_spoils_only_its_own_line(spark, bucket, configure):
-    configure({"spark.sql.files.maxPartitionBytes": 8})
-    records = read_exports(spark, bucket({"a": b'"x\ny"\nb,"open\nthird\nlast'}))
+def test_an_unclosed_quote_spoils_only_its_own_line(bucket, read_in_splits, as_if_large):
+    records = read_in_splits(bucket({"a": b'"x\ny"\nb,"open\nthird\nlast'}), 8)
     expected = [(0, b'"x\ny"'), (2, b'b,"open'), (3, b"third"), (4, b"last")]
     assert rows_of(records.drop("object_key")) == expected
 

@@ -13,6 +13,8 @@ from tillhouse import scratch
 from tillhouse.files import Location
 from tillhouse.functions.fields import QUOTED_TEXT
 from tillhouse.functions.text import decode_leniently
+from tillhouse.operators.joins import Dimension, lookup
+from tillhouse.operators.ordering import with_next_position
 
 _ENDS_IN_QUOTES = rf'\A(?:(?:"{QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{QUOTED_TEXT}\z'
 _SPLIT = ["object_key", "split"]
@@ -42,82 +44,69 @@ def join_lines(lines: DataFrame) -> DataFrame:
     holds a line break. A quote that is never closed spoils its own line only, instead of
     swallowing the rest of the file.
     """
-    placed = scratch.stage(_place_lines(lines))
-    unclosed = F.coalesce(F.col("record_no") == F.col("unclosed_no"), F.lit(False))
-    alone = unclosed | ((F.col("record_no") == F.col("line_no")) & ~F.col("ends_inside"))
-    single = placed.where(alone).select("object_key", F.col("line_no").alias("record_no"), "line")
-    ordered = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
+    lines = scratch.stage(lines.withColumn("scan_order", F.monotonically_increasing_id()))
+    offsets = Dimension(_split_offsets(lines))
+
+    def numbered(rows: DataFrame) -> DataFrame:
+        return offsets.attach(rows, _SPLIT).withColumn("line_no", F.expr("scan_order + offset"))
+
+    place = ["object_key", "line_no"]
+    parts = _parts_of_long_records(numbered(_quote_effects(lines)))
+    placed = scratch.stage(lookup(numbered(lines).select(*place, "line"), parts, place, "left"))
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
     joined = scratch.stage(
-        placed.where(~alone)
+        placed.where("record_no IS NOT NULL")
         .groupBy("object_key", "record_no")
-        .agg(F.array_join(ordered.cast("array<string>"), "\n").cast("binary").alias("line"))
+        .agg(F.array_join(in_order.cast("array<string>"), "\n").cast("binary").alias("line"))
     )
     length = F.length("line") - F.endswith("line", F.lit(b"\r")).cast("int")
-    return single.unionByName(joined).select(
+    return joined.union(placed.where("record_no IS NULL").select(*place, "line")).select(
         "object_key", "record_no", F.substring("line", 1, length).alias("record_bytes")
     )
 
 
-def _place_lines(lines: DataFrame) -> DataFrame:
-    """Give each line its number and that of the line on which its record starts."""
-    lines = _work_out_both_cases(lines)
-    return lines.join(_settle_splits(lines), _SPLIT).select(
-        "object_key",
-        "line",
-        "unclosed_no",
-        (F.col("first_line") + F.col("row")).alias("line_no"),
-        F.coalesce(F.col("first_line") + _settled("start"), "earlier_start").alias("record_no"),
-        _settled("inside").alias("ends_inside"),
-    )
+def _split_offsets(lines: DataFrame) -> DataFrame:
+    """What to add to `scan_order`, which has no gaps within a split, to get a line's number."""
+    first_line = F.sum(F.count("*")).over(_in_file()) - F.count("*")
+    return lines.groupBy(*_SPLIT).agg((first_line - F.min("scan_order")).alias("offset"))
 
 
-def _work_out_both_cases(lines: DataFrame) -> DataFrame:
-    """Per line: its `row` in the split, if it ends `inside` quotes, and its record's `start`."""
+def _quote_effects(lines: DataFrame) -> DataFrame:
+    """Whether each line with a quote ends inside a quoted field. Other lines change nothing."""
     text = decode_leniently(F.col("line"))
-    has_quote = F.contains("line", F.lit(b'"'))
-    lines = lines.withColumns(
-        {
-            "scan_order": F.monotonically_increasing_id(),
-            "inside_out": has_quote & text.rlike(_ENDS_IN_QUOTES),
-            "inside_in": ~has_quote | F.concat(F.lit('"'), text).rlike(_ENDS_IN_QUOTES),
-        }
+    return lines.where(F.contains("line", F.lit(b'"'))).select(
+        *_SPLIT,
+        "scan_order",
+        text.rlike(_ENDS_IN_QUOTES).alias("inside_out"),
+        F.concat(F.lit('"'), text).rlike(_ENDS_IN_QUOTES).alias("inside_in"),
     )
-    in_split = Window.partitionBy(*_SPLIT).orderBy("scan_order")
-    lines = _chain_states(lines, in_split).withColumn("row", F.row_number().over(in_split) - 1)
-    starts = {}
-    for case, began_inside in (("out", False), ("in", True)):
-        opens_record = ~F.lag(f"inside_{case}", default=began_inside).over(in_split)
-        starts[f"start_{case}"] = F.when(opens_record, F.col("row"))
-    latest_starts = {name: F.max(name).over(in_split) for name in starts}
-    return lines.withColumns(starts).withColumns(latest_starts)
 
 
-def _settle_splits(lines: DataFrame) -> DataFrame:
-    """Per split: whether it `begins_inside` quotes, and the numbers of three lines of its file.
-
-    These are its `first_line`, the `earlier_start` of a record that runs into it, and
-    `unclosed_no`, the start of a record that is still open when the file ends.
-    """
-    at_last_line = ("inside_out", "inside_in", "start_out", "start_in")
-    splits = lines.groupBy(*_SPLIT).agg(
-        F.count("*").alias("rows"), *(F.max_by(name, "row").alias(name) for name in at_last_line)
+def _parts_of_long_records(quoted: DataFrame) -> DataFrame:
+    """The `line_no` and `record_no` of every line of a record that has more than one."""
+    in_split = Window.partitionBy(*_SPLIT).orderBy("line_no")
+    quoted = scratch.checkpoint(_chain_states(quoted, in_split))
+
+    ends = (F.max_by(name, "line_no").alias(name) for name in ("inside_out", "inside_in"))
+    splits = _chain_states(quoted.groupBy(*_SPLIT).agg(*ends), _in_file())
+    begins_inside = F.lag("inside_out", default=False).over(_in_file()).alias("begins_inside")
+    turns = scratch.checkpoint(
+        quoted.join(splits.select(*_SPLIT, begins_inside), _SPLIT)
+        .withColumn("inside", F.expr("if(begins_inside, inside_in, inside_out)"))
+        .withColumn("was_inside", F.coalesce(F.lag("inside").over(in_split), "begins_inside"))
+        .where("inside <> was_inside")
+        .select("object_key", F.col("line_no").alias("record_no"), "inside")
     )
-    in_file = Window.partitionBy("object_key").orderBy("split")
-    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
-    whole_file = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    last_start = F.max(F.col("first_line") + _settled("start"))
-    unclosed = F.when(F.last("inside_out").over(whole_file), last_start.over(whole_file))
+    # A record runs from a line that enters quotes to the next one that leaves them.
     return (
-        _chain_states(splits, in_file)
-        .withColumn("begins_inside", F.lag("inside_out", default=False).over(in_file))
-        .withColumn("first_line", F.sum("rows").over(in_file) - F.col("rows"))
-        .withColumns({"earlier_start": last_start.over(earlier), "unclosed_no": unclosed})
-        .select(*_SPLIT, "begins_inside", "first_line", "earlier_start", "unclosed_no")
+        with_next_position(turns, "object_key", "record_no", "last_no")
+        .where("inside")
+        .selectExpr("object_key", "record_no", "explode(sequence(record_no, last_no)) AS line_no")
     )
 
 
-def _settled(name: str) -> Column:
-    return F.when(F.col("begins_inside"), F.col(f"{name}_in")).otherwise(F.col(f"{name}_out"))
+def _in_file() -> WindowSpec:
+    return Window.partitionBy("object_key").orderBy("split")
 
 
 def _chain_states(pieces: DataFrame, order: WindowSpec) -> DataFrame:
