@@ -13,7 +13,7 @@ from tillhouse.operators import cooccurrence, ordering
 from tillhouse.operators.asof import accumulate_as_of
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.itemsets import frequent_itemsets
-from tillhouse.operators.joins import Dimension, SaltedFacts
+from tillhouse.operators.joins import Dimension, HotKeys
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -32,7 +32,7 @@ def test_a_salted_join_equals_a_plain_one(spark, pick, how):
     dimension = spark.createDataFrame(
         [("hot", 1), ("hot", 2), ("a", 3), (None, 4)], "k string, v int"
     )
-    assert rows_of(SaltedFacts(facts, ["k"]).join(dimension, how)) == rows_of(
+    assert rows_of(HotKeys(facts, ["k"]).join(facts, dimension, how)) == rows_of(
         facts.join(dimension, "k", how)
     )
 
@@ -40,7 +40,7 @@ def test_a_salted_join_equals_a_plain_one(spark, pick, how):
 def test_a_salted_join_spreads_a_third_of_the_rows_that_are_copies(spark, configure):
     configure({"spark.sql.shuffle.partitions": "32"})
     facts = spark.range(0, 30_000, numPartitions=64).selectExpr("if(id % 3 = 0, 0, id) AS k")
-    joined = SaltedFacts(facts, ["k"]).join(spark.range(30_000).toDF("k"))
+    joined = HotKeys(facts, ["k"]).join(facts, spark.range(30_000).toDF("k"))
     largest_task = joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
     assert largest_task < 3 * 30_000 / 32
 

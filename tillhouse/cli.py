@@ -79,9 +79,9 @@ def build_parser(jobs: dict[str, Callable]) -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: dict[str, Callable] | None = None) -> None:
     """Run the job, then write its result to `--output` or show the first rows."""
-    jobs = all_jobs()
+    jobs = jobs or all_jobs()
     options = vars(build_parser(jobs).parse_args(arguments))
     name, data_dir, output = (options.pop(key) for key in ("job", "data", "output"))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")

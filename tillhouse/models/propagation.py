@@ -1,18 +1,18 @@
 """Estimating the sentiment of buyers who never reviewed, from buyers of the same products."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import scratch
-from tillhouse.functions.literals import literal_array
 from tillhouse.functions.purchases import is_valid
-from tillhouse.operators.joins import Dimension, SaltedFacts, lookup
-from tillhouse.operators.ordering import enumerate_rows
+from tillhouse.operators.joins import HotKeys, lookup
 from tillhouse.plans.metric.totals import positive_shares
 from tillhouse.registry import job
 from tillhouse.sources.tables import read_tables
 
 _NEUTRAL = 0.5
+# The passes of one query share its two shuffles of the edges; a longer query is slow to plan.
+_PASSES_PER_QUERY = 5
 
 
 def propagate_shares(edges: DataFrame, shares: DataFrame, passes: int) -> DataFrame:
@@ -22,56 +22,44 @@ def propagate_shares(edges: DataFrame, shares: DataFrame, passes: int) -> DataFr
     without a share the mean of their products'. What the known customers add to a product never
     changes, so it is summed once and only the silent customers' edges are visited again.
     """
-    edges = scratch.checkpoint(lookup(edges, shares, ["customerid"], "left"))
-    totals = edges.groupBy("stockcode").agg(
-        F.count("*").alias("buyers"), F.sum("share").alias("value")
+    edges = scratch.stage(lookup(edges, shares, ["customerid"], "left"))
+    known, silent = edges.where("share IS NOT NULL"), edges.where("share IS NULL")
+    fixed = scratch.stage(
+        known.groupBy("stockcode").agg(F.sum("share").alias("value"), F.count("*").alias("senders"))
     )
-    products = Dimension(enumerate_rows(totals, ["stockcode"], "item")[0])
-    silent = products.attach(edges.where(F.col("share").isNull()), ["stockcode"])
+    to_products = _Neighbours(silent, "customerid", "stockcode")
+    to_customers = _Neighbours(silent, "stockcode", "customerid")
 
-    iterate = _iterate_on_vector if products.is_small else _iterate_on_joins
-    estimated = iterate(silent.select("customerid", "item"), products.rows, passes)
-    known = edges.dropna(subset="share").select(
+    customers = silent.select("customerid", F.lit(_NEUTRAL).alias("value")).distinct()
+    for done in range(passes):
+        if done and done % _PASSES_PER_QUERY == 0:
+            customers = scratch.stage(customers)
+        products = _means(to_products.send(customers).unionByName(fixed), "stockcode")
+        customers = _means(to_customers.send(products), "customerid")
+    observed = known.select(
         "customerid", F.lit(True).alias("observed"), F.col("share").alias("positive_share")
     )
-    return known.distinct().union(estimated.select("customerid", F.lit(False), "value"))
-
+    return observed.distinct().union(customers.select("customerid", F.lit(False), "value"))
 
-def _product_means(products: DataFrame, silent_values: DataFrame) -> DataFrame:
-    both = products.unionByName(silent_values.select("item", "value"), allowMissingColumns=True)
-    return both.groupBy("item").agg((F.sum("value") / F.sum("buyers")).alias("value"))
 
+class _Neighbours:
+    """The edges, packed once into lists by sender. A hot sender has a list in each of many tasks."""
 
-def _iterate_on_vector(silent: DataFrame, products: DataFrame, passes: int) -> DataFrame:
-    """For a catalogue that was measured to fit a broadcast, and so bounds each customer's list.
+    def __init__(self, edges: DataFrame, sender: str, receiver: str):
+        self._keys, self._receiver = [sender, "_salt"], receiver
+        self._hot = HotKeys(edges, [sender])
+        parts = self._hot.salt(edges, F.hash(receiver)).groupBy(*self._keys)
+        self._lists = scratch.stage(parts.agg(F.collect_list(receiver).alias("receivers")))
 
-    The product values travel as one vector. A pass is then a scan of the customers' lists that
-    shuffles nothing but a sum per product and task.
-    """
-    lists = scratch.checkpoint(
-        silent.groupBy("customerid").agg(F.collect_list("item").alias("own"))
-    )
-    value = F.lit(_NEUTRAL)
-    for _ in range(passes):
-        edges = lists.withColumn("value", value).withColumn("item", F.explode_outer("own"))
-        means = _product_means(products, edges).toArrow().sort_by("item")["value"]
-        value = _mean_of(literal_array(means.to_pylist(), "double"), "own")
-    return lists.withColumn("value", value)
+    def send(self, values: DataFrame) -> DataFrame:
+        """Each sender's `value`, once for each of its receivers."""
+        return self._lists.join(self._hot.replicate(values).hint("merge"), self._keys).select(
+            F.explode_outer("receivers").alias(self._receiver), "value", F.lit(1).alias("senders")
+        )
 
 
-def _mean_of(vector: Column, items: str) -> Column:
-    return F.aggregate(items, F.lit(0.0), lambda total, item: total + vector[item]) / F.size(items)
-
-
-def _iterate_on_joins(silent: DataFrame, products: DataFrame, passes: int) -> DataFrame:
-    """For a catalogue of any size: two joins per pass, which spread hot products and customers."""
-    silent = scratch.stage(silent)
-    customers = silent.select("customerid", F.lit(_NEUTRAL).alias("value")).distinct()
-    by_customer, by_product = SaltedFacts(silent, ["customerid"]), SaltedFacts(silent, ["item"])
-    for _ in range(passes):
-        offers = by_product.join(_product_means(products, by_customer.join(customers)))
-        customers = scratch.stage(offers.groupBy("customerid").agg(F.avg("value").alias("value")))
-    return customers
+def _means(messages: DataFrame, receiver: str) -> DataFrame:
+    return messages.groupBy(receiver).agg((F.sum("value") / F.sum("senders")).alias("value"))
 
 
 @job

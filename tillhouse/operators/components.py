@@ -5,6 +5,7 @@ small-star step is widened to a whole partition, which settles most components i
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,16 +17,17 @@ from tillhouse import scratch
 from tillhouse.operators.joins import lookup
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, *, held_links: int = 1 << 21) -> DataFrame:
     """For undirected edges of two columns: each `node` with the smallest node that it reaches.
 
-    That smallest node, the `root`, gets no row of its own.
+    That smallest node, the `root`, gets no row of its own. A task has about `held_links` in memory.
     """
-    links = edges.toDF("node", "root")
+    links, contract = edges.toDF("node", "root"), partial(_link_to_smallest, limit=held_links)
     while True:
         # The first contraction leaves even a hub with one link per task, before its links meet.
-        gathered = links.mapInArrow(_link_to_smallest, links.schema).repartition("node")
-        links = scratch.stage(gathered.mapInArrow(_link_to_smallest, links.schema))
+        gathered = links.mapInArrow(contract, links.schema).repartition("node")
+        gathered = gathered.sortWithinPartitions("node", "root")
+        links = scratch.stage(gathered.mapInArrow(contract, links.schema))
         if _are_stars(links):
             return links
         links = _large_star(links)
@@ -47,19 +49,37 @@ def _large_star(links: DataFrame) -> DataFrame:
     return moved.select("node", F.coalesce("smaller", "root").alias("root"))
 
 
-def _link_to_smallest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace a partition's links by one from each node to the smallest that it reaches there."""
-    received = list(batches)
-    if not received:
-        return
-    links = pa.Table.from_batches(received)
-    nodes = pa.chunked_array(links["node"].chunks + links["root"].chunks).unique().sort()
-    left, right = (pc.index_in(ends, nodes).to_numpy() for ends in links.columns)
-    root = np.arange(len(nodes))
+def merge_roots(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Given each position's smallest connected position, the same after adding these links."""
     while (root[left] != root[right]).any():
         ends = root[left], root[right]
         np.minimum.at(root, np.maximum(*ends), np.minimum(*ends))
         while (root != root[root]).any():
             root = root[root]
+    return root
+
+
+def _link_to_smallest(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    """Replace each run of about `limit` links by one from each node to the smallest it reaches.
+
+    The link of a run's greatest node is passed on to the next run. Where links sorted by node are
+    cut in two, that node thus still ends with a single root.
+    """
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if sum(map(len, held)) >= limit:
+            contracted = _contract(held)
+            yield contracted[:-1]
+            held = [contracted[-1:]]
+        held.append(batch)
+    if held:
+        yield _contract(held)
+
+
+def _contract(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    links = pa.Table.from_batches(batches)
+    nodes = pa.chunked_array(links["node"].chunks + links["root"].chunks).unique().sort()
+    left, right = (pc.index_in(ends, nodes).to_numpy() for ends in links.columns)
+    root = merge_roots(np.arange(len(nodes)), left, right)
     linked = np.flatnonzero(root != np.arange(len(nodes)))
-    yield pa.record_batch([nodes.take(linked), nodes.take(root[linked])], names=["node", "root"])
+    return pa.record_batch([nodes.take(linked), nodes.take(root[linked])], names=["node", "root"])

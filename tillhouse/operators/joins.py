@@ -34,7 +34,7 @@ class Dimension:
         """Join `facts` to these rows; `how` is `inner`, `left`, `semi` or `anti`."""
         if self.is_small:
             return facts.join(F.broadcast(self.rows), list(keys), how)
-        return SaltedFacts(facts, keys).join(self.rows, how)
+        return HotKeys(facts, keys).join(facts, self.rows, how)
 
 
 def lookup(
@@ -44,36 +44,46 @@ def lookup(
     return Dimension(dimension).attach(facts, keys, how)
 
 
-class SaltedFacts:
-    """Facts prepared for shuffle joins: each hot key is spread over as many tasks as it needs.
+class HotKeys:
+    """The keys with over half a task's fair share of some rows, and the ways to split each.
 
-    The salt is a hash of the row and of the partition that it comes from. That spreads even exact
-    copies, and unlike a random salt it lets a retried task send every row to the same place.
+    There are fewer than two such keys per shuffle partition, so they can always be broadcast.
     """
 
-    def __init__(self, facts: DataFrame, keys: Sequence[str]):
-        self._keys = keys
-        self._hot = F.broadcast(_hot_keys(facts, keys))
-        salt = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), "_ways")
-        self._facts = self._with_salt(facts, salt)
-
-    def join(self, dimension: DataFrame, how: str = "inner") -> DataFrame:
-        """Join to `dimension`, whose rows for a hot key are copied to each of the key's salts."""
-        copied = self._with_salt(dimension, F.expr("explode(sequence(0, _ways - 1))"))
-        return self._facts.join(copied.hint("merge"), [*self._keys, "_salt"], how).drop("_salt")
-
-    def _with_salt(self, rows: DataFrame, salt: Column) -> DataFrame:
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        self._keys = list(keys)
+        pieces = 2 * shuffle_width(rows.sparkSession)
+        sizes = rows.groupBy(F.xxhash64(*keys).alias("_key")).count()
+        total = sizes.agg(F.sum("count")).scalar()
+        ways = F.ceil(F.col("count") / total * pieces).cast("int").alias("_ways")
+        self._hot = F.broadcast(scratch.checkpoint(sizes.select("_key", ways).where("_ways > 1")))
+
+    def salt(self, rows: DataFrame, scatter: Column) -> DataFrame:
+        """Add the key's hash `_key`, its `_ways`, and a `_salt` below that, taken from `scatter`."""
+        return self._with_ways(rows).withColumn("_salt", F.pmod(scatter, "_ways"))
+
+    def replicate(self, rows: DataFrame) -> DataFrame:
+        """Copy each row to every `_salt` of its key."""
+        salt = F.expr("explode(sequence(0, _ways - 1))")
+        return self._with_ways(rows).withColumn("_salt", salt).drop("_key", "_ways")
+
+    def join(self, facts: DataFrame, dimension: DataFrame, how: str = "inner") -> DataFrame:
+        """Shuffle and join, with each hot key spread over as many tasks as it needs.
+
+        The salt is a hash of the fact and of the partition that it comes from. That spreads even
+        exact copies, and unlike a random salt it lets a retried task send each row the same way.
+        """
+        salted = self.salt(facts, F.hash(F.spark_partition_id(), *_hashable(facts)))
+        copied = self.replicate(dimension).hint("merge")
+        return salted.join(copied, [*self._keys, "_salt"], how).drop("_key", "_ways", "_salt")
+
+    def _with_ways(self, rows: DataFrame) -> DataFrame:
         marked = rows.withColumn("_key", F.xxhash64(*self._keys)).join(self._hot, "_key", "left")
-        return marked.fillna(1, "_ways").select(*rows.columns, salt.alias("_salt"))
+        return marked.fillna(1, "_ways")
 
 
-def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keys with over half a task's fair share of the rows: fewer than two per shuffle partition."""
-    pieces = 2 * shuffle_width(facts.sparkSession)
-    sizes = facts.groupBy(F.xxhash64(*keys).alias("_key")).count()
-    total = sizes.agg(F.sum("count")).scalar()
-    ways = F.ceil(F.col("count") / total * pieces).cast("int")
-    return scratch.checkpoint(sizes.select("_key", ways.alias("_ways")).where("_ways > 1"))
+def _hashable(rows: DataFrame) -> list[str]:
+    return [name for name, kind in rows.dtypes if not re.search("map<|variant", kind)]
 
 
 def broadcast_limit(spark: SparkSession) -> int:

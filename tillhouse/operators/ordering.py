@@ -117,13 +117,15 @@ def top_per_group(rows: DataFrame, key: str, order: Order, size: int) -> DataFra
     return rows.withColumn("place", place).where(F.col("place") <= size)
 
 
-def with_next_position(rows: DataFrame, key: str, position: str, name: str) -> DataFrame:
+def with_next_position(
+    rows: DataFrame, key: str, position: str, name: str, *, block_bits: int = _BLOCK_BITS
+) -> DataFrame:
     """Add the next greater `position` of the same key, which is `lead` for keys of any length.
 
     Rows look ahead within their block of positions, and a block's last row to the next block.
     """
     block = [key, "_block"]
-    blocked = rows.withColumn("_block", F.shiftright(position, _BLOCK_BITS))
+    blocked = rows.withColumn("_block", F.shiftright(position, block_bits))
     next_block = F.lead(F.min(position)).over(Window.partitionBy(key).orderBy("_block"))
     next_in_block = F.lead(position).over(Window.partitionBy(*block).orderBy(position))
     return (
