@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter, defaultdict
+from datetime import date, timedelta
 from statistics import mean
 
 import numpy as np
@@ -21,6 +22,7 @@ from tests.support import (
 )
 from tillhouse.equivalents import equivalent_sql
 from tillhouse.models.classifier import learned_behavior_metric, review_classifier
+from tillhouse.models.evaluation import classifier_quality
 from tillhouse.models.forecast import revenue_forecast, shop_outlook
 from tillhouse.models.propagation import sentiment_propagation
 from tillhouse.models.recommendations import product_recommendations
@@ -59,7 +61,7 @@ def test_the_classifier_agrees_with_held_out_verdicts(spark, warehouse):
     area = area_under_roc(held_out.probability, held_out.liked)
     assert accuracy >= 0.85 and area >= 0.9
     reported = warehouse.read("review_model_quality").first()
-    assert reported == pytest.approx((len(held_out), accuracy, area), abs=0.005)
+    assert reported == pytest.approx((len(held_out), accuracy, area))
 
 
 def test_the_classifier_ignores_held_out_verdicts_and_can_be_reused(spark, data, reopen):
@@ -142,16 +144,16 @@ def test_repeat_purchase_outcomes_at_the_edges(spark, data, odd_data):
     )
 
 
-def bought(data_dir, when):
-    lines = f"{VALID} WHERE stockcode IS NOT NULL AND invoicedate {when} '2024-10-01'"
+def bought(data_dir, when, cutoff):
+    lines = f"{VALID} WHERE stockcode IS NOT NULL AND invoicedate {when} '{cutoff}'"
     return grouped(select(data_dir, f"DISTINCT customerid, stockcode FROM {lines}"))
 
 
-def checked_recommendations(spark, data_dir):
-    history = bought(data_dir, "<")
+def checked_recommendations(spark, data_dir, cutoff=date(2024, 10, 1)):
+    history = bought(data_dir, "<", cutoff)
     catalogue = set().union(*history.values())
     offers = defaultdict(list)
-    for customer, *offer in rows_of(product_recommendations(spark, data_dir)):
+    for customer, *offer in rows_of(product_recommendations(spark, data_dir, cutoff=cutoff)):
         offers[customer].append(offer)
     assert offers.keys() <= history.keys()
     for customer, owned in history.items():
@@ -162,13 +164,14 @@ def checked_recommendations(spark, data_dir):
     return {customer: {code for _, code, _ in offered} for customer, offered in offers.items()}
 
 
-def test_recommendations_beat_the_best_sellers(spark):
+@pytest.mark.parametrize("cutoff", [date(2024, 10, 1), date(2024, 7, 1)])
+def test_recommendations_beat_the_best_sellers(spark, cutoff):
     data_dir = sample_data("sf0.1")
-    history, future = bought(data_dir, "<"), bought(data_dir, ">=")
+    history, future = bought(data_dir, "<", cutoff), bought(data_dir, ">=", cutoff)
     buyers = Counter(code for owned in history.values() for code in owned)
     best_sellers = sorted(buyers, key=lambda code: (-buyers[code], code))
     hits = baseline = 0
-    for customer, codes in checked_recommendations(spark, data_dir).items():
+    for customer, codes in checked_recommendations(spark, data_dir, cutoff).items():
         unowned = [code for code in best_sellers if code not in history[customer]]
         hits += len(codes & future[customer])
         baseline += len(set(unowned[:10]) & future[customer])
@@ -179,15 +182,16 @@ def test_recommendations_when_few_products_are_left(spark, odd_data, as_if_large
     assert any(checked_recommendations(spark, odd_data).values())
 
 
-def test_the_forecast_beats_the_recent_mean(spark):
+@pytest.mark.parametrize("start, limit", [(date(2024, 12, 4), 0.85), (date(2024, 7, 10), 0.92)])
+def test_the_forecast_beats_the_recent_mean(spark, start, limit):
     data_dir = sample_data("sf0.1")
-    last_weeks = "invoicedate >= '2024-11-06' AND invoicedate < '2024-12-04'"
+    last_weeks = f"invoicedate >= '{start - timedelta(28)}' AND invoicedate < '{start}'"
     recent = dict(
         select(data_dir, f"country, sum(amount) / 28 FROM {VALID} WHERE {last_weeks} GROUP BY 1")
     )
-    rows = revenue_forecast(spark, data_dir).collect()
+    rows = revenue_forecast(spark, data_dir, start=start).collect()
     error = sum(abs(row.forecast - float(row.actual)) for row in rows)
-    assert error <= 0.85 * sum(abs(recent.get(row.country, 0) - float(row.actual)) for row in rows)
+    assert error <= limit * sum(abs(recent.get(row.country, 0) - float(row.actual)) for row in rows)
 
 
 def test_the_forecast_sees_the_past_alone(spark, odd_data, data):
@@ -217,18 +221,16 @@ def test_the_outlook_continues_a_weekly_pattern(weeks):
     assert shop_outlook(np.array(week * weeks), 14)[-14:] == pytest.approx(week * 2)
 
 
-@pytest.mark.parametrize("broadcast_limit, passes", [("10m", 10), ("-1", 2)])
-def test_propagation_equals_brute_force(spark, odd_data, configure, broadcast_limit, passes):
-    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+def test_propagation_equals_brute_force(spark, odd_data, as_if_large):
     edges = select(odd_data, f"customerid, stockcode FROM {VALID} WHERE stockcode IS NOT NULL")
     products_of, buyers_of = grouped(edges), grouped(edge[::-1] for edge in edges)
     shares = dict(tuples(run_sql(odd_data, equivalent_sql("positive_shares"))))
     values = {customer: shares.get(customer, 0.5) for customer in products_of}
-    for _ in range(passes):
+    for _ in range(10):
         means = {code: mean(map(values.get, buyers)) for code, buyers in buyers_of.items()}
         values = {c: shares.get(c, mean(map(means.get, codes))) for c, codes in products_of.items()}
     expected = [(customer, customer in shares, value) for customer, value in values.items()]
-    assert_same_rows(rows_of(sentiment_propagation(spark, odd_data, passes=passes)), expected)
+    assert_same_rows(rows_of(sentiment_propagation(spark, odd_data)), expected)
 
 
 @pytest.mark.parametrize("tables", ["sample", "odd"])
@@ -265,4 +267,33 @@ def test_topics_separate_planted_themes(spark, data):
             assert row.theme is None
         else:
             assert row.terms[0] in themes[row.review_id % 3].split()
-            assert (row.theme_positive_share > 0.5) == (row.review_id % 3 == 0)
+            assert (row.theme >= 3) == (row.review_id % 3 == 0)
+
+
+def test_a_theme_of_one_review_in_a_thousand_is_found(spark, data):
+    # The review texts are made up for the test.
+    texts = ["dull plot story"] * 3000 + ["good subtitles font"] * 3
+    saved = at("2024-01-01")
+    data_dir = data(reviews_raw=[(n, "a", text, saved, saved) for n, text in enumerate(texts)])
+    rare = review_topics(spark, data_dir, themes=4, passes=2).where("review_id >= 3000").collect()
+    assert len(rare) >= 3 and all("subtitles" in row.terms for row in rare)
+
+
+def test_a_peak_three_years_ago_moves_the_outlook_and_a_freak_order_hardly_does():
+    history = np.random.default_rng(0).uniform(90, 110, 4 * 364)
+    peaked, freak = history.copy(), history.copy()
+    peaked[364 : 364 + 28] *= 2
+    freak[-350] *= 1000
+    plain, with_peak, with_freak = (shop_outlook(h, 28)[-28:].sum() for h in (history, peaked, freak))
+    assert with_peak > 1.1 * plain and with_freak == pytest.approx(plain, rel=0.02)
+
+
+def test_the_area_under_the_curve_tells_close_probabilities_apart(spark):
+    cases = [(0.50001, False), (0.50002, True), (0.50002, False), (0.50003, True), (None, True)]
+    scored = spark.createDataFrame(cases, "probability double, outcome boolean")
+    assert classifier_quality(scored, "outcome").first() == (4, 0.5, 3.5 / 4)
+
+
+def test_repeat_purchases_are_predicted_at_an_earlier_cut_off_too(spark):
+    frame = repeat_purchase_model(spark, sample_data("sf0.01"), cutoff=date(2024, 5, 1)).toPandas()
+    assert area_under_roc(frame.probability, frame.bought_again) >= 0.78

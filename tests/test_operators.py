@@ -118,13 +118,15 @@ def test_values_accumulate_across_slices(spark, pick, combine, brute_force):
     assert rows_of(answered) == in_order(expected)
 
 
-@pytest.mark.parametrize("adaptive", ["true", "false"])
-def test_components_of_long_chains_and_a_hub(spark, pick, configure, adaptive):
+@pytest.mark.parametrize("adaptive, held_links", [("true", 1 << 20), ("false", 100)])
+def test_components_of_long_chains_and_a_hub(spark, pick, configure, adaptive, held_links):
     configure({"spark.sql.adaptive.enabled": adaptive})
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "50"})
     shuffled, ascending = pick.sample(range(400), 400), range(400, 700)
     edges = [pair for chain in (shuffled, ascending) for pair in zip(chain, chain[1:])]
     edges += [(spoke, 999) for spoke in range(700, 999)] + [(5000, 5000), (401, 400)]
-    roots = connected_components(spark.createDataFrame(edges, "a bigint, b bigint"))
+    links = spark.createDataFrame(edges, "a bigint, b bigint")
+    roots = connected_components(links, held_links=held_links)
     expected = [
         (node, first)
         for first, end in ((0, 400), (400, 700), (700, 1000))
@@ -141,11 +143,11 @@ def test_cooccurrences_across_blocks_slabs_and_tiles(spark, pick, monkeypatch, i
     items = range(item_count - 30, item_count)
     baskets = [list(items)] + [pick.choices(items, k=pick.randint(1, 6)) for _ in range(120)]
     lines = spark.createDataFrame(
-        [(basket, item, item % 3 + 1) for basket, held in enumerate(baskets) for item in held],
-        "basket int, item int, weight int",
+        [(basket, item) for basket, held in enumerate(baskets) for item in held],
+        "basket int, item int",
     )
     counts = Counter(pair for held in baskets for pair in product(set(held), repeat=2))
-    totals = [(item, other, n * (other % 3 + 1)) for (item, other), n in counts.items()]
+    totals = [(item, other, n) for (item, other), n in counts.items()]
     frequent = cooccurrence.cooccurrences(lines, item_count, at_least=4)
     assert rows_of(frequent) == in_order(row for row in totals if row[2] >= 4)
 

@@ -19,7 +19,6 @@ from tillhouse.plans.metric.snapshots import MetricTable
 from tillhouse.plans.metric.totals import behavior_metric
 from tillhouse.plans.reviews.flags import newest_versions
 from tillhouse.registry import job
-from tillhouse.schemas import CLOSING_DATE
 from tillhouse.sinks.warehouse import Warehouse
 from tillhouse.sources.tables import read_table
 
@@ -116,7 +115,7 @@ def learned_behavior_metric(
     spark: SparkSession,
     data_dir: str,
     *,
-    run_date: date | None = CLOSING_DATE,
+    run_date: date | None = None,
     warehouse: Warehouse | None = None,
     retrain: bool = True,
 ) -> DataFrame:

@@ -5,41 +5,26 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.ordering import with_mean_rank
 from tillhouse.sinks.warehouse import Warehouse
 
 _log = logging.getLogger(__name__)
 
-_ROC_STEPS = 10_000
-
 
 def classifier_quality(scored: DataFrame, outcome: str) -> DataFrame:
     """One row of `cases`, `accuracy` and `area_under_roc`, for `probability` against an outcome.
 
-    Probabilities are counted in steps of 0.0001, so the curve has a bounded number of points.
+    The area is exact: the share of all pairs of a positive and a negative case that are in the right
+    order, ties counting half. It follows from the sum of the positive cases' ranks.
     """
-    positive, probability = F.col(outcome), F.col("probability")
-    steps = (
-        scored.dropna(subset=[outcome, "probability"])
-        .groupBy(F.floor(probability * _ROC_STEPS).alias("step"))
-        .agg(
-            F.count_if(positive).cast("double").alias("positives"),
-            F.count_if(~positive).cast("double").alias("negatives"),
-            F.count_if(positive == (probability >= 0.5)).alias("correct"),
-            F.count("*").alias("cases"),
-        )
-    )
-    # A positive case beats the negative ones in lower steps, and half of those in its own.
-    wins = """aggregate(
-        sort_array(collect_list(struct(step, positives, negatives))),
-        struct(0D AS below, 0D AS wins),
-        (so_far, here) -> struct(
-            so_far.below + here.negatives,
-            so_far.wins + here.positives * (so_far.below + here.negatives / 2))
-    ).wins"""
-    return steps.selectExpr(
-        "coalesce(sum(cases), 0) AS cases",
-        "try_divide(sum(correct), sum(cases)) AS accuracy",
-        f"try_divide({wins}, sum(positives) * sum(negatives)) AS area_under_roc",
+    positive = F.col(outcome)
+    ranked = with_mean_rank(scored.select(outcome, "probability").dropna(), "probability", "rank")
+    positives, negatives = F.count_if(positive).cast("double"), F.count_if(~positive)
+    wins = F.sum(F.when(positive, F.col("rank"))) - positives * (positives + 1) / 2
+    return ranked.agg(
+        F.count("*").alias("cases"),
+        F.avg((positive == (F.col("probability") >= 0.5)).cast("int")).alias("accuracy"),
+        F.try_divide(wins, positives * negatives).alias("area_under_roc"),
     )
 
 

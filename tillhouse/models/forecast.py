@@ -1,7 +1,8 @@
-"""A top-down forecast of daily revenue.
+"""A top-down forecast of daily revenue, learned from the whole history.
 
 One country's days are too noisy to show a weekly or yearly pattern. The pattern is therefore taken
-from the whole shop, and each country gets its typical share of it.
+from the whole shop, and each country gets its typical share of it. Every day counts, recent ones
+more. Only the shop's daily totals, which the calendar bounds, leave the cluster.
 """
 
 from datetime import date
@@ -20,40 +21,52 @@ from tillhouse.sources.tables import read_table
 # All are whole weeks, so that weekdays line up.
 _YEAR_DAYS = 364
 _SMOOTHING_DAYS = 21
-_GROWTH_DAYS = 91
-_SHARE_DAYS = 182
-_HISTORY_DAYS = _YEAR_DAYS + _GROWTH_DAYS
+_HALF_LIFE_DAYS = 91
+# Huber's tuning constant, in median absolute residuals, and the rounds of reweighting.
+_HUBER, _REFITS = 2.0, 12
 
 
 def shop_outlook(history: np.ndarray, days_ahead: int) -> np.ndarray:
     """The shop's expected revenue on each day of its `history` and on the days after it.
 
-    That is a smooth level times a weekday factor. The future level is last year's, scaled by the
-    recent growth over last year; with too short a history, the latest level continues.
+    That is a smooth level times a weekday factor. The future level is that of the same days in all
+    earlier years, each scaled by the growth since; without such a year, the latest level continues.
     """
-    # A day far above all the busy ones holds a freak order, which says nothing about the pattern.
-    history = np.minimum(history, 1.5 * np.quantile(history[history > 0], 0.95))
-    weekday = np.arange(len(history) + days_ahead) % 7
-    past = weekday[: len(history)]
-    factors = np.ones(7)
-    if len(history) >= _SMOOTHING_DAYS:
-        factors = np.bincount(past, history) / np.bincount(past) / history.mean()
+    level, factors = _level_and_weekdays(history)
+    recency = 0.5 ** (np.arange(len(level))[::-1] / _HALF_LIFE_DAYS)
+    years, weights = [], []
+    for back in range(_YEAR_DAYS, len(level) - _SMOOTHING_DAYS + 1, _YEAR_DAYS):
+        now, then = recency[back:] @ level[back:], recency[back:] @ level[:-back]
+        if then > 0:
+            years.append(np.resize(level[-back:][:_YEAR_DAYS], days_ahead) * now / then)
+            weights.append(then / back)
+    ahead = np.average(years, 0, weights) if years else np.full(days_ahead, level[-1])
+    return np.concatenate([level, ahead]) * np.resize(factors, len(level) + days_ahead)
+
+
+def _level_and_weekdays(history: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Huber's M-estimate of both: a day far off the fit, as with a freak order, counts for less."""
 
     def around(values: np.ndarray) -> np.ndarray:
         return np.convolve(np.pad(values, _SMOOTHING_DAYS // 2), np.ones(_SMOOTHING_DAYS), "valid")
 
-    level = around(history) / around(factors[past])
-    ahead = np.full(days_ahead, level[-1])
-    year_before = history[:-_YEAR_DAYS]
-    if len(year_before) >= _SMOOTHING_DAYS:
-        growth = history[-len(year_before) :].sum() / year_before.sum()
-        ahead = np.resize(level[-_YEAR_DAYS:], days_ahead) * growth
-    return np.concatenate([level, ahead]) * factors[weekday]
+    weekday, trust, factors = np.arange(len(history)) % 7, np.ones(len(history)), np.ones(7)
+    for _ in range(_REFITS):
+        if len(history) >= _SMOOTHING_DAYS:
+            factors = np.bincount(weekday, trust * history) / np.bincount(weekday, trust)
+            factors /= factors.mean()
+        level = around(trust * history) / around(trust * factors[weekday])
+        expected = level * factors[weekday]
+        is_open = expected > 0
+        misses = np.abs(history[is_open] / expected[is_open] - 1)
+        tolerated = max(_HUBER * np.median(misses), 1e-3)
+        trust[is_open] = tolerated / np.maximum(misses, tolerated)
+    return level, factors
 
 
 def _daily_revenue(purchases: DataFrame, start: date, days_ahead: int) -> DataFrame:
-    """`revenue` by country and `day`, counted from `start`. All days before the history are one."""
-    day = F.greatest(F.datediff(day_of(), F.lit(start)), F.lit(-_HISTORY_DAYS - 1))
+    """`revenue` by country and `day`, counted from `start`."""
+    day = F.datediff(day_of(), F.lit(start))
     return (
         purchases.where(is_valid_and_dated() & F.col("country").isNotNull() & (day < days_ahead))
         .groupBy("country", day.alias("day"))
@@ -62,19 +75,16 @@ def _daily_revenue(purchases: DataFrame, start: date, days_ahead: int) -> DataFr
 
 
 def _with_shop_outlook(daily: DataFrame, days_ahead: int) -> DataFrame:
-    """Every recent and future day of each known country, with its `revenue` and the `shop`'s."""
-    recent = daily.where(F.col("day").between(-_HISTORY_DAYS, -1))
-    totals = dict(recent.groupBy("day").agg(F.sum("revenue").cast("double")).collect())
-    history = np.array([totals.get(day, 0.0) for day in range(min(totals, default=0), 0)])
+    """Every past and future day of each known country, with its `revenue` and the `shop`'s."""
+    totals = dict(daily.where("day < 0").groupBy("day").agg(F.sum("revenue")).collect())
+    history = np.array([totals.get(day, 0) for day in range(min(totals, default=0), 0)], float)
     outlook = shop_outlook(history, days_ahead) if totals else np.zeros(days_ahead)
-    outlook = outlook[-(_SHARE_DAYS + days_ahead) :].tolist()
     return (
         daily.groupBy("country")
         .agg(F.min("day").alias("first_day"))
         .where("first_day < 0")
-        .select("*", F.posexplode(literal_array(outlook, "double")).alias("position", "shop"))
-        .withColumn("day", F.col("position") - (len(outlook) - days_ahead))
-        .where("day >= first_day")
+        .withColumn("day", F.explode(F.sequence("first_day", F.lit(days_ahead - 1))))
+        .withColumn("shop", literal_array(outlook.tolist(), "double")[F.col("day") + len(history)])
         .join(daily, ["country", "day"], "left")
         .withColumn("revenue", or_zero("revenue"))
     )
@@ -87,19 +97,20 @@ def revenue_forecast(
     """Forecast each country's daily valid revenue from `start` on, beside what really happened.
 
     Only purchases before `start` are learned from. A country's share is the median of its shares
-    in recent weeks, so that one huge order does not move it.
+    in all weeks, weighted by recency, so that one huge order does not move it.
     """
     purchases = read_table(spark, data_dir, "user_purchases")
     daily = scratch.checkpoint(_daily_revenue(purchases, start, days_ahead))
     days = _with_shop_outlook(daily, days_ahead)
     # Summed as decimals, which give the same total in any order.
     expected = F.sum(F.col("shop").cast(MONEY)).cast("double")
+    recency = F.ceil(1000 * F.pow(2, 7 * F.col("week") / _HALF_LIFE_DAYS))
     shares = (
         days.where("day < 0")
-        .groupBy("country", F.floor(F.col("day") / 7))
+        .groupBy("country", F.floor(F.col("day") / 7).alias("week"))
         .agg(F.try_divide(F.sum("revenue"), expected).alias("share"))
         .groupBy("country")
-        .agg(F.median("share").alias("share"))
+        .agg(F.percentile("share", 0.5, recency).alias("share"))
     )
     return (
         days.where("day >= 0")

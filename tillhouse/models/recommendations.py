@@ -1,88 +1,88 @@
-"""Product recommendations from item-to-item similarity."""
+"""Product recommendations by implicit-feedback matrix factorisation (Hu, Koren and Volinsky, 2008).
+
+Every distinct pair of customer and product enters the model, at a cost that is linear in the pairs.
+Every product is then scored for every customer, a block of each at a time.
+"""
 
 from datetime import date
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import scratch
 from tillhouse.functions.purchases import day_of, is_valid
-from tillhouse.operators.cooccurrence import cooccurrences
 from tillhouse.operators.joins import Dimension
 from tillhouse.operators.ordering import enumerate_rows, top_per_group
 from tillhouse.operators.partitions import shuffle_width
 from tillhouse.registry import job
 from tillhouse.sources.tables import read_table
 
-# Similarities are whole multiples of one over this, so their sums do not depend on row order.
-_UNIT = 1 << 24
-_OWNED = -(1 << 62)
-
-
-def _similar_products(owned: DataFrame, products: Dimension, neighbours: int) -> DataFrame:
-    """Per `item`, `offers`: the products whose sets of buyers are nearest to its own by cosine.
-
-    An item also offers itself, with points that rule it out for anyone who owns it.
-    """
-    weight = F.ceil(_UNIT / F.sqrt("buyers")).alias("weight")
-    lines = owned.select(F.col("customerid").alias("basket"), "item", weight)
-    similarity = F.ceil(F.col("together") / F.sqrt("buyers"))
-    points = F.when(F.col("place") == 0, _OWNED).otherwise(similarity)
-    return (
-        cooccurrences(lines, products.count, top=neighbours)
-        .join(products.rows, "item")
-        .groupBy("item")
-        .agg(F.collect_list(F.struct("other", points.alias("points"))).alias("offers"))
-    )
-
+# Customers and products to a block. A task holds the scores of one block of each, 16 MB.
+_BLOCK_USERS, _BLOCK_ITEMS = 1024, 4096
 
-def _candidates(owned: DataFrame, similar: Dimension, size: int) -> DataFrame:
-    """Per customer, the `points` of each offered item and of enough popular ones to fill up.
 
-    Offers are unfolded only after the shuffle by customer, and are summed in place. What a
-    customer brings to a task is bounded by the catalogue, not by the number of their purchases.
-    """
+def recommend(history: DataFrame, size: int, factors: int) -> DataFrame:
+    """For each `customerid`, the `size` best products of the history that they have not bought."""
+    bought = scratch.stage(history.select("customerid", "stockcode").distinct())
+    customers, products = (
+        Dimension(enumerate_rows(bought.select(key).distinct(), [key], number)[0])
+        for key, number in (("customerid", "user"), ("stockcode", "item"))
+    )
+    if not customers.count:
+        return bought.selectExpr("customerid", "0 AS place", "stockcode", "0D AS score")
+    numbered = products.attach(customers.attach(bought, ["customerid"]), ["stockcode"])
+    owned = scratch.stage(numbered.select("user", "item", F.lit(1.0).alias("rating")))
+
+    als = ALS(rank=factors, implicitPrefs=True, alpha=5, regParam=0.1, maxIter=6, seed=1)
+    model = als.setNumBlocks(shuffle_width(history.sparkSession)).fit(owned)
+    users = _in_tiles(model.userFactors, "user", _BLOCK_USERS, "item", products.count, _BLOCK_ITEMS)
+    items = _in_tiles(model.itemFactors, "item", _BLOCK_ITEMS, "user", customers.count, _BLOCK_USERS)
+    own_items = owned.groupBy("user", F.expr(f"int(item div {_BLOCK_ITEMS}) AS item_block")).agg(
+        F.collect_list("item").alias("owned")
+    )
 
-    def by_customer(rows: DataFrame) -> DataFrame:
-        return rows.repartition(shuffle_width(rows.sparkSession), "customerid")
+    def best(asking: pa.Table, offered: pa.Table) -> pa.Table:
+        return _best_in_tile(asking, offered, size)
 
-    if similar.is_small:
-        offered = similar.attach(by_customer(owned), ["item"])
-    else:
-        offered = by_customer(similar.attach(owned, ["item"]))
-    # Items are numbered by popularity, so `size` of the first `owned + size` are always free.
-    last_needed = F.least(F.count("*") + size, F.lit(similar.count)) - 1
-    popular = (
-        by_customer(owned)
-        .groupBy("customerid")
-        .agg(F.sequence(F.lit(0), last_needed).alias("items"))
-        .select("customerid", F.explode("items"), F.lit(0))
+    offers = (
+        users.join(own_items, ["user", "item_block"], "left")
+        .groupBy("user_block", "item_block")
+        .cogroup(items.groupBy("user_block", "item_block"))
+        .applyInArrow(best, "user bigint, item bigint, score double")
     )
-    return (
-        offered.select("customerid", F.inline("offers"))
-        .union(popular)
-        .groupBy("customerid", F.col("other").alias("item"))
-        .agg(F.sum("points").alias("points"))
-        .where("points >= 0")
+    chosen = scratch.stage(top_per_group(offers, "user", [F.desc("score"), "item"], size))
+    named = products.attach(chosen, ["item"]).join(customers.hinted(), "user")
+    return named.select("customerid", "place", "stockcode", "score")
+
+
+def _in_tiles(
+    factors: DataFrame, own: str, block: int, other: str, other_count: int, other_block: int
+) -> DataFrame:
+    """Each vector in its own block, once for every block of the other side."""
+    return factors.selectExpr(
+        f"bigint(id) AS {own}",
+        "features",
+        f"int(id div {block}) AS {own}_block",
+        f"explode(sequence(0, {(other_count - 1) // other_block})) AS {other}_block",
     )
 
 
-def recommend(history: DataFrame, size: int, neighbours: int) -> DataFrame:
-    """For each `customerid`, the `size` best products of the history that they have not bought.
-
-    A product's score is the sum of its similarities to the customer's own products. Ties, and
-    places that no similar product fills, go to the products with the most buyers.
-    """
-    bought = scratch.checkpoint(history.select("customerid", "stockcode").distinct())
-    buyers = bought.groupBy("stockcode").agg(F.count("*").alias("buyers"))
-    products = Dimension(enumerate_rows(buyers, [F.desc("buyers"), "stockcode"], "item")[0])
-    owned = products.attach(bought, ["stockcode"])
-    similar = Dimension(_similar_products(owned, products, neighbours))
-    candidates = _candidates(owned.select("customerid", "item"), similar, size)
-    best = top_per_group(candidates, "customerid", [F.desc("points"), "item"], size)
-    return products.attach(scratch.checkpoint(best), ["item"]).select(
-        "customerid", "place", "stockcode", (F.col("points") / _UNIT).alias("score")
+def _best_in_tile(users: pa.Table, items: pa.Table, size: int) -> pa.Table:
+    items, size = items.sort_by("item"), min(size, len(items))
+    left, right = (
+        pc.list_flatten(side["features"]).to_numpy().reshape(len(side), -1) for side in (users, items)
     )
+    scores, first, owned = left @ right.T, items["item"][0].as_py(), users["owned"].combine_chunks()
+    scores[pc.list_parent_indices(owned).to_numpy(), owned.flatten().to_numpy() - first] = -np.inf
+    rows = np.repeat(np.arange(len(users)), size)
+    columns = np.argpartition(-scores, size - 1, axis=1)[:, :size].ravel()
+    found = scores[rows, columns].astype(np.float64)
+    offers = pa.table({"user": users["user"].take(rows), "item": columns + first, "score": found})
+    return offers.filter(np.isfinite(found))
 
 
 @job
@@ -92,9 +92,9 @@ def product_recommendations(
     *,
     cutoff: date = date(2024, 10, 1),
     size: int = 10,
-    neighbours: int = 20,
+    factors: int = 32,
 ) -> DataFrame:
     """Recommend to each customer products that they had not bought before the cut-off."""
     purchases = read_table(spark, data_dir, "user_purchases")
     history = purchases.where(is_valid() & F.col("stockcode").isNotNull() & (day_of() < cutoff))
-    return recommend(history, size, neighbours)
+    return recommend(history, size, factors)

@@ -1,18 +1,19 @@
 """Customer segments by recency, frequency and spend."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import scratch
+from tillhouse.concurrency import side_by_side
 from tillhouse.functions.purchases import day_of, is_valid_and_dated, line_amount
 from tillhouse.registry import job
 from tillhouse.sources.tables import read_table
 
 _MEASURES = ("recency_days", "active_days", "amount_spent")
-_CELLS_PER_DEVIATION = 20
-_CELL_PARTITIONS = 4
 _SEEDS = (1, 2)
 
 
@@ -30,22 +31,21 @@ def _standardised(customers: DataFrame) -> list[Column]:
 def _centres(customers: DataFrame, point: list[Column], count: int) -> list[list[float]]:
     """The centres of the best of a few k-means runs, from the lowest spend to the highest.
 
-    K-means runs on a fine grid in which each cell is weighted by its customers. Every customer
-    counts, but the iterations cost the same for a billion of them as for a million. Cells are
-    laid out in a fixed order, so the seeded runs do not depend on how the input was split.
+    Equal points are one point with a weight. The points are laid out in a fixed order over the
+    cluster's cores, so the seeded runs do not depend on how the input was split.
     """
-    cell = F.array(*(F.rint(x * _CELLS_PER_DEVIATION) / _CELLS_PER_DEVIATION for x in point))
-    cells = scratch.checkpoint(
-        customers.groupBy(cell.alias("cell"))
+    cores = customers.sparkSession.sparkContext.defaultParallelism
+    points = scratch.checkpoint(
+        customers.groupBy(F.array(*point).alias("point"))
         .count()
-        .repartition(_CELL_PARTITIONS, "cell")
-        .sortWithinPartitions("cell")
-        .select(array_to_vector("cell").alias("features"), "count")
+        .repartition(cores, "point")
+        .sortWithinPartitions("point")
+        .select(array_to_vector("point").alias("features"), "count")
     )
-    centres = [row.features for row in cells.take(count + 1)]
+    centres = [row.features for row in points.take(count + 1)]
     if len(centres) > count:
-        kmeans = KMeans(k=count, weightCol="count", maxIter=50, tol=0.02)
-        runs = (kmeans.setSeed(seed).fit(cells) for seed in _SEEDS)
+        kmeans = (KMeans(k=count, weightCol="count", maxIter=50, tol=0.01, seed=n) for n in _SEEDS)
+        runs = side_by_side(customers.sparkSession, *(partial(each.fit, points) for each in kmeans))
         centres = min(runs, key=lambda run: round(run.summary.trainingCost, 3)).clusterCenters()
     return sorted((centre.tolist() for centre in centres), key=lambda centre: centre[::-1])
 

@@ -1,98 +1,118 @@
-"""The themes of the reviews, by latent Dirichlet allocation."""
+"""The themes of positive and of negative reviews, by latent Dirichlet allocation.
+
+Each kind of review gets a model of its own, which sees all of them in every pass. Words are hashed
+rather than cut to a vocabulary, so a rare theme is not lost however large the rest grows.
+"""
+
+from functools import partial, reduce
 
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
+from pyspark.ml.feature import HashingTF, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse import scratch
+from tillhouse.concurrency import side_by_side
 from tillhouse.functions.text import words
+from tillhouse.operators.ordering import top_per_group
 from tillhouse.operators.partitions import shuffle_width, spread
 from tillhouse.plans.reviews.flags import Rule, mentions_good, newest_versions
 from tillhouse.registry import job
 from tillhouse.sinks.warehouse import Warehouse
 from tillhouse.sources.tables import read_table
 
-_VOCABULARY_SIZE = 5000
-# A word in fewer or more than these shares of the reviews tells no themes apart.
-_RAREST, _COMMONEST = 0.002, 0.4
 _TERMS_PER_THEME = 8
 # A review is given its strongest theme, and any other that makes up this share of it.
 _NOTABLE = 0.2
 
 
-def _vocabulary(documents: DataFrame) -> list[str]:
-    total = documents.count()
-    common = (
-        documents.select(F.explode("words").alias("word"))
-        .groupBy("word")
-        .count()
-        .where(F.col("count").between(max(2, _RAREST * total), _COMMONEST * total))
-        .where(F.col("word").rlike(r"\p{L}{2}"))
-        .where(~F.col("word").isin(StopWordsRemover.loadDefaultStopWords("english")))
-    )
-    return [row.word for row in common.orderBy(F.desc("count"), "word").take(_VOCABULARY_SIZE)]
-
-
-def _fit_themes(documents: DataFrame, themes: int) -> tuple[DataFrame, list[list[str]]]:
-    """The documents with their `mixture` of themes, and the leading terms of each theme."""
-    vocabulary = _vocabulary(documents)
-    if not vocabulary:
-        return documents.withColumn("mixture", F.array().cast("array<double>")), []
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-    vectors = counter.transform(documents)
-    # Online learning in mini-batches that add up to about one pass over the reviews.
-    model = LDA(k=themes, seed=1, maxIter=10, subsamplingRate=0.1, learningOffset=1).fit(vectors)
-    described = model.describeTopics(_TERMS_PER_THEME).collect()
-    terms = [[vocabulary[index] for index in row.termIndices] for row in sorted(described)]
-    mixture = vector_to_array("topicDistribution")
-    return model.transform(vectors).withColumn("mixture", mixture), terms
-
-
 @job
 def review_topics(
     spark: SparkSession,
     data_dir: str,
     *,
     themes: int = 10,
+    passes: int = 8,
+    word_buckets: int = 1 << 16,
     rule: Rule = mentions_good,
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
-    """Discover the themes of the reviews, and list each review with its own.
+    """Discover the themes of the positive and of the negative reviews, and list each review's own.
 
-    A row holds a theme's `weight` in the review, its leading `terms`, and `theme_positive_share`,
-    which tells whether positive or negative reviews talk about it. A review without a usable word
-    has one row, with a null theme. The themes alone are stored in `review_themes`.
+    The first half of the `themes` are those of negative reviews. A row holds a theme's `weight` in
+    the review and its leading `terms`. A review without a flag or a usable word has one row, with a
+    null theme. The themes alone are stored in `review_themes`.
     """
+    if themes < 4:
+        raise ValueError("Positive and negative reviews each need at least two themes")
     warehouse = warehouse or Warehouse.temporary(spark)
-    text = F.col("review_text")
+    text, flag = F.col("review_text"), F.col("positive_review")
     versions = spread(read_table(spark, data_dir, "reviews_raw")).select(
         "review_id",
         "updated_at",
         "cid",
         rule(text).cast("int").alias("positive_review"),
-        F.coalesce(F.array_distinct(words(text)), F.array()).alias("words"),
-    )
-    # A fixed layout makes the seeded mini-batches the same in every run.
-    documents = newest_versions(versions).repartition(shuffle_width(spark), "review_id")
-    documents = scratch.checkpoint(documents.sortWithinPartitions("review_id"))
-    mixed, terms = _fit_themes(documents, themes)
-
-    weight = F.col("weight")
-    mixture = F.when(F.array_max("mixture") > 0, F.col("mixture"))
-    assigned = warehouse.replace(
-        "review_theme_weights",
-        mixed.select("*", F.posexplode_outer(mixture).alias("theme", "weight"))
-        .where(weight.isNull() | (weight >= F.least(F.array_max("mixture"), F.lit(_NOTABLE))))
-        .select("review_id", "cid", "positive_review", "theme", F.round(weight, 4).alias("weight")),
+        _usable_words(text).alias("words"),
     )
-    summary = warehouse.replace(
-        "review_themes",
-        assigned.dropna(subset="theme")
-        .groupBy("theme")
-        .agg(F.count("*").alias("reviews"), F.avg("positive_review").alias("theme_positive_share"))
-        .withColumn("terms", F.lit(terms).cast("array<array<string>>")[F.col("theme")]),
+    reviews = scratch.stage(newest_versions(versions))
+
+    side = F.when(F.size("words") > 0, flag > 0)
+    sides = {False: range(themes // 2), True: range(themes // 2, themes)}
+    fits = (
+        partial(_assign_themes, reviews.where(side == positive), numbers, passes, word_buckets)
+        for positive, numbers in sides.items()
     )
+    parts = [_without_theme(reviews.where(side.isNull())), *side_by_side(spark, *fits)]
+    assigned = warehouse.replace("review_theme_weights", reduce(DataFrame.union, parts))
+
+    themed = assigned.dropna(subset="theme")
+    sizes = themed.groupBy("theme").agg(F.max(flag > 0).alias("positive"), F.count("*").alias("reviews"))
+    summary = warehouse.replace("review_themes", sizes.join(_leading_terms(themed), "theme"))
     described = assigned.join(F.broadcast(summary), "theme", "left")
-    return described.select(*assigned.columns, "terms", "theme_positive_share")
+    return described.select("review_id", "cid", flag, "theme", "weight", "terms")
+
+
+def _usable_words(text: Column) -> Column:
+    stop_words = StopWordsRemover.loadDefaultStopWords("english")
+    return F.filter(
+        F.array_distinct(words(text)), lambda word: ~word.isin(stop_words) & word.rlike(r"\p{L}{2}")
+    )
+
+
+def _without_theme(reviews: DataFrame) -> DataFrame:
+    return reviews.selectExpr("*", "int(NULL) AS theme", "double(NULL) AS weight")
+
+
+def _assign_themes(reviews: DataFrame, numbers: range, passes: int, buckets: int) -> DataFrame:
+    """Fit themes with these numbers, and give a row for each notable `theme` of each review."""
+    if reviews.isEmpty():
+        return _without_theme(reviews)
+    # A fixed layout makes the seeded fit the same in every run.
+    ordered = reviews.repartition(shuffle_width(reviews.sparkSession), "review_id")
+    hashing = HashingTF(numFeatures=buckets, inputCol="words", outputCol="features")
+    vectors = scratch.checkpoint(hashing.transform(ordered.sortWithinPartitions("review_id")))
+    # With every review in each step and next to no memory of earlier ones, this is batch inference.
+    lda = LDA(k=len(numbers), maxIter=passes, subsamplingRate=1, learningDecay=0.01, seed=1)
+    mixed = lda.setLearningOffset(1).fit(vectors).transform(vectors)
+    return (
+        mixed.withColumn("mixture", vector_to_array("topicDistribution"))
+        .select("*", F.posexplode_outer("mixture").alias("place", "share"))
+        .where(F.col("share") >= F.least(F.array_max("mixture"), F.lit(_NOTABLE)))
+        .withColumns({"theme": F.col("place") + numbers.start, "weight": F.round("share", 4)})
+        .select(*reviews.columns, "theme", "weight")
+    )
+
+
+def _leading_terms(themed: DataFrame) -> DataFrame:
+    """Per theme, the words that are both frequent in it and more its own than the other themes'."""
+    uses = (
+        themed.select("theme", F.explode("words").alias("word"), "weight")
+        .groupBy("theme", "word")
+        .agg(F.round(F.sum("weight"), 4).alias("uses"))
+    )
+    own_share = F.col("uses") / F.sum("uses").over(Window.partitionBy("word"))
+    ranked = uses.withColumn("relevance", F.round(F.col("uses") * own_share**2, 6))
+    leading = top_per_group(ranked, "theme", [F.desc("relevance"), "word"], _TERMS_PER_THEME)
+    in_order = F.sort_array(F.collect_list(F.struct("place", "word")))
+    return leading.groupBy("theme").agg(in_order["word"].alias("terms"))

@@ -20,22 +20,21 @@ from tillhouse.operators.partitions import shuffle_width
 # The most items in one array of a basket, and in the `rows` of one unit of work.
 _BLOCK_ITEMS = 1 << 13
 _STRIP_ITEMS = 1 << 7
-# Matrix cells: handled at once, in one tile, and in the largest matrix a task holds (256 MB).
+# Matrix cells: handled at once, in one tile, and summed in a task before it passes them on (64 MB).
 _SLAB_CELLS = 1 << 21
 _TILE_CELLS = 1 << 17
-_DENSE_CELLS = 1 << 26
-# An item travels with its weight in one 64-bit number, the weight in the lower bits.
-_WEIGHT_BITS = 32
+_HELD_CELLS = 1 << 22
 
 
 def cooccurrences(
     lines: DataFrame, item_count: int, *, at_least: int = 1, top: int | None = None
 ) -> DataFrame:
-    """For each `item` and `other`: `together`, the baskets that hold both times `other`'s weight.
+    """For each `item` and `other`: `together`, the number of baskets that hold both.
 
-    `lines` has `basket`, `item` (0 to item_count - 1) and the item's integer `weight`, which is 1
-    for plain counts. Repeated lines count once, and an item is together with itself in all its
-    baskets. Only totals of `at_least` are returned. With `top`, only an item's own total, at
+    `lines` has `basket` and `item`, from 0 to item_count - 1. Repeated lines count once, and an item
+    is together with itself in all its baskets.
+
+    Only totals of `at_least` are returned. With `top`, only an item's own total, at
     `place` 0, and its largest others are, with ties to the smaller `other`.
     """
 
@@ -46,7 +45,7 @@ def cooccurrences(
         yield _select_cells(batches, item_count, at_least, top)
 
     totals = (
-        _basket_blocks(lines, item_count)
+        _basket_blocks(lines)
         .mapInArrow(multiply, "tile bigint, cells binary, sums binary")
         .groupBy("tile")
         .applyInArrow(add_up, "item bigint, other bigint, together bigint")
@@ -57,21 +56,16 @@ def cooccurrences(
     return top_per_group(totals, "item", order, top + 1).withColumn("place", F.col("place") - 1)
 
 
-def _basket_blocks(lines: DataFrame, item_count: int) -> DataFrame:
+def _basket_blocks(lines: DataFrame) -> DataFrame:
     """Arrays `rows` and `columns`, whose outer products add up to the matrix.
 
     A basket is collected per block of item numbers, which bounds the arrays whatever its size.
     Long `rows` are then cut into strips, so that many tasks share the work of a huge basket.
     """
-    packed = F.shiftleft(F.col("item").cast("bigint"), _WEIGHT_BITS) + F.col("weight")
     blocks = lines.groupBy("basket", F.floor(F.col("item") / _BLOCK_ITEMS).alias("block")).agg(
-        F.sort_array(F.collect_set(packed)).alias("rows")
+        F.sort_array(F.collect_set(F.col("item").cast("bigint"))).alias("rows")
     )
-    if item_count <= _BLOCK_ITEMS:
-        products = blocks.withColumn("columns", F.col("rows"))
-    else:
-        others = blocks.select("basket", F.col("rows").alias("columns"))
-        products = blocks.join(others.hint("merge"), "basket")
+    products = blocks.join(blocks.selectExpr("basket", "rows AS columns").hint("merge"), "basket")
     strips = F.sequence(F.lit(1), F.size("rows"), F.lit(_STRIP_ITEMS))
     return (
         products.withColumn("strip", F.explode(strips))
@@ -82,25 +76,24 @@ def _basket_blocks(lines: DataFrame, item_count: int) -> DataFrame:
 
 
 def _partial_tiles(batches: Iterator[pa.RecordBatch], item_count: int) -> Iterator[pa.RecordBatch]:
-    """One task's share of the matrix: per tile, its non-zero `cells` and their weighted `sums`."""
-    weights = np.zeros(item_count, np.int64)
-
-    def slabs() -> Iterator[np.ndarray]:
-        for batch in batches:
-            packed = batch["columns"].flatten().to_numpy()
-            weights[packed >> _WEIGHT_BITS] = packed & ((1 << _WEIGHT_BITS) - 1)
-            yield from _touched_cells(batch["rows"], batch["columns"], item_count)
-
-    for cells, counts in _count_cells(slabs(), item_count**2):
-        yield _as_tiles(cells, counts * weights[cells % item_count])
+    """One task's share of the matrix: per tile, its non-zero `cells` and their `sums`."""
+    cells = sums = np.empty(0, np.int64)
+    for batch in batches:
+        for slab in _touched_cells(batch["rows"], batch["columns"], item_count):
+            cells, sums = _add_cells(cells, sums, slab)
+            if len(cells) >= _HELD_CELLS:
+                yield _as_tiles(cells, sums)
+                cells = sums = np.empty(0, np.int64)
+    if len(cells):
+        yield _as_tiles(cells, sums)
 
 
 def _touched_cells(
     rows: pa.ListArray, columns: pa.ListArray, item_count: int
 ) -> Iterator[np.ndarray]:
     """The flat matrix positions of the outer products, about a slab at a time."""
-    row_items = rows.flatten().to_numpy() >> _WEIGHT_BITS
-    column_items = columns.flatten().to_numpy() >> _WEIGHT_BITS
+    row_items = rows.flatten().to_numpy()
+    column_items = columns.flatten().to_numpy()
     heights, lengths = rows.value_lengths().to_numpy(), columns.value_lengths().to_numpy()
     # For each of the row items: where its basket's column items start, and how many they are.
     starts, widths = np.repeat(np.cumsum(lengths) - lengths, heights), np.repeat(lengths, heights)
@@ -111,20 +104,13 @@ def _touched_cells(
         yield np.repeat(item * item_count, width) + column_items[positions]
 
 
-def _count_cells(
-    slabs: Iterator[np.ndarray], cell_count: int
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Sorted cells and their counts: over all slabs if the matrix fits in memory, else per slab."""
-    if cell_count > _DENSE_CELLS:
-        yield from (np.unique(slab, return_counts=True) for slab in slabs)
-        return
-    counts = np.zeros(cell_count, np.int32)
-    for slab in slabs:
-        np.add.at(counts, slab, np.int32(1))
-    for start in range(0, cell_count, _SLAB_CELLS):
-        cells = start + np.flatnonzero(counts[start : start + _SLAB_CELLS] > 0)
-        if len(cells):
-            yield cells, counts[cells]
+def _add_cells(cells: np.ndarray, sums: np.ndarray, slab: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Sorted distinct cells and their sums, with one added for each entry of the slab."""
+    touched, counts = np.unique(slab, return_counts=True)
+    both = np.concatenate((cells, touched))
+    order = np.argsort(both, kind="stable")
+    firsts = np.flatnonzero(np.diff(both[order], prepend=-1))
+    return both[order[firsts]], np.add.reduceat(np.concatenate((sums, counts))[order], firsts)
 
 
 def _as_tiles(cells: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:

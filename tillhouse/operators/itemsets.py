@@ -21,7 +21,7 @@ def frequent_itemsets(baskets: DataFrame, item_count: int, at_least: int) -> Dat
 
     `baskets` has a `basket` id and its distinct `items`, which are numbers below `item_count`.
     """
-    lines = baskets.select("basket", F.explode("items").alias("item"), F.lit(1).alias("weight"))
+    lines = baskets.select("basket", F.explode("items").alias("item"))
     pairs = cooccurrences(lines, item_count, at_least=at_least).where("item < other")
     pairs = scratch.checkpoint(pairs)
     partners = Dimension(pairs.groupBy("item").agg(F.collect_list("other").alias("allowed")))

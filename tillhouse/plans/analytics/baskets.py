@@ -40,7 +40,7 @@ def products_bought_together(spark: SparkSession, data_dir: str, *, size: int =
     lines = _basket_lines(read_table(spark, data_dir, "user_purchases"))
     all_baskets = lines.select("basket").distinct().count()
     products = _catalogue(lines)
-    numbered = products.attach(lines, ["stockcode"]).withColumn("weight", F.lit(1))
+    numbered = products.attach(lines, ["stockcode"])
     partners = scratch.checkpoint(cooccurrences(numbered, products.count, top=size))
     own = partners.where("place = 0").join(products.rows, "item")
     own = own.select("item", "stockcode", F.col("together").alias("count"))
