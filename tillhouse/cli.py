@@ -49,7 +49,7 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
     many = typing.get_origin(kind) is Sequence
     if many:
         kind = typing.get_args(kind)[0]
-    default = date.today() if parameter.name == "run_date" else parameter.default
+    default = parameter.default
     required, shown = default is parameter.empty, getattr(default, "__name__", default)
     parser.add_argument(
         f"--{parameter.name.replace('_', '-')}",

@@ -1,5 +1,10 @@
 """Listings and small marker files on any file system that the cluster can reach."""
 
+import re
+from collections.abc import Iterator
+from urllib.parse import quote
+
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -27,6 +32,15 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
 
+    def files(self) -> Iterator[tuple[str, int]]:
+        """The relative path and size of every file below this folder, or of this one file."""
+        for entry in self._fs.listStatus(self._path):
+            name = entry.getPath().getName()
+            if entry.isDirectory():
+                yield from ((f"{name}/{path}", size) for path, size in (self / name).files())
+            else:
+                yield name, entry.getLen()
+
     def size(self) -> int:
         """Bytes in this file, or in all files below this folder."""
         return self._fs.getContentSummary(self._path).getLength()
@@ -49,6 +63,12 @@ class Location:
         if not self._fs.rename(draft, self._path):
             raise OSError(f"Could not create {self.uri}")
 
+    def move_to(self, target: "Location") -> None:
+        """Rename this file or folder to a place that is free."""
+        self._fs.mkdirs(target._path.getParent())
+        if target.exists() or not self._fs.rename(self._path, target._path):
+            raise OSError(f"Could not move {self.uri} to {target.uri}")
+
 
 class OwnedFolder(Location):
     """A folder that this run has just created, which is the only kind it may remove."""
@@ -61,3 +81,10 @@ class OwnedFolder(Location):
 
     def remove(self) -> None:
         self._fs.delete(self._path, True)
+
+
+def arrow_location(uri: str) -> tuple[fs.FileSystem, str]:
+    """PyArrow's file system and path for a `Location.uri`. Python tasks have no Hadoop client."""
+    if uri.startswith("file:"):
+        return fs.LocalFileSystem(), re.sub("^file:(//)?", "", uri)
+    return fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", uri), safe=":/@"))

@@ -67,6 +67,11 @@ def to_price(text: str) -> str:
     END"""
 
 
+def if_exact(number: str, number_type: str) -> str:
+    """The number, if a column of that type can hold it without rounding or overflow."""
+    return f"CASE WHEN try_cast({number} AS {number_type}) = {number} THEN {number} END"
+
+
 def to_timestamp(text: str) -> str:
     """A real date and time, as `M/d/yyyy H:mm[:ss]` or ISO. No time zone is involved."""
     year_first = rf"regexp_replace({text}, r'\A *(\d+)/(\d+)/(\d+)', '$3-$1-$2')"

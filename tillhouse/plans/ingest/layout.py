@@ -1,11 +1,12 @@
 """What a purchase file must look like: its header, missing markers and field types."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column
 
 from tillhouse.functions import fields
+from tillhouse.schemas import PRICE
 
 # Texts that stand for a missing value: the empty field and the markers that pandas knows.
 MISSING_MARKERS = (
@@ -42,6 +43,8 @@ class Field:
     convert: Callable[[str], str]
     empty_if_missing: bool = False
     required: bool = False
+    limit: int | None = None
+    number_type: str | None = None
 
     @property
     def name(self) -> str:
@@ -55,36 +58,48 @@ def is_missing(text: str) -> str:
     return f"{text} IN {MISSING_MARKERS}"
 
 
-def _text(limit: int) -> Callable[[str], str]:
+def _text(header: str, limit: int, **options: bool) -> Field:
     def convert(text: str) -> str:
         return rf"if({text} = r'{QUOTE_PLACEHOLDER}', '\'', {fields.to_varchar(text, limit)})"
 
-    return convert
+    return Field(header, convert, limit=limit, **options)
 
 
 def with_field(layout: Layout, changed: Field) -> Layout:
     return tuple(changed if field.header == changed.header else field for field in layout)
 
 
+def narrowed(
+    field: Field, *, limit: int | None = None, number_type: str | None = None, required: bool = False
+) -> Field:
+    """The field for a column that holds shorter text, fewer numbers or no null."""
+    convert = field.convert
+    if field.limit and limit and limit < field.limit:
+        field = replace(field, convert=_text(field.header, limit).convert, limit=limit)
+    elif field.number_type and number_type not in (None, field.number_type):
+        field = replace(field, convert=lambda text: fields.if_exact(convert(text), number_type))
+    return replace(field, required=field.required or required)
+
+
 PURCHASES: Layout = (
-    Field("InvoiceNo", _text(10)),
-    Field("StockCode", _text(20)),
-    Field("Description", _text(70), empty_if_missing=True),
-    Field("Quantity", fields.to_int),
+    _text("InvoiceNo", 10),
+    _text("StockCode", 20),
+    _text("Description", 70, empty_if_missing=True),
+    Field("Quantity", fields.to_int, number_type="int"),
     Field("InvoiceDate", fields.to_timestamp),
-    Field("UnitPrice", fields.to_price),
-    Field("CustomerID", _text(10), empty_if_missing=True),
-    Field("Country", _text(30)),
+    Field("UnitPrice", fields.to_price, number_type=PRICE),
+    _text("CustomerID", 10, empty_if_missing=True),
+    _text("Country", 30),
 )
 
 # For targets that key on a numeric customer id and keep missing descriptions null.
 NUMERIC_CUSTOMERS: Layout = with_field(
-    with_field(PURCHASES, Field("Description", _text(70))),
-    Field("CustomerID", fields.to_whole_number, required=True),
+    with_field(PURCHASES, _text("Description", 70)),
+    Field("CustomerID", fields.to_whole_number, required=True, number_type="bigint"),
 )
 
 # For loads that replace whole invoices, and so cannot place a line without one.
-INVOICED: Layout = with_field(PURCHASES, Field("InvoiceNo", _text(10), required=True))
+INVOICED: Layout = with_field(PURCHASES, _text("InvoiceNo", 10, required=True))
 
 
 def is_right_header(text: Column) -> Column:

@@ -27,8 +27,13 @@ def header_verdicts(records: DataFrame) -> DataFrame:
 
 
 def with_header_verdict(records: DataFrame, files: DataFrame | None = None) -> DataFrame:
-    """Add `header_ok`. Only the files with a wrong or absent header, the few, are joined back."""
-    files = header_verdicts(records) if files is None else files
+    """Add `header_ok`. Only the files with a wrong or absent header, the few, are joined back.
+
+    To judge the files, the scan fetches the bytes of the headers, and of other records only the key.
+    """
+    if files is None:
+        headers, keys = records.where("record_no = 0"), records.select("object_key")
+        files = header_verdicts(headers.union(keys.select("*", F.lit(-1), F.lit(b""))))
     records = spread(records, "object_key", "record_no")
     marked = lookup(records, files.where("NOT header_ok"), ["object_key"], "left")
     return marked.withColumn("header_ok", F.col("header_ok").isNull())

@@ -17,12 +17,13 @@ from tillhouse.schemas import LINE_COLUMNS
 from tillhouse.sinks.warehouse import Warehouse
 from tillhouse.sources.exports import export_source, read_exports
 
-# Per field, the patterns and replacements that undo a spreadsheet's formatting. A comma before
-# three digits may separate thousands, so it is left alone.
+# Per field, the patterns and replacements that undo a spreadsheet's formatting.
 _REWRITES = {
     "quantity": [(r'(\d)\.0+( *"?)\z', "$1$2")],
     "unitprice": [(r'\A("? *)\p{Sc}', "$1"), (r'(\d),(\d\d? *")\z', "$1.$2")],
 }
+# A point or a comma before exactly three digits may separate thousands, so that field is left alone.
+_MAY_BE_THOUSANDS = r"\d[.,]\d{3}(?!\d)"
 
 
 def _with_parts(records: DataFrame) -> DataFrame:
@@ -46,10 +47,10 @@ def repair_records(records: DataFrame) -> DataFrame:
     rejects = scratch.checkpoint(rejected(check_records(records)))
     mended = []
     for index, name in enumerate(LINE_COLUMNS):
-        part = F.element_at("parts", F.col("positions")[index])
+        part = given = F.element_at("parts", F.col("positions")[index])
         for pattern, replacement in _REWRITES.get(name, ()):
             part = F.regexp_replace(part, pattern, replacement)
-        mended.append(part)
+        mended.append(F.when(given.rlike(_MAY_BE_THOUSANDS), given).otherwise(part))
     rewritten = _with_parts(lookup(rejects, _field_positions(records), ["object_key"])).select(
         "object_key",
         "record_no",

@@ -7,8 +7,9 @@ partial aggregation leaves even the largest customer with one row per task.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.purchases import is_valid, line_amount
+from tillhouse.functions.purchases import is_identified, is_valid, line_amount
 from tillhouse.registry import job
+from tillhouse.sources.database import Database
 from tillhouse.sources.tables import read_table
 
 
@@ -18,6 +19,24 @@ def spend_per_customer(purchases: DataFrame, *also_by: Column | str) -> DataFram
     return valid.groupBy("customerid", *also_by).agg(F.sum(line_amount()).alias("amount_spent"))
 
 
+def spend_in_database(database: Database, table: str, key: str = "purchaseid") -> DataFrame:
+    """`spend_per_customer` of a database table. Only a total per customer and key range leaves it."""
+    customer, quantity, price, row = database.spelled(table, "customerid", "quantity", "unitprice", key)
+    groups, money = database.dialect.exact_keys(customer, row), database.dialect.money_type
+
+    def totals(in_range: str) -> str:
+        return f"""
+            SELECT {groups[0]} AS customer,
+                   CAST(SUM(CAST({quantity} * {price} AS {money})) AS {money}) AS amount
+            FROM {database.quoted(table)}
+            WHERE {in_range} AND {quantity} > 0 AND {price} > 0
+            GROUP BY {", ".join(groups)}"""
+
+    partial_sums = database.query_in_ranges(table, key, totals).toDF("customerid", "amount")
+    by_customer = partial_sums.where(is_identified()).groupBy("customerid")
+    return by_customer.agg(F.sum("amount").alias("amount_spent"))
+
+
 def score_and_count() -> tuple[Column, Column]:
     """The sum of the review flags, null if all are null, and the number of non-null ones."""
     return (
@@ -38,8 +57,11 @@ def positive_shares(flags: DataFrame) -> DataFrame:
 
 def behavior_metric(purchases: DataFrame, flags: DataFrame) -> DataFrame:
     """Spend and review totals of each customer who has both. Ids compare as exact text."""
-    spend = spend_per_customer(purchases).withColumnRenamed("customerid", "cid")
-    return spend.join(review_totals(flags), "cid")
+    return with_review_totals(spend_per_customer(purchases), flags)
+
+
+def with_review_totals(spend: DataFrame, flags: DataFrame) -> DataFrame:
+    return spend.withColumnRenamed("customerid", "cid").join(review_totals(flags), "cid")
 
 
 def activity(purchases: DataFrame, flags: DataFrame) -> DataFrame:

@@ -5,7 +5,6 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse import scratch
 from tillhouse.functions.text import holds_word
 from tillhouse.operators.partitions import spread
 from tillhouse.operators.versions import newest
@@ -34,13 +33,9 @@ def newest_versions(reviews: DataFrame) -> DataFrame:
 
 
 def write_flags(flags: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Replace the contents of the warehouse's `positive_reviews.parquet`, and read it back.
-
-    Other systems read that folder by its path, so it is overwritten in place. Pass flags that are
-    already computed, and a failing rule cannot leave it empty.
-    """
-    folder = warehouse.output_folder("positive_reviews.parquet")
-    flags.select("cid", "positive_review").write.mode("overwrite").parquet(folder)
+    """Replace the warehouse's `positive_reviews.parquet` once the flags are written; read it."""
+    with warehouse.replacing_folder("positive_reviews.parquet") as folder:
+        flags.select("cid", "positive_review").write.mode("append").parquet(folder)
     return read_flags(warehouse)
 
 
@@ -58,5 +53,4 @@ def reviews_transform(
 ) -> DataFrame:
     """Flag every delivered review by a rule, and replace the stored flags with the result."""
     reviews = spread(read_table(spark, data_dir, "reviews_raw"))
-    flags = scratch.checkpoint(flag_reviews(reviews, rule))
-    return write_flags(flags, warehouse or Warehouse.temporary(spark))
+    return write_flags(flag_reviews(reviews, rule), warehouse or Warehouse.temporary(spark))

@@ -14,6 +14,7 @@ from tillhouse.operators.ordering import with_next_position
 from tillhouse.operators.versions import newest
 from tillhouse.plans.metric.totals import spend_per_customer
 from tillhouse.registry import job
+from tillhouse.sinks.upserts import DELETED, UpsertTable
 from tillhouse.sinks.warehouse import Warehouse
 from tillhouse.sources.tables import read_table, read_tables
 
@@ -59,19 +60,21 @@ def merge_purchase_changes(
 
 
 def spend_movements(purchases: DataFrame, changes: DataFrame) -> DataFrame:
-    """Per affected customer, the non-zero amount by which the changes move their spend.
+    """The amount by which the changes move the spend of each customer whom any of them touches.
 
-    Only changed lines are summed: their old amounts negated, and their new ones.
+    Only changed lines are summed: their old amounts negated, and their new ones. A customer whose
+    changes were all overtaken by later ones is there with zero.
     """
     last = scratch.checkpoint(last_changes(changes, SPEND_COLUMNS))
     removed = purchases.where(is_valid()).join(_keys_of(last), "purchaseid", "semi")
-    added = last.where(~is_delete() & is_valid())
+    adds_spend = ~is_delete() & is_valid()
     return (
-        added.select("customerid", line_amount().alias("moved"))
+        last.where(adds_spend)
+        .select("customerid", line_amount().alias("moved"))
         .union(removed.select("customerid", -line_amount()))
+        .union(changes.where(adds_spend).select("customerid", F.lit(0)))
         .groupBy("customerid")
         .agg(F.sum("moved").alias("moved"))
-        .where("moved <> 0")
     )
 
 
@@ -83,25 +86,25 @@ def incremental_spend_refresh(
 
     `opening_spend` is summed once, from the table as it was when the log began. `customer_spend`
     is always that plus the log's movements, so a log that is applied again, or has grown since,
-    is never counted twice. Valid lines are positive, so a total of zero means none is left.
+    is never counted twice. Only the customers whom the log touches are written. Valid lines are
+    positive, so a total of zero means that none is left.
     """
     warehouse = warehouse or Warehouse.temporary(spark)
     purchases, changes = read_tables(spark, data_dir, "user_purchases", "purchase_changes")
     if not warehouse.has("opening_spend"):
         warehouse.replace("opening_spend", spend_per_customer(purchases))
-
-    after = or_zero("amount_spent") + or_zero("moved")
-    movements = scratch.checkpoint(spend_movements(purchases, changes))
-    totals = (
-        warehouse.read("opening_spend")
-        .join(movements, "customerid", "full")
-        .withColumn("amount_after", F.when(after > 0, after))
-    )
-    current = totals.select("customerid", F.col("amount_after").alias("amount_spent")).dropna()
-    warehouse.replace("customer_spend", current)
-    return totals.where(F.col("moved").isNotNull()).select(
-        "customerid", F.col("amount_spent").alias("amount_before"), "amount_after"
+    opening = warehouse.read("opening_spend")
+    stored = UpsertTable(warehouse, "customer_spend", opening.schema, ["customerid"], opening)
+
+    total, after = or_zero("amount_spent") + F.col("moved"), F.col("amount_after")
+    touched = scratch.checkpoint(
+        spend_movements(purchases, changes)
+        .join(opening, "customerid", "left")
+        .withColumn("amount_after", F.when(total > 0, total))
+        .select("customerid", F.col("amount_spent").alias("amount_before"), after)
     )
+    stored.upsert_next(touched.withColumns({"amount_spent": after, DELETED: after.isNull()}))
+    return touched.where(~after.eqNullSafe(F.col("amount_before")))
 
 
 @job

@@ -42,9 +42,8 @@ class UpsertTable:
         self._schema = schema
         self._keys = keys
         self._written: dict[str, OwnedFolder] = {}
-        commits = [name for name in (self._root / "_commits").names() if name.isdigit()]
-        if commits:
-            self._define_view(self._folders(int(commits[-1])))
+        if commits := self._commits():
+            self._define_view(self._folders(commits[-1]))
         else:
             self._commit(0, [] if initial is None else [self._write(initial, 0)])
 
@@ -74,6 +73,13 @@ class UpsertTable:
         for name in self._written.keys() - {*folders, *previous}:
             self._written.pop(name).remove()
 
+    def upsert_next(self, rows: DataFrame) -> None:
+        """`upsert` outside a stream, as the batch that follows the last one."""
+        self.upsert(rows, self._commits()[-1])
+
+    def _commits(self) -> list[int]:
+        return [int(name) for name in (self._root / "_commits").names() if name.isdigit()]
+
     def _compact(self, folders: list[str], number: int) -> list[str]:
         base, *changes = folders
         if sum((self._root / name).size() for name in changes) > (self._root / base).size():

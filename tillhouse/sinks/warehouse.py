@@ -1,13 +1,15 @@
 """Parquet tables in one catalog namespace that a failed run cannot damage.
 
 Overwriting a table in place empties it first. `replace` instead writes a new folder,
-`<root>/<table>/v000002`, and only then points the catalog at it and marks it as published. Earlier
-folders stay for readers in flight and for rollback. Each table has one writer at a time.
+`<root>/<table>/v000002`, and only then points the catalog at it and marks it as published. The marks
+decide; the catalog follows them. Earlier folders stay for readers in flight and for rollback. Each
+table has one writer at a time.
 """
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
 from typing import NamedTuple
 
@@ -16,16 +18,15 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse import scratch
 from tillhouse.files import Location, OwnedFolder
 from tillhouse.sources import catalog
-from tillhouse.sources.tables import PUBLISHED_MARKER, published_version, versions
+from tillhouse.sources.tables import PUBLISHED_MARKER, Version, published_version, versions
 
 
 class Draft(NamedTuple):
     """A written but unpublished version of a table; `rows` reads it."""
 
     table: str
-    folder: Location
+    version: Version
     rows: DataFrame
-    partition_by: Sequence[str]
 
 
 class Warehouse:
@@ -35,6 +36,7 @@ class Warehouse:
         self.spark = spark
         self.root = Location(spark, root)
         self.namespace = namespace
+        self._in_catalog: dict[str, str | None] = {}
         catalog.create_namespace(spark, namespace, root)
 
     @classmethod
@@ -56,27 +58,53 @@ class Warehouse:
     def folder(self, name: str) -> str:
         return f"{self.root.uri}/{name}"
 
-    def output_folder(self, name: str) -> str:
-        """A folder that a job may overwrite: it is new, or a job of this warehouse created it."""
-        claim = self.root / f"_outputs/{name}"
+    @contextmanager
+    def replacing_folder(self, name: str) -> Iterator[str]:
+        """Give a new folder to write to, which takes the place of `name` if the block succeeds.
+
+        This is for outputs that other systems read by their path. The earlier contents move to
+        `_superseded`. A folder that no job of this warehouse created is never replaced.
+        """
+        live, claim, run = self.root / name, self.root / f"_outputs/{name}", uuid.uuid4().hex
         if not claim.exists():
-            if (self.root / name).exists():
-                raise FileExistsError(f"{self.folder(name)} holds someone else's data")
+            if live.exists():
+                raise FileExistsError(f"{live.uri} holds someone else's data")
             claim.create("")
-        return self.folder(name)
+        fresh = OwnedFolder(self.spark, self.folder(f"_drafts/{name}-{run}"))
+        earlier = self.root / f"_superseded/{name}-{run}"
+        try:
+            yield fresh.uri
+            if live.exists():
+                live.move_to(earlier)
+            fresh.move_to(live)
+        except BaseException:
+            if earlier.exists():
+                earlier.move_to(live)
+            fresh.remove()
+            raise
+
+    def superseded(self) -> list[str]:
+        """The folders of replaced versions and outputs, for a retention policy to remove."""
+        found = [f"_superseded/{name}" for name in (self.root / "_superseded").names()]
+        for table in self.root.names():
+            if current := published_version(self.root, table):
+                paths = (f"{table}/{name}" for name in versions(self.root / table))
+                found += [path for path in paths if self.folder(path) < current.folder.uri]
+        return [self.folder(path) for path in found]
 
     def name_of(self, table: str) -> str:
         return catalog.qualified(self.namespace, table)
 
     def has(self, table: str) -> bool:
-        """Whether the table exists. One published by another session is added to the catalog."""
-        if self.spark.catalog.tableExists(self.name_of(table)):
-            return True
-        folder = published_version(self.root / table)
-        if folder is None:
-            return False
-        layout = json.loads((folder / PUBLISHED_MARKER).read_text())
-        catalog.define_external_table(self.spark, self.name_of(table), path=folder.uri, **layout)
+        """Whether the table exists. The catalog is brought in line with what is published."""
+        version = published_version(self.root, table)
+        if version is None:
+            if table in self._in_catalog:
+                catalog.drop_external_table(self.spark, self.name_of(table))
+                del self._in_catalog[table]
+            return self.spark.catalog.tableExists(self.name_of(table))
+        if self._in_catalog.get(table) != version.folder.uri:
+            self._point(table, version)
         return True
 
     def read(self, table: str) -> DataFrame:
@@ -87,29 +115,28 @@ class Warehouse:
     def create(self, table: str, schema: str, partition_by: Sequence[str] = ()) -> None:
         """Create an empty table with the columns of the `schema` DDL, unless it exists."""
         if not self.has(table):
-            name, folder = self.name_of(table), self._next_folder(table)
-            catalog.define_external_table(self.spark, name, schema, folder.uri, partition_by)
-            _mark_published(folder, schema, partition_by)
+            self._switch({table: Version(self._next_folder(table), schema, list(partition_by))})
 
     def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make `rows`, which may be derived from the table itself, its contents; read it back."""
         self.publish(self.draft(table, rows, partition_by))
         return self.spark.table(self.name_of(table))
 
-    def draft(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> Draft:
-        """Write the table's next version, which no reader sees before it is published."""
+    def draft(
+        self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), schema: str = ""
+    ) -> Draft:
+        """Write the table's next version, which no reader sees before it is published.
+
+        A `schema` with length limits, which the rows must meet, holds later inserts to them.
+        """
         folder = self._next_folder(table)
         rows.write.mode("append").partitionBy(*partition_by).parquet(folder.uri)
-        written = self.spark.read.schema(rows.schema).parquet(folder.uri)
-        return Draft(table, folder, written, partition_by)
+        version = Version(folder, schema or rows.schema.toDDL(), list(partition_by))
+        return Draft(table, version, self.spark.read.schema(rows.schema).parquet(folder.uri))
 
     def publish(self, *drafts: Draft) -> None:
-        """Switch the tables over to their drafts. No row is read or written any more."""
-        for table, folder, rows, partition_by in drafts:
-            name = self.name_of(table)
-            catalog.point_table_at(self.spark, name, rows.schema.toDDL(), folder.uri, partition_by)
-        for _, folder, rows, partition_by in drafts:
-            _mark_published(folder, rows.schema.toDDL(), partition_by)
+        """Switch all of the tables over to their drafts, or none. No row is read or written."""
+        self._switch({draft.table: draft.version for draft in drafts})
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows, matched by column name. An absent table is created from them."""
@@ -135,16 +162,34 @@ class Warehouse:
             vacated -= {row[column] for row in rows.select(column).distinct().collect()}
         writer = rows.to(schema).write.partitionBy(column)
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.parquet(published_version(self.root / table).uri)
+        writer.parquet(published_version(self.root, table).folder.uri)
         self.spark.catalog.recoverPartitions(name)
         nothing = f"SELECT {', '.join(['NULL'] * (len(schema) - 1))} WHERE false"
         for day in vacated:
             self.spark.sql(f"INSERT OVERWRITE {name} PARTITION ({column} = '{day}') {nothing}")
 
+    def _switch(self, tables: dict[str, Version]) -> None:
+        """The last file to be created makes the change: the commit, or a single table's marker."""
+        commit = f"_commits/{uuid.uuid4().hex}" if len(tables) > 1 else None
+        try:
+            for table, version in tables.items():
+                self._point(table, version)
+            for folder, schema, partition_by in tables.values():
+                layout = {"schema": schema, "partition_by": partition_by, "commit": commit}
+                (folder / PUBLISHED_MARKER).create(json.dumps(layout))
+            if commit:
+                (self.root / commit).create(json.dumps(list(tables)))
+        except BaseException:
+            for table in tables:
+                self.has(table)
+            raise
+
+    def _point(self, table: str, version: Version) -> None:
+        folder, schema, partition_by = version
+        self._in_catalog[table] = None
+        catalog.point_table_at(self.spark, self.name_of(table), schema, folder.uri, partition_by)
+        self._in_catalog[table] = folder.uri
+
     def _next_folder(self, table: str) -> Location:
         latest = max((int(name[1:]) for name in versions(self.root / table)), default=0)
         return OwnedFolder(self.spark, self.folder(f"{table}/v{latest + 1:06d}"))
-
-
-def _mark_published(folder: Location, schema: str, partition_by: Sequence[str]) -> None:
-    (folder / PUBLISHED_MARKER).create(json.dumps({"schema": schema, "partition_by": partition_by}))

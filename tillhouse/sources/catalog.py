@@ -1,12 +1,16 @@
 """Namespaces and external tables in Spark's catalog. Nothing here copies or removes a file."""
 
+import re
 from collections.abc import Sequence
 from urllib.parse import unquote
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.files import Location
+from tillhouse.files import Location, arrow_location
 
 
 class SchemaMismatchError(ValueError):
@@ -75,7 +79,7 @@ def point_table_at(
     unchanged = (
         not partition_by
         and _is_defined(spark, table)
-        and spark.table(table).schema == StructType.fromDDL(schema)
+        and _declared_types(spark.table(table).schema) == _declared_types(StructType.fromDDL(schema))
     )
     if unchanged:
         spark.sql(f"ALTER TABLE {table} SET LOCATION {sql_string(path)}")
@@ -83,11 +87,44 @@ def point_table_at(
         define_external_table(spark, table, schema, path, partition_by)
 
 
+def _declared_types(schema: StructType) -> list[tuple[str, str]]:
+    """Spark reads a column with a length limit as a string, and keeps its type as metadata."""
+    return [
+        (field.name, field.metadata.get("__CHAR_VARCHAR_TYPE_STRING", field.dataType.simpleString()))
+        for field in schema
+    ]
+
+
 def register_files(spark: SparkSession, table: str, schema: str, path: str) -> DataFrame:
     """Check files that someone else wrote against `schema`, then read them as an external table.
 
-    Unchecked, a column that the files lack would silently read as null.
+    Every file is checked, since a column that one of them lacks would silently read as null.
     """
-    require_columns(spark.read.option("mergeSchema", True).parquet(path).schema, schema, path)
+    for file in _one_per_layout(spark, spark.read.schema(schema).parquet(path).inputFiles()):
+        literal = re.sub(r"[][{}*?\\]", r"\\\g<0>", file)
+        require_columns(spark.read.parquet(literal).schema, schema, file)
     define_external_table(spark, table, schema, path)
     return spark.table(table)
+
+
+def _one_per_layout(spark: SparkSession, file_urls: Sequence[str]) -> list[str]:
+    """One Parquet file for each schema that occurs among them. The executors read the footers."""
+    files = [unquote(url) for url in file_urls]
+    if len(files) < 2:
+        return files
+    listed = spark.createDataFrame(pa.table({"file": files}))
+    alike = listed.groupBy(F.arrow_udf(_layouts, "string")("file"))
+    return sorted(row.example for row in alike.agg(F.min("file").alias("example")).collect())
+
+
+def _layouts(files: pa.Array) -> pa.Array:
+    """Each file's schema. One that PyArrow cannot read stands for itself, and Spark will look."""
+
+    def layout(file: str) -> str:
+        try:
+            system, path = arrow_location(file)
+            return str(pq.read_schema(path, filesystem=system).remove_metadata())
+        except (OSError, pa.ArrowException):
+            return file
+
+    return pa.array(map(layout, files.to_pylist()), pa.string())

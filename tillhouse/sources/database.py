@@ -1,8 +1,11 @@
 """A relational database, reached over JDBC and mounted as a Spark catalog."""
 
 import hashlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from functools import reduce
+from itertools import pairwise
+from typing import NamedTuple
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,11 +14,22 @@ from pyspark.sql import functions as F
 from tillhouse import scratch
 from tillhouse.session import is_single_process
 from tillhouse.sources.catalog import qualified
+from tillhouse.sources.dialects import dialect_of
 
 SETTINGS_PREFIX = "spark.tillhouse.database."
 _CATALOG_CLASS = "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCatalog"
 
 
+class StoredColumn(NamedTuple):
+    """A column as the database describes it. `number_type` is the Spark type of an exact number."""
+
+    name: str
+    limit: int | None
+    number_type: str | None
+    required: bool
+    is_self_assigned: bool
+
+
 class Database:
     """Tables are named `schema.table`, in the database's exact spelling.
 
@@ -34,6 +48,7 @@ class Database:
     ):
         self.spark = spark
         self.url = url
+        self.dialect = dialect_of(url)
         self.name = name or f"db_{hashlib.sha256(url.encode()).hexdigest()[:12]}"
         self.connections = connections
         self.options = {"url": url, "preferTimestampNTZ": "true", "fetchsize": "10000"}
@@ -73,23 +88,74 @@ class Database:
     def has(self, table: str) -> bool:
         return self.spark.catalog.tableExists(self.catalog_name(table))
 
-    def read(self, table: str, key: str) -> DataFrame:
-        """Read a table at query time, over several connections, in ranges of an integer `key`.
+    def has_namespace(self, namespace: str) -> bool:
+        return self.spark.catalog.databaseExists(self.catalog_name(namespace))
+
+    def has_function(self, name: str) -> bool:
+        with self._transaction() as connection:
+            return connection.getMetaData().getFunctions(None, None, name).next()
+
+    def columns(self, table: str) -> dict[str, StoredColumn]:
+        """The table's columns by their names in lower case."""
+        with self._transaction() as connection:
+            query = f"SELECT * FROM {self.quoted(table)} WHERE 1 = 0"
+            metadata = connection.createStatement().executeQuery(query).getMetaData()
+            found = [_describe(metadata, place + 1) for place in range(metadata.getColumnCount())]
+        return {column.name.lower(): column for column in found}
+
+    def spelled(self, table: str, *columns: str) -> list[str]:
+        """The quoted names of columns, in whatever case the table has them."""
+        stored = self.columns(table)
+        return [self.quoted(stored[column].name) for column in columns]
+
+    def read(self, table: str, key: str | None = None) -> DataFrame:
+        """Read a table at query time, over several connections, in ranges of an integer column.
+
+        That is `key`, or else the self-assigned column, or the first integer one. Names come in
+        lower case. Column pruning and filters on numbers are pushed to the database. Text is
+        compared in Spark, since a database may ignore case or trailing spaces: `repeat(text, 1)`
+        changes nothing, but has no translation into the database's SQL.
+        """
+        stored, reader = self.columns(table), self.spark.read
+        integers = [column for column in stored.values() if column.number_type in ("int", "bigint")]
+        split_by = stored[key] if key else max(integers, key=lambda c: c.is_self_assigned, default=None)
+        if split_by:
+            low, high = self._bounds(table, self.quoted(split_by.name))
+            ranges = {"lowerBound": low, "upperBound": high, "numPartitions": self.connections}
+            reader = reader.options(partitionColumn=split_by.name, **ranges)
+        rows = reader.table(self.catalog_name(table))
+        return rows.select(
+            [
+                (F.repeat(rows[name], 1) if kind == "string" else rows[name]).alias(name.lower())
+                for name, kind in rows.dtypes
+            ]
+        )
+
+    def query_in_ranges(self, table: str, key: str, query: Callable[[str], str]) -> DataFrame:
+        """Unite the results of `query(condition)` for ranges of an integer key, one per connection.
 
-        Column pruning and filters on numbers are pushed to the database. Text is always compared
-        in Spark, since a database may ignore case or trailing spaces: `repeat(text, 1)` changes
-        nothing, but has no translation into the database's SQL.
+        The conditions cover every row once, also those with a null key or added in the meantime.
         """
-        name = self.catalog_name(table)
-        low, high = self.spark.table(name).agg(F.min(key), F.max(key)).first()
-        reader = self.spark.read
-        if low is not None:
-            reader = reader.options(
-                partitionColumn=key, lowerBound=low, upperBound=high, numPartitions=self.connections
-            )
-        rows = reader.table(name)
-        texts = [column for column, kind in rows.dtypes if kind == "string"]
-        return rows.withColumns({column: F.repeat(column, 1) for column in texts})
+        (column,) = self.spelled(table, key)
+        low, high = self._bounds(table, column)
+        cuts = sorted({low + (high - low) * n // self.connections for n in range(self.connections)})
+        conditions = [f"{column} >= {a} AND {column} < {b}" for a, b in pairwise(cuts)]
+        conditions.append(f"({column} >= {cuts[-1]} OR {column} < {low} OR {column} IS NULL)")
+        options = {**self.options, "pushDownPredicate": "false"}
+        parts = (
+            self.spark.read.format("jdbc").load(query=query(condition), **options)
+            for condition in conditions
+        )
+        return reduce(DataFrame.union, parts)
+
+    def fetch(self, query: str) -> list[tuple]:
+        """The rows of a query with a small result."""
+        with self._transaction() as connection:
+            result, rows = connection.createStatement().executeQuery(query), []
+            places = range(1, result.getMetaData().getColumnCount() + 1)
+            while result.next():
+                rows.append(tuple(map(result.getObject, places)))
+        return rows
 
     def execute(self, *statements: str) -> None:
         """Run statements in the database itself, as one transaction."""
@@ -97,6 +163,10 @@ class Database:
             for statement in statements:
                 connection.createStatement().execute(statement)
 
+    def _bounds(self, table: str, column: str) -> tuple[int, int]:
+        ((low, high),) = self.fetch(f"SELECT MIN({column}), MAX({column}) FROM {self.quoted(table)}")
+        return low or 0, high or 0
+
     @contextmanager
     def _transaction(self) -> Iterator:
         java = self.spark._jvm.java
@@ -115,6 +185,19 @@ class Database:
             connection.close()
 
 
+def _describe(metadata, place: int) -> StoredColumn:
+    """From JDBC's result metadata, whose type codes are those of `java.sql.Types`."""
+    code, size = metadata.getColumnType(place), metadata.getPrecision(place)
+    decimal = f"decimal({size},{metadata.getScale(place)})" if 0 < size <= 38 else None
+    return StoredColumn(
+        name=metadata.getColumnName(place),
+        limit=size if code in (1, 12) and size > 0 else None,
+        number_type={-5: "bigint", 2: decimal, 3: decimal, 4: "int", 5: "smallint"}.get(code),
+        required=metadata.isNullable(place) == 0,
+        is_self_assigned=metadata.isAutoIncrement(place),
+    )
+
+
 def _embedded_url(spark: SparkSession) -> str:
     """A new Derby database inside this JVM. Spark ships with Derby, and it needs no server."""
     if not is_single_process(spark):

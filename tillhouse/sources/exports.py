@@ -4,19 +4,31 @@ A source is either a Parquet table of such rows or a bucket: a folder of the fil
 Records keep their original bytes, so that a rejected one can be inspected and repaired.
 """
 
+import re
+from collections.abc import Iterable
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.files import Location
 from tillhouse.functions.text import matches_wildcard
 from tillhouse.schemas import INPUTS
-from tillhouse.sources.lines import join_lines, object_key, read_lines
+from tillhouse.sources.lines import join_lines, read_lines
+
+# Spark's readers pass over a file if a part of its path starts with `_` or `.`.
+_UNREADABLE_KEY = re.compile(r"(?:\A|/)(?:\.|_[^/=]*/|_[^/]*\Z)")
+_CHECKSUM_KEY = re.compile(r"(?:\A|/)\.[^/]*\.crc\Z")
 
 
 class NoInputError(FileNotFoundError):
     """No exported file is where, or named as, the job expects."""
 
 
+class UnreadableInputError(OSError):
+    """A wanted file has a name that Spark does not read."""
+
+
 def export_source(data_dir: str, source: str | None = None) -> str:
     return source or f"{data_dir}/purchase_csv.parquet"
 
@@ -26,14 +38,43 @@ def is_record_table(source: str) -> bool:
 
 
 def read_exports(spark: SparkSession, source: str, keep: Column | None = None) -> DataFrame:
-    """The records of all files, or of those whose `object_key` satisfies `keep`."""
+    """The records of all files, or of those whose `object_key` satisfies `keep`.
+
+    An empty file has one record, an empty header, so that it is accounted for like any other.
+    """
     location = Location(spark, source)
     if not location.exists():
         raise NoInputError(f"No exports at {source}")
     keep = F.lit(True) if keep is None else keep
     if is_record_table(source):
         return spark.read.schema(INPUTS["purchase_csv"]).parquet(source).where(keep)
-    return join_lines(read_lines(spark.read, location).where(keep))
+    sizes = require_readable(spark, location, keep)
+    empty = _keys(spark, (key for key, size in sizes.items() if not size)).where(keep)
+    records = join_lines(read_lines(spark.read, location).where(keep))
+    return records.union(empty.select("object_key", F.lit(0), F.lit(b"")))
+
+
+def require_readable(spark: SparkSession, bucket: Location, keep: Column) -> dict[str, int]:
+    """Fail, naming them, if Spark would pass over any wanted files. Returns all sizes by key."""
+    sizes = _list_objects(bucket)
+    unreadable = _keys(spark, filter(_UNREADABLE_KEY.search, sizes)).where(keep).take(20)
+    if unreadable:
+        names = ", ".join(row.object_key for row in unreadable)
+        raise UnreadableInputError(f"Rename {names} in {bucket.uri}: no name may start with _ or .")
+    return sizes
+
+
+def _list_objects(bucket: Location) -> dict[str, int]:
+    """The size of each file but for writers' checksums and empty markers such as `_SUCCESS`."""
+    return {
+        key: size
+        for key, size in bucket.files()
+        if not _CHECKSUM_KEY.search(key) and (size or not _UNREADABLE_KEY.search(key))
+    }
+
+
+def _keys(spark: SparkSession, keys: Iterable[str]) -> DataFrame:
+    return spark.createDataFrame(pa.table({"object_key": pa.array(list(keys), pa.string())}))
 
 
 def read_named_object(spark: SparkSession, source: str, key: str) -> DataFrame:
@@ -47,12 +88,9 @@ def read_named_object(spark: SparkSession, source: str, key: str) -> DataFrame:
 def read_first_match(spark: SparkSession, source: str, pattern: str) -> DataFrame:
     """The records of the file with the smallest key that matches a wildcard pattern."""
     matches = matches_wildcard(F.col("object_key"), pattern)
-    if is_record_table(source):
-        keys = read_exports(spark, source)
-    else:
-        bucket = Location(spark, source)
-        listing = spark.read.option("recursiveFileLookup", True).format("binaryFile")
-        keys = listing.load(bucket.uri).select(object_key(bucket))
+    bucket = Location(spark, source)
+    is_listed = bucket.exists() and not is_record_table(source)
+    keys = _keys(spark, _list_objects(bucket).keys()) if is_listed else read_exports(spark, source)
     key = keys.where(matches).agg(F.min("object_key")).first()[0]
     if key is None:
         raise NoInputError(f"No object matches {pattern} in {source}")

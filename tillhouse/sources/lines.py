@@ -13,10 +13,11 @@ from tillhouse import scratch
 from tillhouse.files import Location
 from tillhouse.functions.fields import QUOTED_TEXT
 from tillhouse.functions.text import decode_leniently
-from tillhouse.operators.joins import Dimension, lookup
+from tillhouse.operators.joins import Dimension
 from tillhouse.operators.ordering import with_next_position
 
 _ENDS_IN_QUOTES = rf'\A(?:(?:"{QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{QUOTED_TEXT}\z'
+_CLOSES_MID_FIELD = rf'\A{QUOTED_TEXT}"(?!,|\r?\z)'
 _SPLIT = ["object_key", "split"]
 
 
@@ -24,13 +25,13 @@ def read_lines(reader: DataFrameReader | DataStreamReader, bucket: Location) ->
     """The lines of a bucket's files. Large files are read in splits, by many tasks."""
     lines = reader.options(lineSep="\n", recursiveFileLookup=True).text(bucket.uri)
     return lines.select(
-        object_key(bucket),
+        _object_key(bucket),
         F.col("_metadata.file_block_start").alias("split"),
         F.col("value").cast("binary").alias("line"),
     )
 
 
-def object_key(bucket: Location) -> Column:
+def _object_key(bucket: Location) -> Column:
     """A file's path below the bucket, or its name if the source is that one file."""
     folder = bucket.uri.rpartition("/")[0] if bucket.is_file() else bucket.uri.rstrip("/")
     path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
@@ -41,8 +42,8 @@ def join_lines(lines: DataFrame) -> DataFrame:
     """Turn the rows of `read_lines`, still in scan order, into records.
 
     A record's number is that of its first line, from 0. It has several lines where a quoted field
-    holds a line break. A quote that is never closed spoils its own line only, instead of
-    swallowing the rest of the file.
+    holds a line break, and then closes before a comma or a line's end. A quote that does not close
+    in that way spoils its own line only, and the lines after it are records as usual.
     """
     lines = scratch.stage(lines.withColumn("scan_order", F.monotonically_increasing_id()))
     offsets = Dimension(_split_offsets(lines))
@@ -51,16 +52,16 @@ def join_lines(lines: DataFrame) -> DataFrame:
         return offsets.attach(rows, _SPLIT).withColumn("line_no", F.expr("scan_order + offset"))
 
     place = ["object_key", "line_no"]
-    parts = _parts_of_long_records(numbered(_quote_effects(lines)))
-    placed = scratch.stage(lookup(numbered(lines).select(*place, "line"), parts, place, "left"))
+    parts = Dimension(_parts_of_long_records(numbered(_quote_effects(lines))))
+    placed = numbered(lines).select(*place, "line")
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
     joined = scratch.stage(
-        placed.where("record_no IS NOT NULL")
+        parts.attach(placed, place)
         .groupBy("object_key", "record_no")
         .agg(F.array_join(in_order.cast("array<string>"), "\n").cast("binary").alias("line"))
     )
     length = F.length("line") - F.endswith("line", F.lit(b"\r")).cast("int")
-    return joined.union(placed.where("record_no IS NULL").select(*place, "line")).select(
+    return joined.union(parts.attach(placed, place, "anti")).select(
         "object_key", "record_no", F.substring("line", 1, length).alias("record_bytes")
     )
 
@@ -72,13 +73,19 @@ def _split_offsets(lines: DataFrame) -> DataFrame:
 
 
 def _quote_effects(lines: DataFrame) -> DataFrame:
-    """Whether each line with a quote ends inside a quoted field. Other lines change nothing."""
+    """Whether each line with a quote ends inside a quoted field. Other lines change nothing.
+
+    A line that `restarts` cannot go on with a quoted field. The quote before it was then a stray
+    one, and the line is read as if it began outside quotes.
+    """
     text = decode_leniently(F.col("line"))
-    return lines.where(F.contains("line", F.lit(b'"'))).select(
-        *_SPLIT,
-        "scan_order",
-        text.rlike(_ENDS_IN_QUOTES).alias("inside_out"),
-        F.concat(F.lit('"'), text).rlike(_ENDS_IN_QUOTES).alias("inside_in"),
+    opens, restarts = text.rlike(_ENDS_IN_QUOTES), text.rlike(_CLOSES_MID_FIELD)
+    stays = F.concat(F.lit('"'), text).rlike(_ENDS_IN_QUOTES)
+    return (
+        lines.where(F.contains("line", F.lit(b'"')))
+        .withColumns({"opens": opens, "restarts": restarts, "stays": stays})
+        .selectExpr("*", "opens AS inside_out", "if(restarts, opens, stays) AS inside_in")
+        .drop("line", "stays")
     )
 
 
@@ -94,13 +101,15 @@ def _parts_of_long_records(quoted: DataFrame) -> DataFrame:
         quoted.join(splits.select(*_SPLIT, begins_inside), _SPLIT)
         .withColumn("inside", F.expr("if(begins_inside, inside_in, inside_out)"))
         .withColumn("was_inside", F.coalesce(F.lag("inside").over(in_split), "begins_inside"))
-        .where("inside <> was_inside")
-        .select("object_key", F.col("line_no").alias("record_no"), "inside")
+        .withColumn("goes_on", F.expr("was_inside AND NOT restarts"))
+        .where("if(goes_on, NOT inside, opens)")
+        .selectExpr("object_key", "2 * line_no + int(goes_on) AS turn")
     )
-    # A record runs from a line that enters quotes to the next one that leaves them.
+    # An even turn enters quotes, and an odd one leaves them properly. A record runs between them.
     return (
-        with_next_position(turns, "object_key", "record_no", "last_no")
-        .where("inside")
+        with_next_position(turns, "object_key", "turn", "next")
+        .where("turn % 2 = 0 AND next % 2 = 1")
+        .selectExpr("object_key", "turn div 2 AS record_no", "next div 2 AS last_no")
         .selectExpr("object_key", "record_no", "explode(sequence(record_no, last_no)) AS line_no")
     )
 

@@ -3,7 +3,9 @@
 A warehouse's folder serves as a data folder too, so jobs can read what other jobs have stored.
 """
 
+import json
 import re
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,22 +15,38 @@ from tillhouse.schemas import INPUTS
 PUBLISHED_MARKER = "_PUBLISHED"
 
 
+class Version(NamedTuple):
+    """A warehouse table's folder, with its columns as DDL and those that it is partitioned by."""
+
+    folder: Location
+    schema: str
+    partition_by: list[str]
+
+
 def versions(table: Location) -> list[str]:
     """The names of a warehouse table's version folders, oldest first, finished or not."""
     return [name for name in table.names() if re.fullmatch(r"v\d+", name)]
 
 
-def published_version(table: Location) -> Location | None:
-    """The folder that holds a warehouse table's current rows."""
-    folders = (table / name for name in reversed(versions(table)))
-    return next((folder for folder in folders if (folder / PUBLISHED_MARKER).exists()), None)
+def published_version(root: Location, table: str) -> Version | None:
+    """The version that holds a warehouse table's current rows.
+
+    The markers of tables that are published together name one commit file, and count once it exists.
+    """
+    for name in reversed(versions(root / table)):
+        folder = root / f"{table}/{name}"
+        if (marker := folder / PUBLISHED_MARKER).exists():
+            layout = json.loads(marker.read_text())
+            commit = layout.pop("commit", None)
+            if commit is None or (root / commit).exists():
+                return Version(folder, **layout)
+    return None
 
 
 def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
     plain = Location(spark, f"{data_dir}/{name}.parquet")
-    if plain.exists():
-        return plain.uri
-    return (published_version(Location(spark, f"{data_dir}/{name}")) or plain).uri
+    version = None if plain.exists() else published_version(Location(spark, data_dir), name)
+    return version.folder.uri if version else plain.uri
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -49,7 +67,8 @@ def stream_table(
         raise FileNotFoundError(f"No table at {table.uri}")
     reader = spark.readStream.schema(INPUTS[name]).options(**stream_options(files_per_batch))
     # A file stream takes a folder or a pattern, so a table of one file is given as a pattern.
-    return reader.parquet(table.uri.removesuffix(".parquet") + "[.]parquet")
+    as_pattern = table.uri.removesuffix(".parquet") + "[.]parquet"
+    return reader.parquet(as_pattern if table.is_file() else table.uri)
 
 
 def stream_options(files_per_batch: int | None) -> dict[str, str | int]:

@@ -12,8 +12,8 @@ from tillhouse.plans.upkeep.changes import SPEND_COLUMNS, is_delete, last_change
 from tillhouse.registry import job
 from tillhouse.sinks.upserts import DELETED
 from tillhouse.sinks.warehouse import Warehouse
-from tillhouse.sources.tables import read_table, stream_table
-from tillhouse.streaming.runner import keep_current
+from tillhouse.sources.tables import read_table
+from tillhouse.streaming.runner import Stream
 
 
 @job
@@ -27,9 +27,10 @@ def stream_reviews_transform(
     check_every: timedelta | None = None,
 ) -> DataFrame:
     """Flag reviews as they arrive, and keep the flag of each review's newest version."""
-    reviews = stream_table(spark, data_dir, "reviews_raw", files_per_batch)
+    stream = Stream(spark, "current_review_flags", warehouse, files_per_batch, check_every)
+    reviews = stream.follow(data_dir, "reviews_raw")
     current = newest_versions(flag_reviews(reviews, rule, "review_id", "updated_at"))
-    return keep_current(current, warehouse, "current_review_flags", ["review_id"], check_every)
+    return stream.keep_current(current, ["review_id"])
 
 
 @job
@@ -46,10 +47,11 @@ def stream_behavior_metric(
     The streams are united and aggregated rather than joined. The state is one row of totals per
     customer, so a purchase and a review meet however far apart they arrive.
     """
-    purchases = stream_table(spark, data_dir, "user_purchases", files_per_batch)
-    flags = stream_table(spark, data_dir, "positive_reviews", files_per_batch)
+    stream = Stream(spark, "current_behavior_metric", warehouse, files_per_batch, check_every)
+    purchases = stream.follow(data_dir, "user_purchases")
+    flags = stream.follow(data_dir, "positive_reviews")
     metric = activity_totals(purchases, flags).where(bought_and_reviewed()).drop("review_rows")
-    return keep_current(metric, warehouse, "current_behavior_metric", ["cid"], check_every)
+    return stream.keep_current(metric, ["cid"])
 
 
 @job
@@ -66,13 +68,12 @@ def stream_valid_purchases(
     The state holds the last change of changed purchases only. It remembers deletes too, so an
     older change that arrives late cannot revive a row.
     """
+    stream = Stream(spark, "current_valid_purchases", warehouse, files_per_batch, check_every)
     initial = read_table(spark, data_dir, "user_purchases").where(is_valid())
-    changes = stream_table(spark, data_dir, "purchase_changes", files_per_batch)
+    changes = stream.follow(data_dir, "purchase_changes")
     leaves = is_delete() | ~F.coalesce(is_valid(), F.lit(False))
     updates = last_changes(changes, SPEND_COLUMNS).select(*SPEND_COLUMNS, leaves.alias(DELETED))
-    return keep_current(
-        updates, warehouse, "current_valid_purchases", ["purchaseid"], check_every, initial
-    )
+    return stream.keep_current(updates, ["purchaseid"], initial)
 
 
 @job
@@ -85,8 +86,9 @@ def stream_daily_revenue(
     check_every: timedelta | None = None,
 ) -> DataFrame:
     """Keep daily valid revenue per country current. A late line counts for its own date."""
+    stream = Stream(spark, "daily_revenue", warehouse, files_per_batch, check_every)
     totals = (
-        stream_table(spark, data_dir, "user_purchases", files_per_batch)
+        stream.follow(data_dir, "user_purchases")
         .where(is_valid_and_dated())
         .groupBy(day_of().alias("purchase_date"), "country")
         .agg(
@@ -95,6 +97,4 @@ def stream_daily_revenue(
             F.sum(line_amount()).alias("revenue"),
         )
     )
-    return keep_current(
-        totals, warehouse, "daily_revenue", ["purchase_date", "country"], check_every
-    )
+    return stream.keep_current(totals, ["purchase_date", "country"])

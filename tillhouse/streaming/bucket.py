@@ -17,9 +17,10 @@ from tillhouse.registry import job
 from tillhouse.schemas import LINE
 from tillhouse.sinks.upserts import DELETED, UpsertTable
 from tillhouse.sinks.warehouse import Warehouse
+from tillhouse.sources.exports import require_readable
 from tillhouse.sources.lines import join_lines, read_lines
-from tillhouse.sources.tables import stream_options, stream_table
-from tillhouse.streaming.runner import run_batches
+from tillhouse.sources.tables import stream_options
+from tillhouse.streaming.runner import Stream
 
 LINES_TABLE = "arrived_purchases"
 FILES_TABLE = "arrived_files"
@@ -59,8 +60,9 @@ class ArrivalLoader:
         changes = rejects.join(freed.select(*_RECORD_KEY), _RECORD_KEY, "full")
         self._quarantine.upsert(changes.withColumn(DELETED, F.col("reason").isNull()), batch_id)
 
-    def has_seen_a_file(self) -> bool:
-        return not self._warehouse.read(FILES_TABLE).isEmpty()
+    def deliveries(self) -> int:
+        """How many files, or pieces of files, all runs have seen."""
+        return self._warehouse.read(FILES_TABLE).count()
 
     def lines(self) -> DataFrame:
         return self._warehouse.read(LINES_TABLE).drop("batch")
@@ -89,6 +91,7 @@ def watch_bucket(
     check_every: timedelta = CHECK_EVERY,
     wait_limit: timedelta = WAIT_LIMIT,
     keep_watching: bool = False,
+    wait_for_new: bool = False,
     files_per_batch: int | None = None,
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
@@ -96,25 +99,29 @@ def watch_bucket(
 
     Watches the CSV files in `bucket`, or else the table of exported records. It returns as soon
     as a matching file is there and loaded, or with `keep_watching` at the wait limit, and fails
-    if none has come by then. After a restart, only files not yet loaded are read.
+    if none has come by then. After a restart, only files not yet loaded are read. A daily watch
+    needs `wait_for_new`, with which the files of earlier runs do not end the wait.
     """
+    stream = Stream(spark, LINES_TABLE, warehouse, files_per_batch)
+    is_watched = matches_wildcard(F.col("object_key"), pattern)
     if bucket:
         reader = spark.readStream.options(**stream_options(files_per_batch))
-        stream = read_lines(reader, Location(spark, bucket))
+        arriving = read_lines(reader, Location(spark, bucket))
     else:
-        stream = stream_table(spark, data_dir, "purchase_csv", files_per_batch)
-    warehouse = warehouse or Warehouse.temporary(spark)
-    loader = ArrivalLoader(warehouse)
-    watched = stream.where(matches_wildcard(F.col("object_key"), pattern))
+        arriving = stream.follow(data_dir, "purchase_csv")
+    loader = ArrivalLoader(stream.warehouse)
+    earlier = loader.deliveries() if wait_for_new else 0
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         loader.load(join_lines(batch) if bucket else batch, batch_id)
 
     deadline = time.monotonic() + wait_limit.total_seconds()
     while True:
-        run_batches(watched, write_batch, warehouse, LINES_TABLE)
+        if bucket:
+            require_readable(spark, Location(spark, bucket), is_watched)
+        stream.run(arriving.where(is_watched), write_batch)
         time_left = deadline - time.monotonic()
-        if loader.has_seen_a_file() and (time_left <= 0 or not keep_watching):
+        if loader.deliveries() > earlier and (time_left <= 0 or not keep_watching):
             return loader.lines()
         if time_left <= 0:
             raise TimeoutError(f"No file matching {pattern} arrived within {wait_limit}")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse import scratch
 from tillhouse.sinks.upserts import DELETED, UpsertTable
 from tillhouse.sinks.warehouse import Warehouse
+from tillhouse.sources.tables import stream_table, table_path
 
 # State with a row per customer, review or purchase outgrows the heap, so it is kept in RocksDB.
 _STATE_ON_DISK = {
@@ -35,42 +36,64 @@ def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
             spark.conf.unset(key)
 
 
-def run_batches(
-    stream: DataFrame,
-    write_batch: Callable[[DataFrame, int], None],
-    warehouse: Warehouse,
-    name: str,
-    check_every: timedelta | None = None,
-) -> None:
-    """Pass each micro-batch's new or changed rows to `write_batch`, which must be repeatable."""
-
-    def write_and_tidy(batch: DataFrame, batch_id: int) -> None:
-        with scratch.scope():
-            write_batch(batch, batch_id)
-
-    writer = stream.writeStream.outputMode("update").foreachBatch(write_and_tidy)
-    if check_every:
-        writer = writer.trigger(processingTime=f"{check_every.total_seconds()} seconds")
-    else:
-        writer = writer.trigger(availableNow=True)
-    with _starting, _defaults(stream.sparkSession, _STATE_ON_DISK):
-        query = writer.start(checkpointLocation=warehouse.folder(f"_checkpoints/{name}"))
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-
-
-def keep_current(
-    updates: DataFrame,
-    warehouse: Warehouse | None,
-    table: str,
-    keys: Sequence[str],
-    check_every: timedelta | None = None,
-    initial: DataFrame | None = None,
-) -> DataFrame:
-    """Upsert the rows of a streaming aggregation into a table, and read the table."""
-    warehouse = warehouse or Warehouse.temporary(updates.sparkSession)
-    stored = UpsertTable(warehouse, table, updates.drop(DELETED).schema, keys, initial)
-    run_batches(updates, stored.upsert, warehouse, table, check_every)
-    return stored.read()
+class SourceReplacedError(RuntimeError):
+    """A stream cannot resume, because a table that it follows is now in another folder."""
+
+
+class Stream:
+    """A named stream, whose progress is kept in a warehouse so that it resumes where it stopped."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        name: str,
+        warehouse: Warehouse | None = None,
+        files_per_batch: int | None = None,
+        check_every: timedelta | None = None,
+    ):
+        self.warehouse = warehouse or Warehouse.temporary(spark)
+        self.name = name
+        self._spark = spark
+        self._files_per_batch = files_per_batch
+        self._check_every = check_every
+
+    def follow(self, data_dir: str, table: str) -> DataFrame:
+        """The table as a stream. A replaced table's rows would all count again, so it is refused."""
+        source = table_path(self._spark, data_dir, table)
+        rows = stream_table(self._spark, data_dir, table, self._files_per_batch)
+        followed = self.warehouse.root / f"_sources/{self.name}/{table}"
+        if not followed.exists():
+            followed.create(source)
+        elif (earlier := followed.read_text()) != source:
+            raise SourceReplacedError(
+                f"{self.name} has followed {earlier}; give it a new warehouse to follow {source}"
+            )
+        return rows
+
+    def run(self, rows: DataFrame, write_batch: Callable[[DataFrame, int], None]) -> None:
+        """Pass each micro-batch's new or changed rows to `write_batch`, which must be repeatable."""
+
+        def write_and_tidy(batch: DataFrame, batch_id: int) -> None:
+            with scratch.scope():
+                write_batch(batch, batch_id)
+
+        writer = rows.writeStream.outputMode("update").foreachBatch(write_and_tidy)
+        if self._check_every:
+            writer = writer.trigger(processingTime=f"{self._check_every.total_seconds()} seconds")
+        else:
+            writer = writer.trigger(availableNow=True)
+        progress = self.warehouse.folder(f"_checkpoints/{self.name}")
+        with _starting, _defaults(self._spark, _STATE_ON_DISK):
+            query = writer.start(checkpointLocation=progress)
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+
+    def keep_current(
+        self, updates: DataFrame, keys: Sequence[str], initial: DataFrame | None = None
+    ) -> DataFrame:
+        """Upsert the rows of a streaming aggregation into the stream's table, and read the table."""
+        stored = UpsertTable(self.warehouse, self.name, updates.drop(DELETED).schema, keys, initial)
+        self.run(updates, stored.upsert)
+        return stored.read()

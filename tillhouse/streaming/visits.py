@@ -16,10 +16,8 @@ from tillhouse.operators.sessions import merge_spans, to_spans
 from tillhouse.registry import job
 from tillhouse.sinks.upserts import DELETED, UpsertTable
 from tillhouse.sinks.warehouse import Warehouse
-from tillhouse.sources.tables import stream_table
-from tillhouse.streaming.runner import run_batches
+from tillhouse.streaming.runner import Stream
 
-_TABLE = "shopping_sessions"
 _KEYS = ["customerid", "started_at"]
 _SUMS = ["line_count", "amount"]
 
@@ -61,19 +59,19 @@ def stream_shopping_sessions(
 
     A late purchase can extend a visit or join two, and the superseded ones then leave the table.
     """
-    warehouse = warehouse or Warehouse.temporary(spark)
+    stream = Stream(spark, "shopping_sessions", warehouse, files_per_batch, check_every)
     purchases = (
-        stream_table(spark, data_dir, "user_purchases", files_per_batch)
+        stream.follow(data_dir, "user_purchases")
         .where(is_valid_and_dated())
         .select(
             "customerid", "invoicedate", F.lit(1).alias("line_count"), line_amount().alias("amount")
         )
     )
-    sessions = UpsertTable(warehouse, _TABLE, _spans(purchases, gap).schema, _KEYS)
+    sessions = UpsertTable(stream.warehouse, stream.name, _spans(purchases, gap).schema, _KEYS)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         changes = session_changes(sessions.before(batch_id), _spans(batch, gap), gap)
         sessions.upsert(changes, batch_id)
 
-    run_batches(purchases, write_batch, warehouse, _TABLE, check_every)
+    stream.run(purchases, write_batch)
     return sessions.read()
