@@ -1,10 +1,12 @@
 """Building small input tables, and comparing results with DuckDB."""
 
+import inspect
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime
 from decimal import Decimal
+from functools import partial
 from pathlib import Path
 
 import duckdb
@@ -13,7 +15,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from tillhouse.equivalents import equivalent_sql
-from tillhouse.schemas import INPUTS
+from tillhouse.schemas import CLOSING_DATE, INPUTS
 
 HEADER = b"InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country"
 
@@ -61,6 +63,17 @@ def numbered(lines: Iterable[tuple], first: int = 1) -> list[tuple]:
     return [(number, *values) for number, values in enumerate(lines, first)]
 
 
+def review(review_id: int, cid: str | None, text: str | None, saved: str = "2024-06-01") -> tuple:
+    """A version of a review that was written and saved at the same time."""
+    return review_id, cid, text, at(saved), at(saved)
+
+
+def with_fixed_date(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """The job with any `run_date` set to the one that its SQL equivalent has."""
+    is_dated = "run_date" in inspect.signature(job).parameters
+    return partial(job, run_date=CLOSING_DATE) if is_dated else job
+
+
 def record(**changed: str) -> bytes:
     """A conforming CSV record, but for the given fields."""
     fields = {

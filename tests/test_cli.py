@@ -23,7 +23,7 @@ def test_options_follow_the_jobs_parameters():
     assert watch.wait_limit == timedelta(hours=18)
     assert parse("approx_line_amount_quantiles --percents 10 20").percents == [10, 20]
     daily = parse("daily_run --rule tillhouse.plans.reviews.flags:mentions_good")
-    assert daily.rule is mentions_good and daily.run_date == date.today()
+    assert daily.rule is mentions_good and daily.run_date is None
 
 
 def test_a_run_keeps_its_warehouse_and_removes_its_scratch(spark, tmp_path, configure):

@@ -1,11 +1,16 @@
 """JDBC reads and writes, on a Derby database inside the test's own JVM."""
 
+from decimal import Decimal
+
 import pytest
+from py4j.protocol import Py4JJavaError
 
-from tests.support import assert_matches_sql, rows_of
+from tests.support import HEADER, assert_matches_sql, csv_file, record, rows_of
+from tillhouse.plans.ingest import database_loads
 from tillhouse.plans.metric.snapshots import user_behavior_metric_federated
-from tillhouse.plans.metric.totals import spend_per_customer
+from tillhouse.plans.metric.totals import spend_in_database, spend_per_customer
 from tillhouse.plans.upkeep.unload import database_append
+from tillhouse.schemas import CLOSING_DATE
 from tillhouse.sinks import database as sink
 from tillhouse.sources.database import Database
 
@@ -25,22 +30,30 @@ def table_names(database):
 def test_the_federated_metric_equals_the_one_from_files(spark, odd_data, database):
     database_append(spark, odd_data, database_url=database.url)
     for _ in range(2):
-        metric = user_behavior_metric_federated(spark, odd_data, database_url=database.url)
+        metric = user_behavior_metric_federated(
+            spark, odd_data, database_url=database.url, run_date=CLOSING_DATE
+        )
         assert_matches_sql(metric, "user_behavior_metric_federated", odd_data)
 
 
-def test_numbers_are_filtered_in_the_database_but_text_is_compared_in_spark(database, capsys):
+def test_filters_and_sums_run_in_the_database_but_text_stays_exact(database, configure, capsys):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
     # Derby ignores trailing spaces when it compares or groups such a column.
     database.execute(
         'CREATE TABLE "shop"."padded" ("id" INT, "customerid" VARCHAR(9), "quantity" INT, '
         '"unitprice" DECIMAL(18, 6))',
         """INSERT INTO "shop"."padded"
-           VALUES (1, 'a', 1, 1), (2, 'a ', 2, 1), (3, ' ', 3, 1), (90, '', 4, 1)""",
+           VALUES (1, 'a', 1, 1), (2, 'a ', 2, 1), (3, ' ', 3, 1), (90, '', 4, 1),
+                  (4, 'A', 2, 1), (5, 'A', 2, 1), (NULL, 'A', 1, 1), (6, 'A', -9, 1)""",
     )
     spend = spend_per_customer(database.read("shop.padded", key="id"))
-    assert rows_of(spend) == [(" ", 3), ("a", 1), ("a ", 2)]
+    summed = spend_in_database(database, "shop.padded", key="id")
+    assert rows_of(spend) == rows_of(summed) == [(" ", 3), ("A", 5), ("a", 1), ("a ", 2)]
     spend.explain("formatted")
     assert '"quantity" > 0' in capsys.readouterr().out
+    summed.explain()
+    plan = capsys.readouterr().out
+    assert plan.count('SUM(CAST("quantity" * "unitprice"') == plan.count("GROUP BY") >= 8
 
 
 def test_a_second_append_keeps_the_rows_and_continues_the_key(spark, database):
@@ -51,14 +64,17 @@ def test_a_second_append_keeps_the_rows_and_continues_the_key(spark, database):
 
 
 def test_rows_that_a_retried_task_repeats_are_stored_once(spark, database, monkeypatch):
-    insert, repeats = sink.insert_batches, [spark.range(2).toDF("n")]
+    insert, calls = sink.insert_batches, []
 
-    def insert_with_one_retry(target, table, rows):
-        insert(target, table, rows.union(repeats.pop()) if repeats else rows)
+    def insert_with_repeated_tasks(target, table, rows):
+        calls.append(table)
+        insert(target, table, rows)
+        insert(target, table, rows.where("_piece < 4"))
 
-    monkeypatch.setattr(sink, "insert_batches", insert_with_one_retry)
+    monkeypatch.setattr(sink, "insert_batches", insert_with_repeated_tasks)
     sink.append_rows(database, TABLE, spark.range(5).toDF("n"), key="id")
     assert rows_of(database.read(TABLE, "id").select("n")) == [(n,) for n in range(5)]
+    assert len(calls) == 1
 
 
 def test_a_failed_append_adds_nothing(spark, database, monkeypatch):
@@ -74,3 +90,71 @@ def test_a_failed_append_adds_nothing(spark, database, monkeypatch):
         sink.append_rows(database, TABLE, spark.range(5).toDF("n"), key="id")
     assert database.read(TABLE, "id").count() == 1
     assert table_names(database) == ["user_purchases"]
+
+
+def test_an_append_that_is_cut_short_goes_on_without_reading_its_rows(spark, database, monkeypatch):
+    execute, copies, rows = database.execute, [], spark.range(0, 9, numPartitions=3).toDF("n")
+
+    def fail_at_the_second_piece(*statements):
+        copies.extend(text for text in statements if text.startswith("DELETE"))
+        if len(copies) == 2:
+            raise ConnectionError
+        execute(*statements)
+
+    monkeypatch.setattr(database, "execute", fail_at_the_second_piece)
+    with pytest.raises(sink.UnfinishedAppendError, match="monday"):
+        sink.append_rows(database, TABLE, rows, key="id", load_id="monday")
+    assert database.read(TABLE).count() == 6
+    sink.append_rows(database, TABLE, rows.limit(0), key="id", load_id="monday")
+    assert rows_of(database.read(TABLE).select("n")) == rows_of(rows)
+    assert table_names(database) == ["user_purchases"]
+
+
+def test_a_refresh_changes_both_tables_or_neither(spark, data, database, monkeypatch):
+    def refresh(key, *records):
+        data_dir = data(purchase_csv=csv_file(key, HEADER, *records))
+        database_loads.refresh_purchases_database(spark, data_dir, database_url=database.url)
+
+    def stored():
+        purchases = database.read(TABLE).select("purchaseid", "customerid", "description")
+        return rows_of(purchases), rows_of(database.read("shop.valid_purchases"))
+
+    widest, valid = "\U0001f37f" * 70, (2, Decimal("1.5"))
+    refresh("b", record(customerid=" ", description=widest), record(customerid="NA"))
+    first = [(1, " ", widest), (2, "", "MUG")], [(*valid, " ")]
+    assert stored() == first
+    finish = database_loads._after_reload
+    with monkeypatch.context() as patch, pytest.raises(Py4JJavaError):
+        patch.setattr(database_loads, "_after_reload", lambda *given: [*finish(*given), "FAIL"])
+        refresh("a", record())
+    assert stored() == first
+    refresh("c")
+    database.execute("""INSERT INTO "shop"."user_purchases" (customerid) VALUES ('other')""")
+    assert stored() == (
+        [(1, "1", "MUG"), (2, " ", widest), (3, "", "MUG"), (4, "other", None)],
+        [(*valid, " "), (*valid, "1")],
+    )
+    with pytest.raises(Py4JJavaError, match="check constraint"):
+        database.execute("""INSERT INTO "shop"."user_purchases" (customerid) VALUES ('12345678901')""")
+    assert table_names(database) == ["user_purchases", "valid_purchases"]
+
+
+def test_a_transfer_quarantines_what_its_table_cannot_hold(spark, data, database, warehouse, tmp_path):
+    unfit = [{"description": "BOWL"}, {"quantity": "40000"}, {"unitprice": "0.001"}, {"country": "NA"}]
+    data_dir = data(purchase_csv=csv_file("a", HEADER, record(), *(record(**x) for x in unfit)))
+    definition = tmp_path / "target.sql"
+    options = {"database_url": database.url, "definition_file": str(definition), "table": "mine"}
+    with pytest.raises(FileNotFoundError, match="target.sql"):
+        database_loads.transfer_to_database(spark, data_dir, **options)
+    definition.write_text(
+        """/* Käufe */ CREATE TABLE IF NOT EXISTS mine (
+            country VARCHAR(30) NOT NULL, id SERIAL, customerid INT, unitprice NUMERIC(8, 2),
+            invoicedate TIMESTAMP, quantity SMALLINT, "Description" VARCHAR(3), stockcode TEXT,
+            invoiceno VARCHAR(10), PRIMARY KEY (id));""",
+        encoding="utf-8",
+    )
+    for _ in range(2):
+        stored = database_loads.transfer_to_database(spark, data_dir, warehouse=warehouse, **options)
+    assert rows_of(stored.select("description", "unitprice", "customerid")) == [("MUG", 1.5, 1)] * 2
+    reasons = warehouse.read("mine_quarantine").select("reason").distinct()
+    assert rows_of(reasons) == sorted(map(tuple, unfit))

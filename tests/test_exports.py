@@ -7,10 +7,10 @@ import pytest
 from tests.support import HEADER, assert_matches_sql, record, rows_of, run_sql, sample_data, tuples
 from tillhouse import scratch
 from tillhouse.files import Location
-from tillhouse.plans.ingest.loads import load_purchases
+from tillhouse.plans.ingest.loads import load_purchases, load_purchases_strict
 from tillhouse.plans.ingest.scans import named_object_scan, wildcard_scan
 from tillhouse.plans.upkeep.unload import export_purchases_csv
-from tillhouse.sources.exports import NoInputError, read_exports
+from tillhouse.sources.exports import NoInputError, UnreadableInputError, read_exports
 from tillhouse.sources.lines import join_lines, read_lines
 
 
@@ -92,3 +92,33 @@ def test_an_export_replaces_the_last_one_and_loads_again(spark, warehouse, odd_d
         data_dir, f"SELECT {', '.join(columns)} FROM user_purchases ORDER BY ALL NULLS FIRST"
     )
     assert rows_of(loaded.select(*columns)) == tuples(stored)
+
+
+@pytest.mark.parametrize("split_bytes", [900, 20_000, 1 << 20])
+def test_a_stray_quote_does_not_reach_for_a_later_one(spark, bucket, configure, warehouse, split_bytes):
+    configure({"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.maxPartitionNum": 8})
+    stray = record(description='"open')
+    lines = [HEADER, stray, *[record()] * 1000, record(description='"a, b"'), record()]
+    loaded = load_purchases(spark, "", source=bucket({"a": b"\n".join(lines)}), warehouse=warehouse)
+    assert loaded.count() == 1002
+    assert rows_of(warehouse.read("purchase_quarantine")) == [("a", 1, "shape", None, stray)]
+
+
+def test_a_record_of_several_lines_may_follow_stray_quotes(bucket, read_in_splits):
+    records = [b'a,"one', b'b,"",c', b'"two', b'd,"x\ny",e', b'"three', b'f,"g"']
+    found = read_in_splits(bucket({"a": b"\r\n".join(records)}), 9)
+    assert rows_of(found.drop("object_key")) == list(zip((0, 1, 2, 3, 5, 6), records))
+
+
+def test_an_empty_file_is_refused_and_can_be_the_first_match(spark, bucket):
+    source = bucket({"in/1.csv": b"", "in/2.csv": HEADER + b"\n" + record(), "_SUCCESS": b""})
+    verdicts = load_purchases_strict(spark, "", source=source)
+    assert rows_of(verdicts) == [("in/1.csv", False, 0, 0), ("in/2.csv", True, 1, None)]
+    assert wildcard_scan(spark, "", pattern="in*", source=source).isEmpty()
+
+
+@pytest.mark.parametrize("key", ["_late.csv", "in/.late.csv", "_in/late.csv"])
+def test_a_wanted_file_that_spark_would_pass_over_is_named(spark, bucket, key):
+    source = bucket({"a.csv": HEADER, key: HEADER})
+    with pytest.raises(UnreadableInputError, match=key):
+        load_purchases(spark, "", source=source)

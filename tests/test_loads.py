@@ -35,6 +35,7 @@ def test_only_faults_of_form_are_repaired(spark, data):
     swapped = HEADER.replace(b"InvoiceNo,StockCode", b'\xef\xbb\xbf"STOCKCODE", invoiceno')
     repairable = [record(quantity="2.00"), record(unitprice='"€1,5"'), record(unitprice="$1.50")]
     doubtful = [record(quantity="2.5"), record(unitprice='"1,500"'), BAD, b"a,b", HEADER]
+    doubtful += [record(quantity="1.000", unitprice='"2,50"'), record(unitprice="€1.500")]
     files = [
         *csv_file("a", HEADER, *repairable, *doubtful, record()),
         *csv_file("b", swapped, record(invoiceno="P1", stockcode="I1")),
@@ -119,3 +120,30 @@ def test_stored_spend_follows_a_growing_log(spark, data, warehouse):
     assert spend_after(1, "U", line("b", 5)) == {"b": 6}
     assert spend_after(2, "U", line("c", 2)) == {"b": 1, "c": 2}
     assert spend_after(3, "D", (None,) * 8) == {"b": 1}
+
+
+def test_a_transfer_takes_a_create_table_statement_and_its_limits(spark, data, warehouse, tmp_path):
+    definition = tmp_path / "target.sql"
+    definition.write_text(
+        """-- Purchases (as exported), one to a row
+        CREATE TABLE IF NOT EXISTS sales.lines (
+            id SERIAL PRIMARY KEY, InvoiceNo VARCHAR(10) NOT NULL, StockCode TEXT, Quantity INT,
+            Description VARCHAR(3) DEFAULT 'a,)', InvoiceDate TIMESTAMP, UnitPrice NUMERIC,
+            CustomerID BIGINT, "Country" character varying(30), CHECK (Quantity <> 0));"""
+    )
+    data_dir = data(purchase_csv=csv_file("a", HEADER, record(), record(description="BOWL")))
+    options = {"warehouse": warehouse, "table": "mine", "definition_file": str(definition)}
+    assert rows_of(loads.transfer_purchases(spark, data_dir, **options)) == [
+        ("I1", "P1", 2, "MUG", at("2024-06-01 09:05"), Decimal("1.5"), 1, "Veldoria")
+    ]
+    assert rows_of(warehouse.read("mine_quarantine").select("field_text")) == [("BOWL",)]
+
+
+def test_a_spend_refresh_does_not_rewrite_untouched_customers(spark, data, warehouse):
+    data_dir = data(user_purchases=numbered(line(str(number)) for number in range(5000)))
+    changes.incremental_spend_refresh(spark, data_dir, warehouse=warehouse)
+    files = set(warehouse.read("customer_spend").inputFiles())
+    data(purchase_changes=[(1, "U", at("2025-01-01"), 1, *line("0", 7))])
+    moved = changes.incremental_spend_refresh(spark, data_dir, warehouse=warehouse)
+    assert rows_of(moved) == [("0", 1, 7)]
+    assert files < set(warehouse.read("customer_spend").inputFiles())

@@ -2,14 +2,25 @@
 
 from datetime import date
 from decimal import Decimal
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, line, numbered, rows_of
-from tillhouse.plans.metric.daily import daily_run
-from tillhouse.plans.metric.history import metric_backfill, month_starts
+from tests.support import (
+    HEADER,
+    assert_matches_sql,
+    csv_file,
+    line,
+    numbered,
+    record,
+    review,
+    rows_of,
+    with_fixed_date,
+)
+from tillhouse.plans.metric import daily, keys, snapshots
+from tillhouse.plans.metric.history import metric_backfill, metric_snapshot_changes, month_starts
 from tillhouse.plans.metric.snapshots import MetricTable, user_behavior_metric
 from tillhouse.sinks.warehouse import Warehouse
 from tillhouse.sources import catalog
@@ -44,7 +55,7 @@ def test_a_snapshot_worked_out_by_hand(spark, data, warehouse):
         ("200", Decimal("0.003"), 0, 1, DAY),
         ("300", Decimal(10), None, 0, DAY),
     ]
-    again = user_behavior_metric(spark, data_dir, run_date=None, warehouse=warehouse)
+    again = user_behavior_metric(spark, data_dir, warehouse=warehouse)
     assert rows_of(again.groupBy("insert_date").count()) == [(DAY, 3), (date.today(), 3)]
 
 
@@ -84,6 +95,8 @@ def test_month_starts():
 
 
 def test_the_daily_run_resumes_and_adds_nothing_twice(spark, odd_data, reopen):
+    daily_run = with_fixed_date(daily.daily_run)
+
     def broken_rule(text):
         return F.raise_error(text).isNull()
 
@@ -100,11 +113,14 @@ def test_the_daily_run_resumes_and_adds_nothing_twice(spark, odd_data, reopen):
 
 
 @pytest.mark.parametrize("columns", ["'a' AS cid", "'a' AS cid, 1L AS positive_review"])
-def test_files_that_do_not_match_the_definition_are_refused(spark, warehouse, tmp_path, columns):
-    spark.sql(f"SELECT {columns}").write.parquet(str(tmp_path / "flags"))
-    with pytest.raises(catalog.SchemaMismatchError, match="positive_review"):
-        schema = "cid string, positive_review int"
-        catalog.register_files(spark, warehouse.name_of("flags"), schema, str(tmp_path / "flags"))
+def test_one_file_that_does_not_match_the_definition_is_named(spark, data, tmp_path, columns):
+    for _ in range(3):
+        data_dir = data(positive_reviews=[("a", 1)])
+    spark.sql(f"SELECT {columns}").write.parquet(str(tmp_path / "bad"))
+    (bad,) = (tmp_path / "bad").glob("*.parquet")
+    bad.rename(f"{data_dir}/positive_reviews.parquet/part-0001 [late].parquet")
+    with pytest.raises(catalog.SchemaMismatchError, match=r"\[late\].parquet: positive_review"):
+        snapshots.external_review_totals(spark, data_dir)
 
 
 def test_a_managed_table_is_never_dropped(spark, warehouse):
@@ -118,3 +134,60 @@ def test_a_namespace_belongs_to_one_folder(spark, warehouse, tmp_path):
     Warehouse(spark, warehouse.root.uri, warehouse.namespace)
     with pytest.raises(ValueError, match="belongs to"):
         Warehouse(spark, str(tmp_path / "elsewhere"), warehouse.namespace)
+
+
+def test_daily_runs_on_two_days_give_two_snapshots(spark, data, warehouse, monkeypatch):
+    data(reviews_raw=[review(1, "1", "good")])
+    for today in (DAY, NEXT_DAY):
+        monkeypatch.setattr(daily, "date", SimpleNamespace(today=lambda: today))
+        data_dir = data(purchase_csv=csv_file(str(today), HEADER, record()))
+        stored = daily.daily_run(spark, data_dir, warehouse=warehouse)
+    assert rows_of(stored) == [("1", 3, 1, 1, DAY), ("1", 6, 1, 1, NEXT_DAY)]
+
+
+def test_review_totals_keep_the_empty_id_and_sum_flags_as_stored(spark, data):
+    data(positive_reviews=[("a", 1), ("a", 5), ("", 0)])
+    data_dir = data(positive_reviews=[("a", 1), ("a", None), ("A", None), (None, 1)])
+    totals = snapshots.external_review_totals(spark, data_dir)
+    assert rows_of(totals) == [("", 0, 1), ("A", None, 0), ("a", 7, 3)]
+
+
+def test_a_rerun_is_stored_twice_unless_it_replaces_its_day(spark, data):
+    times = ["2024-11-30 23:59:59", "2024-12-01", None]
+    lines = [line("a", 10**power, when=time) for power, time in enumerate(times)]
+    data_dir = data(user_purchases=numbered(lines), positive_reviews=[("a", 1)])
+    assert rows_of(snapshots.metric_append_reruns(spark, data_dir)) == [
+        ("a", 111, 1, 1, date(2025, 1, 1), 1),
+        ("a", 111, 1, 1, date(2025, 1, 2), 2),
+    ]
+    assert rows_of(snapshots.metric_replace_day(spark, data_dir)) == [
+        ("a", 1, 1, 1, date(2024, 12, 1)),
+        ("a", 111, 1, 1, date(2025, 1, 1)),
+    ]
+
+
+def test_edits_add_change_and_remove_customers_between_snapshots(spark, data):
+    # The review texts are made up for the test.
+    reviews = [review(n, cid, "good") for n, cid in enumerate(("edits", "leaves", "same"))]
+    reviews += [review(0, "edits", None, "2024-12-05"), review(1, None, "good", "2024-12-31")]
+    reviews += [review(2, "same", "bad", "2025-01-01"), review(3, "joins", "bad", "2024-12-01")]
+    lines = [line(cid) for cid in ("edits", "leaves", "same", "joins")]
+    data_dir = data(user_purchases=numbered(lines), reviews_raw=reviews)
+    assert rows_of(metric_snapshot_changes(spark, data_dir)) == [
+        ("edits", "changed", 1, 1, 1, None, 1, 0),
+        ("joins", "added", None, 1, None, 0, None, 1),
+        ("leaves", "removed", 1, None, 1, None, 1, None),
+    ]
+
+
+def test_ids_that_the_join_drops_and_their_repair(spark, data):
+    lines = [line("7", 1), line("7", -1), line(" 007.0", 10), line("7.00", 100), line("")]
+    data_dir = data(user_purchases=numbered(lines), positive_reviews=[("7", None), ("07", 1)])
+    assert rows_of(keys.customer_match_coverage(spark, data_dir)) == [
+        ("", 1, 0, 0, "neither"),
+        (" 007.0", 1, 1, 0, "no_review"),
+        ("07", 0, 0, 1, "no_valid_purchase"),
+        ("7", 2, 1, 1, "matched"),
+        ("7.00", 1, 1, 0, "no_review"),
+    ]
+    assert rows_of(keys.metric_with_repaired_keys(spark, data_dir)) == [("7", 11, 1, 1, 3)]

@@ -1,11 +1,13 @@
 """Flagging reviews by a rule or a script of the caller's."""
 
+import math
 from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, rows_of
+from tests.support import assert_same_rows, at, review, rows_of
+from tillhouse.plans.reviews import contrast, keywords
 from tillhouse.plans.reviews.flags import read_flags, reviews_transform
 from tillhouse.plans.reviews.scripts import reviews_script_job
 from tillhouse.sinks.warehouse import Warehouse
@@ -74,3 +76,44 @@ def test_a_faulty_script_leaves_the_flags(spark, reviews, warehouse, tmp_path, f
     with pytest.raises(error):
         reviews_script_job(spark, reviews, script=script, time_limit=limit, warehouse=warehouse)
     assert rows_of(read_flags(warehouse)) == STOCK_FLAGS
+
+
+@pytest.fixture
+def judged_reviews(data):
+    # The review texts are made up for the tests.
+    texts = ["GOOD, good", "dull good", "", None]
+    return data(
+        reviews_raw=[review(0, "a", "dull", "2024-01-01")]
+        + [review(number, "a", text) for number, text in enumerate(texts)] * 2,
+        review_labels=[(0, True, False), (1, False, False), (2, True, True), (3, True, False)],
+        review_keywords=[("good", 2), ("dull", -2), ("GOOD", 9), ("dull good", 0)],
+    )
+
+
+def test_every_occurrence_of_a_plain_keyword_scores(spark, judged_reviews):
+    assert rows_of(keywords.reviews_keyword_score(spark, judged_reviews)) == [
+        (0, "a", 2, 4, 1),
+        (1, "a", 2, 0, 0),
+        (2, "a", 0, 0, 0),
+        (3, "a", None, None, None),
+    ]
+
+
+def test_a_word_of_blame_predicts_liking_by_its_absence(spark, judged_reviews):
+    assert rows_of(keywords.keyword_rule_accuracy(spark, judged_reviews)) == [
+        ("GOOD", 0, 0, 2, 1, 1 / 3),
+        ("dull", 2, 0, 0, 1, 1.0),
+        ("dull good", 0, 0, 2, 1, 1 / 3),
+        ("good", 1, 1, 1, 0, 1 / 3),
+    ]
+
+
+def test_terms_are_contrasted_on_the_verdicts_that_are_not_held_out(spark, judged_reviews):
+    odds, z = math.log(9), math.log(9) / math.sqrt(2 / 1.5 + 2 / 0.5)
+    expected = [
+        ("dull", 0, 1, -odds, -z, -2),
+        ("dull good", 0, 1, -odds, -z, 0),
+        ("good", 1, 1, 0.0, 0.0, 2),
+        ("good good", 1, 0, odds, z, None),
+    ]
+    assert_same_rows(rows_of(contrast.review_term_contrast(spark, judged_reviews)), expected)

@@ -10,7 +10,9 @@ from pyspark.errors import StreamingQueryException
 from tests import odd_rows
 from tests.support import HEADER, assert_matches_sql, at, line, numbered, record, rows_of
 from tillhouse.sinks import upserts
+from tillhouse.sources.tables import read_table
 from tillhouse.streaming import aggregates, bucket, visits
+from tillhouse.streaming.runner import SourceReplacedError
 
 STREAMS = {
     aggregates.stream_reviews_transform: ["reviews_raw"],
@@ -80,13 +82,14 @@ def test_watching_a_bucket_of_real_files(spark, tmp_path, reopen):
         (tmp_path / key).write_bytes(HEADER + b"\r\n" + record(description='"two\nlines"'))
         (tmp_path / key).rename(folder / key)
 
-    def watch(seconds):
+    def watch(seconds, wait_for_new=False):
         lines = bucket.watch_bucket(
             spark,
             "",
             bucket=str(folder),
             check_every=timedelta(seconds=0.5),
             wait_limit=timedelta(seconds=seconds),
+            wait_for_new=wait_for_new,
             warehouse=reopen(),
         )
         return rows_of(lines.select("object_key", "description"))
@@ -98,6 +101,8 @@ def test_watching_a_bucket_of_real_files(spark, tmp_path, reopen):
     assert watch(seconds=120) == [("file-to-watch-1.csv", "two\nlines")]
     put("file-to-watch-2.csv")
     assert [key for key, _ in watch(seconds=0)] == ["file-to-watch-1.csv", "file-to-watch-2.csv"]
+    with pytest.raises(TimeoutError):
+        watch(seconds=0, wait_for_new=True)
 
 
 def test_small_batches_do_not_rewrite_the_table(spark, warehouse, monkeypatch):
@@ -113,3 +118,13 @@ def test_small_batches_do_not_rewrite_the_table(spark, warehouse, monkeypatch):
     assert rows_of(table.read().where("k IS NULL OR k < 5")) == [(None, 2), (1, 3), (3, 4), (4, 0)]
     assert files < set(table.read().inputFiles())
     assert len({path.split("/")[-2] for path in table.read().inputFiles()}) <= 3
+
+
+@pytest.mark.parametrize("job", [job for job, tables in STREAMS.items() if "user_purchases" in tables])
+def test_a_warehouse_table_is_streamed_until_it_is_replaced(spark, odd_data, warehouse, job):
+    for table in STREAMS[job]:
+        warehouse.replace(table, read_table(spark, odd_data, table))
+    assert_matches_sql(job(spark, warehouse.root.uri, warehouse=warehouse), job.__name__, odd_data)
+    warehouse.replace("user_purchases", warehouse.read("user_purchases"))
+    with pytest.raises(SourceReplacedError, match="v000002"):
+        job(spark, warehouse.root.uri, warehouse=warehouse)
