@@ -16,7 +16,9 @@ def test_a_reject_names_its_first_fault(spark, data):
         record(invoicedate='" 2/30/2024 9:05"'),
         HEADER,
     ]
-    files = csv_file("a", HEADER, *records) + csv_file("b", HEADER.lower(), b"x") + [("c", 1, record())]
+    files = csv_file("a", HEADER, *records) + csv_file("b", HEADER.lower(), b"x") + [
+        ("c", 1, record())
+    ]
     assert rows_of(loads.purchase_rejects(spark, data(purchase_csv=files))) == [
         ("a", 1, "quantity", "6.0"),
         ("a", 3, "shape", None),
@@ -49,7 +51,9 @@ def test_the_last_check_of_a_day_is_at_six_in_the_evening(spark, data):
 
 def test_dropped_bytes_are_counted_and_a_real_replacement_character_stays(spark, data):
     records = [b"caf\xe9", "�ok".encode(), b"\xc0\xafa\xed\xa0\x80", "�".encode() + b"\xe2\x82"]
-    assert rows_of(audits.encoding_damage_audit(spark, data(purchase_csv=csv_file("a", *records)))) == [
+    assert rows_of(
+        audits.encoding_damage_audit(spark, data(purchase_csv=csv_file("a", *records)))
+    ) == [
         ("a", 0, 1, "caf"),
         ("a", 2, 5, "a"),
         ("a", 3, 2, "�"),
@@ -57,8 +61,14 @@ def test_dropped_bytes_are_counted_and_a_real_replacement_character_stays(spark,
 
 
 def test_fields_are_profiled_as_untrimmed_text(spark, data):
-    records = [record(), record(quantity=" 2", country="NA"), record(quantity="two", description='"É,"')]
-    files = csv_file("a", HEADER, *records, b"ragged") + csv_file("b", b"wrong", record(stockcode="X"))
+    records = [
+        record(),
+        record(quantity=" 2", country="NA"),
+        record(quantity="two", description='"É,"'),
+    ]
+    files = csv_file("a", HEADER, *records, b"ragged") + csv_file(
+        "b", b"wrong", record(stockcode="X")
+    )
     assert rows_of(audits.csv_field_profile(spark, data(purchase_csv=files))) == [
         ("country", 1, 0, 1, 8),
         ("customerid", 0, 0, 1, 1),
@@ -76,7 +86,11 @@ def test_a_file_is_redelivered_only_with_the_same_records_in_the_same_order(spar
     files = [row for key, records in contents.items() for row in csv_file(key, *records)]
     data_dir = data(purchase_csv=[*files, ("Z", 70_000, b"y"), ("Z", 3, b"x")])
     alone = [(key, key, 1) for key in "cde"]
-    assert rows_of(audits.redelivered_files(spark, data_dir)) == [("Z", "Z", 2), ("b", "Z", 2), *alone]
+    assert rows_of(audits.redelivered_files(spark, data_dir)) == [
+        ("Z", "Z", 2),
+        ("b", "Z", 2),
+        *alone,
+    ]
 
 
 def test_only_invoices_on_both_sides_are_compared(spark, data):

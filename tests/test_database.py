@@ -135,12 +135,19 @@ def test_a_refresh_changes_both_tables_or_neither(spark, data, database, monkeyp
         [(*valid, " "), (*valid, "1")],
     )
     with pytest.raises(Py4JJavaError, match="check constraint"):
-        database.execute("""INSERT INTO "shop"."user_purchases" (customerid) VALUES ('12345678901')""")
+        database.execute("""UPDATE "shop"."user_purchases" SET customerid = '12345678901'""")
     assert table_names(database) == ["user_purchases", "valid_purchases"]
 
 
-def test_a_transfer_quarantines_what_its_table_cannot_hold(spark, data, database, warehouse, tmp_path):
-    unfit = [{"description": "BOWL"}, {"quantity": "40000"}, {"unitprice": "0.001"}, {"country": "NA"}]
+def test_a_transfer_quarantines_what_its_table_cannot_hold(
+    spark, data, database, warehouse, tmp_path
+):
+    unfit = [
+        {"description": "BOWL"},
+        {"quantity": "40000"},
+        {"unitprice": "0.001"},
+        {"country": "NA"},
+    ]
     data_dir = data(purchase_csv=csv_file("a", HEADER, record(), *(record(**x) for x in unfit)))
     definition = tmp_path / "target.sql"
     options = {"database_url": database.url, "definition_file": str(definition), "table": "mine"}
@@ -154,7 +161,9 @@ def test_a_transfer_quarantines_what_its_table_cannot_hold(spark, data, database
         encoding="utf-8",
     )
     for _ in range(2):
-        stored = database_loads.transfer_to_database(spark, data_dir, warehouse=warehouse, **options)
+        stored = database_loads.transfer_to_database(
+            spark, data_dir, warehouse=warehouse, **options
+        )
     assert rows_of(stored.select("description", "unitprice", "customerid")) == [("MUG", 1.5, 1)] * 2
     reasons = warehouse.read("mine_quarantine").select("reason").distinct()
     assert rows_of(reasons) == sorted(map(tuple, unfit))

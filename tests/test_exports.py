@@ -95,8 +95,12 @@ def test_an_export_replaces_the_last_one_and_loads_again(spark, warehouse, odd_d
 
 
 @pytest.mark.parametrize("split_bytes", [900, 20_000, 1 << 20])
-def test_a_stray_quote_does_not_reach_for_a_later_one(spark, bucket, configure, warehouse, split_bytes):
-    configure({"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.maxPartitionNum": 8})
+def test_a_stray_quote_does_not_reach_for_a_later_one(
+    spark, bucket, configure, warehouse, split_bytes
+):
+    configure(
+        {"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.maxPartitionNum": 8}
+    )
     stray = record(description='"open')
     lines = [HEADER, stray, *[record()] * 1000, record(description='"a, b"'), record()]
     loaded = load_purchases(spark, "", source=bucket({"a": b"\n".join(lines)}), warehouse=warehouse)

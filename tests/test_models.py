@@ -284,7 +284,9 @@ def test_a_peak_three_years_ago_moves_the_outlook_and_a_freak_order_hardly_does(
     peaked, freak = history.copy(), history.copy()
     peaked[364 : 364 + 28] *= 2
     freak[-350] *= 1000
-    plain, with_peak, with_freak = (shop_outlook(h, 28)[-28:].sum() for h in (history, peaked, freak))
+    plain, with_peak, with_freak = (
+        shop_outlook(h, 28)[-28:].sum() for h in (history, peaked, freak)
+    )
     assert with_peak > 1.1 * plain and with_freak == pytest.approx(plain, rel=0.02)
 
 

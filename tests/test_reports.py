@@ -49,7 +49,11 @@ def test_a_purchase_at_the_moment_of_the_review_is_its_last(run):
     noon = "2024-06-01 12:00"
     lines = [line(when=noon), line(when=noon, invoice="I2"), line(quantity=0, when=noon)]
     lines += [line(when=f"{noon}:00.000001"), line(when=None)]
-    reviews = [review(1, "9", "x", "2024-01-01"), review(1, "1", "x", noon), review(2, "1", "x", "2024-01-01")]
+    reviews = [
+        review(1, "9", "x", "2024-01-01"),
+        review(1, "1", "x", noon),
+        review(2, "1", "x", "2024-01-01"),
+    ]
     assert run(sentiment.review_last_purchase, lines, reviews_raw=reviews) == [
         (1, "1", at(noon), 2, "I2", at(noon)),
         (2, "1", at("2024-01-01"), None, None, None),
@@ -67,7 +71,11 @@ def test_exactly_thirty_days_count_after_a_review_but_not_before_it(run):
 
 
 def test_null_groups_differ_from_subtotals_and_distinct_counts_start_anew(run):
-    lines = [line("a", 1), line("a", 2, when="2024-07-31"), line("b", 4, when=None, invoice=None, country=None)]
+    lines = [
+        line("a", 1),
+        line("a", 2, when="2024-07-31"),
+        line("b", 4, when=None, invoice=None, country=None),
+    ]
     assert run(revenue.revenue_rollup, lines) == [
         ("country", None, None, 4, 1, 0, 1),
         ("country", "Veldoria", None, 3, 2, 1, 1),
@@ -79,7 +87,13 @@ def test_null_groups_differ_from_subtotals_and_distinct_counts_start_anew(run):
 
 
 def test_returns_are_netted(run):
-    lines = [line("a", 4, "2"), line("a", -1, "2"), line("b", -(2**31)), line("c", 0), line("d", -1, "-1")]
+    lines = [
+        line("a", 4, "2"),
+        line("a", -1, "2"),
+        line("b", -(2**31)),
+        line("c", 0),
+        line("d", -1, "-1"),
+    ]
     assert run(revenue.net_spend, lines) == [("a", 8, 2, 6, 0.25), ("b", 0, 2**31, -(2**31), None)]
 
 
@@ -110,7 +124,12 @@ def test_equal_values_get_equal_scores(run):
 
 
 def test_cohorts_count_calendar_months(run):
-    visits = [("a", "2023-12-31 23:59"), ("a", "2024-01-01"), ("a", "2024-01-31"), ("b", "2023-12-01")]
+    visits = [
+        ("a", "2023-12-31 23:59"),
+        ("a", "2024-01-01"),
+        ("a", "2024-01-31"),
+        ("b", "2023-12-01"),
+    ]
     lines = [line(customer, when=time) for customer, time in [*visits, ("c", "2024-03-05")]]
     assert run(revenue.cohort_retention, [*lines, line("c", -1, when="2023-01-01")]) == [
         (date(2023, 12, 1), 0, 2, 2, 1.0),
@@ -144,7 +163,16 @@ def test_partners_by_baskets_then_by_code(run):
 
 
 def test_a_chain_of_invoices_links_customers_but_guests_and_blank_invoices_do_not(run):
-    shared = [("c", "I1"), ("b", "I1"), ("b", "I2"), ("", "I2"), ("", "I3"), ("d", "I3"), ("d", ""), ("c", "")]
+    shared = [
+        ("c", "I1"),
+        ("b", "I1"),
+        ("b", "I2"),
+        ("", "I2"),
+        ("", "I3"),
+        ("d", "I3"),
+        ("d", ""),
+        ("c", ""),
+    ]
     lines = [line(customer, invoice=invoice) for customer, invoice in shared]
     assert run(customers.linked_customers, [*lines, line("a", -1, invoice="I2")]) == [
         *((customer, "a", 3, 4) for customer in "abc"),

@@ -120,7 +120,9 @@ def test_small_batches_do_not_rewrite_the_table(spark, warehouse, monkeypatch):
     assert len({path.split("/")[-2] for path in table.read().inputFiles()}) <= 3
 
 
-@pytest.mark.parametrize("job", [job for job, tables in STREAMS.items() if "user_purchases" in tables])
+@pytest.mark.parametrize(
+    "job", [job for job, tables in STREAMS.items() if "user_purchases" in tables]
+)
 def test_a_warehouse_table_is_streamed_until_it_is_replaced(spark, odd_data, warehouse, job):
     for table in STREAMS[job]:
         warehouse.replace(table, read_table(spark, odd_data, table))

@@ -17,7 +17,9 @@ def test_only_plain_double_quotes_are_replaced(spark, data):
 
 def test_each_test_of_validity_gets_its_lines_and_money(spark, data):
     lines = [line(" ", 2, "3"), line("a", 1, "1"), line("", -2, "-3"), line(None, 0, None)]
-    assert rows_of(quality.purchase_validity_breakdown(spark, data(user_purchases=numbered(lines)))) == [
+    assert rows_of(
+        quality.purchase_validity_breakdown(spark, data(user_purchases=numbered(lines)))
+    ) == [
         ("empty", "negative", "negative", False, 1, 6),
         ("missing", "zero", "missing", False, 1, None),
         ("present", "positive", "positive", True, 2, 7),
@@ -95,7 +97,11 @@ def test_erasure_is_repeatable_and_refuses_to_leave_erased_data_behind(spark, da
     data_dir = data(
         user_purchases=numbered([*lines, line("undated", when=None), line(None, when=old)]),
         positive_reviews=[("gone", 1), ("only flags", 1)],
-        reviews_raw=[review(1, "gone", "x", old), review(1, None, "x", new), review(2, "writes", "x", new)],
+        reviews_raw=[
+            review(1, "gone", "x", old),
+            review(1, None, "x", new),
+            review(2, "writes", "x", new),
+        ],
         review_labels=[(1, True, False), (2, True, False), (3, True, False)],
     )
     for _ in range(2):
@@ -106,4 +112,6 @@ def test_erasure_is_repeatable_and_refuses_to_leave_erased_data_behind(spark, da
             *(("user_purchases", cid, 1) for cid in (None, "", "stays", "undated", "writes")),
         ]
     with pytest.raises(retention.ErasedDataRemainsError, match="user_purchases/v00000"):
-        retention.erase_inactive_customers(spark, data_dir, cutoff=date(2025, 1, 1), warehouse=reopen())
+        retention.erase_inactive_customers(
+            spark, data_dir, cutoff=date(2025, 1, 1), warehouse=reopen()
+        )

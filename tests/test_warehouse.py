@@ -65,6 +65,8 @@ def test_a_folder_is_swapped_whole_or_not_at_all(warehouse, monkeypatch, failing
 
 def test_a_declared_length_limit_holds_for_other_writers(spark, warehouse):
     for _ in range(2):
-        warehouse.publish(warehouse.draft("t", spark.sql("SELECT 'ab' AS s"), schema="s varchar(2)"))
+        warehouse.publish(
+            warehouse.draft("t", spark.sql("SELECT 'ab' AS s"), schema="s varchar(2)")
+        )
     with pytest.raises(PySparkException, match="EXCEED_LIMIT_LENGTH"):
         spark.sql(f"INSERT INTO {warehouse.name_of('t')} VALUES ('abc')")

@@ -14,8 +14,8 @@ _log = logging.getLogger(__name__)
 def classifier_quality(scored: DataFrame, outcome: str) -> DataFrame:
     """One row of `cases`, `accuracy` and `area_under_roc`, for `probability` against an outcome.
 
-    The area is exact: the share of all pairs of a positive and a negative case that are in the right
-    order, ties counting half. It follows from the sum of the positive cases' ranks.
+    The area is exact: the share of all pairs of a positive and a negative case that are in the
+    right order, ties counting half. It follows from the sum of the positive cases' ranks.
     """
     positive = F.col(outcome)
     ranked = with_mean_rank(scored.select(outcome, "probability").dropna(), "probability", "rank")

@@ -43,7 +43,7 @@ def propagate_shares(edges: DataFrame, shares: DataFrame, passes: int) -> DataFr
 
 
 class _Neighbours:
-    """The edges, packed once into lists by sender. A hot sender has a list in each of many tasks."""
+    """The edges, packed once into lists by sender. A hot sender has lists in many tasks."""
 
     def __init__(self, edges: DataFrame, sender: str, receiver: str):
         self._keys, self._receiver = [sender, "_salt"], receiver

@@ -40,7 +40,9 @@ def recommend(history: DataFrame, size: int, factors: int) -> DataFrame:
     als = ALS(rank=factors, implicitPrefs=True, alpha=5, regParam=0.1, maxIter=6, seed=1)
     model = als.setNumBlocks(shuffle_width(history.sparkSession)).fit(owned)
     users = _in_tiles(model.userFactors, "user", _BLOCK_USERS, "item", products.count, _BLOCK_ITEMS)
-    items = _in_tiles(model.itemFactors, "item", _BLOCK_ITEMS, "user", customers.count, _BLOCK_USERS)
+    items = _in_tiles(
+        model.itemFactors, "item", _BLOCK_ITEMS, "user", customers.count, _BLOCK_USERS
+    )
     own_items = owned.groupBy("user", F.expr(f"int(item div {_BLOCK_ITEMS}) AS item_block")).agg(
         F.collect_list("item").alias("owned")
     )
@@ -74,7 +76,10 @@ def _in_tiles(
 def _best_in_tile(users: pa.Table, items: pa.Table, size: int) -> pa.Table:
     items, size = items.sort_by("item"), min(size, len(items))
     left, right = (
-        pc.list_flatten(side["features"]).to_numpy().reshape(len(side), -1) for side in (users, items)
+        pc.list_flatten(side["features"]).to_numpy().reshape(len(side), -1) for side in (
+            users,
+            items,
+        )
     )
     scores, first, owned = left @ right.T, items["item"][0].as_py(), users["owned"].combine_chunks()
     scores[pc.list_parent_indices(owned).to_numpy(), owned.flatten().to_numpy() - first] = -np.inf

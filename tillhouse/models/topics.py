@@ -67,7 +67,9 @@ def review_topics(
     assigned = warehouse.replace("review_theme_weights", reduce(DataFrame.union, parts))
 
     themed = assigned.dropna(subset="theme")
-    sizes = themed.groupBy("theme").agg(F.max(flag > 0).alias("positive"), F.count("*").alias("reviews"))
+    sizes = themed.groupBy("theme").agg(
+        F.max(flag > 0).alias("positive"), F.count("*").alias("reviews")
+    )
     summary = warehouse.replace("review_themes", sizes.join(_leading_terms(themed), "theme"))
     described = assigned.join(F.broadcast(summary), "theme", "left")
     return described.select("review_id", "cid", flag, "theme", "weight", "terms")

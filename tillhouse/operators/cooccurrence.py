@@ -31,8 +31,8 @@ def cooccurrences(
 ) -> DataFrame:
     """For each `item` and `other`: `together`, the number of baskets that hold both.
 
-    `lines` has `basket` and `item`, from 0 to item_count - 1. Repeated lines count once, and an item
-    is together with itself in all its baskets.
+    `lines` has `basket` and `item`, from 0 to item_count - 1. Repeated lines count once, and an
+    item is together with itself in all its baskets.
 
     Only totals of `at_least` are returned. With `top`, only an item's own total, at
     `place` 0, and its largest others are, with ties to the smaller `other`.

@@ -59,7 +59,7 @@ class HotKeys:
         self._hot = F.broadcast(scratch.checkpoint(sizes.select("_key", ways).where("_ways > 1")))
 
     def salt(self, rows: DataFrame, scatter: Column) -> DataFrame:
-        """Add the key's hash `_key`, its `_ways`, and a `_salt` below that, taken from `scatter`."""
+        """Add the key's hash `_key`, its `_ways`, and from `scatter` a `_salt` below that."""
         return self._with_ways(rows).withColumn("_salt", F.pmod(scatter, "_ways"))
 
     def replicate(self, rows: DataFrame) -> DataFrame:

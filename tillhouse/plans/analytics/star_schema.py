@@ -56,7 +56,9 @@ def sales_star_schema(
     joined = warehouse.read(FACT_TABLE)
     for name in members:
         joined = lookup(joined, warehouse.read(f"dim_{name}"), [f"{name}_key"])
-    return joined.select(*measures, *(column for draft in dimensions for column in draft.rows.columns))
+    return joined.select(
+        *measures, *(column for draft in dimensions for column in draft.rows.columns)
+    )
 
 
 def _most_frequent(purchases: DataFrame, key: str, text: str, name: str) -> DataFrame:

@@ -70,7 +70,11 @@ def with_field(layout: Layout, changed: Field) -> Layout:
 
 
 def narrowed(
-    field: Field, *, limit: int | None = None, number_type: str | None = None, required: bool = False
+    field: Field,
+    *,
+    limit: int | None = None,
+    number_type: str | None = None,
+    required: bool = False,
 ) -> Field:
     """The field for a column that holds shorter text, fewer numbers or no null."""
     convert = field.convert

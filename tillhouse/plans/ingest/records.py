@@ -29,7 +29,8 @@ def header_verdicts(records: DataFrame) -> DataFrame:
 def with_header_verdict(records: DataFrame, files: DataFrame | None = None) -> DataFrame:
     """Add `header_ok`. Only the files with a wrong or absent header, the few, are joined back.
 
-    To judge the files, the scan fetches the bytes of the headers, and of other records only the key.
+    To judge the files, the scan fetches the bytes of the headers, and of other records only the
+    key.
     """
     if files is None:
         headers, keys = records.where("record_no = 0"), records.select("object_key")

@@ -22,7 +22,7 @@ _REWRITES = {
     "quantity": [(r'(\d)\.0+( *"?)\z', "$1$2")],
     "unitprice": [(r'\A("? *)\p{Sc}', "$1"), (r'(\d),(\d\d? *")\z', "$1.$2")],
 }
-# A point or a comma before exactly three digits may separate thousands, so that field is left alone.
+# A point or a comma before exactly three digits may separate thousands; its field is left alone.
 _MAY_BE_THOUSANDS = r"\d[.,]\d{3}(?!\d)"
 
 

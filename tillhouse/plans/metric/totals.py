@@ -20,8 +20,10 @@ def spend_per_customer(purchases: DataFrame, *also_by: Column | str) -> DataFram
 
 
 def spend_in_database(database: Database, table: str, key: str = "purchaseid") -> DataFrame:
-    """`spend_per_customer` of a database table. Only a total per customer and key range leaves it."""
-    customer, quantity, price, row = database.spelled(table, "customerid", "quantity", "unitprice", key)
+    """`spend_per_customer` of a database table. Only totals by customer and key range leave it."""
+    customer, quantity, price, row = database.spelled(
+        table, "customerid", "quantity", "unitprice", key
+    )
     groups, money = database.dialect.exact_keys(customer, row), database.dialect.money_type
 
     def totals(in_range: str) -> str:

@@ -30,10 +30,14 @@ def review_term_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
         .dropna()
     )
     liked = F.col("liked")
-    by_verdict = F.count_if(liked).alias("liked_reviews"), F.count_if(~liked).alias("disliked_reviews")
+    by_verdict = F.count_if(liked).alias("liked_reviews"), F.count_if(~liked).alias(
+        "disliked_reviews"
+    )
     likes, dislikes = judged.agg(*by_verdict).first()
 
-    phrases = F.transform("words", lambda word, i: F.concat(word, F.lit(" "), F.get("words", i + 1)))
+    phrases = F.transform(
+        "words", lambda word, i: F.concat(word, F.lit(" "), F.get("words", i + 1))
+    )
     terms = F.array_union("words", F.array_compact(phrases))
     a, b = (F.col(name) + _CONTINUITY for name in ("liked_reviews", "disliked_reviews"))
     c, d = likes + 2 * _CONTINUITY - a, dislikes + 2 * _CONTINUITY - b

@@ -35,8 +35,12 @@ class _Erasure:
         activities = reviews.select("cid", day_of("updated_at").alias("day")).union(
             purchases.select("customerid", day_of())
         )
-        latest = activities.where(is_identified("cid")).groupBy("cid").agg(F.max("day").alias("day"))
-        self._customers = Dimension(latest.where(F.col("day") < cutoff).selectExpr("cid AS _erased"))
+        latest = activities.where(is_identified("cid")).groupBy("cid").agg(
+            F.max("day").alias("day")
+        )
+        self._customers = Dimension(
+            latest.where(F.col("day") < cutoff).selectExpr("cid AS _erased")
+        )
         written = self.select(reviews, "cid", "semi")
         self._reviews = Dimension(written.selectExpr("review_id AS _erased").distinct())
 
@@ -60,8 +64,8 @@ def erase_inactive_customers(
     Their purchases become a guest's, and their flags, reviews and those reviews' verdicts go. The
     four copies are published together. Returns the rows that are left per table and customer.
 
-    No job deletes what an earlier run stored. If any version in the warehouse holds data that is now
-    to be erased, the job fails and names it: use a new warehouse, and then remove the old one.
+    No job deletes what an earlier run stored. If any version in the warehouse holds data that is
+    now to be erased, the job fails and names it: use a new warehouse, and then remove the old one.
     """
     warehouse = warehouse or Warehouse.temporary(spark)
     if warehouse.root.uri == Location(spark, data_dir).uri:
@@ -72,7 +76,9 @@ def erase_inactive_customers(
 
     kept = {name: erasure.select(tables[name], by, "anti") for name, (_, by) in _TABLES.items()}
     as_guests = erasure.select(tables["user_purchases"], "customerid", "semi")
-    kept["user_purchases"] = kept["user_purchases"].union(as_guests.withColumn("customerid", F.lit("")))
+    kept["user_purchases"] = kept["user_purchases"].union(
+        as_guests.withColumn("customerid", F.lit(""))
+    )
     warehouse.publish(*side_by_side(spark, *(partial(warehouse.draft, *t) for t in kept.items())))
 
     owners = (

@@ -1,9 +1,9 @@
 """Parquet tables in one catalog namespace that a failed run cannot damage.
 
 Overwriting a table in place empties it first. `replace` instead writes a new folder,
-`<root>/<table>/v000002`, and only then points the catalog at it and marks it as published. The marks
-decide; the catalog follows them. Earlier folders stay for readers in flight and for rollback. Each
-table has one writer at a time.
+`<root>/<table>/v000002`, and only then points the catalog at it and marks it as published. The
+marks decide; the catalog follows them. Earlier folders stay for readers in flight and for rollback.
+Each table has one writer at a time.
 """
 
 import json

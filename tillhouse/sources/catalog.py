@@ -79,7 +79,9 @@ def point_table_at(
     unchanged = (
         not partition_by
         and _is_defined(spark, table)
-        and _declared_types(spark.table(table).schema) == _declared_types(StructType.fromDDL(schema))
+        and _declared_types(spark.table(table).schema) == _declared_types(
+            StructType.fromDDL(schema)
+        )
     )
     if unchanged:
         spark.sql(f"ALTER TABLE {table} SET LOCATION {sql_string(path)}")
@@ -90,7 +92,10 @@ def point_table_at(
 def _declared_types(schema: StructType) -> list[tuple[str, str]]:
     """Spark reads a column with a length limit as a string, and keeps its type as metadata."""
     return [
-        (field.name, field.metadata.get("__CHAR_VARCHAR_TYPE_STRING", field.dataType.simpleString()))
+        (
+            field.name,
+            field.metadata.get("__CHAR_VARCHAR_TYPE_STRING", field.dataType.simpleString()),
+        )
         for field in schema
     ]
 

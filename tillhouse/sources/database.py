@@ -118,7 +118,9 @@ class Database:
         """
         stored, reader = self.columns(table), self.spark.read
         integers = [column for column in stored.values() if column.number_type in ("int", "bigint")]
-        split_by = stored[key] if key else max(integers, key=lambda c: c.is_self_assigned, default=None)
+        split_by = stored[key] if key else max(
+            integers, key=lambda c: c.is_self_assigned, default=None
+        )
         if split_by:
             low, high = self._bounds(table, self.quoted(split_by.name))
             ranges = {"lowerBound": low, "upperBound": high, "numPartitions": self.connections}
@@ -164,7 +166,9 @@ class Database:
                 connection.createStatement().execute(statement)
 
     def _bounds(self, table: str, column: str) -> tuple[int, int]:
-        ((low, high),) = self.fetch(f"SELECT MIN({column}), MAX({column}) FROM {self.quoted(table)}")
+        ((low, high),) = self.fetch(
+            f"SELECT MIN({column}), MAX({column}) FROM {self.quoted(table)}"
+        )
         return low or 0, high or 0
 
     @contextmanager

@@ -31,7 +31,8 @@ def versions(table: Location) -> list[str]:
 def published_version(root: Location, table: str) -> Version | None:
     """The version that holds a warehouse table's current rows.
 
-    The markers of tables that are published together name one commit file, and count once it exists.
+    The markers of tables that are published together name one commit file, and count once it
+    exists.
     """
     for name in reversed(versions(root / table)):
         folder = root / f"{table}/{name}"

@@ -58,7 +58,7 @@ class Stream:
         self._check_every = check_every
 
     def follow(self, data_dir: str, table: str) -> DataFrame:
-        """The table as a stream. A replaced table's rows would all count again, so it is refused."""
+        """The table as a stream. A replaced one is refused, as its rows would count again."""
         source = table_path(self._spark, data_dir, table)
         rows = stream_table(self._spark, data_dir, table, self._files_per_batch)
         followed = self.warehouse.root / f"_sources/{self.name}/{table}"
@@ -71,7 +71,7 @@ class Stream:
         return rows
 
     def run(self, rows: DataFrame, write_batch: Callable[[DataFrame, int], None]) -> None:
-        """Pass each micro-batch's new or changed rows to `write_batch`, which must be repeatable."""
+        """Pass each batch's new or changed rows to `write_batch`, which must be repeatable."""
 
         def write_and_tidy(batch: DataFrame, batch_id: int) -> None:
             with scratch.scope():
@@ -93,7 +93,7 @@ class Stream:
     def keep_current(
         self, updates: DataFrame, keys: Sequence[str], initial: DataFrame | None = None
     ) -> DataFrame:
-        """Upsert the rows of a streaming aggregation into the stream's table, and read the table."""
+        """Upsert the rows of a streaming aggregation into the stream's table, and read that."""
         stored = UpsertTable(self.warehouse, self.name, updates.drop(DELETED).schema, keys, initial)
         self.run(updates, stored.upsert)
         return stored.read()
