@@ -56,3 +56,18 @@ def list_array(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArr
 def matrix_rows(matrix: np.ndarray) -> pa.ListArray:
     """One Arrow list per row of a matrix."""
     return list_array(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
+
+
+def binary_array(
+    offsets: np.ndarray, data: np.ndarray, kind: pa.DataType = pa.binary()
+) -> pa.Array:
+    """The bytes of `data` between each two offsets, as binary or string values, without a copy."""
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(kind, len(offsets) - 1, buffers)
+
+
+def binary_parts(values: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
+    """The offsets and data from which `binary_array` would make these values."""
+    _, offsets, data = values.buffers()
+    edges = np.frombuffer(offsets, np.int32, len(values) + 1, 4 * values.offset)
+    return edges, np.frombuffer(data, np.uint8)

@@ -1,176 +1,139 @@
-"""Byte-level BPE in Spark's higher-order functions, giving the ids that tiktoken gives.
+"""Byte-level BPE, giving the ids that tiktoken gives, as little-endian 32-bit integers.
 
-Each task gathers its texts into blocks, and lists every block's distinct words. Spark folds the
-ranked merges over those words only, and spells out each text from the results. Nothing is shuffled,
-so a word that fills a third of the corpus costs one fold per block.
+Spark folds the ranked merges over distinct words only. Joining the results back would shuffle every
+word of the corpus twice, a third of them perhaps to one task. So the words that recur throughout
+the corpus are folded first and broadcast, up to a fixed number, and all others are folded in the
+block of texts that has them. No text is shuffled, and the ids do not depend on which way a word
+takes.
 """
 
 import base64
-import json
-import zlib
-from array import array
-from collections import defaultdict
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterator
 from functools import partial
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse import scratch
 from tillhouse.llm import arrays
-from tillhouse.llm.texts import chunks, whole_text
+from tillhouse.llm.merges import MergeFold, Ranks, concatenated, let
+from tillhouse.llm.pretokens import split_words
+from tillhouse.llm.texts import chunks, look_up, slices, whole_text
+from tillhouse.operators.ordering import histogram
+from tillhouse.operators.partitions import spread
 
-# The split pattern of the GPT-2 family of vocabularies.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-Ranks = Mapping[bytes, int]
+_ID = np.dtype("<u4")
+_LONGEST_COMMON_WORD = 24
+# A text is a list of parts: a run of ids that are known, and then maybe a word of its block.
+_PARTS = "array<struct<known:binary,word:int>>"
 
 
 def parse_ranks(rank_file: str) -> dict[bytes, int]:
-    """The content of a `.tiktoken` file: per line a token in Base64 and its rank, which is its id."""
+    """The content of a `.tiktoken` file: per line a token in Base64 and its rank, or id."""
     entries = (line.split() for line in rank_file.splitlines() if line.strip())
     return {base64.b64decode(token): int(rank) for token, rank in entries}
 
 
 def encode(
-    documents: DataFrame, ranks: Ranks, *, pattern: str = SPLIT_PATTERN, block_bytes: int = 8 << 20
+    documents: DataFrame, ranks: Ranks, *, common_words: int = 1 << 20, block_bytes: int = 4 << 20
 ) -> DataFrame:
     """Per row, whatever its id: `doc_id` and the token `ids`, of which a null text has none.
 
-    Each match of `pattern` is encoded on its own, and no token is special. The `ranks` must come
-    from BPE training, in which every token is made of two that rank before it.
+    Each match of `pretokens.SPLIT_PATTERN` is encoded on its own, and no token is special. The
+    `ranks` must come from BPE training, in which every token is made of two that rank before it.
+    At most `common_words` are broadcast, at some 35 bytes each and never more than 128.
     """
+    texts, fold = documents.select("doc_id", whole_text()), MergeFold(ranks)
+    common = _common_words(texts, common_words, block_bytes)
+    table = common.withColumn("ids", fold.encode_word(F.col("word"))).toArrow().combine_chunks()
+    known = documents.sparkSession.sparkContext.broadcast(table)
+
     id_type = documents.schema["doc_id"].dataType.simpleString()
-    blocks = documents.select("doc_id", whole_text()).mapInArrow(
-        partial(_blocks, pattern=pattern, block_bytes=block_bytes),
-        f"words array<binary>, texts array<struct<doc_id:{id_type},words:array<int>>>",
+    blocks = texts.mapInArrow(
+        partial(_blocks, common=known, block_bytes=block_bytes),
+        f"words array<binary>, texts array<struct<doc_id:{id_type},parts:{_PARTS}>>",
     )
 
-    def spell_out(encoded: Column) -> Column:
-        return F.transform(
-            "texts",
-            lambda text: F.struct(
-                text["doc_id"].alias("doc_id"),
-                F.flatten(F.transform(text["words"], lambda word: encoded[word])).alias("ids"),
-            ),
-        )
+    def spell_out(text: Column, encoded: Column) -> Column:
+        def ids(part: Column) -> Column:
+            return F.concat(part["known"], F.coalesce(encoded[part["word"]], F.lit(b"")))
 
-    encoded_words = F.transform("words", _Merger(ranks).encode_word)
-    return blocks.select(F.inline_outer(_let(encoded_words, spell_out)))
+        whole = concatenated(F.transform(text["parts"], ids))
+        return F.struct(text["doc_id"].alias("doc_id"), whole.alias("ids"))
+
+    spelled = let(
+        F.transform("words", fold.encode_word),
+        lambda encoded: F.transform("texts", lambda text: spell_out(text, encoded)),
+    )
+    return blocks.select(F.inline_outer(spelled))
 
 
 def decode(ids: Column, ranks: Ranks) -> Column:
-    """The bytes that an array of ids stands for. Null gives null, and an unknown id nothing."""
+    """The tokens' bytes, end to end. Null gives null, and an unknown id adds nothing."""
     by_rank = {rank: token for token, rank in ranks.items()}
-    return join_pieces(ids, [by_rank.get(rank, b"") for rank in range(max(by_rank) + 1)])
+    pieces = pa.array([by_rank.get(rank, b"") for rank in range(max(by_rank) + 2)], pa.binary())
 
+    def join_pieces(rows: pa.Array) -> pa.Array:
+        joined = pa.concat_arrays([_join_pieces(rows[some], pieces) for some in slices(rows)])
+        return pc.if_else(rows.is_null(), None, joined)
 
-def join_pieces(ids: Column, pieces: Sequence[bytes]) -> Column:
-    """The concatenation of `pieces[id]` for each id."""
-    encoded = [base64.b64encode(piece).decode() for piece in pieces]
-    # Casts between bytes and strings change no byte, and only strings can be joined in one step.
-    table = _literal(encoded, "array<binary>").cast("array<string>")
-    return F.array_join(F.transform(ids, lambda token: F.get(table, token)), "").cast("binary")
+    return F.arrow_udf(join_pieces, "binary")(ids)
 
 
-class _Merger:
-    """The expressions that encode one word.
+def _join_pieces(rows: pa.Array, pieces: pa.Array) -> pa.Array:
+    contents = rows.fill_null(b"").to_pylist()
+    counts, spare = np.divmod(np.fromiter(map(len, contents), np.int64), _ID.itemsize)
+    if spare.any():
+        raise ValueError("Token ids must be whole 32-bit integers")
+    ids = np.frombuffer(b"".join(contents), _ID)
+    offsets, data = arrays.binary_parts(pieces.take(np.minimum(ids, len(pieces) - 1)))
+    return arrays.binary_array(offsets[arrays.offsets_of(counts)], data)
 
-    A word's tokens lie in one byte array as codes of equal width: a space and the zero-padded id.
-    Spark's `replace` can then merge all occurrences of a pair, from the left, in one step.
-    """
 
-    def __init__(self, ranks: Ranks):
-        self._digits = len(str(max(ranks.values())))
-        self._width = self._digits + 1
-        self._most_merges = len(ranks)
-        codes = {token: f" {rank:0{self._digits}}" for token, rank in ranks.items()}
-        # The top eight bits of a single byte's CRC-32 identify it, and are quick to get at.
-        singles = sorted((bytes([byte]) for byte in range(256)), key=zlib.crc32)
-        self._byte_codes = _literal([codes[byte] for byte in singles], "array<string>")
-
-        # Spark searches a map entry by entry, so the rank map is cut into buckets by a checksum.
-        self._buckets = 1 << max(len(ranks).bit_length() - 1, 0)
-        buckets = [{} for _ in range(self._buckets)]
-        for token, rank in sorted(ranks.items(), key=lambda entry: entry[1]):
-            for cut in range(1, len(token)):
-                if token[:cut] in codes and token[cut:] in codes:
-                    pair = codes[token[:cut]] + codes[token[cut:]]
-                    buckets[zlib.crc32(pair.encode()) % self._buckets][pair] = rank << 32
-        self._rank_map = _literal(buckets, "array<map<string,bigint>>")
-
-    def encode_word(self, word: Column) -> Column:
-        places = F.sequence(F.lit(1), F.length(word))
-        codes = F.transform(places, lambda place: self._byte_code(F.substring(word, place, 1)))
-        start = self._with_best_pair(F.array_join(codes, "").cast("binary"))
-        steps = F.sequence(F.lit(1), F.least(F.length(word), F.lit(self._most_merges)))
-        return F.aggregate(steps, start, lambda state, _: self._merge(state), self._ids)
-
-    def _byte_code(self, byte: Column) -> Column:
-        return self._byte_codes[F.shiftright(F.crc32(byte), 24)]
-
-    def _places(self, codes: Column) -> Column:
-        return F.sequence(F.lit(1), F.length(codes), F.lit(self._width))
-
-    def _with_best_pair(self, tokens: Column) -> Column:
-        """The state of the fold: `codes`, and the `best` pair's rank and place in one number."""
-
-        def ranked(codes: Column, place: Column) -> Column:
-            pair = F.substring(codes, place, 2 * self._width)
-            bucket = self._rank_map[F.crc32(pair).bitwiseAND(self._buckets - 1)]
-            return bucket[pair.cast("string")].bitwiseOR(place)
-
-        def state(codes: Column) -> Column:
-            best = F.array_min(F.transform(self._places(codes), lambda p: ranked(codes, p)))
-            return F.struct(codes.alias("codes"), best.alias("best"))
-
-        return _let(tokens, state)
-
-    def _merge(self, state: Column) -> Column:
-        codes, best = state["codes"], state["best"]
-        pair = F.substring(codes, best.bitwiseAND(2**31 - 1).cast("int"), 2 * self._width)
-        code = F.concat(F.lit(" "), F.lpad(F.shiftright(best, 32).cast("string"), self._digits, "0"))
-        merged = F.replace(codes.cast("string"), pair.cast("string"), code).cast("binary")
-        return F.when(best.isNull(), state).otherwise(self._with_best_pair(merged))
-
-    def _ids(self, state: Column) -> Column:
-        return F.transform(
-            self._places(state["codes"]),
-            lambda place: F.substring(state["codes"], place, self._width).cast("string").cast("int"),
-        )
-
-
-def _literal(value: object, sql_type: str) -> Column:
-    return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), sql_type)
+def _common_words(texts: DataFrame, most: int, block_bytes: int) -> DataFrame:
+    """The short words that are in the most blocks; fewer than `most` if the last place is tied."""
 
+    def distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in chunks(batches, block_bytes):
+            yield pa.record_batch({"word": split_words(block["text"])[0].unique()})
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)`, with the value computed once however often the body uses it."""
-    return F.transform(F.array(value), body)[0]
+    ranked = scratch.stage(
+        texts.mapInArrow(distinct_words, "word binary")
+        .where(F.length("word") <= _LONGEST_COMMON_WORD)
+        .groupBy("word")
+        .agg((-F.count("*")).alias("rarity"))
+    )
+    fitting = histogram(ranked, ["rarity"]).where(F.col("before") + F.col("count") <= most)
+    rarest = fitting.agg(F.max("rarity")).first()[0]
+    return spread(ranked.where(F.col("rarity") <= rarest).select("word"), "word")
 
 
 def _blocks(
-    batches: Iterator[pa.RecordBatch], pattern: str, block_bytes: int
+    batches: Iterator[pa.RecordBatch], common: Broadcast, block_bytes: int
 ) -> Iterator[pa.RecordBatch]:
-    """One row per block: its distinct words, and each text as positions among them."""
-    split, pending = regex.compile(pattern).findall, chunks(batches)
-    while True:
-        numbers = defaultdict(count().__next__)
-        ids, uses, offsets, size = [], array("i"), [0], 0
-        while size < block_bytes and (chunk := next(pending, None)) is not None:
-            ids.append(chunk["doc_id"])
-            size += chunk.nbytes
-            for text in chunk["text"].to_pylist():
-                uses.extend(map(numbers.__getitem__, split(text)))
-                offsets.append(len(uses))
-        if not ids:
-            return
-        spelled = arrays.list_array(offsets, np.frombuffer(uses, np.int32))
-        texts = pa.StructArray.from_arrays([pa.concat_arrays(ids), spelled], ["doc_id", "words"])
-        columns = {"words": pa.array(list(numbers), pa.binary()), "texts": texts}
+    """One row per block: its distinct words that are not common, and its texts in parts."""
+    for block in chunks(batches, block_bytes):
+        words, text_offsets = split_words(block["text"])
+        numbered = words.dictionary_encode()
+        known = look_up(numbered.dictionary, common.value)
+        is_new, uses = known.is_null().to_numpy(zero_copy_only=False), numbered.indices.to_numpy()
+
+        edges = np.union1d(np.flatnonzero(is_new[uses]) + 1, text_offsets)
+        offsets, data = arrays.binary_parts(known.fill_null(b"").take(uses))
+        last = uses[edges[1:] - 1]
+        word = pa.array(np.cumsum(is_new)[last] - 1, pa.int32(), mask=~is_new[last])
+        parts = pa.StructArray.from_arrays(
+            [arrays.binary_array(offsets[edges], data), word], ["known", "word"]
+        )
+        by_text = arrays.list_array(np.searchsorted(edges, text_offsets), parts)
+        columns = {
+            "words": numbered.dictionary.filter(is_new),
+            "texts": pa.StructArray.from_arrays([block["doc_id"], by_text], ["doc_id", "parts"]),
+        }
         yield pa.record_batch(
             {name: arrays.list_array([0, len(values)], values) for name, values in columns.items()}
         )

@@ -35,7 +35,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose texts differ only in white space, and choose one of each group."""
     texts = _texts(spark, data_dir)
-    digests = texts.select("doc_id", F.sha2(exact_dedup.normalised_bytes(), 256).alias("text_sha256"))
+    digests = texts.select(
+        "doc_id", F.sha2(exact_dedup.normalised_bytes(), 256).alias("text_sha256")
+    )
     return exact_dedup.find_copies(texts).join(digests, "doc_id")
 
 
@@ -101,12 +103,11 @@ def token_round_trip(
 ) -> DataFrame:
     """Encode every text by byte-level BPE and decode it again, with digests of both results."""
     ranks = bpe.parse_ranks(read_vocabulary(spark, rank_file))
-    as_integers = [rank.to_bytes(4, "little") for rank in range(max(ranks.values()) + 1)]
     ids = F.col("ids")
     return bpe.encode(_texts(spark, data_dir), ranks).select(
         "doc_id",
-        F.size(ids).cast("bigint").alias("n_tokens"),
-        F.sha2(bpe.join_pieces(ids, as_integers), 256).alias("ids_sha256"),
+        (F.length(ids) / 4).cast("bigint").alias("n_tokens"),
+        F.sha2(ids, 256).alias("ids_sha256"),
         F.sha2(bpe.decode(ids, ranks), 256).alias("decoded_sha256"),
     )
 

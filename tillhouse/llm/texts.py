@@ -48,6 +48,17 @@ def map_texts(
     return F.arrow_udf(apply, result_type)(whole_text())
 
 
+def look_up(words: pa.Array, known: pa.Table) -> pa.Array:
+    """For distinct words, their `ids` in a table of each `word`, or null.
+
+    The hash table is built on the words, which are far fewer than the table's.
+    """
+    found = pc.index_in(known["word"], words).fill_null(-1).to_numpy()
+    rows = np.full(len(words) + 1, -1)
+    rows[found] = np.arange(len(found))
+    return known["ids"].take(pa.array(rows[:-1], mask=rows[:-1] < 0)).combine_chunks()
+
+
 class Words:
     """The maximal runs of anything but white space in some texts, none of which is null.
 
@@ -80,9 +91,9 @@ class Words:
         return data[kept].tobytes(), arrays.offsets_of(self.sizes + 1)
 
     def strings(self) -> pa.StringArray:
-        offsets = arrays.offsets_of(self.sizes).astype(np.int32)
-        buffers = pa.py_buffer(offsets), pa.py_buffer(self.data[self._inside])
-        return pa.StringArray.from_buffers(len(self), *buffers)
+        return arrays.binary_array(
+            arrays.offsets_of(self.sizes), self.data[self._inside], pa.string()
+        )
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each lowered word, which is read in lanes of eight bytes."""
