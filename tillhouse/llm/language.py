@@ -33,12 +33,13 @@ _SCRIPT_SHARE = 0.01
 _LATTICE_BYTES = 8 << 20
 _CHUNK_BYTES = 2 << 20
 
-_VERDICT = "lang_pred string, score double, spans array<struct<start:bigint,end:bigint,lang:string>>"
+_SPAN = "struct<start:bigint,end:bigint,lang:string>"
+_VERDICT = f"lang_pred string, score double, spans array<{_SPAN}>"
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Per language, the log probability of each n-gram bucket, and the scripts that it may claim."""
+    """Per language, the log probability of each n-gram bucket, and the scripts it may claim."""
 
     languages: list[str]
     log_probabilities: np.ndarray
@@ -74,7 +75,9 @@ class LanguageModel:
 
         text, names = arrays.owners(words.counts), pa.array(self.languages)
         letters = np.zeros((len(texts), len(names)), np.int64)
-        np.add.at(letters.ravel(), text * len(names) + labels, vocabulary.letters[vocabulary.numbers])
+        np.add.at(
+            letters.ravel(), text * len(names) + labels, vocabulary.letters[vocabulary.numbers]
+        )
         is_known = letters.any(axis=1) & (self.languages != [UNDETERMINED])
         winners = pc.if_else(is_known, names.take(letters.argmax(axis=1)), UNDETERMINED)
         shares = is_known * letters.max(axis=1) / np.maximum(letters.sum(axis=1), 1)
@@ -86,7 +89,9 @@ class LanguageModel:
             [*bounds, names.take(labels[firsts])], ["start", "end", "lang"]
         )
         by_text = arrays.list_array(np.searchsorted(firsts, words.offsets), spans)
-        return pa.StructArray.from_arrays([winners, shares, by_text], ["lang_pred", "score", "spans"])
+        return pa.StructArray.from_arrays(
+            [winners, shares, by_text], ["lang_pred", "score", "spans"]
+        )
 
 
 def fit_languages(examples: DataFrame) -> LanguageModel:
@@ -160,7 +165,8 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     counts = defaultdict(lambda: np.zeros(_BUCKETS + SCRIPTS))
     for batch in batches:
         for language in batch["language"].unique().to_pylist():
-            for chunk in chunks([batch.filter(pc.equal(batch["language"], language))], _CHUNK_BYTES):
+            own = batch.filter(pc.equal(batch["language"], language))
+            for chunk in chunks([own], _CHUNK_BYTES):
                 vocabulary = _Vocabulary(Words(chunk["text"]))
                 uses = np.bincount(vocabulary.numbers).astype(np.float64)
                 counts[language][_BUCKETS:] += np.bincount(vocabulary.scripts, uses, SCRIPTS)

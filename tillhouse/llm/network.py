@@ -59,7 +59,8 @@ def fit_network(features: np.ndarray, labels: np.ndarray, seed: int = 0) -> Netw
 def best_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
     """The divisor of the logits with the least log loss (Guo et al., 2017).
 
-    The targets are smoothed as Platt proposed, so that rows without an error do not imply certainty.
+    The targets are smoothed as Platt proposed, so that rows without an error do not imply
+    certainty.
     """
     ones = labels.sum()
     targets = np.where(labels == 1, (ones + 1) / (ones + 2), 1 / (len(labels) - ones + 2))

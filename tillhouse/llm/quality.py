@@ -24,7 +24,7 @@ class QualityModel:
     network: Network
 
     def score(self, documents: DataFrame) -> DataFrame:
-        """Add to every row the `score`, the probability of good quality, and `predicted`, 0 or 1."""
+        """Add to every row its `score`, the probability of being good, and `predicted`, 0 or 1."""
         scored = documents.withColumn("score", self._probability())
         return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 

@@ -171,7 +171,9 @@ def _search_tile(queries: pa.Table, candidates: pa.Table, k: int, exclude_own: b
     found = [np.empty((3, 0), np.int64)]
     if len(queries) and len(candidates):
         vectors = _matrix(candidates["vector"], _matrix(queries["vector"]).shape[1])
-        table = PivotTable(candidates["vec_id"].to_numpy(), vectors, _matrix(candidates["distances"]))
+        table = PivotTable(
+            candidates["vec_id"].to_numpy(), vectors, _matrix(candidates["distances"])
+        )
         asked = _matrix(queries["vector"], vectors.shape[1]), _matrix(queries["distances"])
         for own, query, distances in zip(queries["vec_id"].to_numpy(), *asked):
             ids, scores = table.search(query, distances, k, own if exclude_own else None)

@@ -24,7 +24,10 @@ _ACTIONS = ("remove", "allow", "block")
 _PERIOD_BITS = 36
 _NEVER = 2**63 - 1
 # An optional scheme and user, then the host, an optional port and the path (RFC 3986, section 3).
-_URL = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]*)[^/?#]*([^?#\s]*)"
+_URL = (
+    r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#]*@)?"
+    r"(\[[^\]]*\]|[^/?#:\s]*)[^/?#]*([^?#\s]*)"
+)
 
 
 def validity_intervals(entries: DataFrame) -> DataFrame:
@@ -136,7 +139,9 @@ def _by_period(intervals: DataFrame, probes: DataFrame) -> DataFrame:
     """
     starting = intervals.withColumn("period", _period("valid_from"))
     interval = F.struct("valid_from", "valid_to", "labels", "segments", "action").alias("interval")
-    earlier = Window.partitionBy("rule").orderBy("period").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("rule").orderBy("period").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
     asking = probes.select("rule", "period", F.lit(True).alias("asked"))
     inherited = (
         starting.select("rule", "period", interval)

@@ -8,7 +8,6 @@ The files are reached through PyArrow, so the folder may be shared storage, HDFS
 """
 
 import hashlib
-import re
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
@@ -17,13 +16,12 @@ from functools import partial
 from itertools import chain, groupby
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillhouse import scratch
-from tillhouse.files import Location
+from tillhouse.files import Location, arrow_location
 from tillhouse.llm import warc_format
 from tillhouse.llm.texts import whole_text
 from tillhouse.operators.joins import lookup
@@ -54,7 +52,8 @@ def write_archive(
 
     The payload is the HTML in UTF-8, empty for null. Of equal payloads of at least
     `min_revisit_bytes`, the page with the largest id is a response and the others revisit it.
-    Repeated rows and rows without an id are written like any other, and a null URL as `about:blank`.
+    Repeated rows and rows without an id are written like any other, and a null URL as
+    `about:blank`.
 
     A file gets its name, a digest of its content, only once it is whole, and the index names the
     files of successful tasks only. A lost or repeated task therefore leaves the archive correct.
@@ -71,7 +70,7 @@ def write_archive(
         .agg(F.max(F.struct("page_id", "url")).alias("original"), F.count("*").alias("copies"))
         .where("copies > 1")
     )
-    is_revisit = F.col("copies").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("original.page_id"))
+    is_revisit = ~F.col("page_id").eqNullSafe(F.col("original.page_id"))
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     write = partial(_write_files, folder=records, date=date, file_bytes=file_bytes)
     (
@@ -109,7 +108,7 @@ def read_records(
 
 
 def resolve_revisits(records: DataFrame, content: Column) -> DataFrame:
-    """Replace `payload` by `content`, any expression of it, which revisits take from their response.
+    """Replace `payload` by `content`, an expression of it that revisits take from their response.
 
     Also adds that response's page id as `original_id`. Both are null for a revisit whose response
     is not among the records.
@@ -138,13 +137,6 @@ def coalesce_ranges(
         yield request
 
 
-def _open_folder(uri: str) -> tuple[fs.FileSystem, str]:
-    """The PyArrow counterpart of a Hadoop URI, in which a local path is not percent-encoded."""
-    if uri.startswith("file:"):
-        return fs.LocalFileSystem(), re.sub("^file:(//)?", "", uri)
-    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
-
-
 def _record_id(page: dict, digest: str) -> str:
     return f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{page["page_id"]} {digest} {page["url"]}').urn}>"
 
@@ -175,7 +167,7 @@ def _page_record(page: dict, date: str) -> tuple[bytes, dict]:
 def _write_files(
     batches: Iterator[pa.RecordBatch], folder: str, date: str, file_bytes: int
 ) -> Iterator[pa.RecordBatch]:
-    files, path = _open_folder(folder)
+    files, path = arrow_location(folder)
     records = (
         _page_record(page, date)
         for batch in batches
@@ -202,7 +194,7 @@ def _write_files(
 def _read_ranges(
     batches: Iterator[pa.RecordBatch], folder: str, max_gap: int, max_request: int
 ) -> Iterator[pa.RecordBatch]:
-    files, path = _open_folder(folder)
+    files, path = arrow_location(folder)
     places = (row for batch in batches for row in zip(*batch.to_pydict().values()))
     for name, in_file in groupby(places, key=lambda place: place[0]):
         ranges = ((offset, offset + length) for _, offset, length in in_file)

@@ -9,7 +9,7 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 
 _BLANK_LINE = b"\r\n\r\n"
 _COMPRESSION_LEVEL = 3
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d"
 _UNSAFE_IN_URI = re.compile(r"[\x00-\x20\x7F]")
 
 
@@ -20,7 +20,7 @@ def escape_uri(url: str) -> str:
 
 def http_response(payload: bytes, full_length: int) -> bytes:
     """A response that announces `full_length` bytes. That of a revisit has an empty payload."""
-    return _HTTP_HEAD % full_length + payload
+    return _HTTP_HEAD % full_length + _BLANK_LINE + payload
 
 
 def http_payload(block: bytes) -> bytes:
@@ -38,7 +38,9 @@ def read_record(member: bytes) -> tuple[dict[str, str], bytes]:
     """The header fields, by lower-case name, and the block of a compressed record."""
     head, _, rest = gzip.decompress(member).partition(_BLANK_LINE)
     version, *lines = head.decode().split("\r\n")
-    fields = {name.lower(): value.strip(" \t") for name, _, value in (x.partition(":") for x in lines)}
+    fields = {
+        name.lower(): value.strip(" \t") for name, _, value in (x.partition(":") for x in lines)
+    }
     size = int(fields.get("content-length", -1))
     if not version.startswith("WARC/") or size < 0 or rest[size:] != _BLANK_LINE:
         raise ValueError("not one whole WARC record")
