@@ -24,13 +24,16 @@ def shingle_tokens(words: Words, shingle_words: int) -> tuple[np.ndarray, np.nda
     return arrays.mix(tokens), np.maximum(words.counts - shingle_words + 1, 0)
 
 
-def compact_windows(hashes: np.ndarray, low: np.ndarray, high: np.ndarray, width: int) -> np.ndarray:
+def compact_windows(
+    hashes: np.ndarray, low: np.ndarray, high: np.ndarray, width: int
+) -> np.ndarray:
     """Rows `left`, `centre` and `right` of the nodes whose subtree [left, right) has this width.
 
     There is one tree per range [low, high), and all grow a level at a time. Of equal hashes the
-    leftmost counts as the smallest. They are split off together, so repetition adds no depth.
+    leftmost counts as the smallest. They are split off together, so repetition adds no depth. A
+    fourth row has the next place of the centre's hash in the subtree, or else `right`.
     """
-    found = [np.empty((3, 0), np.int64)]
+    found = [np.empty((4, 0), np.int64)]
     while (is_wide := high - low >= width).any():
         low, high = low[is_wide], high[is_wide]
         starts = arrays.offsets_of(high - low)[:-1]
@@ -39,8 +42,10 @@ def compact_windows(hashes: np.ndarray, low: np.ndarray, high: np.ndarray, width
         tree = np.searchsorted(starts, hits, "right") - 1
         centre, is_first = low[tree] + hits - starts[tree], np.diff(tree, prepend=-1) > 0
         left, right = np.where(is_first, low[tree], np.roll(centre, 1) + 1), high[tree]
-        found.append(np.array((left, centre, right))[:, right - left >= width])
-        low, high = np.append(left, centre[np.roll(is_first, -1)] + 1), np.append(centre, high)
+        is_last = np.roll(is_first, -1)
+        again = np.where(is_last, right, np.roll(centre, -1))
+        found.append(np.array((left, centre, right, again))[:, right - left >= width])
+        low, high = np.append(left, centre[is_last] + 1), np.append(centre, high)
     return np.hstack(found)
 
 
@@ -61,5 +66,7 @@ def _distinct_per_window(tokens: np.ndarray, width: int) -> np.ndarray:
     is_repeat = values[:, 1:] == values[:, :-1]
     np.maximum(firsts[:, 1:], (places[:, :-1] + 1) * is_repeat, out=firsts[:, 1:])
     origins = np.arange(rows)[:, None] * length
-    counts = arrays.coverage((origins + firsts).ravel(), (origins + places + 1).ravel(), rows * length)
+    counts = arrays.coverage(
+        (origins + firsts).ravel(), (origins + places + 1).ravel(), rows * length
+    )
     return counts.reshape(rows, length)[:, : length - width + 1]

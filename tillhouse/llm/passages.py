@@ -19,7 +19,10 @@ from tillhouse.llm.texts import Words, chunks, slices
 PAGE = 128
 _SLAB_ROWS = 256
 
-WINDOWS = "signature bigint, doc_id bigint, centre int, first int, last int"
+# In how many of a window's passages its min-hash occurs more than once.
+NO_TIES, SOME_TIES, ALL_TIES = range(3)
+
+WINDOWS = "signature bigint, doc_id bigint, centre int, first int, last int, ties byte"
 PAGES = "source_id bigint, page int, tokens binary"
 FINDINGS = "doc_id bigint, start bigint, end bigint, source_id bigint, fingerprint bigint"
 
@@ -41,7 +44,9 @@ class PassageRule:
     min_collisions: int = 2
 
     def __post_init__(self):
-        if not (0 < self.shingle_words <= self.min_words and 0 < self.min_collisions <= self.hashes):
+        if not (
+            0 < self.shingle_words <= self.min_words and 0 < self.min_collisions <= self.hashes
+        ):
             raise ValueError(f"Nothing could match under {self}")
 
     @property
@@ -58,19 +63,30 @@ def windows(batches: Batches, rule: PassageRule) -> Batches:
         origins = words.offsets[:-1]
         for seed in range(rule.hashes):
             hashes = arrays.mix(tokens, seed)
-            left, centre, right = compact_windows(hashes, origins, origins + counts, rule.width)
+            nodes = compact_windows(hashes, origins, origins + counts, rule.width)
+            centre, first, last, ties = _passage_ranges(nodes, rule.width)
             text = np.searchsorted(origins, centre, "right") - 1
-            places = {
-                "centre": centre,
-                "first": np.maximum(left, centre - rule.width + 1),
-                "last": np.minimum(centre, right - rule.width),
-            }
+            places = {"centre": centre, "first": first, "last": last}
             yield pa.record_batch(
                 {"signature": hashes[centre].view(np.int64), "doc_id": chunk["doc_id"].take(text)}
                 | {name: (place - origins[text]).astype(np.int32) for name, place in places.items()}
+                | {"ties": ties.astype(np.int8)}
             )
 
 
+def _passage_ranges(nodes: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
+    """Each window's centre, first and last passage, and ties.
+
+    Monotonous text has a window for every word. Those that follow each other with the same hash and
+    have `ALL_TIES` become one, since their centres are of no use in aligning two texts anyway.
+    """
+    left, centre, right, again = nodes
+    first, last = np.maximum(left, centre - width + 1), np.minimum(centre, right - width)
+    ties = np.select((again < first + width, again < last + width), (ALL_TIES, SOME_TIES), NO_TIES)
+    goes_on = (ties == ALL_TIES) & (np.roll(ties, 1) == ALL_TIES) & (np.roll(again, 1) == centre)
+    return centre[~goes_on], first[~goes_on], last[~np.roll(goes_on, -1)], ties[~goes_on]
+
+
 def pages(batches: Batches, rule: PassageRule) -> Batches:
     """The 32-bit tokens of the `pages` that are wanted of each text."""
     for chunk in chunks(batches):
@@ -128,8 +144,7 @@ def cut_words(texts: pa.Array, spans: pa.Array) -> pa.Array:
         kept = arrays.coverage(start, end, len(words.data)) == 0
         kept[text_ends] = False
         offsets = arrays.offsets_of(arrays.sums(kept.astype(np.int32), words.text_starts))
-        buffers = pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(words.data[kept])
-        results.append(pa.StringArray.from_buffers(len(text_ends), *buffers))
+        results.append(arrays.binary_array(offsets, words.data[kept], pa.string()))
     return pa.concat_arrays(results)
 
 
@@ -164,7 +179,7 @@ def _fingerprints(tokens: np.ndarray, starts: np.ndarray, width: int) -> np.ndar
 def _confirmed_spans(
     tokens: np.ndarray, evidence: pa.StructArray, rule: PassageRule
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of similar passages, trimmed to their first and last shared shingle, and their sources."""
+    """Runs of similar passages, trimmed to their outermost shared shingles, and their sources."""
     unset = np.iinfo(np.int64).max
     is_similar, sources = np.zeros(len(tokens), bool), np.full(len(tokens), unset)
     is_shared = np.zeros(len(tokens), bool)
@@ -173,11 +188,13 @@ def _confirmed_spans(
         places = origins[:, None] + columns
         is_real = (places >= 0) & (places < len(tokens)) & (columns < sizes[:, None])
         ours = tokens.take(places, mode="clip")
-        is_shared[places[is_real & (ours == theirs)]] = True
-        is_whole = is_real[:, :PAGE] & is_real[:, -PAGE:]
-        row, column = np.nonzero(
-            is_whole & (sliding_jaccard(ours, theirs, rule.width) >= rule.similarity)
-        )
+        is_equal = ours == theirs
+        is_shared[places[is_real & is_equal]] = True
+        passes, differ = is_real[:, :PAGE] & is_real[:, -PAGE:], (is_real & ~is_equal).any(axis=1)
+        if differ.any():
+            similarity = sliding_jaccard(ours[differ], theirs[differ], rule.width)
+            passes[differ] &= similarity >= rule.similarity
+        row, column = np.nonzero(passes)
         is_similar[places[row, column]] = True
         np.minimum.at(sources, places[row, column], source[row])
 
@@ -201,4 +218,5 @@ def _alignments(evidence: pa.StructArray, width: int) -> Iterator[tuple[np.ndarr
     for start in range(0, len(ways), _SLAB_ROWS):
         origins, entry = np.divmod(ways[start : start + _SLAB_ROWS], 1 << 32)
         padded = b"".join(contents[number].ljust(4 * length) for number in entry)
-        yield sources[entry], origins, np.frombuffer(padded, "<u4").reshape(-1, length), sizes[entry]
+        theirs = np.frombuffer(padded, "<u4").reshape(-1, length)
+        yield sources[entry], origins, theirs, sizes[entry]

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillhouse import scratch
 from tillhouse.llm import passages
-from tillhouse.llm.passages import PAGE, PassageRule
+from tillhouse.llm.passages import ALL_TIES, NO_TIES, PAGE, PassageRule
 from tillhouse.llm.texts import whole_text
 from tillhouse.operators.joins import HotKeys
 
@@ -79,24 +79,26 @@ def _links(texts: DataFrame, rule: PassageRule) -> DataFrame:
     """Each window whose signature is in several documents, with the first window that has it.
 
     The windows are shuffled once. A hot signature is salted, and its parts then agree on a first.
+    The first itself is left out, unless ties may keep later documents from aligning with it.
     """
     hot = HotKeys(_windows(texts.sample(_PLANNING_SHARE, seed=0), rule), ["signature"])
     part = Window.partitionBy("signature", "_salt")
     own = F.struct("doc_id", "centre")
     is_hot, is_shared = F.col("_ways") > 1, F.col("source.doc_id") != F.col("last_id")
+    is_needed = (own != F.col("source")) | (F.col("ties") != NO_TIES)
     linked = scratch.stage(
         hot.salt(_windows(texts, rule), F.hash("doc_id"))
         .withColumns({"source": F.min(own).over(part), "last_id": F.max("doc_id").over(part)})
-        .where(is_hot | is_shared & (own != F.col("source")))
-        .withColumn("hot", F.when(is_hot, F.col("_key")))
-        .select("doc_id", "centre", "first", "last", "source", "hot")
+        .where(is_hot | is_shared & is_needed)
+        .withColumn("hot", F.when(is_hot, F.col("signature")))
+        .select("doc_id", "centre", "first", "last", "ties", "source", "hot")
     )
     firsts = linked.where("hot IS NOT NULL").groupBy("hot").agg(F.min("source").alias("overall"))
-    shift = F.col("source.centre") - F.col("centre")
+    shift = F.when(F.col("ties") != ALL_TIES, F.col("source.centre") - F.col("centre"))
     return (
         linked.join(F.broadcast(firsts), "hot", "left")
         .withColumn("source", F.coalesce("overall", "source"))
-        .where(own != F.col("source"))
+        .where(is_needed)
         .withColumns({"source_id": F.col("source.doc_id"), "shift": shift})
         .select("doc_id", "source_id", "first", "last", "shift")
     )
@@ -130,7 +132,7 @@ def _page_requests(links: DataFrame, rule: PassageRule) -> DataFrame:
 
 
 def _with_source_pages(requests: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame:
-    """Add the `tokens` of each page. A source is read once, and a page in great demand is salted."""
+    """Add the `tokens` of each page. A source is read once, and a much-wanted page is salted."""
     paged = requests.where("page IS NOT NULL")
     wanted = paged.groupBy(F.col("source_id").alias("doc_id")).agg(
         F.collect_set("page").alias("pages")
