@@ -51,16 +51,16 @@ def _level_and_weekdays(history: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return np.convolve(np.pad(values, _SMOOTHING_DAYS // 2), np.ones(_SMOOTHING_DAYS), "valid")
 
     weekday, trust, factors = np.arange(len(history)) % 7, np.ones(len(history)), np.ones(7)
+    typical_day = np.median(history[history > 0])
     for _ in range(_REFITS):
         if len(history) >= _SMOOTHING_DAYS:
             factors = np.bincount(weekday, trust * history) / np.bincount(weekday, trust)
             factors /= factors.mean()
         level = around(trust * history) / around(trust * factors[weekday])
         expected = level * factors[weekday]
-        is_open = expected > 0
-        misses = np.abs(history[is_open] / expected[is_open] - 1)
+        misses = np.abs(history - expected) / (expected + typical_day)
         tolerated = max(_HUBER * np.median(misses), 1e-3)
-        trust[is_open] = tolerated / np.maximum(misses, tolerated)
+        trust = tolerated / np.maximum(misses, tolerated)
     return level, factors
 
 
