@@ -22,7 +22,7 @@ from tillhouse.sources.tables import read_table
 _YEAR_DAYS = 364
 _SMOOTHING_DAYS = 21
 _HALF_LIFE_DAYS = 91
-# Huber's tuning constant, in median absolute residuals, and the rounds of reweighting.
+# Huber's tuning constant, in median absolute residuals, and how often the fit is reweighted.
 _HUBER, _REFITS = 2.0, 12
 
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tillhouse import scratch
 from tillhouse.functions.purchases import is_identified, is_valid, line_amount, or_zero
 from tillhouse.operators.asof import accumulate_as_of
-from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordering import enumerate_rows, with_mean_rank
 from tillhouse.operators.partitions import spread
 from tillhouse.plans.metric.totals import behavior_metric, positive_shares, spend_per_customer
@@ -62,7 +61,7 @@ def product_buyer_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     purchases, flags = read_tables(spark, data_dir, "user_purchases", "positive_reviews")
     buyers = spend_per_customer(purchases.where(F.col("stockcode").isNotNull()), "stockcode")
     return (
-        lookup(buyers, positive_shares(flags), ["customerid"], "left")
+        buyers.join(positive_shares(flags), "customerid", "left")
         .groupBy("stockcode")
         .agg(
             F.sum("amount_spent").alias("revenue"),

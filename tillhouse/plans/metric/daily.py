@@ -2,9 +2,12 @@
 
 import logging
 from datetime import date
+from functools import partial
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.concurrency import side_by_side
 from tillhouse.plans.ingest.loads import VALID_TABLE, replace_purchases
 from tillhouse.plans.metric.snapshots import MetricTable
 from tillhouse.plans.metric.totals import behavior_metric
@@ -29,10 +32,10 @@ def daily_run(
 ) -> DataFrame:
     """Load purchases, flag reviews and add the day's snapshot; resume where a run stopped.
 
-    The stages are `purchases`, `reviews` and `snapshot`. Each finished one leaves a marker under
-    `_runs/<date>` in the warehouse, and a later run of that date skips it. A stage that dies
-    before its marker is safe to repeat, as each replaces its own output. `stop_before` ends the
-    run early, for instance to look at the quarantine before the snapshot is taken.
+    The stages `purchases` and `reviews` run at once, and then `snapshot`. Each finished one leaves
+    a marker under `_runs/<date>` in the warehouse, and a later run of that date skips it. A stage
+    that dies before its marker is safe to repeat, as each replaces its own output. `stop_before`
+    ends the run early, for instance to look at the quarantine before the snapshot is taken.
     """
     warehouse = warehouse or Warehouse.temporary(spark)
     run_date = run_date or date.today()
@@ -51,15 +54,19 @@ def daily_run(
     stages = {"purchases": purchases, "reviews": reviews, "snapshot": snapshot}
     if stop_before not in (None, *stages):
         raise ValueError(f"No stage {stop_before}; there are {', '.join(stages)}")
-    for name, run_stage in stages.items():
-        if name == stop_before:
-            break
+
+    def run_once(name: str) -> None:
         marker = warehouse.root / f"_runs/{run_date}/{name}"
         if marker.exists():
             _log.info("Skipping the %s stage of %s, which has finished", name, run_date)
-            continue
-        run_stage()
-        marker.create("finished\n")
+        else:
+            stages[name]()
+            marker.create("finished\n")
+
+    due = list(takewhile(lambda name: name != stop_before, stages))
+    side_by_side(spark, *(partial(run_once, name) for name in due if name != "snapshot"))
+    if "snapshot" in due:
+        run_once("snapshot")
     return table.read()
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse import scratch
+from tillhouse.concurrency import side_by_side
 from tillhouse.files import Location
 from tillhouse.functions.text import matches_wildcard
 from tillhouse.operators.joins import lookup
@@ -46,19 +47,25 @@ class ArrivalLoader:
 
     def load(self, records: DataFrame, batch_id: int) -> None:
         self._store(FILES_TABLE, parsing.header_verdicts(records), batch_id)
-        verdicts = self._warehouse.read(FILES_TABLE)
-        quarantined = self._quarantine.before(batch_id)
-        if quarantined is None:
-            self._quarantine.upsert(self._store_lines(records, verdicts, batch_id), batch_id)
-            return
-
-        arrived = verdicts.where(F.col("batch") == batch_id)
-        headless = quarantined.where("reason = 'header'").select(*records.columns)
-        freed = scratch.stage(lookup(headless, arrived.where("header_ok"), ["object_key"], "semi"))
-        relevant = verdicts.join(arrived, "object_key", "semi")
-        rejects = self._store_lines(records.union(freed), relevant, batch_id)
-        changes = rejects.join(freed.select(*_RECORD_KEY), _RECORD_KEY, "full")
-        self._quarantine.upsert(changes.withColumn(DELETED, F.col("reason").isNull()), batch_id)
+        verdicts, freed = self._warehouse.read(FILES_TABLE), None
+        if (quarantined := self._quarantine.before(batch_id)) is not None:
+            arrived = verdicts.where(F.col("batch") == batch_id)
+            headless = quarantined.where("reason = 'header'").select(*records.columns)
+            headed = arrived.where("header_ok")
+            freed = scratch.stage(lookup(headless, headed, ["object_key"], "semi"))
+            records, verdicts = records.union(freed), verdicts.join(arrived, "object_key", "semi")
+
+        files = verdicts.groupBy("object_key").agg(F.max("header_ok").alias("header_ok"))
+        checked = scratch.stage(parsing.parse_records(parsing.with_header_verdict(records, files)))
+        lines, rejects = parsing.conforming(checked).drop("record_no"), parsing.rejected(checked)
+        if freed is not None:
+            changes = rejects.join(freed.select(*_RECORD_KEY), _RECORD_KEY, "full")
+            rejects = changes.withColumn(DELETED, F.col("reason").isNull())
+        side_by_side(
+            records.sparkSession,
+            lambda: self._store(LINES_TABLE, lines, batch_id),
+            lambda: self._quarantine.upsert(rejects, batch_id),
+        )
 
     def deliveries(self) -> int:
         """How many files, or pieces of files, all runs have seen."""
@@ -67,13 +74,6 @@ class ArrivalLoader:
     def lines(self) -> DataFrame:
         return self._warehouse.read(LINES_TABLE).drop("batch")
 
-    def _store_lines(self, records: DataFrame, verdicts: DataFrame, batch_id: int) -> DataFrame:
-        """Store the conforming records, and return the others."""
-        files = verdicts.groupBy("object_key").agg(F.max("header_ok").alias("header_ok"))
-        checked = scratch.stage(parsing.parse_records(parsing.with_header_verdict(records, files)))
-        self._store(LINES_TABLE, parsing.conforming(checked).drop("record_no"), batch_id)
-        return parsing.rejected(checked)
-
     def _store(self, table: str, rows: DataFrame, batch_id: int) -> None:
         name = self._warehouse.name_of(table)
         insert = f"INSERT OVERWRITE {name} PARTITION (batch = {batch_id}) SELECT * FROM {{rows}}"
