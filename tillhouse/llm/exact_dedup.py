@@ -8,12 +8,13 @@ remaining bytes are kept for later passes, whose digits grow so that long texts
 
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse import scratch
 from tillhouse.llm.groups import with_group_totals
-from tillhouse.llm.texts import WHITE_SPACE, whole_text
+from tillhouse.llm.texts import WHITE_SPACE_BYTES, map_texts, whole_text
 
 _DIGIT_GROWTH = 16
 _WIDEST_DIGIT = 1 << 20
@@ -21,7 +22,8 @@ _WIDEST_DIGIT = 1 << 20
 
 def normalised_bytes() -> Column:
     """What is compared of the `text` column: its UTF-8 bytes without any white space."""
-    return F.regexp_replace(whole_text(), f"{WHITE_SPACE}+", "").cast("binary")
+    # Known not to be null, it is spared the null checks for which a join would compute it again.
+    return F.coalesce(map_texts(_without_white_space, "binary"), F.lit(b""))
 
 
 def find_copies(documents: DataFrame, *, first_digit: int = 256) -> DataFrame:
@@ -32,18 +34,17 @@ def find_copies(documents: DataFrame, *, first_digit: int = 256) -> DataFrame:
     share an id are one document, with the longest of their texts. A row without an id is left out.
     `first_digit` is the number of bytes that the first pass splits by.
     """
-    unsettled = _one_per_id(documents.select("doc_id", whole_text())).select(
-        "doc_id",
-        F.length("text").alias("characters"),
-        F.lit(0).alias("keep_id"),
-        normalised_bytes().alias("rest"),
+    texts = documents.where(F.col("doc_id").isNotNull()).select(
+        "doc_id", F.length(whole_text()).alias("characters"), normalised_bytes().alias("rest")
     )
-    settled, width = [], first_digit
-    while not settled or not unsettled.isEmpty():
-        split = scratch.stage(_split_groups(unsettled, width))
+    width, settled = first_digit, []
+    members, digits = _first_group(texts), scratch.stage(_first_group(_digits(texts, width)))
+    while not settled or not members.isEmpty():
+        split = scratch.stage(_split_groups(members, digits, width))
         settled.append(split.where(F.col("rest").isNull()))
-        unsettled = split.where(F.col("rest").isNotNull())
+        members = split.where(F.col("rest").isNotNull())
         width = min(width * _DIGIT_GROWTH, _WIDEST_DIGIT)
+        digits = _digits(members, width)
     return reduce(DataFrame.unionByName, settled).select(
         "doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept")
     )
@@ -51,34 +52,42 @@ def find_copies(documents: DataFrame, *, first_digit: int = 256) -> DataFrame:
 
 def drop_copies(documents: DataFrame) -> DataFrame:
     """The rows that `find_copies` keeps, each once, and all rows without an id."""
-    copies = find_copies(documents).where(~F.col("kept")).select("doc_id")
-    kept = _one_per_id(documents).join(copies, "doc_id", "anti")
-    return documents.where(F.col("doc_id").isNull()).unionByName(kept)
-
-
-def _one_per_id(documents: DataFrame) -> DataFrame:
-    """The row with the longest text of each id. This is the only shuffle of all the texts."""
+    copies = find_copies(documents).where(~F.col("kept"))
     text = F.col("row.text")
     longest = Window.partitionBy("doc_id").orderBy(F.length(text).desc(), text)
-    others = [name for name in documents.columns if name != "doc_id"]
-    return (
+    kept = (
         documents.where(F.col("doc_id").isNotNull())
-        .repartition("doc_id")
         .select("doc_id", F.struct("*").alias("row"))
+        .join(copies, "doc_id", "anti")
         .withColumn("place", F.row_number().over(longest))
         .where("place = 1")
-        .select("doc_id", *(F.col("row")[name].alias(name) for name in others))
     )
+    return kept.select("row.*").union(documents.where(F.col("doc_id").isNull()))
+
+
+def _without_white_space(texts: pa.Array) -> pa.Array:
+    contents = texts.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return pa.array([text.translate(None, WHITE_SPACE_BYTES) for text in contents], pa.binary())
+
+
+def _digits(members: DataFrame, width: int) -> DataFrame:
+    return members.withColumn("rest", F.substring("rest", 1, width))
+
+
+def _first_group(texts: DataFrame) -> DataFrame:
+    """The longest text of each id, in one group. Texts and their digits give the same choice."""
+    chosen = F.max(F.struct("characters", "rest")).alias("chosen")
+    by_id = texts.repartition("doc_id").groupBy("doc_id").agg(chosen)
+    return by_id.select("doc_id", "chosen.*", F.lit(0).alias("keep_id"))
 
 
-def _split_groups(members: DataFrame, width: int) -> DataFrame:
+def _split_groups(members: DataFrame, digits: DataFrame, width: int) -> DataFrame:
     """Split groups, which are named by their `keep_id`, by the first `width` bytes of `rest`.
 
     In the result, `rest` has lost those bytes, and is null for the members of settled groups.
     """
-    digit = F.substring("rest", 1, width).alias("digit")
     grouped = with_group_totals(
-        members.select("doc_id", "characters", "keep_id", digit),
+        digits.select("doc_id", "characters", "keep_id", F.col("rest").alias("digit")),
         ["keep_id", "digit"],
         spread_by="doc_id",
         best=(F.min, F.struct(-F.col("characters"), "doc_id")),

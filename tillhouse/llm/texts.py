@@ -13,6 +13,7 @@ from tillhouse.llm import arrays
 
 # White space is the space and the controls from tab to carriage return.
 WHITE_SPACE = r"[\x20\x09-\x0D]"
+WHITE_SPACE_BYTES = b" \t\n\v\f\r"
 # Text that a task works on at a time. Its arrays then stay within the processor's caches.
 CHUNK_BYTES = 1 << 20
 
