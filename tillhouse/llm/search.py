@@ -43,7 +43,7 @@ def top_k(
     k: int = 10,
     pivots: int = 32,
     exclude_own: bool = True,
-    query_block: int = 1024,
+    query_block: int = 4096,
     candidate_block: int = 8192,
 ) -> DataFrame:
     """Each query's `k` best candidates, or all if fewer: `query_id`, `rank`, `vec_id` and `score`.
