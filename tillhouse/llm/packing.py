@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tillhouse import scratch
 from tillhouse.llm import arrays
 from tillhouse.llm.bins import best_fit, improve
+from tillhouse.operators.partitions import shuffle_width
 
 
 def pack(pieces: DataFrame, *, capacity: int, shard_pieces: int = 16_384) -> DataFrame:
@@ -34,7 +35,7 @@ def pack(pieces: DataFrame, *, capacity: int, shard_pieces: int = 16_384) -> Dat
 
     places = (
         numbered.select("number", "row.doc_id", "row.piece", "row.length", shard.alias("shard"))
-        .repartition(shards * 4, "shard")
+        .repartition(shuffle_width(pieces.sparkSession), "shard")
         .groupBy("shard")
         .applyInArrow(place, "number bigint, sequence_id bigint, offset bigint")
     )

@@ -1,21 +1,25 @@
 """Turning documents into runs of token ids that are no longer than a training sequence."""
 
 import functools
-from collections.abc import Iterator
-from itertools import batched, chain
+import uuid
+from array import array
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from tillhouse.llm import arrays
-from tillhouse.llm.texts import Words, chunks, whole_text
+from tillhouse.llm.texts import Words, chunks, look_up, whole_text
 
 _ID = np.dtype("<u4")
-_CHUNK_BYTES = 2 << 20
-# A worker remembers so many words, none longer than this, and then starts afresh.
-_REMEMBERED_WORDS, _REMEMBERED_LENGTH = 1 << 20, 32
+_CHUNK_BYTES = 4 << 20
+# A worker remembers the ids of words up to this size in all, and then starts afresh.
+_REMEMBERED_BYTES = 48 << 20
+_NO_WORDS = pa.table({"word": pa.array([], pa.string()), "ids": pa.array([], pa.binary())})
+_PROBE = pa.array(["Some  Words, and\nXqzvéj. It's 1,5.\t"])
 
 
 def split_into_pieces(
@@ -26,19 +30,21 @@ def split_into_pieces(
     Per piece: `doc_id`, its number `piece`, its `start` and `length` in tokens, and its `ids` as
     little-endian 32-bit integers. A null or empty text is one piece that holds only `end_id`.
 
-    `by_word` is for tokenizers that split at white space and drop it. They give the same ids word
-    by word, and each distinct word then has to be tokenized only once.
+    `by_word` is for tokenizers that ignore case, drop white space and split off punctuation. They
+    give the same ids word by word, so each distinct word has to be tokenized only once.
     """
     if capacity < 1:
         raise ValueError("The capacity must be at least one token")
-    definition = documents.sparkSession.sparkContext.broadcast(tokenizer_json)
+    if by_word and not _Encoder(tokenizer_json).works_by_word():
+        raise ValueError("This tokenizer gives other ids word by word than for whole texts")
+    definition, job = documents.sparkSession.sparkContext.broadcast(tokenizer_json), uuid.uuid4()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(definition.value)
+        encoder = _encoder(definition.value, job)
         for chunk in chunks(batches, _CHUNK_BYTES):
             ids, offsets = (encoder.by_word if by_word else encoder.by_text)(chunk["text"])
             ended = np.insert(ids, offsets[1:], end_id)
-            yield _pieces(chunk["doc_id"], ended, np.diff(offsets) + 1, capacity)
+            yield _pieces(chunk["doc_id"], ended, np.diff(offsets).astype(np.int64) + 1, capacity)
 
     id_type = documents.schema["doc_id"].dataType.simpleString()
     return documents.select("doc_id", whole_text()).mapInArrow(
@@ -53,43 +59,66 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
+        self._known = _NO_WORDS
+
+    def works_by_word(self) -> bool:
+        return np.array_equal(self.by_word(_PROBE)[0], self.by_text(_PROBE)[0])
 
     def by_text(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        encoded = list(self._encode(texts.to_pylist()))
-        ids = np.fromiter(chain.from_iterable(encoded), _ID)
-        return ids, arrays.offsets_of(list(map(len, encoded)))
+        encodings = (self._tokenizer.encode(t, add_special_tokens=False) for t in texts.to_pylist())
+        ids = [np.array(encoding.ids, _ID) for encoding in encodings]
+        return np.concatenate(ids), arrays.offsets_of(list(map(len, ids)))
 
     def by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words = Words(texts)
-        numbered = words.strings().dictionary_encode()
-        encoded = self._recall(numbered.dictionary.to_numpy(zero_copy_only=False).tolist())
-        counts = np.fromiter(map(len, encoded), np.int64) // _ID.itemsize
-        uses = numbered.indices.to_numpy()
-        places = arrays.ranges(arrays.offsets_of(counts)[uses], counts[uses])
-        ids = np.frombuffer(b"".join(encoded), _ID)[places]
-        return ids, arrays.offsets_of(counts[uses])[words.offsets]
-
-    def _recall(self, words: list[str]) -> list[bytes]:
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        encoded = list(map(self._known.get, words))
-        new = [place for place, ids in enumerate(encoded) if ids is None]
-        for place, ids in zip(new, self._encode([words[place] for place in new])):
-            encoded[place] = np.array(ids, _ID).tobytes()
-            if len(words[place]) <= _REMEMBERED_LENGTH:
-                self._known[words[place]] = encoded[place]
-        return encoded
-
-    def _encode(self, texts: list[str]) -> Iterator[list[int]]:
-        for some in batched(texts, 256):
-            encodings = self._tokenizer.encode_batch_fast(list(some), add_special_tokens=False)
-            yield from (encoding.ids for encoding in encodings)
+        words, text_offsets = _plain_words(texts)
+        numbered = words.dictionary_encode()
+        offsets, data = arrays.binary_parts(
+            self._recall(numbered.dictionary).take(numbered.indices)
+        )
+        return data[: offsets[-1]].view(_ID), offsets[text_offsets] // _ID.itemsize
+
+    def _recall(self, words: pa.Array) -> pa.Array:
+        if self._known.nbytes > _REMEMBERED_BYTES:
+            self._known = _NO_WORDS
+        ids = look_up(words, self._known)
+        if not ids.null_count:
+            return ids
+        new = words.filter(ids.is_null())
+        encoded = self._encode_words(new.to_numpy(zero_copy_only=False))
+        self._known = pa.concat_tables((self._known, pa.table({"word": new, "ids": encoded})))
+        return pc.replace_with_mask(ids, ids.is_null(), encoded)
+
+    def _encode_words(self, words: Sequence[str]) -> pa.Array:
+        ids, offsets = array("I"), [0]
+        merge, encode = self._tokenizer.model.tokenize, self._tokenizer.encode
+        for word in words:
+            # Nothing in a run of a to z is normalised or split, so it can go straight to the model.
+            if word.isascii() and word.isalpha() and word.islower():
+                ids.extend([token.id for token in merge(word)])
+            else:
+                ids.extend(encode(word, add_special_tokens=False).ids)
+            offsets.append(len(ids))
+        return arrays.binary_array(np.array(offsets) * _ID.itemsize, np.array(ids, _ID))
+
+
+def _plain_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words and the offsets between the texts' words, in as few distinct forms as is safe.
+
+    A capital at a word's start is lowered, and a full stop or comma after its last letter cut off.
+    """
+    words = Words(texts)
+    edges, data = arrays.binary_parts(words.strings())
+    data, firsts, lasts = data.copy(), edges[:-1], edges[1:][words.sizes > 1] - 1
+    data[firsts[(data[firsts] >= ord("A")) & (data[firsts] <= ord("Z"))]] += ord("a") - ord("A")
+    stops = lasts[(data[lasts] == ord(".")) | (data[lasts] == ord(","))]
+    stops = stops[(data[stops - 1] >= ord("a")) & (data[stops - 1] <= ord("z"))]
+    cuts = np.insert(edges, np.searchsorted(edges, stops), stops)
+    return arrays.binary_array(cuts, data, pa.string()), np.searchsorted(cuts, edges[words.offsets])
 
 
 @functools.lru_cache(maxsize=1)
-def _encoder(tokenizer_json: str) -> _Encoder:
-    """One encoder per worker, whose later tasks find the common words already known."""
+def _encoder(tokenizer_json: str, job: uuid.UUID) -> _Encoder:
+    """One encoder per worker and job, whose later tasks find the common words already known."""
     return _Encoder(tokenizer_json)
 
 
@@ -97,14 +126,12 @@ def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int
     counts = -(-sizes // capacity)
     document, piece = arrays.owners(counts), arrays.ranges(0, counts)
     lengths = np.minimum(sizes[document] - piece * capacity, capacity)
-    offsets = (arrays.offsets_of(lengths) * _ID.itemsize).astype(np.int32)
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(ids)]
     return pa.record_batch(
         {
             "doc_id": doc_ids.take(document),
             "piece": piece.astype(np.int32),
             "start": piece * capacity,
             "length": lengths,
-            "ids": pa.Array.from_buffers(pa.binary(), len(lengths), buffers),
+            "ids": arrays.binary_array(arrays.offsets_of(lengths) * _ID.itemsize, ids),
         }
     )
