@@ -15,12 +15,13 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillhouse import scratch
 from tillhouse.llm import arrays
 from tillhouse.operators.ordering import top_per_group
+from tillhouse.operators.partitions import shuffle_width
 
 _PIVOT_SAMPLE = 1024
 _FIRST_SLAB = 64
@@ -63,10 +64,11 @@ def top_k(
         for side, size in ((queries, query_block), (candidates, candidate_block))
     )
 
-    def tiled(side: DataFrame, own: str, blocks: int, other: str, copies: int):
+    def tiled(side: DataFrame, own: str, blocks: int, other: str, copies: int) -> GroupedData:
         return (
             side.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int"))
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+            .repartition(shuffle_width(side.sparkSession), "row", "column")
             .groupBy("row", "column")
         )
 
