@@ -95,8 +95,18 @@ def _assign_themes(reviews: DataFrame, numbers: range, passes: int, buckets: int
     hashing = HashingTF(numFeatures=buckets, inputCol="words", outputCol="features")
     vectors = scratch.checkpoint(hashing.transform(ordered.sortWithinPartitions("review_id")))
     # With every review in each step and next to no memory of earlier ones, this is batch inference.
-    lda = LDA(k=len(numbers), maxIter=passes, subsamplingRate=1, learningDecay=0.01, seed=1)
-    mixed = lda.setLearningOffset(1).fit(vectors).transform(vectors)
+    # A small, fixed prior keeps the many empty buckets from feeding one theme until it takes all.
+    lda = LDA(
+        k=len(numbers),
+        maxIter=passes,
+        subsamplingRate=1,
+        learningOffset=1,
+        learningDecay=0.01,
+        topicConcentration=0.01,
+        optimizeDocConcentration=False,
+        seed=1,
+    )
+    mixed = lda.fit(vectors).transform(vectors)
     return (
         mixed.withColumn("mixture", vector_to_array("topicDistribution"))
         .select("*", F.posexplode_outer("mixture").alias("place", "share"))
@@ -107,14 +117,18 @@ def _assign_themes(reviews: DataFrame, numbers: range, passes: int, buckets: int
 
 
 def _leading_terms(themed: DataFrame) -> DataFrame:
-    """Per theme, the words that are both frequent in it and more its own than the other themes'."""
+    """Per theme, the words that add most to its divergence from all reviews of its kind."""
     uses = (
-        themed.select("theme", F.explode("words").alias("word"), "weight")
-        .groupBy("theme", "word")
+        themed.select("theme", F.explode("words").alias("word"), "weight", "positive_review")
+        .groupBy((F.col("positive_review") > 0).alias("positive"), "theme", "word")
         .agg(F.round(F.sum("weight"), 4).alias("uses"))
     )
-    own_share = F.col("uses") / F.sum("uses").over(Window.partitionBy("word"))
-    ranked = uses.withColumn("relevance", F.round(F.col("uses") * own_share**2, 6))
+    of_its_kind = F.sum("uses") / F.sum(F.sum("uses")).over(Window.partitionBy("positive"))
+    theme_shares = uses.groupBy("positive", "theme").agg(of_its_kind.alias("expected"))
+    share = F.col("uses") / F.sum("uses").over(Window.partitionBy("positive", "word"))
+    ranked = uses.join(F.broadcast(theme_shares), ["positive", "theme"]).withColumn(
+        "relevance", F.round(F.col("uses") * F.log(share / F.col("expected")), 6)
+    )
     leading = top_per_group(ranked, "theme", [F.desc("relevance"), "word"], _TERMS_PER_THEME)
     in_order = F.sort_array(F.collect_list(F.struct("place", "word")))
     return leading.groupBy("theme").agg(in_order["word"].alias("terms"))
