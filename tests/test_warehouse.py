@@ -8,6 +8,7 @@ from pyspark.errors import PySparkException
 
 from tests.support import rows_of
 from tillhouse.files import Location
+from tillhouse.sinks.warehouse import Warehouse
 from tillhouse.sources import catalog
 
 
@@ -70,3 +71,15 @@ def test_a_declared_length_limit_holds_for_other_writers(spark, warehouse):
         )
     with pytest.raises(PySparkException, match="EXCEED_LIMIT_LENGTH"):
         spark.sql(f"INSERT INTO {warehouse.name_of('t')} VALUES ('abc')")
+
+
+def test_a_new_process_mends_the_catalog_only_where_a_crash_left_it_wrong(
+    spark, warehouse, monkeypatch
+):
+    warehouse.publish(*drafts(warehouse, "ab", 1))
+    (unfinished,) = drafts(warehouse, "a", 2)
+    catalog.point_table_at(spark, warehouse.name_of("a"), "n int", unfinished.version.folder.uri)
+
+    restarted = Warehouse(spark, warehouse.root.uri, warehouse.namespace)
+    fail_once(monkeypatch, catalog, "point_table_at", at_call=2)
+    assert [rows_of(restarted.read(table)) for table in "ab"] == [[(1,)]] * 2

@@ -103,7 +103,9 @@ class Warehouse:
                 catalog.drop_external_table(self.spark, self.name_of(table))
                 del self._in_catalog[table]
             return self.spark.catalog.tableExists(self.name_of(table))
-        if self._in_catalog.get(table) != version.folder.uri:
+        if table not in self._in_catalog:
+            self._in_catalog[table] = catalog.location_of(self.spark, self.name_of(table))
+        if self._in_catalog[table] != version.folder.uri:
             self._point(table, version)
         return True
 

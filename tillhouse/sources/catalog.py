@@ -1,5 +1,6 @@
 """Namespaces and external tables in Spark's catalog. Nothing here copies or removes a file."""
 
+import json
 import re
 from collections.abc import Sequence
 from urllib.parse import unquote
@@ -52,6 +53,14 @@ def _is_defined(spark: SparkSession, table: str) -> bool:
     return exists
 
 
+def location_of(spark: SparkSession, table: str) -> str | None:
+    """The folder that the catalog has for an external table, if it has the table."""
+    if not _is_defined(spark, table):
+        return None
+    details = spark.sql(f"DESCRIBE TABLE EXTENDED {table} AS JSON").collect()[0][0]
+    return Location(spark, json.loads(details)["location"]).uri
+
+
 def drop_external_table(spark: SparkSession, table: str) -> None:
     """Forget a table's definition, if there is one, and keep its files."""
     if _is_defined(spark, table):
