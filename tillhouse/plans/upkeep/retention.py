@@ -35,12 +35,9 @@ class _Erasure:
         activities = reviews.select("cid", day_of("updated_at").alias("day")).union(
             purchases.select("customerid", day_of())
         )
-        latest = activities.where(is_identified("cid")).groupBy("cid").agg(
-            F.max("day").alias("day")
-        )
-        self._customers = Dimension(
-            latest.where(F.col("day") < cutoff).selectExpr("cid AS _erased")
-        )
+        by_customer = activities.where(is_identified("cid")).groupBy(F.col("cid").alias("_erased"))
+        latest = by_customer.agg(F.max("day").alias("day"))
+        self._customers = Dimension(latest.where(F.col("day") < cutoff).select("_erased"))
         written = self.select(reviews, "cid", "semi")
         self._reviews = Dimension(written.selectExpr("review_id AS _erased").distinct())
 
