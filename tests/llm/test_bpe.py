@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import string
 import struct
 from itertools import pairwise
 
@@ -52,6 +53,7 @@ def test_odd_texts_are_encoded_as_tiktoken_does_and_come_back(spark, name, commo
     texts = ["".join(pick.choices(alphabet, k=pick.randint(1, 60))) for _ in range(400)]
     texts += [None, "", "<|endoftext|>", "I'LL don't  ", "a" * 5001, "=" * 777, "ab" * 300 + "a"]
     texts += [" ".join(prose(0, 100_000)), "".join(prose(1, 300)), "".join(map(chr, range(0x2100)))]
+    texts.append("".join(pick.choices(string.ascii_lowercase, k=30_000)))
     rows = [*enumerate(texts), (None, "no id"), (0, texts[0])]
     corpus = documents(spark, rows, clashing=True)
     encoded = bpe.encode(corpus, ranks, common_words=common_words, block_bytes=1000)

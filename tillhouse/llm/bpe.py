@@ -8,7 +8,7 @@ takes.
 """
 
 import base64
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tillhouse import scratch
 from tillhouse.llm import arrays
 from tillhouse.llm.merges import MergeFold, Ranks, concatenated, let
-from tillhouse.llm.pretokens import split_words
+from tillhouse.llm.pretokens import seams, split_words
 from tillhouse.llm.texts import chunks, look_up, slices, whole_text
 from tillhouse.operators.ordering import histogram
 from tillhouse.operators.partitions import spread
@@ -48,13 +48,14 @@ def encode(
     At most `common_words` are broadcast, at some 35 bytes each and never more than 128.
     """
     texts, fold = documents.select("doc_id", whole_text()), MergeFold(ranks)
-    common = _common_words(texts, common_words, block_bytes)
-    table = common.withColumn("ids", fold.encode_word(F.col("word"))).toArrow().combine_chunks()
+    split = partial(split_words, is_seam=seams(ranks))
+    common = _common_words(texts, split, common_words, block_bytes)
+    table = common.withColumn("ids", fold.encode_word(F.col("word"))).toArrow()
     known = documents.sparkSession.sparkContext.broadcast(table)
 
     id_type = documents.schema["doc_id"].dataType.simpleString()
     blocks = texts.mapInArrow(
-        partial(_blocks, common=known, block_bytes=block_bytes),
+        partial(_blocks, split=split, common=known, block_bytes=block_bytes),
         f"words array<binary>, texts array<struct<doc_id:{id_type},parts:{_PARTS}>>",
     )
 
@@ -94,12 +95,12 @@ def _join_pieces(rows: pa.Array, pieces: pa.Array) -> pa.Array:
     return arrays.binary_array(offsets[arrays.offsets_of(counts)], data)
 
 
-def _common_words(texts: DataFrame, most: int, block_bytes: int) -> DataFrame:
+def _common_words(texts: DataFrame, split: Callable, most: int, block_bytes: int) -> DataFrame:
     """The short words that are in the most blocks; fewer than `most` if the last place is tied."""
 
     def distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in chunks(batches, block_bytes):
-            yield pa.record_batch({"word": split_words(block["text"])[0].unique()})
+            yield pa.record_batch({"word": split(block["text"])[0].unique()})
 
     ranked = scratch.stage(
         texts.mapInArrow(distinct_words, "word binary")
@@ -113,11 +114,11 @@ def _common_words(texts: DataFrame, most: int, block_bytes: int) -> DataFrame:
 
 
 def _blocks(
-    batches: Iterator[pa.RecordBatch], common: Broadcast, block_bytes: int
+    batches: Iterator[pa.RecordBatch], split: Callable, common: Broadcast, block_bytes: int
 ) -> Iterator[pa.RecordBatch]:
     """One row per block: its distinct words that are not common, and its texts in parts."""
     for block in chunks(batches, block_bytes):
-        words, text_offsets = split_words(block["text"])
+        words, text_offsets = split(block["text"])
         numbered = words.dictionary_encode()
         known = look_up(numbered.dictionary, common.value)
         is_new, uses = known.is_null().to_numpy(zero_copy_only=False), numbered.indices.to_numpy()

@@ -128,10 +128,18 @@ def packing_plan(documents: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataF
 
 
 def _texts(spark: SparkSession, data_dir: str, *others: str) -> DataFrame:
+    _prefer_small_batches(spark)
     documents = read_corpus_table(spark, data_dir, "documents")
     return spread(documents.select("doc_id", "text", *others), "doc_id")
 
 
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Bound the text that a worker is handed at once, unless the session has chosen a size."""
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, "8m")
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether a document is in this fold. One without an id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)

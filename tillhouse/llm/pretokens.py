@@ -6,6 +6,8 @@ whole chunk of texts at once, which is many times faster than matching word afte
 
 import functools
 import sys
+from collections.abc import Iterable
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +23,13 @@ _CONTRACTIONS = (b"'s", b"'t", b"'re", b"'ve", b"'m", b"'ll", b"'d")
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
 
 
-def split_words(texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray]:
-    """The words of some texts, none of them null, and the offsets between the texts' words."""
+def split_words(
+    texts: pa.Array, is_seam: np.ndarray | None = None
+) -> tuple[pa.BinaryArray, np.ndarray]:
+    """The words of some texts, none of them null, and the offsets between the texts' words.
+
+    Given the `seams` of a vocabulary, the words are cut at those too.
+    """
     text_starts = arrays.offsets_of(pc.binary_length(texts).to_numpy())
     content = b"".join(texts.cast(pa.binary()).to_pylist())
     data, kinds = np.frombuffer(content, np.uint8), _byte_kinds(content)
@@ -46,10 +53,23 @@ def split_words(texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray]:
             starts = starts[data[starts + step] == byte]
         is_cut[starts + 1], is_cut[starts + len(contraction)] = False, True
 
+    if is_seam is not None:
+        is_cut[1:-1] |= is_seam.take(data[:-1].astype(np.uint16) << 8 | data[1:])
     cuts = np.flatnonzero(is_cut)
     return arrays.binary_array(cuts, data), np.searchsorted(cuts, text_starts)
 
 
+def seams(tokens: Iterable[bytes]) -> np.ndarray:
+    """For each pair of bytes, whether no token has it.
+
+    No merge can reach across such a pair, so a cut there changes no id. It keeps the work on a very
+    long run of random letters linear.
+    """
+    is_seam = np.ones(1 << 16, bool)
+    is_seam[[left << 8 | right for token in tokens for left, right in pairwise(token)]] = False
+    return is_seam
+
+
 def _byte_kinds(content: bytes) -> np.ndarray:
     """For each byte, the class of the character that it belongs to."""
     table = _character_kinds()
