@@ -10,6 +10,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from tillhouse.llm import arrays
 from tillhouse.llm.compact_windows import compact_windows, shingle_tokens, sliding_jaccard
@@ -22,7 +24,7 @@ _SLAB_ROWS = 256
 # In how many of a window's passages its min-hash occurs more than once.
 NO_TIES, SOME_TIES, ALL_TIES = range(3)
 
-WINDOWS = "signature bigint, doc_id bigint, centre int, first int, last int, ties byte"
+WINDOWS = "signature bigint, doc_id bigint, centre int, shape bigint"
 PAGES = "source_id bigint, page int, tokens binary"
 FINDINGS = "doc_id bigint, start bigint, end bigint, source_id bigint, fingerprint bigint"
 
@@ -56,7 +58,7 @@ class PassageRule:
 
 
 def windows(batches: Batches, rule: PassageRule) -> Batches:
-    """Per compact window: its min-hash, where that lies, and its `first` and `last` passage."""
+    """Per compact window: its min-hash, where that lies, and its `shape` for `unpack_shape`."""
     for chunk in chunks(batches):
         words = Words(chunk["text"])
         tokens, counts = shingle_tokens(words, rule.shingle_words)
@@ -66,14 +68,23 @@ def windows(batches: Batches, rule: PassageRule) -> Batches:
             nodes = compact_windows(hashes, origins, origins + counts, rule.width)
             centre, first, last, ties = _passage_ranges(nodes, rule.width)
             text = np.searchsorted(origins, centre, "right") - 1
-            places = {"centre": centre, "first": first, "last": last}
             yield pa.record_batch(
-                {"signature": hashes[centre].view(np.int64), "doc_id": chunk["doc_id"].take(text)}
-                | {name: (place - origins[text]).astype(np.int32) for name, place in places.items()}
-                | {"ties": ties.astype(np.int8)}
+                {
+                    "signature": hashes[centre].view(np.int64),
+                    "doc_id": chunk["doc_id"].take(text),
+                    "centre": (centre - origins[text]).astype(np.int32),
+                    "shape": ((last - first) * rule.width + centre - first) * 3 + ties,
+                }
             )
 
 
+def unpack_shape(rule: PassageRule) -> dict[str, Column]:
+    """A window's `first` and `last` passage and its `ties`, which are shuffled as one number."""
+    first = F.expr(f"int(centre - shape div 3 % {rule.width})")
+    last = first + F.expr(f"int(shape div {3 * rule.width})")
+    return {"first": first, "last": last, "ties": F.col("shape") % 3}
+
+
 def _passage_ranges(nodes: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
     """Each window's centre, first and last passage, and ties.
 
@@ -153,27 +164,30 @@ def _findings(tokens: np.ndarray, evidence: pa.StructArray, rule: PassageRule) -
     passages = len(tokens) - rule.width + 1
     if passages < 1:
         return np.empty((4, 0), np.int64)
-    start, end, source = _confirmed_spans(tokens.astype("<u4"), evidence, rule)
+    start = end = source = np.empty(0, np.int64)
+    if evidence.field("tokens").null_count < len(evidence):
+        start, end, source = _confirmed_spans(tokens.astype("<u4"), evidence, rule)
+    confirmed = np.array((start, end, source, np.ones_like(start)))
 
     links = evidence.field("links").flatten()
     first, last = (links.field(edge).to_numpy() for edge in ("first", "last"))
     may_be_hidden = arrays.coverage(first, last + 1, passages) > rule.hashes - rule.min_collisions
     is_confirmed = arrays.coverage(start, end - rule.min_words + 1, passages) > 0
     doubtful = np.flatnonzero(may_be_hidden & ~is_confirmed)
-    prints = _fingerprints(tokens, doubtful, rule.width)
-    return np.hstack(
-        (
-            (start, end, source, np.ones_like(start)),
-            (doubtful, doubtful + rule.min_words, prints, np.zeros_like(doubtful)),
-        )
-    )
-
-
-def _fingerprints(tokens: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
-    if not len(starts):
-        return starts
-    weights = arrays.mix(np.arange(width)) | 1
-    return (sliding_window_view(tokens, width) @ weights)[starts].view(np.int64)
+    return np.hstack((confirmed, _doubts(tokens, doubtful, rule))) if len(doubtful) else confirmed
+
+
+def _doubts(tokens: np.ndarray, starts: np.ndarray, rule: PassageRule) -> np.ndarray:
+    """The passages with their fingerprints. Equal ones that overlap are given as one span."""
+    passages = sliding_window_view(tokens, rule.width)
+    weights = arrays.mix(np.arange(rule.width)) | 1
+    slabs = np.split(starts, range(_SLAB_ROWS, len(starts), _SLAB_ROWS))
+    prints = np.concatenate([passages[slab] @ weights for slab in slabs]).view(np.int64)
+    order = np.argsort(prints, kind="stable")
+    prints, starts, ends = prints[order], starts[order], starts[order] + rule.min_words
+    opens = np.append(True, (prints[1:] != prints[:-1]) | (starts[1:] > ends[:-1]))
+    spans = starts[opens], ends[np.append(opens[1:], True)], prints[opens]
+    return np.array((*spans, np.zeros_like(spans[0])))
 
 
 def _confirmed_spans(

@@ -82,16 +82,18 @@ def _links(texts: DataFrame, rule: PassageRule) -> DataFrame:
     The first itself is left out, unless ties may keep later documents from aligning with it.
     """
     hot = HotKeys(_windows(texts.sample(_PLANNING_SHARE, seed=0), rule), ["signature"])
-    part = Window.partitionBy("signature", "_salt")
-    own = F.struct("doc_id", "centre")
+    part = Window.partitionBy("signature", "_salt").orderBy("doc_id", "centre")
+    part = part.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    own, shape = F.struct("doc_id", "centre"), passages.unpack_shape(rule)
+    source = F.struct(*(F.first(name).over(part).alias(name) for name in ("doc_id", "centre")))
     is_hot, is_shared = F.col("_ways") > 1, F.col("source.doc_id") != F.col("last_id")
-    is_needed = (own != F.col("source")) | (F.col("ties") != NO_TIES)
+    is_needed = (own != F.col("source")) | (shape["ties"] != NO_TIES)
     linked = scratch.stage(
         hot.salt(_windows(texts, rule), F.hash("doc_id"))
-        .withColumns({"source": F.min(own).over(part), "last_id": F.max("doc_id").over(part)})
+        .withColumns({"source": source, "last_id": F.max("doc_id").over(part)})
         .where(is_hot | is_shared & is_needed)
         .withColumn("hot", F.when(is_hot, F.col("signature")))
-        .select("doc_id", "centre", "first", "last", "ties", "source", "hot")
+        .select("doc_id", "centre", "shape", "source", "hot")
     )
     firsts = linked.where("hot IS NOT NULL").groupBy("hot").agg(F.min("source").alias("overall"))
     shift = F.when(F.col("ties") != ALL_TIES, F.col("source.centre") - F.col("centre"))
@@ -99,6 +101,7 @@ def _links(texts: DataFrame, rule: PassageRule) -> DataFrame:
         linked.join(F.broadcast(firsts), "hot", "left")
         .withColumn("source", F.coalesce("overall", "source"))
         .where(is_needed)
+        .withColumns(shape)
         .withColumns({"source_id": F.col("source.doc_id"), "shift": shift})
         .select("doc_id", "source_id", "first", "last", "shift")
     )
@@ -117,7 +120,10 @@ def _page_requests(links: DataFrame, rule: PassageRule) -> DataFrame:
     sweep = Window.partitionBy("doc_id", "source_id").orderBy("place", "step")
     whole = sweep.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     agree = (F.col("deepest") >= rule.min_collisions) & (F.col("source_id") != F.col("doc_id"))
-    first, last = (F.expr(f"int(({edge} + shift) div {PAGE})") for edge in ("first", "last"))
+    first, last = (
+        F.expr(f"int(if({edge} + shift < 0, 0, {edge} + shift) div {PAGE})")
+        for edge in ("first", "last")
+    )
     origin = F.coalesce(F.col("page") * PAGE - F.col("shift"), F.lit(0)).alias("origin")
     return (
         links.repartition("doc_id")
