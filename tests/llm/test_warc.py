@@ -101,3 +101,22 @@ def test_the_job_equals_its_sql(spark, tmp_path):
         expected = in_order(database.sql(equivalent_sql("archive_pages")).fetchall())
     assert rows_of(archive_pages(spark, data_dir)) == expected
     assert [row[-1] for row in expected[:10]] == [None] * 5 + [7, 7, None, None, 48]
+
+
+def test_a_lost_and_then_repeated_task_leaves_one_whole_file(tmp_path):
+    page = {"page_id": 1, "url": "about:blank", "payload": b"", "payload_digest": "", "size": 0}
+    batch = pa.RecordBatch.from_pylist([page | {"original": None}])
+
+    def attempt(batches):
+        return list(warc._write_files(batches, f"file:{tmp_path}", "2024-05-06T00:00:00Z", 1 << 20))
+
+    def cut_short():
+        yield batch
+        raise ConnectionError
+
+    with pytest.raises(ConnectionError):
+        attempt(cut_short())
+    assert not list(tmp_path.glob("*.gz"))
+    (entries,) = attempt([batch, batch])
+    assert attempt([batch, batch]) == [entries]
+    assert [file.name for file in tmp_path.glob("*.gz")] == entries["file"].unique().to_pylist()
