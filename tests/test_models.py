@@ -21,6 +21,7 @@ from tests.support import (
     tuples,
 )
 from tillhouse.equivalents import equivalent_sql
+from tillhouse.models import recommendations
 from tillhouse.models.classifier import learned_behavior_metric, review_classifier
 from tillhouse.models.evaluation import classifier_quality
 from tillhouse.models.forecast import revenue_forecast, shop_outlook
@@ -178,7 +179,9 @@ def test_recommendations_beat_the_best_sellers(spark, cutoff):
     assert hits >= 1.7 * baseline
 
 
-def test_recommendations_when_few_products_are_left(spark, odd_data, as_if_large):
+def test_recommendations_when_few_products_are_left(spark, odd_data, as_if_large, monkeypatch):
+    monkeypatch.setattr(recommendations, "_BLOCK_USERS", 4)
+    monkeypatch.setattr(recommendations, "_BLOCK_ITEMS", 3)
     assert any(checked_recommendations(spark, odd_data).values())
 
 

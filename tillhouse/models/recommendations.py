@@ -76,10 +76,8 @@ def _in_tiles(
 def _best_in_tile(users: pa.Table, items: pa.Table, size: int) -> pa.Table:
     items, size = items.sort_by("item"), min(size, len(items))
     left, right = (
-        pc.list_flatten(side["features"]).to_numpy().reshape(len(side), -1) for side in (
-            users,
-            items,
-        )
+        pc.list_flatten(side["features"]).to_numpy().reshape(len(side), -1)
+        for side in (users, items)
     )
     scores, first, owned = left @ right.T, items["item"][0].as_py(), users["owned"].combine_chunks()
     scores[pc.list_parent_indices(owned).to_numpy(), owned.flatten().to_numpy() - first] = -np.inf

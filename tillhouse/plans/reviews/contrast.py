@@ -30,8 +30,9 @@ def review_term_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
         .dropna()
     )
     liked = F.col("liked")
-    by_verdict = F.count_if(liked).alias("liked_reviews"), F.count_if(~liked).alias(
-        "disliked_reviews"
+    by_verdict = (
+        F.count_if(liked).alias("liked_reviews"),
+        F.count_if(~liked).alias("disliked_reviews"),
     )
     likes, dislikes = judged.agg(*by_verdict).first()
 

@@ -85,12 +85,11 @@ def point_table_at(
     spark: SparkSession, table: str, schema: str, path: str, partition_by: Sequence[str] = ()
 ) -> None:
     """Like `define_external_table`, but in one step where only the location changes."""
+    wanted = _declared_types(StructType.fromDDL(schema))
     unchanged = (
         not partition_by
         and _is_defined(spark, table)
-        and _declared_types(spark.table(table).schema) == _declared_types(
-            StructType.fromDDL(schema)
-        )
+        and _declared_types(spark.table(table).schema) == wanted
     )
     if unchanged:
         spark.sql(f"ALTER TABLE {table} SET LOCATION {sql_string(path)}")
