@@ -39,7 +39,7 @@ def parse_ranks(rank_file: str) -> dict[bytes, int]:
 
 
 def encode(
-    documents: DataFrame, ranks: Ranks, *, common_words: int = 1 << 20, block_bytes: int = 4 << 20
+    documents: DataFrame, ranks: Ranks, *, common_words: int = 1 << 19, block_bytes: int = 4 << 20
 ) -> DataFrame:
     """Per row, whatever its id: `doc_id` and the token `ids`, of which a null text has none.
 
@@ -50,8 +50,9 @@ def encode(
     texts, fold = documents.select("doc_id", whole_text()), MergeFold(ranks)
     split = partial(split_words, is_seam=seams(ranks))
     common = _common_words(texts, split, common_words, block_bytes)
-    table = common.withColumn("ids", fold.encode_word(F.col("word"))).toArrow()
-    known = documents.sparkSession.sparkContext.broadcast(table)
+    folded = common.withColumn("ids", fold.encode_word(F.col("word")))
+    known = documents.sparkSession.sparkContext.broadcast(folded.toArrow())
+    _return_memory()
 
     id_type = documents.schema["doc_id"].dataType.simpleString()
     blocks = texts.mapInArrow(
@@ -80,6 +81,7 @@ def decode(ids: Column, ranks: Ranks) -> Column:
 
     def join_pieces(rows: pa.Array) -> pa.Array:
         joined = pa.concat_arrays([_join_pieces(rows[some], pieces) for some in slices(rows)])
+        _return_memory()
         return pc.if_else(rows.is_null(), None, joined)
 
     return F.arrow_udf(join_pieces, "binary")(ids)
@@ -96,17 +98,19 @@ def _join_pieces(rows: pa.Array, pieces: pa.Array) -> pa.Array:
 
 
 def _common_words(texts: DataFrame, split: Callable, most: int, block_bytes: int) -> DataFrame:
-    """The short words that are in the most blocks; fewer than `most` if the last place is tied."""
+    """Up to `most` of the short words that are in several blocks, those in the most first."""
 
     def distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in chunks(batches, block_bytes):
             yield pa.record_batch({"word": split(block["text"])[0].unique()})
+        _return_memory()
 
     ranked = scratch.stage(
         texts.mapInArrow(distinct_words, "word binary")
         .where(F.length("word") <= _LONGEST_COMMON_WORD)
         .groupBy("word")
         .agg((-F.count("*")).alias("rarity"))
+        .where("rarity < -1")
     )
     fitting = histogram(ranked, ["rarity"]).where(F.col("before") + F.col("count") <= most)
     rarest = fitting.agg(F.max("rarity")).first()[0]
@@ -138,3 +142,9 @@ def _blocks(
         yield pa.record_batch(
             {name: arrays.list_array([0, len(values)], values) for name, values in columns.items()}
         )
+    _return_memory()
+
+
+def _return_memory() -> None:
+    """Arrow keeps what it has freed, and a task that encodes and decodes has two such workers."""
+    pa.default_memory_pool().release_unused()
