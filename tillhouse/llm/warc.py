@@ -25,6 +25,7 @@ from tillhouse.files import Location, arrow_location
 from tillhouse.llm import warc_format
 from tillhouse.llm.texts import whole_text
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.partitions import shuffle_width
 
 _PAGE = [("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string())]
 _PLACE = [("file", pa.string()), ("offset", pa.int64()), ("length", pa.int64())]
@@ -98,10 +99,12 @@ def read_records(
     """
     records = Location(chosen.sparkSession, f"{folder}/records").uri
     read = partial(_read_ranges, folder=records, max_gap=max_gap, max_request=max_request)
+    # A fixed count, since Spark would merge the partitions of so small a table into a few tasks.
+    tasks = shuffle_width(chosen.sparkSession)
     return (
         chosen.select("file", "offset", "length")
         .dropna()
-        .repartition("file", F.floor(F.col("offset") / _REGION_BYTES))
+        .repartition(tasks, "file", F.floor(F.col("offset") / _REGION_BYTES))
         .sortWithinPartitions("file", "offset")
         .mapInArrow(read, from_arrow_schema(_RECORDS))
     )
