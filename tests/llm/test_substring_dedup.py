@@ -1,6 +1,7 @@
 """Compact windows and the cutting of repeated passages, against brute force."""
 
 import random
+from collections import defaultdict
 
 import numpy as np
 import pytest
@@ -87,6 +88,75 @@ def test_no_verbatim_repeat_hides_behind_unrelated_documents(spark, as_if_large)
     assert found == repeated_words(rows, 14)
 
 
+def nearly_repeated_words(rows, rule):
+    """Per document, the words to cut if each passage is compared with all earlier ones."""
+    holders, found = defaultdict(set), {}
+    for doc_id, text in sorted(rows):
+        words = text.split()
+        shingles = list(map(hash, zip(*(words[n:] for n in range(rule.shingle_words)))))
+        starts = range(len(shingles) - rule.width + 1)
+        own, runs = [frozenset(shingles[n : n + rule.width]) for n in starts], []
+        reach = -1
+        for start, ours in enumerate(own):
+            others = set().union(*(holders[shingle] for shingle in ours))
+            similar = [x for x in others if len(ours & x) / len(ours | x) >= rule.similarity]
+            if theirs := set().union(*similar):
+                if start > reach:
+                    runs.append([])
+                reach = start + rule.width
+                runs[-1] += [n for n in range(start, reach) if shingles[n] in theirs]
+        spans = [range(min(run), max(run) + rule.shingle_words) for run in runs]
+        found[doc_id] = {word for span in spans if len(span) >= rule.min_words for word in span}
+        for ours in own:
+            for shingle in ours:
+                holders[shingle].add(ours)
+    return found
+
+
+def cut_by_document(spark, rows, rule=PassageRule()):
+    result = cut_repeats(documents(spark, rows), rule)
+    return {row.doc_id: cut_positions(row) for row in result.collect()}
+
+
+def changed(words, *places):
+    # The corrupted words are made up for the tests.
+    return " ".join(f"changed{n}" if n in places else word for n, word in enumerate(words))
+
+
+def test_no_near_repeat_hides_behind_earlier_variants(spark, as_if_large):
+    variants = [(18, 42), (12, 47), (), (30,)]
+    texts = [changed(prose(seed, 60), *places) for seed in range(40) for places in variants]
+    rows = list(enumerate(texts))
+    found = cut_by_document(spark, rows)
+    assert all(found[doc_id] == set(range(60)) for doc_id, _ in rows[3::4])
+    assert found == nearly_repeated_words(rows, PassageRule())
+
+
+def test_near_repeats_are_found_among_many_holders_of_their_signatures(spark, as_if_large):
+    common = prose(0, 38)
+    texts = [[*common, *(f"own{n}.{k}" for k in range(14))] for n in range(2500)]
+    rows = list(enumerate([*map(" ".join, texts), *(changed(x, 44) for x in texts[50::100])]))
+    found = cut_by_document(spark, rows)
+    assert found == {n: set() if n < len(texts) else set(range(52)) for n, _ in rows}
+
+
+def test_chains_of_edited_copies_are_cut_as_by_brute_force(spark):
+    # The edits are made up: each text replaces, inserts or deletes words of an earlier one.
+    pick, texts = random.Random(5), []
+    for seed in range(25):
+        family = [prose(seed, pick.randint(55, 90))]
+        for _ in range(7):
+            words = list(pick.choice(family))
+            for _ in range(pick.randint(1, 3)):
+                place = pick.randrange(len(words))
+                words[place : place + pick.randint(0, 1)] = prose(pick.random(), pick.randint(0, 1))
+            family.append(words)
+        texts += family
+    pick.shuffle(texts)
+    rows = list(enumerate(map(" ".join, texts)))
+    assert cut_by_document(spark, rows) == nearly_repeated_words(rows, PassageRule())
+
+
 def test_a_passage_in_most_documents_stays_in_the_first(spark, configure, as_if_large):
     configure({"spark.sql.shuffle.partitions": "12"})
     passage = " ".join(prose(0, 52))

@@ -26,7 +26,11 @@ NO_TIES, SOME_TIES, ALL_TIES = range(3)
 
 WINDOWS = "signature bigint, doc_id bigint, centre int, shape bigint"
 PAGES = "source_id bigint, page int, tokens binary"
-FINDINGS = "doc_id bigint, start bigint, end bigint, source_id bigint, fingerprint bigint"
+# A run is the overlapping similar passages from `first` to `last`. Trimmed to its outermost shared
+# shingles, it spans the words [start, end).
+RUN_FIELDS = ("first", "last", "start", "end", "source_id")
+RUNS = ", ".join(f"{name} bigint" for name in ("doc_id", *RUN_FIELDS))
+_NO_RUNS = np.empty((len(RUN_FIELDS), 0), np.int64)
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -35,8 +39,9 @@ Batches = Iterator[pa.RecordBatch]
 class PassageRule:
     """When a passage repeats another: their sets of word shingles are at least this similar.
 
-    Words are compared with A to Z lowered. Two documents are examined if, for some passage,
-    `min_collisions` of the `hashes` min-hash functions agree.
+    They must also be aligned, which is to have some shingle in the same place. Words are compared
+    with A to Z lowered. A passage is sought in every earlier document that has one of its `hashes`
+    min-hashes. The first holder of `min_collisions` of them is tried first.
     """
 
     min_words: int = 50
@@ -115,29 +120,17 @@ def pages(batches: Batches, rule: PassageRule) -> Batches:
 
 
 def verify(batches: Batches, rule: PassageRule) -> Batches:
-    """Compare each text with the source pages in its `evidence`.
-
-    Gives the confirmed spans of words with their `source_id`. A passage that is not within them,
-    though so many of its min-hashes occur earlier that its true source may have been hidden by
-    others, is given with a `fingerprint` of its words instead.
-    """
+    """The runs of passages in each text that are similar to the source pages in its `evidence`."""
     for chunk in chunks(batches):
         words = Words(chunk["text"])
         tokens, counts = shingle_tokens(words, rule.shingle_words)
         found = [
-            _findings(tokens[start : start + count], evidence.values, rule)
+            _similar_runs(tokens[start : start + count].astype("<u4"), evidence.values, rule)
             for start, count, evidence in zip(words.offsets, counts, chunk["evidence"])
         ]
-        start, end, detail, is_span = np.hstack([np.empty((4, 0), np.int64), *found])
-        yield pa.record_batch(
-            {
-                "doc_id": chunk["doc_id"].take(arrays.owners([rows.shape[1] for rows in found])),
-                "start": start,
-                "end": end,
-                "source_id": pa.array(detail, mask=is_span == 0),
-                "fingerprint": pa.array(detail, mask=is_span == 1),
-            }
-        )
+        ids = chunk["doc_id"].take(arrays.owners([runs.shape[1] for runs in found]))
+        fields = dict(zip(RUN_FIELDS, np.hstack([_NO_RUNS, *found])))
+        yield pa.record_batch({"doc_id": ids, **fields})
 
 
 def cut_words(texts: pa.Array, spans: pa.Array) -> pa.Array:
@@ -159,41 +152,10 @@ def cut_words(texts: pa.Array, spans: pa.Array) -> pa.Array:
     return pa.concat_arrays(results)
 
 
-def _findings(tokens: np.ndarray, evidence: pa.StructArray, rule: PassageRule) -> np.ndarray:
-    """Rows of start, end, source or fingerprint, and whether it is a confirmed span."""
-    passages = len(tokens) - rule.width + 1
-    if passages < 1:
-        return np.empty((4, 0), np.int64)
-    start = end = source = np.empty(0, np.int64)
-    if evidence.field("tokens").null_count < len(evidence):
-        start, end, source = _confirmed_spans(tokens.astype("<u4"), evidence, rule)
-    confirmed = np.array((start, end, source, np.ones_like(start)))
-
-    links = evidence.field("links").flatten()
-    first, last = (links.field(edge).to_numpy() for edge in ("first", "last"))
-    may_be_hidden = arrays.coverage(first, last + 1, passages) > rule.hashes - rule.min_collisions
-    is_confirmed = arrays.coverage(start, end - rule.min_words + 1, passages) > 0
-    doubtful = np.flatnonzero(may_be_hidden & ~is_confirmed)
-    return np.hstack((confirmed, _doubts(tokens, doubtful, rule))) if len(doubtful) else confirmed
-
-
-def _doubts(tokens: np.ndarray, starts: np.ndarray, rule: PassageRule) -> np.ndarray:
-    """The passages with their fingerprints. Equal ones that overlap are given as one span."""
-    passages = sliding_window_view(tokens, rule.width)
-    weights = arrays.mix(np.arange(rule.width)) | 1
-    slabs = np.split(starts, range(_SLAB_ROWS, len(starts), _SLAB_ROWS))
-    prints = np.concatenate([passages[slab] @ weights for slab in slabs]).view(np.int64)
-    order = np.argsort(prints, kind="stable")
-    prints, starts, ends = prints[order], starts[order], starts[order] + rule.min_words
-    opens = np.append(True, (prints[1:] != prints[:-1]) | (starts[1:] > ends[:-1]))
-    spans = starts[opens], ends[np.append(opens[1:], True)], prints[opens]
-    return np.array((*spans, np.zeros_like(spans[0])))
-
-
-def _confirmed_spans(
-    tokens: np.ndarray, evidence: pa.StructArray, rule: PassageRule
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of similar passages, trimmed to their outermost shared shingles, and their sources."""
+def _similar_runs(tokens: np.ndarray, evidence: pa.StructArray, rule: PassageRule) -> np.ndarray:
+    """One text's runs, as a row for each of the `RUN_FIELDS`."""
+    if len(tokens) < rule.width:
+        return _NO_RUNS
     unset = np.iinfo(np.int64).max
     is_similar, sources = np.zeros(len(tokens), bool), np.full(len(tokens), unset)
     is_shared = np.zeros(len(tokens), bool)
@@ -203,12 +165,14 @@ def _confirmed_spans(
         is_real = (places >= 0) & (places < len(tokens)) & (columns < sizes[:, None])
         ours = tokens.take(places, mode="clip")
         is_equal = ours == theirs
-        is_shared[places[is_real & is_equal]] = True
         passes, differ = is_real[:, :PAGE] & is_real[:, -PAGE:], (is_real & ~is_equal).any(axis=1)
         if differ.any():
             similarity = sliding_jaccard(ours[differ], theirs[differ], rule.width)
             passes[differ] &= similarity >= rule.similarity
         row, column = np.nonzero(passes)
+        starts = row * len(columns) + column
+        is_within = arrays.coverage(starts, starts + rule.width, theirs.size) > 0
+        is_shared[places[is_equal & is_within.reshape(theirs.shape)]] = True
         is_similar[places[row, column]] = True
         np.minimum.at(sources, places[row, column], source[row])
 
@@ -217,8 +181,8 @@ def _confirmed_spans(
     first, last = np.searchsorted(shared, low), np.searchsorted(shared, high) - 1
     matched = np.flatnonzero(first <= last)
     start, end = shared[first[matched]], shared[last[matched]] + rule.shingle_words
-    is_long = end - start >= rule.min_words
-    return start[is_long], end[is_long], np.minimum.reduceat(sources, low)[matched[is_long]]
+    source = np.minimum.reduceat(sources, low)[matched]
+    return np.array((low[matched], high[matched] - rule.width, start, end, source))
 
 
 def _alignments(evidence: pa.StructArray, width: int) -> Iterator[tuple[np.ndarray, ...]]:

@@ -1,14 +1,15 @@
 """Cutting passages that repeat, exactly or nearly, those of a document with a smaller id.
 
 1. Every text gives its compact windows under several min-hash functions.
-2. Each window is linked to the first one with the same signature, never to all of them.
+2. Each window is linked to the first one with the same signature.
 3. An interval join of two documents' links finds where enough of the hash functions agree.
 4. For those pairs, the source's pages are fetched and every aligned passage is verified.
-5. An unrelated earlier document can hold a signature first, and so hide the true source. The
-   passages for which that is possible are compared word for word.
+5. The first holder of a signature need not be the true source. Each window that is not yet cut
+   whole is therefore compared, by the same similarity, with all earlier holders of its signature.
 
-No passage therefore survives verbatim in two documents. Near repeats are found with the
-probability that the min-hashes give: by default over 97% for one passage at the least similarity.
+No passage survives verbatim in two documents. A near repeat is missed only if it has no min-hash in
+common with its source, whatever other documents there are: by default that chance is 0.16% for one
+passage at the least similarity.
 """
 
 from functools import partial
@@ -17,16 +18,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse import scratch
-from tillhouse.llm import passages
-from tillhouse.llm.passages import ALL_TIES, NO_TIES, PAGE, PassageRule
+from tillhouse.llm import excerpts, passages
+from tillhouse.llm.passages import ALL_TIES, PAGE, RUN_FIELDS, PassageRule
 from tillhouse.llm.texts import whole_text
 from tillhouse.operators.joins import HotKeys
 
 # The share of the documents from which the load of each signature is estimated. It decides only
 # which task a window goes to; all windows of all documents are linked.
 _PLANNING_SHARE = 1 / 32
-# The documents with one fingerprint are first compared within so many groups.
-_LANES = 1024
+# A signature with n times so many holders gets the root of n lanes, so that neither the size of a
+# bucket nor the number of an excerpt's copies grows in proportion to the holders.
+_CROWD = 512
 
 
 def cut_repeats(
@@ -55,16 +57,24 @@ def find_repeats(documents: DataFrame, rule: PassageRule = PassageRule()) -> Dat
     """`doc_id` and the `spans` that `cut_repeats` would cut, for the documents that have any."""
     # All joins with the texts use these very rows, so that they share one shuffle.
     texts = documents.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
-    requests = scratch.stage(_page_requests(_links(texts, rule), rule))
+    holders = _holders(texts, rule)
+    requests = scratch.stage(_page_requests(_links(holders), rule))
     evidence = (
         _with_source_pages(requests, texts, rule)
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("source_id", "tokens", "links")).alias("evidence"))
     )
-    findings = _for_tasks(texts.join(evidence, "doc_id"), "evidence").mapInArrow(
-        partial(passages.verify, rule=rule), passages.FINDINGS
+    verified = _for_tasks(texts.join(evidence, "doc_id"), "evidence").mapInArrow(
+        partial(passages.verify, rule=rule), passages.RUNS
     )
-    return _merge_spans(_settle_doubts(findings))
+    # With the filter that a join would add, all readers share one shuffle and one verification.
+    known = (
+        verified.where(F.col("doc_id").isNotNull())
+        .groupBy("doc_id")
+        .agg(F.collect_list(F.struct(*RUN_FIELDS)).alias("known"))
+    )
+    further = _further_runs(_wanted_windows(holders, known, rule), texts, rule)
+    return _merge_spans(known.select("doc_id", F.inline("known")).unionByName(further), rule)
 
 
 def _for_tasks(texts: DataFrame, *others: str) -> DataFrame:
@@ -75,40 +85,42 @@ def _windows(texts: DataFrame, rule: PassageRule) -> DataFrame:
     return _for_tasks(texts).mapInArrow(partial(passages.windows, rule=rule), passages.WINDOWS)
 
 
-def _links(texts: DataFrame, rule: PassageRule) -> DataFrame:
+def _holders(texts: DataFrame, rule: PassageRule) -> DataFrame:
     """Each window whose signature is in several documents, with the first window that has it.
 
     The windows are shuffled once. A hot signature is salted, and its parts then agree on a first.
-    The first itself is left out, unless ties may keep later documents from aligning with it.
     """
     hot = HotKeys(_windows(texts.sample(_PLANNING_SHARE, seed=0), rule), ["signature"])
     part = Window.partitionBy("signature", "_salt").orderBy("doc_id", "centre")
     part = part.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    own, shape = F.struct("doc_id", "centre"), passages.unpack_shape(rule)
     source = F.struct(*(F.first(name).over(part).alias(name) for name in ("doc_id", "centre")))
     is_hot, is_shared = F.col("_ways") > 1, F.col("source.doc_id") != F.col("last_id")
-    is_needed = (own != F.col("source")) | (shape["ties"] != NO_TIES)
     linked = scratch.stage(
         hot.salt(_windows(texts, rule), F.hash("doc_id"))
         .withColumns({"source": source, "last_id": F.max("doc_id").over(part)})
-        .where(is_hot | is_shared & is_needed)
-        .withColumn("hot", F.when(is_hot, F.col("signature")))
-        .select("doc_id", "centre", "shape", "source", "hot")
+        .where(is_hot | is_shared)
+        .select("signature", "doc_id", "centre", "shape", "source", is_hot.alias("is_hot"))
+    )
+    firsts = linked.where("is_hot").groupBy("signature").agg(F.min("source").alias("overall"))
+    return (
+        linked.join(F.broadcast(firsts), "signature", "left")
+        .withColumns({"source": F.coalesce("overall", "source"), **passages.unpack_shape(rule)})
+        .select("signature", "doc_id", "centre", "first", "last", "ties", "source")
     )
-    firsts = linked.where("hot IS NOT NULL").groupBy("hot").agg(F.min("source").alias("overall"))
+
+
+def _links(holders: DataFrame) -> DataFrame:
+    """Each later document's window, with the `shift` that lays it on the first holder."""
     shift = F.when(F.col("ties") != ALL_TIES, F.col("source.centre") - F.col("centre"))
     return (
-        linked.join(F.broadcast(firsts), "hot", "left")
-        .withColumn("source", F.coalesce("overall", "source"))
-        .where(is_needed)
-        .withColumns(shape)
-        .withColumns({"source_id": F.col("source.doc_id"), "shift": shift})
+        holders.withColumns({"source_id": F.col("source.doc_id"), "shift": shift})
+        .where("source_id != doc_id")
         .select("doc_id", "source_id", "first", "last", "shift")
     )
 
 
 def _page_requests(links: DataFrame, rule: PassageRule) -> DataFrame:
-    """A document's links by source `page`, which is null if too few hash functions agree.
+    """A document's links by source `page`, for the sources on which enough hash functions agree.
 
     One function's windows never overlap. A sweep over the ends of a pair's intervals therefore
     joins them across the functions: its depth is the number that agree on a passage.
@@ -119,7 +131,6 @@ def _page_requests(links: DataFrame, rule: PassageRule) -> DataFrame:
     )
     sweep = Window.partitionBy("doc_id", "source_id").orderBy("place", "step")
     whole = sweep.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    agree = (F.col("deepest") >= rule.min_collisions) & (F.col("source_id") != F.col("doc_id"))
     first, last = (
         F.expr(f"int(if({edge} + shift < 0, 0, {edge} + shift) div {PAGE})")
         for edge in ("first", "last")
@@ -130,8 +141,8 @@ def _page_requests(links: DataFrame, rule: PassageRule) -> DataFrame:
         .select("*", F.inline(ends))
         .withColumn("depth", F.sum("step").over(sweep))
         .withColumn("deepest", F.max("depth").over(whole))
-        .where("step = 1")
-        .withColumn("page", F.explode_outer(F.when(agree, F.sequence(first, last))))
+        .where((F.col("step") == 1) & (F.col("deepest") >= rule.min_collisions))
+        .withColumn("page", F.explode(F.sequence(first, last)))
         .groupBy("doc_id", "source_id", "page")
         .agg(F.collect_list(F.struct("first", "last", origin)).alias("links"))
     )
@@ -139,42 +150,88 @@ def _page_requests(links: DataFrame, rule: PassageRule) -> DataFrame:
 
 def _with_source_pages(requests: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame:
     """Add the `tokens` of each page. A source is read once, and a much-wanted page is salted."""
-    paged = requests.where("page IS NOT NULL")
-    wanted = paged.groupBy(F.col("source_id").alias("doc_id")).agg(
+    wanted = requests.groupBy(F.col("source_id").alias("doc_id")).agg(
         F.collect_set("page").alias("pages")
     )
     pages = _for_tasks(texts.join(wanted, "doc_id"), "pages").mapInArrow(
         partial(passages.pages, rule=rule), passages.PAGES
     )
-    fetched = HotKeys(paged, ["source_id", "page"]).join(paged, pages)
-    return fetched.unionByName(requests.where("page IS NULL"), allowMissingColumns=True)
+    return HotKeys(requests, ["source_id", "page"]).join(requests, pages)
 
 
-def _settle_doubts(findings: DataFrame) -> DataFrame:
-    """The confirmed spans, and the doubtful passages whose fingerprint an earlier document has.
+def _wanted_windows(holders: DataFrame, known: DataFrame, rule: PassageRule) -> DataFrame:
+    """Per document, the `wanted` windows: the open ones, and the earlier ones of their signatures.
 
-    Fingerprints meet first within lanes of documents, and then only those that led their lane.
+    A window is open if an earlier document has its signature and no `known` run spans all of it.
     """
+    first, last, doc_id = F.col("first"), F.col("last"), F.col("doc_id")
+    near = F.filter("known", lambda run: (run["first"] <= last) & (run["last"] >= first))
+    is_cut = F.exists(
+        "known", lambda run: (run["start"] <= first) & (run["end"] >= last + rule.min_words)
+    )
+    marked = (
+        holders.join(known, "doc_id", "left")
+        .withColumn("known", F.coalesce(near, F.array()))
+        .withColumn("is_open", (F.col("source.doc_id") != doc_id) & ~is_cut)
+        .withColumn("known", F.when(F.col("is_open"), F.col("known")).otherwise(F.array()))
+        .select("signature", "doc_id", "first", "last", "is_open", "known")
+    )
+    lanes = F.ceil(F.sqrt(F.count("*") / _CROWD)).cast("int")
+    asked = (
+        marked.groupBy("signature")
+        .agg(F.max(F.when(F.col("is_open"), doc_id)).alias("last_open"), lanes.alias("lanes"))
+        .where("last_open IS NOT NULL")
+    )
+    window = F.struct("signature", "lanes", "is_open", "known", "first", "last")
+    return (
+        HotKeys(holders, ["signature"])
+        .join(marked, asked)
+        .where("is_open OR doc_id < last_open")
+        .groupBy("doc_id")
+        .agg(F.collect_list(window).alias("wanted"))
+    )
 
-    def settle(rows: DataFrame, *lane: Column) -> DataFrame:
-        is_open = F.col("source_id").isNull()
-        key = F.when(is_open, F.col("fingerprint")).otherwise(F.col("doc_id"))
-        earliest = F.min("doc_id").over(Window.partitionBy(is_open, key, *lane))
-        return rows.withColumn("source_id", F.coalesce("source_id", F.nullif(earliest, "doc_id")))
 
-    lane = F.pmod(F.hash("doc_id"), F.lit(_LANES))
-    return settle(settle(findings, lane)).where("source_id IS NOT NULL").drop("fingerprint")
+def _further_runs(wanted: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame:
+    """The runs that the open windows have in common with any earlier holder of their signature.
 
+    A crowded signature's documents are dealt into lanes, and every two lanes form a bucket. Each
+    pair of its windows thus meets in some bucket, and no task gets all of them.
+    """
+    found = _for_tasks(texts.join(wanted, "doc_id"), "wanted").mapInArrow(
+        partial(excerpts.excerpts, rule=rule), excerpts.EXCERPTS
+    )
+    lanes = F.greatest("lanes", F.lit(2))
+    lane = F.pmod(F.hash("doc_id"), lanes)
+    bucket = F.xxhash64("signature", F.least(lane, "other"), F.greatest(lane, "other"))
+    return (
+        found.withColumn("other", F.explode(F.array_remove(F.sequence(F.lit(0), lanes - 1), lane)))
+        .select(bucket.alias("bucket"), "doc_id", "first", "tokens", "is_open", "known")
+        .repartition("bucket")
+        .sortWithinPartitions("bucket", "doc_id", "first", "tokens")
+        .mapInArrow(partial(excerpts.compare, rule=rule), passages.RUNS)
+    )
 
-def _merge_spans(spans: DataFrame) -> DataFrame:
-    """Join the spans of a document that overlap or touch."""
-    in_order = Window.partitionBy("doc_id").orderBy("start", "end")
-    reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+
+def _merge_spans(runs: DataFrame, rule: PassageRule) -> DataFrame:
+    """Join a document's runs, and then those of their spans that are as long as a passage."""
+    joined = _join_runs(runs.repartition("doc_id"), "first", F.col("last") + rule.width)
+    long_enough = joined.where(F.col("end") - F.col("start") >= rule.min_words)
     return (
-        spans.withColumn("opens", F.col("start") > reach)
-        .withColumn("run", F.count_if("opens").over(in_order))
-        .groupBy("doc_id", "run")
-        .agg(*(f(c).alias(c) for f, c in ((F.min, "start"), (F.max, "end"), (F.min, "source_id"))))
+        _join_runs(long_enough, "start", F.col("end"))
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_list(F.struct("start", "end", "source_id"))).alias("spans"))
     )
+
+
+def _join_runs(runs: DataFrame, low: str, high: Column) -> DataFrame:
+    """Join the runs of a document whose ranges [low, high) overlap or touch."""
+    in_order = Window.partitionBy("doc_id").orderBy(low, *RUN_FIELDS)
+    reach = F.max(high).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    extremes = zip((F.min, F.max, F.min, F.max, F.min), RUN_FIELDS)
+    return (
+        runs.withColumn("opens", F.col(low) > reach)
+        .withColumn("run", F.count_if("opens").over(in_order))
+        .groupBy("doc_id", "run")
+        .agg(*(extreme(name).alias(name) for extreme, name in extremes))
+    )
