@@ -302,3 +302,24 @@ def test_the_area_under_the_curve_tells_close_probabilities_apart(spark):
 def test_repeat_purchases_are_predicted_at_an_earlier_cut_off_too(spark):
     frame = repeat_purchase_model(spark, sample_data("sf0.01"), cutoff=date(2024, 5, 1)).toPandas()
     assert area_under_roc(frame.probability, frame.bought_again) >= 0.78
+
+
+def test_a_customers_vector_is_copied_only_a_few_times(spark, configure, monkeypatch):
+    configure({"spark.sql.shuffle.partitions": "10"})
+    fit, in_tiles, copies = recommendations.ALS.fit, recommendations._in_tiles, {}
+
+    def counted_fit(als, pairs):
+        copies["model"] = als.getNumItemBlocks()
+        return fit(als, pairs)
+
+    def counted_tiles(vectors, own, *sizes):
+        tiles = in_tiles(vectors, own, *sizes)
+        copies[own] = tiles.count() / vectors.count()
+        return tiles
+
+    monkeypatch.setattr(recommendations.ALS, "fit", counted_fit)
+    monkeypatch.setattr(recommendations, "_in_tiles", counted_tiles)
+    history = spark.range(12_000).selectExpr("string(id) customerid", "string(id % 5000) stockcode")
+    offers = recommendations.recommend(history, size=2, factors=2)
+    assert offers.where("int(stockcode) != int(customerid) % 5000").count() == 24_000
+    assert copies == {"model": 8, "user": 1, "item": 10}

@@ -5,6 +5,7 @@ Every product is then scored for every customer, a block of each at a time.
 """
 
 from datetime import date
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -21,73 +22,98 @@ from tillhouse.operators.partitions import shuffle_width
 from tillhouse.registry import job
 from tillhouse.sources.tables import read_table
 
-# Customers and products to a block. A task holds the scores of one block of each, 16 MB.
-_BLOCK_USERS, _BLOCK_ITEMS = 1024, 4096
+# The most customers and products to a block. A vector is copied for every block of the other side,
+# so blocks are large: a task holds 4 MB of customers' vectors and 16 MB of products'.
+_BLOCK_USERS, _BLOCK_ITEMS = 1 << 15, 1 << 17
+# The scores that a task holds at a time.
+_SLAB_SCORES = 1 << 21
+# Every iteration sends a customer's vector to each product block of the model in which they bought.
+# There are therefore only a few of those blocks, and more only as the pairs outgrow them.
+_MODEL_BLOCKS, _MODEL_BLOCK_PAIRS = 8, 1 << 24
 
 
 def recommend(history: DataFrame, size: int, factors: int) -> DataFrame:
     """For each `customerid`, the `size` best products of the history that they have not bought."""
+    spark = history.sparkSession
     bought = scratch.stage(history.select("customerid", "stockcode").distinct())
-    customers, products = (
-        Dimension(enumerate_rows(bought.select(key).distinct(), [key], number)[0])
-        for key, number in (("customerid", "user"), ("stockcode", "item"))
-    )
-    if not customers.count:
+    codes = bought.select("stockcode").distinct()
+    products = Dimension(enumerate_rows(codes, ["stockcode"], "item")[0])
+    if not products.count:
         return bought.selectExpr("customerid", "0 AS place", "stockcode", "0D AS score")
-    numbered = products.attach(customers.attach(bought, ["customerid"]), ["stockcode"])
-    owned = scratch.stage(numbered.select("user", "item", F.lit(1.0).alias("rating")))
-
-    als = ALS(rank=factors, implicitPrefs=True, alpha=5, regParam=0.1, maxIter=6, seed=1)
-    model = als.setNumBlocks(shuffle_width(history.sparkSession)).fit(owned)
-    users = _in_tiles(model.userFactors, "user", _BLOCK_USERS, "item", products.count, _BLOCK_ITEMS)
-    items = _in_tiles(
-        model.itemFactors, "item", _BLOCK_ITEMS, "user", customers.count, _BLOCK_USERS
-    )
-    own_items = owned.groupBy("user", F.expr(f"int(item div {_BLOCK_ITEMS}) AS item_block")).agg(
-        F.collect_list("item").alias("owned")
+    baskets = (
+        products.attach(bought, ["stockcode"])
+        .repartition("customerid")
+        .groupBy("customerid")
+        .agg(F.sort_array(F.collect_list(F.col("item").cast("int"))).alias("owned"))
     )
+    customers, customer_count = enumerate_rows(baskets, ["customerid"], "user")
+    pairs = customers.select("user", F.explode("owned").alias("item"), F.lit(1.0).alias("rating"))
+    model = _factorisation(spark, bought.count(), factors).fit(pairs)
+
+    block_users = min(_BLOCK_USERS, ceil(customer_count / shuffle_width(spark)))
+    users = model.userFactors.toDF("user", "features").join(customers.drop("customerid"), "user")
+    users = _in_tiles(users, "user", block_users, "item", products.count, _BLOCK_ITEMS)
+    items = model.itemFactors.toDF("item", "features")
+    items = _in_tiles(items, "item", _BLOCK_ITEMS, "user", customer_count, block_users)
+    owned_in_tile = F.expr(f"filter(owned, item -> item div {_BLOCK_ITEMS} = item_block)")
 
     def best(asking: pa.Table, offered: pa.Table) -> pa.Table:
         return _best_in_tile(asking, offered, size)
 
     offers = (
-        users.join(own_items, ["user", "item_block"], "left")
+        users.withColumn("owned", owned_in_tile)
         .groupBy("user_block", "item_block")
         .cogroup(items.groupBy("user_block", "item_block"))
         .applyInArrow(best, "user bigint, item bigint, score double")
     )
-    chosen = scratch.stage(top_per_group(offers, "user", [F.desc("score"), "item"], size))
-    named = products.attach(chosen, ["item"]).join(customers.hinted(), "user")
-    return named.select("customerid", "place", "stockcode", "score")
+    chosen = top_per_group(offers, "user", [F.desc("score"), "item"], size)
+    named = scratch.stage(chosen.join(customers.select("user", "customerid"), "user"))
+    return products.attach(named, ["item"]).select("customerid", "place", "stockcode", "score")
+
+
+def _factorisation(spark: SparkSession, pairs: int, factors: int) -> ALS:
+    width = shuffle_width(spark)
+    item_blocks = max(min(width, _MODEL_BLOCKS), ceil(pairs / _MODEL_BLOCK_PAIRS))
+    als = ALS(rank=factors, implicitPrefs=True, alpha=5, regParam=0.1, maxIter=6, seed=1)
+    return als.setNumUserBlocks(width).setNumItemBlocks(item_blocks)
 
 
 def _in_tiles(
-    factors: DataFrame, own: str, block: int, other: str, other_count: int, other_block: int
+    vectors: DataFrame, own: str, block: int, other: str, other_count: int, other_block: int
 ) -> DataFrame:
     """Each vector in its own block, once for every block of the other side."""
-    return factors.selectExpr(
-        f"bigint(id) AS {own}",
-        "features",
-        f"int(id div {block}) AS {own}_block",
+    return vectors.selectExpr(
+        "*",
+        f"int({own} div {block}) AS {own}_block",
         f"explode(sequence(0, {(other_count - 1) // other_block})) AS {other}_block",
     )
 
 
 def _best_in_tile(users: pa.Table, items: pa.Table, size: int) -> pa.Table:
-    items, size = items.sort_by("item"), min(size, len(items))
-    left, right = (
-        pc.list_flatten(side["features"]).to_numpy().reshape(len(side), -1)
-        for side in (users, items)
-    )
-    scores, first, owned = left @ right.T, items["item"][0].as_py(), users["owned"].combine_chunks()
-    scores[pc.list_parent_indices(owned).to_numpy(), owned.flatten().to_numpy() - first] = -np.inf
+    items = items.sort_by("item")
+    vectors, first = _vectors(items), items["item"][0].as_py()
+    slabs = users.combine_chunks().to_batches(max(_SLAB_SCORES // len(items), 1))
+    return pa.concat_tables(
+        _best_in_slab(slab, vectors, first, min(size, len(items))) for slab in slabs
+    ).combine_chunks()
+
+
+def _best_in_slab(users: pa.RecordBatch, items: np.ndarray, first: int, size: int) -> pa.Table:
+    """`items` are the vectors of consecutive products, from number `first` on."""
+    scores, owned = _vectors(users) @ items.T, users["owned"]
+    buyers = np.repeat(np.arange(len(users)), owned.value_lengths().to_numpy())
+    scores[buyers, owned.flatten().to_numpy() - first] = -np.inf
     rows = np.repeat(np.arange(len(users)), size)
     columns = np.argpartition(-scores, size - 1, axis=1)[:, :size].ravel()
-    found = scores[rows, columns].astype(np.float64)
-    offers = pa.table({"user": users["user"].take(rows), "item": columns + first, "score": found})
+    found, user = scores[rows, columns].astype(np.float64), users["user"].cast(pa.int64())
+    offers = pa.table({"user": user.take(rows), "item": columns + first, "score": found})
     return offers.filter(np.isfinite(found))
 
 
+def _vectors(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return pc.list_flatten(rows["features"]).to_numpy().reshape(len(rows), -1)
+
+
 @job
 def product_recommendations(
     spark: SparkSession,
