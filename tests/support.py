@@ -112,6 +112,20 @@ def rows_of(result: DataFrame) -> list[tuple]:
     return in_order(map(tuple, result.collect()))
 
 
+def shuffled_rows(result: DataFrame, column: str) -> int:
+    """Run a plan, which must not be adaptive, and count the rows shuffled with this column."""
+    result.collect()
+    nodes, rows = [result._jdf.queryExecution().executedPlan()], 0
+    assert nodes[0].nodeName() != "AdaptiveSparkPlan"
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "Exchange" and column in list(node.schema().fieldNames()):
+            rows += node.metrics().apply("shuffleRecordsWritten").value()
+        children = node.children()
+        nodes += [children.apply(place) for place in range(children.size())]
+    return rows
+
+
 def in_order(rows: Iterable[tuple]) -> list[tuple]:
     """Sorted with nulls first. Floats, which may differ in their last digits, are not looked at."""
     rows = list(rows)

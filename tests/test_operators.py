@@ -37,6 +37,15 @@ def test_a_salted_join_equals_a_plain_one(spark, pick, how):
     )
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_a_join_behind_a_bloom_filter_equals_a_plain_one(spark, how):
+    facts = spark.range(6000).selectExpr("int(nullif(id div 2, 7)) AS k", "id % 2 AS n")
+    dimension = spark.range(400).selectExpr("nullif(id div 2 * 20, 40) AS k", "id AS v")
+    joined = Dimension(dimension).attach_to_few(facts, ["k"], how)
+    plain = facts.join(dimension, "k", how)
+    assert joined.dtypes == plain.dtypes and rows_of(joined) == rows_of(plain)
+
+
 def test_a_salted_join_spreads_a_third_of_the_rows_that_are_copies(spark, configure):
     configure({"spark.sql.shuffle.partitions": "32"})
     facts = spark.range(0, 30_000, numPartitions=64).selectExpr("if(id % 3 = 0, 0, id) AS k")

@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from tests.support import at, line, numbered, review, rows_of
+from tests.support import at, line, numbered, review, rows_of, shuffled_rows
 from tillhouse.plans.upkeep import alerts, changes, quality, retention
 
 
@@ -115,3 +115,23 @@ def test_erasure_is_repeatable_and_refuses_to_leave_erased_data_behind(spark, da
         retention.erase_inactive_customers(
             spark, data_dir, cutoff=date(2025, 1, 1), warehouse=reopen()
         )
+
+
+@pytest.fixture
+def unwritten(warehouse, monkeypatch, configure, as_if_large):
+    """A warehouse that hands back the plan of a table's rows instead of storing them."""
+    configure({"spark.sql.adaptive.enabled": "false"})
+    monkeypatch.setattr(warehouse, "replace", lambda table, rows: rows)
+    return warehouse
+
+
+@pytest.fixture
+def few_changes(data):
+    log = [(key, "U", at("2025-01-01"), key, *line("new")) for key in range(100, 2001, 100)]
+    return data(user_purchases=numbered([line("old")] * 2000), purchase_changes=log)
+
+
+def test_a_merge_does_not_shuffle_the_untouched_purchases(spark, few_changes, unwritten):
+    merged = changes.merge_purchase_changes(spark, few_changes, warehouse=unwritten)
+    assert shuffled_rows(merged, "purchaseid") < 200
+    assert rows_of(merged) == numbered(line("old" if n % 100 else "new") for n in range(1, 2001))

@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,8 @@ from tillhouse import scratch
 from tillhouse.operators.partitions import shuffle_width
 
 _WORD_BYTES = 8
+# A Bloom filter has a 64-bit word for so many keys, up to 16 MB. Beyond that it lets more through.
+_KEYS_PER_WORD, _MOST_FILTER_WORDS = 4, 1 << 21
 
 
 class Dimension:
@@ -36,6 +39,30 @@ class Dimension:
             return facts.join(F.broadcast(self.rows), list(keys), how)
         return HotKeys(facts, keys).join(facts, self.rows, how)
 
+    def attach_to_few(self, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+        """Like `attach`, for facts without hot keys of which most match none of these rows.
+
+        Only the facts that pass a Bloom filter of the keys are shuffled. The others cannot match,
+        and go around the join.
+        """
+        if self.is_small:
+            return self.attach(facts, keys, how)
+        hashed = F.xxhash64(*(F.col(key).try_cast(self.rows.schema[key].dataType) for key in keys))
+        word = F.pmod(hashed, F.lit(min(self.count // _KEYS_PER_WORD + 1, _MOST_FILTER_WORDS)))
+        places = (F.shiftright(hashed, shift).bitwiseAND(63) for shift in (40, 46, 52, 58))
+        one = F.lit(1).cast("bigint")
+        bits = reduce(
+            lambda noted, bit: noted.bitwiseOR(bit),
+            (F.call_function("shiftleft", one, place.cast("int")) for place in places),
+        )
+        words = self.rows.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+        bloom = F.broadcast(scratch.checkpoint(words))
+        passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+        joined = facts.join(bloom, passes, "semi").join(self.hinted(), list(keys), how)
+        if how in ("inner", "semi"):
+            return joined
+        return joined.unionByName(facts.join(bloom, passes, "anti"), allowMissingColumns=True)
+
 
 def lookup(
     facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner"

@@ -30,14 +30,14 @@ def last_changes(changes: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     return newest(changes.select("change_id", "op", *columns), ["purchaseid"], "change_id")
 
 
-def _keys_of(last: DataFrame) -> DataFrame:
-    return Dimension(last.select("purchaseid")).hinted()
+def _keys_of(last: DataFrame) -> Dimension:
+    return Dimension(last.select("purchaseid"))
 
 
 def apply_changes(purchases: DataFrame, changes: DataFrame) -> DataFrame:
     """The purchases as they are after the logged changes."""
     last = scratch.checkpoint(last_changes(changes, tuple(purchases.columns)))
-    untouched = purchases.join(_keys_of(last), "purchaseid", "anti")
+    untouched = _keys_of(last).attach_to_few(purchases, ["purchaseid"], "anti")
     return untouched.unionByName(last.where(~is_delete()).select(*purchases.columns))
 
 
@@ -66,7 +66,7 @@ def spend_movements(purchases: DataFrame, changes: DataFrame) -> DataFrame:
     changes were all overtaken by later ones is there with zero.
     """
     last = scratch.checkpoint(last_changes(changes, SPEND_COLUMNS))
-    removed = purchases.where(is_valid()).join(_keys_of(last), "purchaseid", "semi")
+    removed = _keys_of(last).attach_to_few(purchases.where(is_valid()), ["purchaseid"], "semi")
     adds_spend = ~is_delete() & is_valid()
     return (
         last.where(adds_spend)
