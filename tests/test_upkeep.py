@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from tests.support import at, line, numbered, review, rows_of, shuffled_rows
+from tests.support import at, in_order, line, numbered, review, rows_of, shuffled_rows
 from tillhouse.plans.upkeep import alerts, changes, quality, retention
 
 
@@ -135,3 +135,11 @@ def test_a_merge_does_not_shuffle_the_untouched_purchases(spark, few_changes, un
     merged = changes.merge_purchase_changes(spark, few_changes, warehouse=unwritten)
     assert shuffled_rows(merged, "purchaseid") < 200
     assert rows_of(merged) == numbered(line("old" if n % 100 else "new") for n in range(1, 2001))
+
+
+def test_the_history_does_not_shuffle_the_untouched_purchases(spark, few_changes, unwritten):
+    history = changes.purchase_history(spark, few_changes, warehouse=unwritten)
+    assert shuffled_rows(history, "description") < 200
+    copied = [(n, *line("old"), None, None if n % 100 else n) for n in range(1, 2001)]
+    changed = [(n, *line("new"), n, None) for n in range(100, 2001, 100)]
+    assert rows_of(history) == in_order(copied + changed)

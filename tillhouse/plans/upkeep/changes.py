@@ -118,7 +118,7 @@ def purchase_history(
     """
     purchases, log = read_tables(spark, data_dir, "user_purchases", "purchase_changes")
     first_changes = log.groupBy("purchaseid").agg(F.min("change_id").alias("until_change"))
-    copied = purchases.join(Dimension(first_changes).hinted(), "purchaseid", "left")
+    copied = Dimension(first_changes).attach_to_few(purchases, ["purchaseid"], "left")
     changed = (
         with_next_position(log.distinct(), "purchaseid", "change_id", "until_change")
         .where(~is_delete())
