@@ -143,3 +143,13 @@ def test_the_history_does_not_shuffle_the_untouched_purchases(spark, few_changes
     copied = [(n, *line("old"), None, None if n % 100 else n) for n in range(1, 2001)]
     changed = [(n, *line("new"), n, None) for n in range(100, 2001, 100)]
     assert rows_of(history) == in_order(copied + changed)
+
+
+def test_no_task_groups_many_lines_or_all_copies_of_one(spark, data, unwritten, monkeypatch):
+    monkeypatch.setattr(quality, "_LINES_PER_TASK", 100, raising=False)
+    unique = [line(str(n)) for n in range(2000)]
+    data_dir = data(user_purchases=numbered(unique + [line(None)] * 3000))
+    distinct = quality.dedupe_purchases(spark, data_dir, warehouse=unwritten)
+    assert shuffled_rows(distinct, "description") == 2001
+    assert max(distinct.rdd.glom().map(len).collect()) <= 100
+    assert rows_of(distinct) == numbered([(*x, 1) for x in unique] + [(*line(None), 3000)])

@@ -89,6 +89,11 @@ class HotKeys:
         """Add the key's hash `_key`, its `_ways`, and from `scatter` a `_salt` below that."""
         return self._with_ways(rows).withColumn("_salt", F.pmod(scatter, "_ways"))
 
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows that have a hot key, and all others."""
+        is_hot = F.xxhash64(*self._keys) == F.col("_key")
+        return rows.join(self._hot, is_hot, "semi"), rows.join(self._hot, is_hot, "anti")
+
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Copy each row to every `_salt` of its key."""
         salt = F.expr("explode(sequence(0, _ways - 1))")

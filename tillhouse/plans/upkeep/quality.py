@@ -4,13 +4,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.purchases import is_valid, line_amount
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import HotKeys, lookup
 from tillhouse.operators.ordering import cut_points
+from tillhouse.operators.partitions import shuffle_width
 from tillhouse.registry import job
 from tillhouse.schemas import LINE_COLUMNS, PRICE
 from tillhouse.sinks.warehouse import Warehouse
 from tillhouse.sources.tables import read_table
 
+# The lines that a task groups, and so holds in memory, however large the table is.
+_LINES_PER_TASK = 400_000
+# The lines from which very frequent ones are recognised. That decides only where they are counted.
+_PLANNING_LINES = 100_000
+
 
 def _sign_of(column: str) -> Column:
     value = F.col(column)
@@ -76,18 +82,32 @@ def price_outliers(spark: SparkSession, data_dir: str, *, factor: int = 10) -> D
     )
 
 
+def _distinct_lines(purchases: DataFrame) -> DataFrame:
+    """Most lines are unique, so they are dealt into tasks of a fixed size before any is held.
+
+    The few that are frequent enough to overload a task are counted where they are read instead.
+    """
+    count = max(purchases.count(), 1)
+    planning = purchases.sample(min(_PLANNING_LINES / count, 1.0), seed=0)
+    frequent, others = HotKeys(planning, LINE_COLUMNS).split(purchases)
+    tasks = max(shuffle_width(purchases.sparkSession), -(-count // _LINES_PER_TASK))
+    totals = F.min("purchaseid").alias("purchaseid"), F.count("*").alias("copies")
+    return (
+        others.repartition(tasks, *LINE_COLUMNS)
+        .groupBy(*LINE_COLUMNS)
+        .agg(*totals)
+        .unionByName(frequent.groupBy(*LINE_COLUMNS).agg(*totals))
+        .select("purchaseid", *LINE_COLUMNS, "copies")
+    )
+
+
 @job
 def dedupe_purchases(
     spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Store each line once, under its smallest serial key, with the number of its copies."""
     warehouse = warehouse or Warehouse.temporary(spark)
-    distinct = (
-        read_table(spark, data_dir, "user_purchases")
-        .groupBy(*LINE_COLUMNS)
-        .agg(F.min("purchaseid").alias("purchaseid"), F.count("*").alias("copies"))
-        .select("purchaseid", *LINE_COLUMNS, "copies")
-    )
+    distinct = _distinct_lines(read_table(spark, data_dir, "user_purchases"))
     return warehouse.replace("distinct_purchases", distinct)
 
 
