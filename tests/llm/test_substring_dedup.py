@@ -1,15 +1,18 @@
 """Compact windows and the cutting of repeated passages, against brute force."""
 
 import random
+import tracemalloc
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import CLASHING, documents, prose
-from tests.support import rows_of, sample_data
+from tests.support import rows_of, sample_data, shuffled_rows
+from tillhouse.llm import excerpts
 from tillhouse.llm.compact_windows import compact_windows, sliding_jaccard
 from tillhouse.llm.jobs import repeated_passages
 from tillhouse.llm.passages import PassageRule
@@ -199,3 +202,26 @@ def test_the_job_cuts_every_verbatim_repeat_and_shuffles_the_texts_once(spark, a
 def test_a_rule_that_nothing_could_meet_is_refused():
     with pytest.raises(ValueError, match="Nothing could match"):
         PassageRule(hashes=2, min_collisions=3)
+
+
+def test_monotonous_excerpts_are_compared_in_little_memory():
+    tokens = (np.arange(91) % 2).astype("<u4").tobytes()
+    known = [{"first": 0, "last": 0, "start": 0, "end": 50}]
+    excerpt = {"bucket": 0, "first": 0, "tokens": tokens, "is_open": True, "known": known}
+    rows = pa.RecordBatch.from_pylist([{"doc_id": n, **excerpt} for n in range(6)])
+    tracemalloc.start()
+    try:
+        (runs,) = excerpts.compare(iter([rows]), PassageRule())
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert [tuple(run.values()) for run in runs.to_pylist()] == [
+        (n, 1, 45, 1, 95, 0) for n in range(1, 6)
+    ]
+    assert peak < 3_000_000
+
+
+def test_windows_are_shuffled_without_their_known_runs(spark, configure, as_if_large):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    rows = [(n, " ".join(prose(n % 10, 300))) for n in range(20)]
+    assert shuffled_rows(cut_repeats(documents(spark, rows)), "known") == 0

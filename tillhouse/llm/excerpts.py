@@ -25,6 +25,8 @@ EXCERPTS = (
 _INDEX_ROWS = 1024
 # Holders are compared in growing slabs, since the first few mostly settle a passage.
 _FIRST_SLAB, _LARGEST_SLAB = 4, 1024
+# The holders' passages that are compared at a time. In repetitive text all pairs may be similar.
+_SLAB_PASSAGES = 1024
 
 
 def excerpts(batches: Batches, rule: PassageRule) -> Batches:
@@ -111,6 +113,7 @@ class _Index:
         self._token, self._earlier, self._since = np.empty((3, len(tokens)), np.int32)
         self._token[places], self._earlier[places] = token, own - token
         self._content = sliding_window_view(self._token, rule.width)
+        self._digests = _passage_digests(tokens, rule.width)
         # A token counts in the passages that hold it and start after its previous occurrence.
         after_previous = np.where(is_new, 0, np.roll(places, 1) + 1)
         self._since[places] = np.maximum(places - rule.width + 1, after_previous)
@@ -173,11 +176,11 @@ class _Index:
         similar, shared, sources = [], [], []
         for holders, still_held, least in self._slabs(row, places):
             if len(holders := self._likely(starts, places, holders)):
-                ours, equal, theirs = self._matches(starts, holders)
-                if len(ours):
-                    similar += ours.min(), ours.max()
-                    shared += equal.min(), equal.max()
-                    sources.append(self._ids[self._row[theirs]].min())
+                if matches := list(self._matches(starts, holders)):
+                    first, last, low, high, source = zip(*matches)
+                    similar += min(first), max(last)
+                    shared += min(low), max(high)
+                    sources.append(min(source))
                     within = slice(min(similar), max(similar) + 1)
                     self._low[within] = np.minimum(self._low[within], min(shared))
                     self._high[within] = np.maximum(self._high[within], max(shared) + 1)
@@ -229,15 +232,25 @@ class _Index:
         may_match = self._is_similar(common, self._sizes[starts], least)
         return holders[(may_match & (beyond @ held > 0)).any(axis=0)]
 
-    def _matches(self, starts: np.ndarray, holders: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Of the similar, aligned pairs: our passages, our places with equal tokens, and theirs."""
+    def _matches(self, starts: np.ndarray, holders: np.ndarray) -> Iterator[tuple[int, ...]]:
+        """Of similar, aligned pairs: our outermost passages and equal places, and their least id.
+
+        Of the holders' equal passages only the first is compared, which has the least id.
+        """
         others = self._passages(holders)
-        common = self._members(starts) @ self._members(others).T
-        sizes = self._sizes[starts, None], self._sizes[others]
-        own, other = np.nonzero(self._is_similar(common, *sizes))
-        ours, theirs = starts[own], others[other]
-        pair, offset = np.nonzero(self._content[ours] == self._content[theirs])
-        return ours[pair], ours[pair] + offset, theirs[pair]
+        others = others[np.unique(self._digests[others], return_index=True)[1]]
+        members, sizes = self._members(starts), self._sizes[starts, None]
+        for done in range(0, len(others), _SLAB_PASSAGES):
+            slab = others[done : done + _SLAB_PASSAGES]
+            common = members @ self._members(slab).T
+            own, other = np.nonzero(self._is_similar(common, sizes, self._sizes[slab]))
+            ours, theirs = starts[own], slab[other]
+            is_equal = self._content[ours] == self._content[theirs]
+            if len(aligned := np.flatnonzero(is_equal.any(axis=1))):
+                ours, theirs, is_equal = ours[aligned], theirs[aligned], is_equal[aligned]
+                low = ours + is_equal.argmax(axis=1)
+                high = ours + self._rule.width - 1 - is_equal[:, ::-1].argmax(axis=1)
+                yield ours[0], ours[-1], low.min(), high.max(), self._ids[self._row[theirs.min()]]
 
     def _members(self, starts: np.ndarray) -> np.ndarray:
         """A row per passage, with a one for each token of the searched excerpt that it holds."""
@@ -246,5 +259,14 @@ class _Index:
         return members[:, 1:]
 
 
+def _passage_digests(tokens: np.ndarray, width: int) -> np.ndarray:
+    """A 64-bit hash of every `width` consecutive tokens, built from ever longer stretches."""
+    digests, covered = tokens.astype(np.uint64), 1
+    while covered < width:
+        step = min(covered, width - covered)
+        digests, covered = arrays.mix(digests[:-step], covered) + digests[step:], covered + step
+    return digests
+
+
 def _changes(values: np.ndarray) -> np.ndarray:
     return np.append(True, values[1:] != values[:-1])

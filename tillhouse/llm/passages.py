@@ -189,8 +189,8 @@ def _alignments(evidence: pa.StructArray, width: int) -> Iterator[tuple[np.ndarr
     """In slabs, per way to lay a page on the text: its source, place, tokens and their number."""
     contents = evidence.field("tokens").fill_null(b"").to_pylist()
     sizes = np.fromiter(map(len, contents), np.int64) // 4
-    entry = arrays.owners(evidence.field("links").value_lengths().to_numpy())
-    origins = evidence.field("links").flatten().field("origin").to_numpy()
+    entry = arrays.owners(evidence.field("origins").value_lengths().to_numpy())
+    origins = evidence.field("origins").flatten().to_numpy()
     ways = np.unique((origins.astype(np.int64) << 32 | entry)[sizes[entry] > 0])
     sources, length = evidence.field("source_id").to_numpy(), PAGE + width - 1
     for start in range(0, len(ways), _SLAB_ROWS):

@@ -62,7 +62,7 @@ def find_repeats(documents: DataFrame, rule: PassageRule = PassageRule()) -> Dat
     evidence = (
         _with_source_pages(requests, texts, rule)
         .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("source_id", "tokens", "links")).alias("evidence"))
+        .agg(F.collect_list(F.struct("source_id", "tokens", "origins")).alias("evidence"))
     )
     verified = _for_tasks(texts.join(evidence, "doc_id"), "evidence").mapInArrow(
         partial(passages.verify, rule=rule), passages.RUNS
@@ -88,24 +88,31 @@ def _windows(texts: DataFrame, rule: PassageRule) -> DataFrame:
 def _holders(texts: DataFrame, rule: PassageRule) -> DataFrame:
     """Each window whose signature is in several documents, with the first window that has it.
 
-    The windows are shuffled once. A hot signature is salted, and its parts then agree on a first.
+    `crowd` is the number of windows that have the signature. The windows are shuffled once. A hot
+    signature is salted, and its parts then agree on a first.
     """
     hot = HotKeys(_windows(texts.sample(_PLANNING_SHARE, seed=0), rule), ["signature"])
     part = Window.partitionBy("signature", "_salt").orderBy("doc_id", "centre")
     part = part.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     source = F.struct(*(F.first(name).over(part).alias(name) for name in ("doc_id", "centre")))
+    last_id, crowd = F.max("doc_id").over(part), F.count("*").over(part)
     is_hot, is_shared = F.col("_ways") > 1, F.col("source.doc_id") != F.col("last_id")
     linked = scratch.stage(
         hot.salt(_windows(texts, rule), F.hash("doc_id"))
-        .withColumns({"source": source, "last_id": F.max("doc_id").over(part)})
+        .withColumns({"source": source, "last_id": last_id, "crowd": crowd})
         .where(is_hot | is_shared)
-        .select("signature", "doc_id", "centre", "shape", "source", is_hot.alias("is_hot"))
+        .select("signature", "doc_id", "centre", "shape", "source", "crowd", is_hot.alias("is_hot"))
     )
-    firsts = linked.where("is_hot").groupBy("signature").agg(F.min("source").alias("overall"))
+    firsts = (
+        linked.where("is_hot")
+        .groupBy("signature")
+        .agg(F.min("source").alias("overall_source"), F.count("*").alias("overall_crowd"))
+    )
+    overall = {name: F.coalesce(f"overall_{name}", name) for name in ("source", "crowd")}
     return (
         linked.join(F.broadcast(firsts), "signature", "left")
-        .withColumns({"source": F.coalesce("overall", "source"), **passages.unpack_shape(rule)})
-        .select("signature", "doc_id", "centre", "first", "last", "ties", "source")
+        .withColumns({**overall, **passages.unpack_shape(rule)})
+        .select("signature", "doc_id", "centre", "first", "last", "ties", "source", "crowd")
     )
 
 
@@ -120,7 +127,7 @@ def _links(holders: DataFrame) -> DataFrame:
 
 
 def _page_requests(links: DataFrame, rule: PassageRule) -> DataFrame:
-    """A document's links by source `page`, for the sources on which enough hash functions agree.
+    """The `origins` in a document of each `page` of the sources on which enough hashes agree.
 
     One function's windows never overlap. A sweep over the ends of a pair's intervals therefore
     joins them across the functions: its depth is the number that agree on a passage.
@@ -135,7 +142,7 @@ def _page_requests(links: DataFrame, rule: PassageRule) -> DataFrame:
         F.expr(f"int(if({edge} + shift < 0, 0, {edge} + shift) div {PAGE})")
         for edge in ("first", "last")
     )
-    origin = F.coalesce(F.col("page") * PAGE - F.col("shift"), F.lit(0)).alias("origin")
+    origin = F.coalesce(F.col("page") * PAGE - F.col("shift"), F.lit(0))
     return (
         links.repartition("doc_id")
         .select("*", F.inline(ends))
@@ -144,7 +151,7 @@ def _page_requests(links: DataFrame, rule: PassageRule) -> DataFrame:
         .where((F.col("step") == 1) & (F.col("deepest") >= rule.min_collisions))
         .withColumn("page", F.explode(F.sequence(first, last)))
         .groupBy("doc_id", "source_id", "page")
-        .agg(F.collect_list(F.struct("first", "last", origin)).alias("links"))
+        .agg(F.collect_set(origin).alias("origins"))
     )
 
 
@@ -169,24 +176,29 @@ def _wanted_windows(holders: DataFrame, known: DataFrame, rule: PassageRule) ->
     is_cut = F.exists(
         "known", lambda run: (run["start"] <= first) & (run["end"] >= last + rule.min_words)
     )
-    marked = (
-        holders.join(known, "doc_id", "left")
-        .withColumn("known", F.coalesce(near, F.array()))
-        .withColumn("is_open", (F.col("source.doc_id") != doc_id) & ~is_cut)
-        .withColumn("known", F.when(F.col("is_open"), F.col("known")).otherwise(F.array()))
-        .select("signature", "doc_id", "first", "last", "is_open", "known")
-    )
-    lanes = F.ceil(F.sqrt(F.count("*") / _CROWD)).cast("int")
+    is_later = F.col("source.doc_id") != doc_id
+    lanes = F.ceil(F.sqrt(F.max("crowd") / _CROWD)).cast("int")
     asked = (
-        marked.groupBy("signature")
-        .agg(F.max(F.when(F.col("is_open"), doc_id)).alias("last_open"), lanes.alias("lanes"))
-        .where("last_open IS NOT NULL")
-    )
+        holders.where(is_later)
+        .join(known, "doc_id", "left")
+        .withColumn("known", F.coalesce("known", F.array()))
+        .where(~is_cut)
+        .groupBy("signature")
+        .agg(F.max(doc_id).alias("last_open"), lanes.alias("lanes"))
+    )
+    # The known runs are attached only once the windows are back with their documents.
+    bare = holders.select("signature", "doc_id", "first", "last", is_later.alias("is_later"))
     window = F.struct("signature", "lanes", "is_open", "known", "first", "last")
     return (
         HotKeys(holders, ["signature"])
-        .join(marked, asked)
-        .where("is_open OR doc_id < last_open")
+        .join(bare, asked)
+        .where("doc_id <= last_open")
+        .withColumn("is_source", doc_id < F.col("last_open"))
+        .join(known, "doc_id", "left")
+        .withColumn("known", F.coalesce(near, F.array()))
+        .withColumn("is_open", F.col("is_later") & ~is_cut)
+        .withColumn("known", F.when(F.col("is_open"), F.col("known")).otherwise(F.array()))
+        .where("is_open OR is_source")
         .groupBy("doc_id")
         .agg(F.collect_list(window).alias("wanted"))
     )
