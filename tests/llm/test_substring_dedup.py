@@ -225,3 +225,14 @@ def test_windows_are_shuffled_without_their_known_runs(spark, configure, as_if_l
     configure({"spark.sql.adaptive.enabled": "false"})
     rows = [(n, " ".join(prose(n % 10, 300))) for n in range(20)]
     assert shuffled_rows(cut_repeats(documents(spark, rows)), "known") == 0
+
+
+def test_other_columns_are_shuffled_only_for_rows_with_spans(spark, configure, as_if_large):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    rows = [(n, " ".join(prose(n % 295, 60))) for n in range(300)]
+    result = cut_repeats(documents(spark, rows).selectExpr("*", "string(doc_id) AS label"))
+    assert shuffled_rows(result, "label") < 20
+    assert rows_of(result) == [
+        (n, text, str(n), []) if n < 295 else (n, "", str(n), [(0, 60, n - 295)])
+        for n, text in rows
+    ]

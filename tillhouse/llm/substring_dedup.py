@@ -21,7 +21,7 @@ from tillhouse import scratch
 from tillhouse.llm import excerpts, passages
 from tillhouse.llm.passages import ALL_TIES, PAGE, RUN_FIELDS, PassageRule
 from tillhouse.llm.texts import whole_text
-from tillhouse.operators.joins import HotKeys
+from tillhouse.operators.joins import Dimension, HotKeys
 
 # The share of the documents from which the load of each signature is estimated. It decides only
 # which task a window goes to; all windows of all documents are linked.
@@ -44,7 +44,7 @@ def cut_repeats(
     rows, has_id = documents.drop(spans_column), F.col("doc_id").isNotNull()
     found = find_repeats(documents, rule).withColumnRenamed("spans", spans_column)
     marked = rows.where(~has_id).unionByName(
-        rows.where(has_id).join(found, "doc_id", "left"), allowMissingColumns=True
+        _with_spans(rows.where(has_id), found), allowMissingColumns=True
     )
     is_clean = F.col(spans_column).isNull()
     cut = F.arrow_udf(passages.cut_words, "string")
@@ -77,6 +77,13 @@ def find_repeats(documents: DataFrame, rule: PassageRule = PassageRule()) -> Dat
     return _merge_spans(known.select("doc_id", F.inline("known")).unionByName(further), rule)
 
 
+def _with_spans(rows: DataFrame, found: DataFrame) -> DataFrame:
+    """Bare texts share the search's shuffle. Wider rows cannot, so only those with spans move."""
+    if rows.columns == ["doc_id", "text"]:
+        return rows.join(found, "doc_id", "left")
+    return Dimension(found).attach_to_few(rows, ["doc_id"], "left")
+
+
 def _for_tasks(texts: DataFrame, *others: str) -> DataFrame:
     return texts.select(F.col("doc_id").cast("bigint"), whole_text(), *others)
 
